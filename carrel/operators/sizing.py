@@ -1,0 +1,38 @@
+"""How much data a plan reads, and how many tasks that deserves."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+TASK_BYTES = 128 * 2**20
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The total size of everything that a DataFrame scans. Inputs of unknown size count as huge.
+
+    Spark's estimate for the result is no use here, because it multiplies the sizes of joined tables.
+    """
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that a DataFrame scans is within the session's limit for broadcast joins."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= limit
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of rows that are costly to process but too few for Spark to split.
+
+    Input that is large enough to fill the cluster by itself is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if input_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
+
+
+def gather(rows: DataFrame) -> DataFrame:
+    """Merge the many tasks of a scan over tiny files, without a shuffle, so that output files are not tiny."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(min(max(cores, input_bytes(rows) // TASK_BYTES), 2**31 - 1))

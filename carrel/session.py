@@ -1,0 +1,52 @@
+"""The Spark session that the command line and the tests use.
+
+The rest of the library takes whatever session it is handed and does not change its settings.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording a Python call site for every Column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+CONCURRENT_JOBS = 8
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None, *, metastore: bool = False
+) -> SparkSession:
+    """Start or join a session; with ``metastore`` its tables outlive the process."""
+    builder = SparkSession.builder.appName("carrel").config(map={**SETTINGS, **(settings or {})})
+    if master:
+        builder = builder.master(master)
+    if metastore:
+        builder = builder.enableHiveSupport()
+    return builder.getOrCreate()
+
+
+def run_concurrently(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], limit: int = CONCURRENT_JOBS
+) -> list[Result]:
+    """Submit independent Spark jobs side by side, so that a small table does not idle the cluster.
+
+    Results come back in the order of ``items``. The jobs keep the caller's job group and pool.
+    """
+    with ThreadPoolExecutor(limit) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in futures]

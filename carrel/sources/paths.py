@@ -1,0 +1,31 @@
+"""Paths on any file system that the session's Hadoop configuration can reach."""
+
+from __future__ import annotations
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a location, and the location as a fully qualified Hadoop path."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return filesystem, filesystem.makeQualified(path)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as Spark reports it: absolute, with its scheme and without a closing slash."""
+    return hadoop_path(spark, location)[1].toString().rstrip("/")
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    filesystem, path = hadoop_path(spark, location)
+    return filesystem.exists(path)
+
+
+def latest_release(spark: SparkSession, folder: str) -> str | None:
+    """Of a folder's subfolders that Spark finished writing, the last by name; None if there is none."""
+    filesystem, markers = hadoop_path(spark, f"{folder}/*/_SUCCESS")
+    finished = [marker.getPath().getParent().toString() for marker in filesystem.globStatus(markers)]
+    return max(finished, default=None)

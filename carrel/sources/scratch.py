@@ -1,0 +1,48 @@
+"""Working storage that every executor can reach and that survives the loss of any of them."""
+
+from __future__ import annotations
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from carrel.sources.paths import hadoop_path
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="carrel-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new, empty folder in the cluster's shared folder. It is removed when the application ends."""
+    filesystem, path = hadoop_path(spark, f"{_shared_folder(spark)}/carrel-{label}-{uuid4().hex}")
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
+    return path.toString()
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows to a scratch table and read them back.
+
+    This cuts the lineage, so later steps share one evaluation, and gives Spark their true size.
+    """
+    location = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def materialize_and_measure(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, int | float]:
+    """``materialize``, also giving the value of one aggregate, taken in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("value")), label)
+    return stored, observation.get["value"] or 0
