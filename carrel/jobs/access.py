@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrel.errors import JobError
 from carrel.functions.literals import sql_name
 from carrel.functions.masks import ANALYST, ENGINEER, INTERN, LOADER, MANAGER, MASKS
 from carrel.plans.people import loan_extract
@@ -35,7 +36,7 @@ STANDARD_BINDINGS: Bindings = {("users", "phone"): "mask_phone", ("users", "emai
 LOAN_EXTRACT = "loan_extract"
 
 
-class AccessDeniedError(PermissionError):
+class AccessDeniedError(JobError):
     """A role asked for a table that it is not granted."""
 
 
@@ -105,6 +106,16 @@ def role_view(warehouse: Warehouse, role: str) -> RoleView:
     return RoleView(warehouse.raw, role, MaskBindings(warehouse).current())
 
 
+def create_role_views(warehouse: Warehouse, role: str) -> None:
+    """Make each raw table's plain name a temporary view of what the role sees, or unknown if it is not granted."""
+    view = role_view(warehouse, role)
+    for table in warehouse.raw.table_names():
+        if view.has(table):
+            view.read(table).createOrReplaceTempView(table)
+        else:
+            warehouse.spark.catalog.dropTempView(table)
+
+
 def publish(
     warehouse: Warehouse,
     source: Source | None = None,

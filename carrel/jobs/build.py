@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from carrel.errors import ReconciliationError
 from carrel.jobs import access
-from carrel.jobs.fees import ReconciliationError
 from carrel.jobs.replication import replicate, row_counts
 from carrel.jobs.review_store import FLAT_REVIEWS, RAW_REVIEWS, ReviewStore
 from carrel.jobs.run_log import Run

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Row
 
+from carrel.errors import JobError, ReconciliationError
 from carrel.functions.times import utc_now
 from carrel.jobs.loading import insert
 from carrel.jobs.run_log import Run
@@ -29,14 +30,10 @@ CLOSING_BALANCES = "closing_balances"
 _PENDING = "carrel.pending_settlement"
 
 
-class SettlementError(Exception):
+class SettlementError(JobError):
     """A strict settlement met a request that it must refuse."""
 
 
-class ReconciliationError(Exception):
-    """What is stored does not add up to what went in."""
-
-
 def issue_penalties(layer: Layer, loans: DataFrame, today: date) -> range:
     """Add a penalty for every late return that has none, and give the new ids. A rerun adds nothing."""
     penalties = layer.table(PENALTIES.name)

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrel.errors import JobError
 from carrel.functions.literals import sql_literal, sql_name
 from carrel.model import IDENTITY, RUN_DATE, TABLES, TableSpec
 from carrel.operators.constraints import VIOLATIONS, with_violations
@@ -20,7 +21,7 @@ from carrel.sources.warehouse import Layer, Table
 _LENGTH_LIMIT = "carrel.max_length."
 
 
-class ConstraintError(Exception):
+class ConstraintError(JobError):
     """A strict load met rows that break declared rules."""
 
 
@@ -63,7 +64,7 @@ def insert(table: Table, spec: TableSpec, rows: DataFrame, order_by: Sequence[st
     if IDENTITY.name in map(str.lower, rows.columns):
         raise ValueError(f"{spec.name}.id is always generated")
     first_id = (largest_id(table) or 0) + 1
-    helpers = [name for name in order_by if name not in spec.columns]
+    helpers = [name for name in order_by if name.lower() not in spec.columns]
     numbered = number_rows(rows, order_by, IDENTITY.name, first_id).drop(*helpers)
     return range(first_id, first_id + table.append(with_defaults(numbered, spec, today)))
 
@@ -115,7 +116,6 @@ def validated_load(source: Source, target: Layer, quarantine: Layer, *, strict:
     raises ``ConstraintError`` before either layer is written to.
     """
     tables = {name: source.read(name) for name in relational_tables(source)}
-    is_bad = f"size({VIOLATIONS}) > 0"
 
     def check(name: str) -> DataFrame:
         checked = with_violations(tables[name], TABLES[name], tables)
@@ -128,9 +128,10 @@ def validated_load(source: Source, target: Layer, quarantine: Layer, *, strict:
         return checked
 
     def load(name: str) -> LoadCounts:
-        rejected = quarantine.table(name).replace(checked[name].where(is_bad))
-        loaded = target.table(name).replace(checked[name].where(f"NOT {is_bad}").drop(VIOLATIONS))
-        return LoadCounts(loaded, rejected)
+        good, bad = target.table(name).stage_split(checked[name], f"size({VIOLATIONS}) > 0")
+        quarantine.table(name).publish(bad)
+        target.table(name).publish(good.only(*tables[name].columns))
+        return LoadCounts(good.rows, bad.rows)
 
     # The largest tables come last in load order and should start first.
     names = list(reversed(tables))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carrel.errors import JobError
 from carrel.functions.times import time_stamp
 from carrel.operators.changes import upsert
 from carrel.operators.sizing import gather
@@ -39,7 +40,7 @@ _LOADS_SCHEMA = (
 _OPENS_FILE = "entry_index IS NULL OR entry_index = 0"
 
 
-class BrokenFileError(Exception):
+class BrokenFileError(JobError):
     """A strict load met files that are not exactly one JSON array, and loaded nothing."""
 
     def __init__(self, report: LoadReport):
@@ -79,13 +80,12 @@ class ReviewStore:
 
     def load_folder(self, folder: str, *, strict: bool = False, full_reload: bool = False) -> LoadReport:
         """Load the new files of a landing folder. Files older than every new one are not even opened."""
-        listing = landing.list_files(self.spark, folder)
         since = None
         if self.loads.has_load() and not full_reload:
-            since = self._unseen(listing).selectExpr("min(modified_at)").first()[0]
+            since = self._unseen(landing.list_files(self.spark, folder)).selectExpr("min(modified_at)").first()[0]
             if since is None:
                 return LoadReport()
-        files = landing.read_files(self.spark, folder, since).unionByName(landing.empty_files(listing))
+        files = landing.read_all_files(self.spark, folder, since)
         return self.load(files, strict=strict, full_reload=full_reload)
 
     def load(self, files: DataFrame, *, strict: bool = False, full_reload: bool = False) -> LoadReport:
@@ -117,7 +117,7 @@ class ReviewStore:
 
         With ``strict`` a value that does not convert fails the refresh, which leaves the old table in place.
         """
-        flat_rows = reviews.flatten(self.documents(), strict=strict).select(*reviews.FLAT_COLUMNS)
+        flat_rows = reviews.flatten(self.documents(), strict=strict)
         return self.flat.replace(flat_rows.withColumn("flattened_at", time_stamp()))
 
     def _unseen(self, files: DataFrame) -> DataFrame:

@@ -5,11 +5,14 @@ One book can hold a large part of all reviews, so documents and files are cut to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from carrel.operators.joins import lookup
 from carrel.operators.numbering import number_within
+from carrel.operators.sizing import TASK_BYTES
 from carrel.plans.reviews import ENTRY_FIELDS, REVIEW_FIELDS
+from carrel.sources.scratch import materialize
 
 FILE_BYTES = 8 * 2**20
 
@@ -22,54 +25,70 @@ _BATCH_FOLDER = r"""
     END"""
 
 
-def _null_if_empty(tags: str) -> str:
-    return f"nullif({tags}, array())"
-
-
 def nest(reviews: DataFrame, page_size: int = 50) -> DataFrame:
     """One document per batch, book and page of reviews in ``review_id`` order, with distinct sorted tags."""
     book = ["export_batch_id", "book_id"]
-    tags = _null_if_empty("sort_array(array_distinct(array_compact(tags)))")
-    numbered = number_within(reviews.selectExpr(*book, *REVIEW_FIELDS, f"{tags} AS tags"), book, ["review_id"], "place")
+    tags = "nullif(sort_array(array_distinct(array_compact(tags))), array()) AS tags"
+    numbered = number_within(reviews.selectExpr(*book, *REVIEW_FIELDS, tags), book, ["review_id"], "place")
     return numbered.groupBy(*book, F.expr(f"CAST((place - 1) DIV {page_size} + 1 AS INT) AS page")).agg(
         F.expr("CAST(count(*) AS INT) AS review_count"),
         F.sort_array(F.collect_list(F.struct(*REVIEW_FIELDS, "tags"))).alias("reviews"),
     )
 
 
+def _as_json(fields: list[str]) -> str:
+    return f"to_json(struct({', '.join(fields)}), map('ignoreNullFields', 'true'))"
+
+
+def _listed(text: str) -> str:
+    return f"array_join(sort_array(collect_list({text})), ',')"
+
+
+def _pieces(size: str, limit: int, window: WindowSpec) -> Column:
+    """Number consecutive rows so that those with the same number exceed ``limit`` by less than one row."""
+    so_far = F.sum(F.expr(size)).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return F.floor((so_far - F.expr(size)) / limit)
+
+
 def export_files(reviews: DataFrame, file_bytes: int = FILE_BYTES) -> DataFrame:
     """One row per export file: the name of its ``batch`` folder and its ``content``, a JSON array.
 
-    Reviews are cut into sorted ranges, which keeps a book's reviews together unless they are too many.
-    Within a range a running byte count starts a new file, so a file exceeds ``file_bytes`` by at most one
-    review and its header. Null values, and the tags of an untagged review, are left out.
+    Reviews with the same header form one entry, unless they fill half a file: then they are dealt out over
+    several entries and tasks. A file exceeds ``file_bytes`` by at most one review and its header. Null values,
+    and the tags of an untagged review, are left out. ``reviews`` is read twice and shuffled once.
     """
-    header = {name: name for name in ENTRY_FIELDS} | {
-        "generated_at": "replace(CAST(generated_at AS STRING), ' ', 'T') AS generated_at"
-    }
-    review = [*REVIEW_FIELDS, f"{_null_if_empty('array_compact(tags)')} AS tags"]
-    as_json = "to_json(struct({}), map('ignoreNullFields', 'true'))".format
+    half_file = file_bytes // 2
+    iso_time = "replace(CAST(generated_at AS STRING), ' ', 'T') AS generated_at"
+    header = [*(iso_time if name == "generated_at" else name for name in ENTRY_FIELDS), "array() AS reviews"]
+    review = [*REVIEW_FIELDS, "nullif(array_compact(tags), array()) AS tags"]
     texts = reviews.selectExpr(
-        f"{_BATCH_FOLDER} AS batch",
-        f"{as_json(', '.join([*header.values(), 'array() AS reviews']))} AS header",
-        "review_id",
-        f"{as_json(', '.join(review))} AS review",
+        f"{_BATCH_FOLDER} AS batch", f"{_as_json(header)} AS header", "review_id", f"{_as_json(review)} AS review"
     )
-    in_range = Window.partitionBy("batch", "range").orderBy("header", "review_id")
-    size = F.expr("octet_length(header) + octet_length(review) + 2")
-    bytes_before = F.sum(size).over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - size
-    placed = (
-        texts.repartitionByRange("batch", "header", "review_id")
-        .withColumn("range", F.spark_partition_id())
-        .withColumn("file", F.floor(bytes_before / file_bytes))
+
+    everything = Observation()
+    sizes = texts.groupBy("header").agg(F.expr("sum(octet_length(review)) AS bytes"))
+    oversized = materialize(
+        sizes.observe(everything, F.expr("coalesce(sum(bytes), 0) AS bytes"))
+        .where(F.col("bytes") > half_file)
+        .selectExpr("header", f"ceil(bytes / {half_file}) AS shares"),
+        "oversized-entries",
     )
+    slices = everything.get["bytes"] // TASK_BYTES + 1
+    sliced = lookup(texts, oversized, "header", "left").withColumn(
+        "slice", F.expr(f"pmod(xxhash64(header, pmod(xxhash64(review_id), shares)), {slices})")
+    )
+
+    in_entry = Window.partitionBy("batch", "slice", "header").orderBy("review_id")
+    in_slice = Window.partitionBy("batch", "slice").orderBy("header", "part")
     # A header ends in an empty list of reviews, '[]}', which is opened and filled here.
-    listed = "array_join(sort_array(collect_list({})), ',')".format
-    entry = f"left(header, length(header) - 2) || {listed('review')} || ']}}' AS entry"
+    entry = f"left(header, length(header) - 2) || {_listed('review')} || ']}}' AS entry"
     return (
-        placed.groupBy("batch", "range", "file", "header")
+        sliced.repartition("batch", "slice")
+        .withColumn("part", _pieces("octet_length(review) + 1", half_file, in_entry))
+        .groupBy("batch", "slice", "header", "part")
         .agg(F.expr(entry))
-        .groupBy("batch", "range", "file")
-        .agg(F.expr(f"'[' || {listed('entry')} || ']' AS content"))
+        .withColumn("file", _pieces("octet_length(entry) + 1", half_file, in_slice))
+        .groupBy("batch", "slice", "file")
+        .agg(F.expr(f"'[' || {_listed('entry')} || ']' AS content"))
         .select("batch", "content")
     )

@@ -35,6 +35,7 @@ REVIEW_FIELDS = {
 RATINGS = range(1, 6)
 
 FLAT_COLUMNS = [*ENTRY_FIELDS, *REVIEW_FIELDS, "tag"]
+FLAT_POSITION = ["file_name", "entry_index", "review_index", "tag_index"]
 HAS_RATING = f"rating BETWEEN {RATINGS[0]} AND {RATINGS[-1]}"
 REVIEW_LIST = "try_variant_get(raw_data, '$.reviews', 'array<variant>')"
 
@@ -59,15 +60,19 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
 
 
-def documents(files: DataFrame) -> DataFrame:
-    """One row per element of a sound file: the file's columns, ``entry_index`` and ``raw_data``."""
-    return parse_files(files).selectExpr("* EXCEPT (elements)", "posexplode(elements) AS (entry_index, raw_data)")
+def file_records(files: DataFrame) -> DataFrame:
+    """Each file's columns and ``is_sound``, with ``entry_index`` and ``raw_data`` for each of its documents.
 
+    A file without documents stays as one row whose ``entry_index`` is null.
+    """
+    parsed = parse_files(files).selectExpr("*", "elements IS NOT NULL AS is_sound")
+    return parsed.selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (entry_index, raw_data)")
 
-def file_records(files: DataFrame) -> DataFrame:
-    """``documents``, plus one row without ``entry_index`` for each file that has none, and ``is_sound``."""
-    judged = parse_files(files).selectExpr("*", "elements IS NOT NULL AS is_sound")
-    return judged.selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (entry_index, raw_data)")
+
+def documents(files: DataFrame) -> DataFrame:
+    """One row per element of a sound file."""
+    # For an inner explode Spark would add a filter on the array, and parse each file again to evaluate it.
+    return file_records(files).where("entry_index IS NOT NULL").drop("is_sound")
 
 
 def entries(documents: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -87,13 +92,15 @@ def reviews(documents: DataFrame, *, strict: bool = False, keep_empty: bool = Fa
     return with_typed_fields(listed, "review", {**REVIEW_FIELDS, "tags": TEXT_LIST}, strict=strict).drop("review")
 
 
+def by_tag(reviews: DataFrame) -> DataFrame:
+    """One row per review and ``tag``, with its ``tag_index``. An untagged review stays, with a null tag."""
+    tagged = reviews.selectExpr("* EXCEPT (tags)", "posexplode_outer(tags) AS (tag_index, tag)")
+    return tagged.fillna(0, ["tag_index"])
+
+
 def flatten(documents: DataFrame, *, strict: bool = False) -> DataFrame:
-    """One row per review and tag. A review without tags stays, as one row with a null tag."""
-    return (
-        reviews(documents, strict=strict)
-        .selectExpr("*", "posexplode_outer(tags) AS (place, tag)")
-        .selectExpr("file_name", "entry_index", "review_index", "coalesce(place, 0) AS tag_index", *FLAT_COLUMNS)
-    )
+    """The rows of the flat table. Nothing is deduplicated."""
+    return by_tag(reviews(documents, strict=strict)).selectExpr(*FLAT_COLUMNS)
 
 
 def current_reviews(reviews: DataFrame, *columns: str) -> DataFrame:

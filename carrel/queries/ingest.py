@@ -12,7 +12,7 @@ from carrel.plans import reviews
 from carrel.queries.inputs import all_reviews, recent_then_late, review_files
 from carrel.queries.shared_sql import REVIEWS
 from carrel.sources import landing
-from carrel.sources.scratch import scratch_folder
+from carrel.sources.scratch import materialize, scratch_folder
 from carrel.sources.tables import small_table
 from carrel.sources.warehouse import Warehouse
 
@@ -126,7 +126,7 @@ FROM current_reviews
 
 def export_review_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the current reviews as JSON files by batch, and read them back as the ingest would."""
-    current = reviews.current_reviews(all_reviews(spark, data_dir))
+    current = materialize(reviews.current_reviews(all_reviews(spark, data_dir)), "current-reviews")
     release = review_store.export_reviews(current, scratch_folder(spark, "export"))
     return reviews.reviews(reviews.documents(landing.read_files(spark, release))).selectExpr(
         *reviews.ENTRY_FIELDS, *reviews.REVIEW_FIELDS, "tags IS NOT NULL AS has_tags_key", _JOINED_TAGS

@@ -1,7 +1,4 @@
-"""The Spark session that the command line and the tests use.
-
-The rest of the library takes whatever session it is handed and does not change its settings.
-"""
+"""Building and using a Spark session. The library also works with any session that it is handed."""
 
 from __future__ import annotations
 
@@ -40,6 +37,14 @@ def build_session(
     return builder.getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one, on the same cluster and catalog, whose changed settings concern no other job."""
+    sibling = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 def run_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], limit: int = CONCURRENT_JOBS
 ) -> list[Result]:

@@ -24,12 +24,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from carrel.functions.times import utc_from_millis
 from carrel.operators.sizing import spread
+from carrel.session import session_with
 from carrel.sources.paths import qualified
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_SCHEMA = "file_name string, is_folder boolean, size_bytes bigint, modified_millis bigint"
-# By default a file stream ignores files that are a week older than the newest it has seen.
-ANY_FILE_AGE = "36500d"
 
 
 def _load(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -55,13 +54,19 @@ def read_files(spark: SparkSession, folder: str, since: datetime | None = None)
     return _as_text(files, folder)
 
 
+def folder_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for a folder that receives many small files, some of them late."""
+    # By default a batch starts a task for each file just to look up its size.
+    lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    # By default files are ignored if they are a week older than the newest one seen.
+    reader = session_with(spark, lookups).readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+
+
 def stream_files(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The non-empty files of a folder as a stream. Each name arrives once, however old the file is."""
     folder = qualified(spark, folder)
-    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _as_text(_load(reader, folder), folder)
+    return _as_text(_load(folder_stream(spark, max_files_per_batch), folder), folder)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,9 +107,14 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def empty_files(listing: DataFrame) -> DataFrame:
-    """The files of a listing that ``read_files`` and ``stream_files`` leave out, in the same shape."""
-    return listing.where("size_bytes = 0").selectExpr("file_name", "modified_at", "'' AS content")
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that ``read_files`` and ``stream_files`` leave out, in the same shape."""
+    return list_files(spark, folder).where("size_bytes = 0").selectExpr("file_name", "modified_at", "'' AS content")
+
+
+def read_all_files(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
+    """``read_files``, with the empty files too."""
+    return read_files(spark, folder, since).unionByName(empty_files(spark, folder))
 
 
 def restore_files(files: DataFrame, folder: str) -> int:

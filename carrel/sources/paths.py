@@ -24,6 +24,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    filesystem, path = hadoop_path(spark, location)
+    filesystem.mkdirs(path)
+
+
 def latest_release(spark: SparkSession, folder: str) -> str | None:
     """Of a folder's subfolders that Spark finished writing, the last by name; None if there is none."""
     filesystem, markers = hadoop_path(spark, f"{folder}/*/_SUCCESS")

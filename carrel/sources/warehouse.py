@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from threading import Lock
 from uuid import uuid4
 
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from carrel.functions.literals import sql_literal, sql_name
 from carrel.functions.times import utc_now
-from carrel.sources.paths import exists, qualified
+from carrel.sources.paths import exists, make_folder, qualified
 from carrel.sources.scratch import scratch_folder
 
 LOAD_ID = "load_id"
@@ -43,6 +43,10 @@ class Staged:
     rows: int
     partition_by: tuple[str, ...] = ()
 
+    def only(self, *columns: str) -> Staged:
+        """The same files, to be published with only some of their columns."""
+        return replace(self, schema=StructType([self.schema[name] for name in columns]))
+
 
 class Warehouse:
     """Layers under one root folder. Their catalog databases are called ``<name>_<layer>``."""
@@ -159,6 +163,17 @@ class CatalogTable:
         writer.parquet(location, partitionBy=list(partition_by) or None)
         return Staged(location, rows.schema, observation.get["rows"], tuple(partition_by))
 
+    def stage_split(self, rows: DataFrame, aside: str) -> tuple[Staged, Staged]:
+        """Stage the rows to keep and those for which the SQL condition ``aside`` holds, in one pass."""
+        observation = Observation()
+        sides = rows.withColumn("side", F.expr(f"IF({aside}, 'aside', 'kept')"))
+        both = self.stage(sides.observe(observation, F.expr("count_if(side = 'aside') AS rows")), ["side"])
+        counts = {"kept": both.rows - observation.get["rows"], "aside": observation.get["rows"]}
+        kept, set_aside = (Staged(f"{both.location}/side={side}", rows.schema, count) for side, count in counts.items())
+        for staged in (kept, set_aside):
+            make_folder(self.spark, staged.location)
+        return kept, set_aside
+
     def _describe(self) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} AS JSON").first()[0])
 
@@ -183,6 +198,7 @@ class CatalogTable:
 
     def _define(self, schema: StructType, location: str, partition_by: Sequence[str]) -> None:
         """Create the catalog entry, or redo it with the old one's comments and properties."""
+        self.layer.create()
         old = self._describe() if self.exists() else {}
         if old.get("type", "EXTERNAL") != "EXTERNAL":
             raise RuntimeError(f"{self.identifier} is not an external table; redefining it could lose data")
@@ -262,7 +278,6 @@ class LoadTable(CatalogTable):
 
     def create(self, schema: StructType) -> None:
         """Define the table without any load, forgetting those it had."""
-        self.layer.create()
         self._define(StructType(list(schema)).add(LOAD_ID, "string"), self.folder, [LOAD_ID])
 
     def publish(self, staged: Staged, load_id: str, *, replace_all: bool = False) -> None:

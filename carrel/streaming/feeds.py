@@ -8,16 +8,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.model import TableSpec
-from carrel.sources.landing import ANY_FILE_AGE
+from carrel.sources.landing import folder_stream
 from carrel.sources.warehouse import Layer
 
 
 def read_feed(spark: SparkSession, folder: str, spec: TableSpec, max_files_per_batch: int | None = None) -> DataFrame:
     """A folder that receives Parquet files, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(spec.schema).option("maxFileAge", ANY_FILE_AGE)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder)
+    return folder_stream(spark, max_files_per_batch).schema(spec.schema).parquet(folder)
 
 
 def drain(stream: DataFrame, layer: Layer, name: str, handle: Callable[[DataFrame, str], object]) -> None:

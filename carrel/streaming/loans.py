@@ -18,11 +18,8 @@ def validate_arrivals(warehouse: Warehouse, loans: DataFrame, copies: DataFrame,
     refused = warehouse.quarantine.load_table(REFUSED_LOANS)
 
     def route(batch: DataFrame, load_id: str) -> None:
-        judged = with_loan_outcome(batch, copies, users).persist()
-        try:
-            refused.add_load(judged.where("outcome <> 'accepted'"), load_id)
-            accepted.add_load(judged.where("outcome = 'accepted'").drop("outcome"), load_id)
-        finally:
-            judged.unpersist()
+        good, bad = accepted.stage_split(with_loan_outcome(batch, copies, users), "outcome <> 'accepted'")
+        refused.publish(bad, load_id)
+        accepted.publish(good.only(*batch.columns), load_id)
 
     drain(loans, warehouse.lending, "loans", route)

@@ -38,7 +38,7 @@ def ingest_then_refresh(
     spark, store, run = warehouse.spark, ReviewStore(warehouse), Run(warehouse, scheduled_time=scheduled_time)
 
     def load(files: DataFrame, _load_id: str) -> None:
-        store.load(files.unionByName(landing.empty_files(landing.list_files(spark, folder))), strict=strict)
+        store.load(files.unionByName(landing.empty_files(spark, folder)), strict=strict)
 
     with run.step("ingest"):
         drain(landing.stream_files(spark, folder), warehouse.reviews, "ingest", load)
@@ -55,13 +55,11 @@ def flatten_arrivals(warehouse: Warehouse, files: DataFrame) -> None:
     broken = warehouse.quarantine.load_table(UNFLATTENED_FILES)
 
     def append(batch: DataFrame, load_id: str) -> None:
-        records = reviews.file_records(spread(batch, "file_name")).persist()
-        try:
-            documents = records.where("entry_index IS NOT NULL")
-            flat.add_load(reviews.flatten(documents).withColumn("flattened_at", time_stamp()), load_id)
-            broken.add_load(records.where("NOT is_sound").select("file_name", "modified_at"), load_id)
-        finally:
-            records.unpersist()
+        records = reviews.reviews(reviews.file_records(spread(batch, "file_name")), keep_empty=True)
+        rows = reviews.by_tag(records.where("review_index IS NOT NULL OR NOT is_sound"))
+        good, bad = flat.stage_split(rows.withColumn("flattened_at", time_stamp()), "NOT is_sound")
+        broken.publish(bad.only("file_name", "modified_at"), load_id)
+        flat.publish(good.only(*reviews.FLAT_POSITION, *reviews.FLAT_COLUMNS, "flattened_at"), load_id)
 
     drain(files, warehouse.reviews, "flatten", append)
 

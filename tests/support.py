@@ -2,18 +2,48 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from carrel.model import SPECS
+from carrel.model import OPTIONAL_TABLES, SPECS
+from carrel.session import build_session
 from carrel.sources.tables import small_table
+from carrel.sources.warehouse import LoadTable, Table
+
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "boolean": pa.bool_(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "decimal(8,2)": pa.decimal128(8, 2),
+    "decimal(12,2)": pa.decimal128(12, 2),
+}
+
+
+def local_session(catalog_folder: Path) -> SparkSession:
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.sql.warehouse.dir": str(catalog_folder),
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
 
 
 def data_folder(scale: str) -> str:
@@ -24,6 +54,16 @@ def records(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
+    """A data folder of the given tables, in which any other required table is empty."""
+    for name in SPECS.keys() - (OPTIONAL_TABLES - tables.keys()):
+        spec = SPECS[name]
+        schema = pa.schema([(field.name, _ARROW_TYPES[field.type]) for field in spec.fields])
+        rows = [dict(zip(spec.columns, row, strict=True)) for row in tables.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for every table in the folder."""
     connection = duckdb.connect()
@@ -41,6 +81,50 @@ def table_of(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFr
     return small_table(spark, [[row.get(column) for column in spec.columns] for row in rows], spec.schema)
 
 
+class Tables(dict):
+    """A source made of DataFrames."""
+
+    has = dict.__contains__
+    read = dict.__getitem__
+
+
+def export_file(*review_ids: str | None, book_id: int = 1, **fields: object) -> str:
+    """A made-up export file with one entry, whose reviews are rated 5 unless ``fields`` say otherwise."""
+    return json.dumps([{"book_id": book_id, "reviews": [{"review_id": id, "rating": 5, **fields} for id in review_ids]}])
+
+
+def files_of(spark: SparkSession, contents: Mapping[str, str], modified_at: datetime = datetime(2026, 1, 1)) -> DataFrame:
+    rows = [(name, modified_at, content) for name, content in contents.items()]
+    return small_table(spark, rows, SPECS["review_files"].schema)
+
+
+class Stopped(Exception):
+    pass
+
+
+@contextmanager
+def stop_after(table_name: str) -> Iterator[None]:
+    """Expect the enclosed job to die right after it publishes to the named table."""
+
+    def dying(publish: Callable) -> Callable:
+        def publish_and_stop(table: Table | LoadTable, *args, **options) -> None:
+            publish(table, *args, **options)
+            if table.name == table_name:
+                raise Stopped
+
+        return publish_and_stop
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        for kind in (Table, LoadTable):
+            patch.setattr(kind, "publish", dying(kind.publish))
+        yield
+
+
+def assert_likely(count: int, draws: int, chance: float) -> None:
+    """A count is within five standard deviations of what so many draws should give."""
+    assert abs(count - draws * chance) <= 5 * math.sqrt(draws * chance * (1 - chance)) + 1
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in an order that does not depend on Spark; nulls first."""
     collected = (rows.select(*columns) if columns else rows).collect()
