@@ -56,7 +56,7 @@ def forecast_demand(
     shelves = lookup(traced_copies.select("copy_id", "book_id"), category_links, "book_id")
     period = F.col("loan_date").between(first_day - timedelta(HISTORY_DAYS), first_day + timedelta(days - 1))
     daily = materialize(
-        lookup(loans.where(period).select("copy_id", "loan_date"), shelves, "copy_id")
+        lookup(loans.where(period).select("id", "copy_id", "loan_date"), shelves, "copy_id")
         .groupBy("category_id", F.datediff("loan_date", F.lit(first_day)).alias("offset"))
         .agg(F.expr("count(*) AS loans")),
         "daily-demand",

@@ -12,24 +12,37 @@ from pyspark.sql import functions as F
 from carrel.functions.literals import sql_literal
 from carrel.operators.joins import lookup
 from carrel.plans.circulation import IS_LATE, IS_OPEN
+from carrel.sources.scratch import materialize
 
 PRIOR_LOANS = 5
 """A user's record starts as if they had this many loans that were missed at the overall rate."""
 
 
 def _features(overall_rate: float) -> list[str]:
+    """SQL for each feature, in whole steps, so that alike loans can be counted instead of listed."""
     # A training loan is left out of its own user's record, or the feature would give its outcome away.
     missed = f"coalesce(user_missed, 0) - IF(is_training, label, 0) + {PRIOR_LOANS * overall_rate}D"
     kept = f"coalesce(user_kept, 0) - IF(is_training, 1 - label, 0) + {PRIOR_LOANS * (1 - overall_rate)}D"
+    age = "coalesce(datediff(loan_date, birth_date) / 365, 40)"
     return [
-        f"ln(({missed}) / ({kept}))",
-        "IF(page_count > 0, ln(page_count / 300), 0)",
-        "IF(birth_date IS NULL, 0, least(greatest(datediff(loan_date, birth_date) / 365, 0), 100) - 40)",
-        "least(greatest(datediff(due_date, loan_date), 0), 60)",
-        "IF(due_date < loan_date, 1, 0)",
+        f"rint(8 * ln(({missed}) / ({kept})))",
+        "rint(4 * ln(IF(page_count > 0, page_count, 300)))",
+        f"rint(least(greatest({age}, 0), 100) / 10)",
+        "rint(least(greatest(datediff(due_date, loan_date), 0), 60) / 7)",
+        "IF(due_date < loan_date, 1D, 0D)",
     ]
 
 
+def _fit(training: DataFrame, features: list[str]) -> str:
+    """SQL for the fitted risk. The loans are read once; the solver only sees how often each case occurs."""
+    cases = training.groupBy("label", *(F.expr(f"{sql} AS f{n}") for n, sql in enumerate(features))).count()
+    vector = array_to_vector(F.array(*cases.columns[1:-1])).alias("features")
+    weighted = materialize(cases, "loan-cases").select("label", "count", vector)
+    model = LogisticRegression(weightCol="count", maxIter=25, regParam=1e-4, tol=1e-4).fit(weighted)
+    terms = [f"{weight}D * {sql}" for weight, sql in zip(model.coefficients.toArray(), features)]
+    return f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"
+
+
 def late_return_risk(
     loans: DataFrame, users: DataFrame, copies: DataFrame, editions: DataFrame, cutoff: date, today: date
 ) -> DataFrame:
@@ -56,13 +69,7 @@ def late_return_risk(
     def described(rows: DataFrame) -> DataFrame:
         return lookup(lookup(rows, borrowers, "user_id", "left"), lengths, "copy_id", "left", keys_from=rows)
 
-    risk = f"{overall_rate}D"
-    if 0 < missed < total:
-        features = _features(overall_rate)
-        vector = array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features")
-        model = LogisticRegression(maxIter=25, regParam=1e-4, tol=1e-4).fit(described(training).select("label", vector))
-        terms = [f"{weight}D * ({feature})" for weight, feature in zip(model.coefficients.toArray(), features)]
-        risk = f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"
+    risk = _fit(described(training), _features(overall_rate)) if 0 < missed < total else f"{overall_rate}D"
     return described(upcoming).selectExpr(
         "id AS loan_id", f"{risk} AS risk", f"IF(due_date < {sql_literal(today)}, label = 1, NULL) AS missed"
     )

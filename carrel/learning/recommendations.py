@@ -1,9 +1,9 @@
 """Recommending unread books from borrowing history.
 
-Users who borrow the same book most often form a *circle*. A book's score for a user is how many in the
-circle have read it, smoothed by its share among all users. Unlike neighbour or factor models this
-compares no pairs of users or books, and still finds each user's best books exactly: someone who has read n
-books has their top five among the first n + 5 of the circle's ranking or of the overall one.
+Users who borrow the same book most often form a *circle*. The books that a circle has read are ranked by
+their readers in it, smoothed by their share among all users. All other books follow, by that share alone.
+Unlike neighbour or factor models this compares no pairs of users or books, and still finds each user's best
+books exactly: someone who has read n books has their top five among the first n + 5 of a ranking.
 """
 
 from __future__ import annotations
@@ -31,21 +31,22 @@ def recommend(book_loans: DataFrame, per_user: int = 5) -> DataFrame:
         F.expr("count(*)"),
     )
 
-    prior = f"readers * {PRIOR_READERS} / {max(user_count, 1)}"
+    share = f"readers / {max(user_count, 1)}"
     in_circle = lookup(history, members, "user_id").groupBy("circle", "book_id").agg(F.expr("count(*) AS votes"))
     # The overall ranking is kept as that of the null circle.
     scores = (
         lookup(in_circle, popularity, "book_id", keys_from=history)
-        .selectExpr("circle", "book_id", f"votes + {prior} AS score")
-        .union(popularity.selectExpr("NULL", "book_id", prior))
+        .selectExpr("circle", "book_id", f"votes + {PRIOR_READERS} * {share} AS score")
+        .union(popularity.selectExpr("NULL", "book_id", share))
     )
     rankings = number_within(scores, ["circle"], [F.desc("score"), "book_id"], "rank")
 
-    slots = count_up(members, f"books_read + {per_user}", "rank").selectExpr(
-        "user_id", "rank", "explode(array(circle, NULL)) AS circle"
-    )
+    lengths = rankings.groupBy("circle").agg(F.expr("count(*) AS books_in_circle"))
+    running_short = lookup(members, lengths, "circle").where(f"books_in_circle < books_read + {per_user}")
+    readings = members.unionByName(running_short.selectExpr("user_id", "NULL AS circle", "books_read"))
     slot = "struct(circle, rank) AS slot"
-    candidates = lookup(slots.selectExpr("user_id", slot), rankings.selectExpr(slot, "book_id", "score"), "slot")
+    slots = count_up(readings, f"books_read + {per_user}", "rank").selectExpr("user_id", slot)
+    candidates = lookup(slots, rankings.selectExpr(slot, "book_id", "score"), "slot")
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "book_id")
     return (
         candidates.groupBy("user_id", "book_id")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.operators.joins import lookup
+from carrel.operators.joins import Salt, lookup
+from carrel.operators.sizing import is_small
 from carrel.sources.scratch import materialize, materialize_and_measure
 
 DAMPING = 0.85
@@ -47,27 +48,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
     """Weighted PageRank: the ``score`` of every ``node``, over edges of ``source``, ``target``, ``weight``.
 
-    Scores sum to 1, so what does not flow along an edge is shared out evenly. That share is one number,
-    measured while an iteration's inflows are written, which saves a pass to find nodes without edges.
+    The edges are laid out once and never shuffled again. Scores sum to 1, so what does not flow along an edge
+    is shared out evenly. That share is one number, measured while an iteration's inflows are written.
     """
     nodes, node_count = materialize_and_measure(nodes, "nodes", F.expr("count(*)"))
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = materialize(
-        lookup(edges, totals, "source").selectExpr("source AS node", "target", "weight / total AS share"), "edges"
-    )
-    inflows = nodes.selectExpr("node", "0D AS inflow").where("FALSE")
-    even_share = 1 / max(node_count, 1)
-
-    def score():
-        return F.coalesce("inflow", F.lit(0.0)) * DAMPING + even_share
+    shares = lookup(edges, totals, "source").selectExpr("source AS node", "target", "weight / total AS share")
+    # Few scores are broadcast, and then edges should lie by target, so that inflows add up before the shuffle.
+    salt = None if is_small(nodes) else Salt(edges.selectExpr("source AS node"), ["node"])
+    layout = salt.join_keys if salt else ["target"]
+    shares = (salt.sprinkle(shares) if salt else shares).repartition(*layout).sortWithinPartitions(*layout).persist()
 
-    for _ in range(iterations):
-        flows = lookup(shares, inflows, "node", "left").groupBy(F.col("target").alias("node"))
-        inflows, total_inflow = materialize_and_measure(
-            flows.agg(F.sum(score() * F.col("share")).alias("inflow")), "inflows", F.sum("inflow")
-        )
-        even_share = (1 - DAMPING * total_inflow) / max(node_count, 1)
-    return nodes.join(inflows, "node", "left").select("node", score().alias("score"))
+    inflows = nodes.selectExpr("node", "0D AS inflow").limit(0)
+    score = F.lit(1 / max(node_count, 1))
+    try:
+        for _ in range(iterations):
+            flows = shares.join(salt.repeat(inflows), layout, "left") if salt else shares.join(inflows, "node", "left")
+            inflows = flows.groupBy(F.col("target").alias("node")).agg(F.sum(score * F.col("share")).alias("inflow"))
+            inflows, total_inflow = materialize_and_measure(inflows, "inflows", F.sum("inflow"))
+            score = F.expr(f"{DAMPING}D * coalesce(inflow, 0)") + (1 - DAMPING * total_inflow) / max(node_count, 1)
+    finally:
+        shares.unpersist()
+    return nodes.join(inflows, "node", "left").select("node", score.alias("score"))
 
 
 def count_reachable(links: DataFrame, members: DataFrame) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.functions.literals import sql_name
-from carrel.operators.sizing import input_bytes, is_small
+from carrel.operators.sizing import input_bytes, is_small, shuffle_tasks
 
-SAMPLE_BYTES = 2**30
-MIN_SAMPLE_FRACTION = 1e-5
+SAMPLE_BYTES = 8 * 2**20
+MIN_SAMPLE_FRACTION = 1e-6
 MAX_HOT_KEYS = 1000
+SALT = "_salt"
 
-_SALT = "_salt"
 _UNHASHABLE_TYPES = ("variant", "map<")
 
 
@@ -24,6 +24,44 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+class Salt:
+    """Spreads the rows of frequent join keys over all tasks.
+
+    A sample finds the keys that hold over half of a task's fair share, of which there can only be few.
+    It affects the balance of a join, never its result.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        tasks = shuffle_tasks(rows)
+        typed_keys = [f"try_cast({sql_name(name)} AS {data_type})" for name, data_type in rows.select(*keys).dtypes]
+        key_hash = f"xxhash64({', '.join(typed_keys)})"
+        hot = ", ".join(f"{value}L" for value in _hot_hashes(rows, key_hash, min(2 * tasks, MAX_HOT_KEYS)))
+        self._salts = f"IF({key_hash} IN ({hot}), {4 * tasks}, 1)" if hot else None
+        self.join_keys = [*keys, SALT] if hot else list(keys)
+
+    def sprinkle(self, rows: DataFrame) -> DataFrame:
+        """Give each row one salt. It is a hash of the row, so a recomputed task sends the row the same way."""
+        if not self._salts:
+            return rows
+        hashable = [sql_name(name) for name, kind in rows.dtypes if not any(t in kind for t in _UNHASHABLE_TYPES)]
+        return rows.withColumn(SALT, F.expr(f"pmod(xxhash64({', '.join(hashable)}), {self._salts})"))
+
+    def repeat(self, dimension: DataFrame) -> DataFrame:
+        """Repeat each row of the join's other side for every salt that its key can have."""
+        if not self._salts:
+            return dimension
+        return dimension.withColumn(SALT, F.expr(f"explode(sequence(0L, {self._salts} - 1))"))
+
+
+def _hot_hashes(rows: DataFrame, key_hash: str, most: int) -> list[int]:
+    """Hashes of the keys that hold over ``1 / most`` of a sample; there are fewer than ``most`` of them."""
+    fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(input_bytes(rows), 1)))
+    counts = rows.selectExpr(f"{key_hash} AS key").sample(fraction, seed=0).rollup("key").count()
+    top = dict(counts.orderBy(F.desc("count")).limit(most + 1).collect())
+    total = top.pop(None, 0)
+    return sorted(key for key, count in top.items() if count * most > total)
+
+
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
@@ -33,37 +71,14 @@ def lookup(
 ) -> DataFrame:
     """``rows.join(dimension, on, how)``, for rows in which some keys may be very frequent.
 
-    A small dimension is left to Spark, which broadcasts it. Otherwise a sample finds the keys that would
-    overload a task; their rows are salted over all tasks and their dimension rows repeated to match.
-    Adaptive skew handling alone is not enough, as it gives up when a side is an aggregate or was
-    partitioned by an earlier step. The sample only affects balance, never the result. If ``rows`` is
-    costly to compute, ``keys_from`` names a cheaper DataFrame with a like spread of keys.
+    A small dimension is left to Spark, which broadcasts it. Otherwise the frequent keys are salted: adaptive
+    skew handling is not enough, as it gives up when a side is an aggregate or was partitioned by an earlier
+    step. If ``rows`` is costly to sample, ``keys_from`` names a cheaper DataFrame with a like spread of keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(dimension):
         return rows.join(dimension, keys, how)
-
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    typed_keys = [f"try_cast({sql_name(name)} AS {data_type})" for name, data_type in rows.select(keys).dtypes]
-    key_hash = f"xxhash64({', '.join(typed_keys)})"
-    hot = _hot_hashes(rows if keys_from is None else keys_from, key_hash, min(2 * tasks, MAX_HOT_KEYS))
-    if not hot:
-        return rows.join(dimension, keys, how)
-
-    salts = f"IF({key_hash} IN ({', '.join(f'{value}L' for value in hot)}), {4 * tasks}, 1)"
-    # The salt is a hash of the row, not a random number, so a recomputed task sends each row the same way.
-    hashable = [sql_name(name) for name, kind in rows.dtypes if not any(t in kind for t in _UNHASHABLE_TYPES)]
-    salted = rows.withColumn(_SALT, F.expr(f"pmod(xxhash64({', '.join(hashable)}), {salts})"))
-    repeated = dimension.withColumn(_SALT, F.expr(f"explode(sequence(0L, {salts} - 1))"))
-    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
-
-
-def _hot_hashes(rows: DataFrame, key_hash: str, most: int) -> list[int]:
-    """Hashes of the keys that hold over ``1 / most`` of a sample; there are fewer than ``most`` of them."""
-    fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(input_bytes(rows), 1)))
-    counts = rows.selectExpr(f"{key_hash} AS key").sample(fraction, seed=0).rollup("key").count()
-    top = dict(counts.orderBy(F.desc("count")).limit(most + 1).collect())
-    total = top.pop(None, 0)
-    return sorted(key for key, count in top.items() if count * most > total)
+    salt = Salt(rows if keys_from is None else keys_from, keys)
+    return salt.sprinkle(rows).join(salt.repeat(dimension), salt.join_keys, how).drop(SALT)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.operators.joins import lookup
+from carrel.operators.sizing import shuffle_tasks
 from carrel.sources.scratch import materialize
 
 # monotonically_increasing_id() keeps the partition above this many bits and the row's place in it below.
@@ -45,22 +46,19 @@ def number_within(
     )
 
 
-def successions(rows: DataFrame, group: str, order_by: Sequence[str], value: str) -> DataFrame:
-    """One row of ``earlier`` and ``later`` values for every two rows that follow each other in a group.
+def with_previous(rows: DataFrame, group: str, order_by: Sequence[str], value: str) -> DataFrame:
+    """Add ``previous``: the ``value`` of the row before in the same group, or null for a group's first row.
 
     This is ``lag`` without a window per group. The numbered rows are cut into blocks of fixed size, and
-    the last row of each block is repeated in the next, so that no pair is lost at a cut.
+    each block also gets to see the last row of the block before it.
     """
-    numbered = number_rows(rows.select(group, *order_by, value), [group, *order_by], "_number", start=0)
-    blocks = numbered.withColumn(
-        "_block", F.expr(f"explode(sequence(_number DIV {BLOCK_ROWS}, (_number + 1) DIV {BLOCK_ROWS}))")
-    )
-    previous = F.lag(F.struct(group, value)).over(Window.partitionBy("_block").orderBy("_number"))
-    return (
-        blocks.withColumn("_previous", previous)
-        .where(f"_previous IS NOT NULL AND _previous.{group} <=> {group}")
-        .selectExpr(group, f"_previous.{value} AS earlier", f"{value} AS later")
+    own_block = f"_number DIV {BLOCK_ROWS}"
+    blocks = number_rows(rows, [group, *order_by], "_number", start=0).withColumn(
+        "_block", F.expr(f"explode(sequence({own_block}, (_number + 1) DIV {BLOCK_ROWS}))")
     )
+    block = Window.partitionBy("_block").orderBy("_number")
+    previous = F.when(F.lag(group).over(block).eqNullSafe(F.col(group)), F.lag(value).over(block))
+    return blocks.withColumn("previous", previous).where(f"_block = {own_block}").drop("_number", "_block")
 
 
 def count_up(rows: DataFrame, last: str, name: str) -> DataFrame:
@@ -69,6 +67,7 @@ def count_up(rows: DataFrame, last: str, name: str) -> DataFrame:
     A long series is cut into blocks that go to different tasks, instead of becoming one huge array.
     """
     blocks = rows.where(f"{last} >= 1").selectExpr("*", f"explode(sequence(1L, {last}, {BLOCK_ROWS})) AS _first")
-    return blocks.repartition(*blocks.columns).selectExpr(
+    # A fixed number of tasks: going by the size of the blocks, Spark would merge them into too few.
+    return blocks.repartition(shuffle_tasks(rows), *blocks.columns).selectExpr(
         *rows.columns, f"explode(sequence(_first, least(_first + {BLOCK_ROWS - 1}, {last}))) AS {name}"
     )

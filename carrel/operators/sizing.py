@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TASK_BYTES = 128 * 2**20
+SMALLEST_TASK_BYTES = 2**20
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
@@ -23,6 +24,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= limit
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle before it adapts it."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of rows that are costly to process but too few for Spark to split.
 
@@ -32,7 +38,13 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if input_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
 
 
+def tasks_for(spark: SparkSession, size_bytes: int) -> int:
+    """How many tasks so much data deserves: none overfull, and all cores busy if there is enough for them."""
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, size_bytes // SMALLEST_TASK_BYTES)
+    return min(max(1, to_fill_cores, -(-size_bytes // TASK_BYTES)), 2**31 - 1)
+
+
 def gather(rows: DataFrame) -> DataFrame:
     """Merge the many tasks of a scan over tiny files, without a shuffle, so that output files are not tiny."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(min(max(cores, input_bytes(rows) // TASK_BYTES), 2**31 - 1))
+    spark = rows.sparkSession
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, tasks_for(spark, input_bytes(rows))))

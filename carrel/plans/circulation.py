@@ -203,7 +203,7 @@ def circulation_by_category(loans: DataFrame, traced_copies: DataFrame, category
         copy_books.selectExpr("copy_id", "FALSE", "NULL")
     )
     facts = loans.selectExpr(
-        "copy_id", "user_id", f"{LOAN_MONTH} AS month", f"{IS_LATE} AS late", f"NOT {IS_OPEN} AS back"
+        "id", "copy_id", "user_id", f"{LOAN_MONTH} AS month", f"{IS_LATE} AS late", f"NOT {IS_OPEN} AS back"
     )
     shelf = ["by_category", "category_id"]
     per_borrower = (

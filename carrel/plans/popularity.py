@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.operators.graph import page_rank
-from carrel.operators.numbering import successions
+from carrel.operators.numbering import with_previous
 from carrel.plans.catalog import book_loans, loans_per_book
 from carrel.sources.scratch import materialize, materialize_and_measure
 
@@ -25,7 +25,7 @@ def top_books_per_category(
     ``top`` rows from each. Names and titles are fetched for the winners only.
     """
     demand = (
-        book_loans(loans.select("copy_id", "user_id"), traced_copies)
+        book_loans(loans.select("id", "copy_id", "user_id"), traced_copies)
         .groupBy("book_id")
         .agg(F.expr("count(*) AS loans"), F.expr("count(DISTINCT user_id) AS borrowers"))
     )
@@ -60,18 +60,16 @@ def frequent_books(
 
 def reading_rank(loans: DataFrame, traced_copies: DataFrame, iterations: int = 10) -> DataFrame:
     """PageRank over the steps that readers take from one borrowed book to the next."""
-    history = materialize(
-        book_loans(loans.select("id", "copy_id", "user_id", "loan_date"), traced_copies).drop("copy_id"), "history"
-    )
+    history = book_loans(loans.select("id", "copy_id", "user_id", "loan_date"), traced_copies).drop("copy_id")
     steps = materialize(
-        successions(history, "user_id", ["loan_date", "id"], "book_id")
-        .where("earlier <> later")
-        .groupBy(F.col("earlier").alias("source"), F.col("later").alias("target"))
+        with_previous(history, "user_id", ["loan_date", "id"], "book_id")
+        .groupBy(F.col("previous").alias("source"), F.col("book_id").alias("target"))
         .agg(F.expr("count(*) AS weight")),
         "reading-steps",
     )
-    scores = page_rank(history.selectExpr("book_id AS node").distinct(), steps, iterations)
-    incoming = steps.groupBy(F.col("target").alias("node")).agg(F.expr("sum(weight) AS in_weight"))
+    edges = steps.where("source <> target")
+    scores = page_rank(steps.selectExpr("target AS node").distinct(), edges, iterations)
+    incoming = edges.groupBy(F.col("target").alias("node")).agg(F.expr("sum(weight) AS in_weight"))
     return scores.join(incoming, "node", "left").selectExpr(
         "node AS book_id", "score", "coalesce(in_weight, 0) AS in_weight"
     )

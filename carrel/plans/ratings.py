@@ -94,7 +94,7 @@ def author_scorecard(
     """Books, loans, distinct borrowers, reviews and mean rating per author. Co-authors get full credit."""
     links = valid_links(books_authors.select("book_id", "author_id"), "book_id", books)
     readers = materialize(
-        book_loans(loans.select("copy_id", "user_id"), traced_copies)
+        book_loans(loans.select("id", "copy_id", "user_id"), traced_copies)
         .groupBy("book_id", "user_id")
         .agg(F.expr("count(*) AS loans")),
         "book-readers",

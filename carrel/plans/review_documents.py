@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from carrel.operators.joins import lookup
 from carrel.operators.numbering import number_within
-from carrel.operators.sizing import TASK_BYTES
+from carrel.operators.sizing import tasks_for
 from carrel.plans.reviews import ENTRY_FIELDS, REVIEW_FIELDS
 from carrel.sources.scratch import materialize
 
 FILE_BYTES = 8 * 2**20
 
+_TYPICAL_FIELD_BYTES = 200
+
 # A batch id names its folder if it is plain. Any other gets a name that no plain one can have.
 _BATCH_FOLDER = r"""
     CASE
@@ -50,43 +52,47 @@ def _pieces(size: str, limit: int, window: WindowSpec) -> Column:
     return F.floor((so_far - F.expr(size)) / limit)
 
 
-def export_files(reviews: DataFrame, file_bytes: int = FILE_BYTES) -> DataFrame:
-    """One row per export file: the name of its ``batch`` folder and its ``content``, a JSON array.
-
-    Reviews with the same header form one entry, unless they fill half a file: then they are dealt out over
-    several entries and tasks. A file exceeds ``file_bytes`` by at most one review and its header. Null values,
-    and the tags of an untagged review, are left out. ``reviews`` is read twice and shuffled once.
-    """
-    half_file = file_bytes // 2
-    iso_time = "replace(CAST(generated_at AS STRING), ' ', 'T') AS generated_at"
-    header = [*(iso_time if name == "generated_at" else name for name in ENTRY_FIELDS), "array() AS reviews"]
-    review = [*REVIEW_FIELDS, "nullif(array_compact(tags), array()) AS tags"]
-    texts = reviews.selectExpr(
-        f"{_BATCH_FOLDER} AS batch", f"{_as_json(header)} AS header", "review_id", f"{_as_json(review)} AS review"
-    )
-
+def _sliced(reviews: DataFrame, entry_bytes: int) -> DataFrame:
+    """Add a ``slice`` that fits one task. Reviews stay with their header's, unless those are too many for an entry."""
     everything = Observation()
-    sizes = texts.groupBy("header").agg(F.expr("sum(octet_length(review)) AS bytes"))
+    size = f"{_TYPICAL_FIELD_BYTES} + coalesce(octet_length(comment), 0)"
     oversized = materialize(
-        sizes.observe(everything, F.expr("coalesce(sum(bytes), 0) AS bytes"))
-        .where(F.col("bytes") > half_file)
-        .selectExpr("header", f"ceil(bytes / {half_file}) AS shares"),
+        reviews.groupBy("header")
+        .agg(F.expr(f"sum({size}) AS bytes"))
+        .observe(everything, F.expr("coalesce(sum(bytes), 0) AS bytes"))
+        .where(F.col("bytes") > entry_bytes)
+        .selectExpr("header", f"ceil(bytes / {entry_bytes}) AS shares"),
         "oversized-entries",
     )
-    slices = everything.get["bytes"] // TASK_BYTES + 1
-    sliced = lookup(texts, oversized, "header", "left").withColumn(
+    slices = tasks_for(reviews.sparkSession, everything.get["bytes"])
+    return lookup(reviews, oversized, "header", "left").withColumn(
         "slice", F.expr(f"pmod(xxhash64(header, pmod(xxhash64(review_id), shares)), {slices})")
     )
 
+
+def export_files(reviews: DataFrame, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """One row per export file: the name of its ``batch`` folder and its ``content``, a JSON array.
+
+    Reviews with the same header form one entry, unless they fill about half a file. A file exceeds
+    ``file_bytes`` by at most one review and its header. Null values, and the tags of an untagged review, are
+    left out. ``reviews`` is read twice and shuffled once.
+    """
+    half_file = file_bytes // 2
+    review = _as_json([*REVIEW_FIELDS, "nullif(array_compact(tags), array()) AS tags"])
+    iso_time = "replace(CAST(header.generated_at AS STRING), ' ', 'T') AS generated_at"
+    header = [iso_time if name == "generated_at" else f"header.{name}" for name in ENTRY_FIELDS]
     in_entry = Window.partitionBy("batch", "slice", "header").orderBy("review_id")
     in_slice = Window.partitionBy("batch", "slice").orderBy("header", "part")
-    # A header ends in an empty list of reviews, '[]}', which is opened and filled here.
-    entry = f"left(header, length(header) - 2) || {_listed('review')} || ']}}' AS entry"
     return (
-        sliced.repartition("batch", "slice")
+        _sliced(reviews.withColumn("header", F.struct(*ENTRY_FIELDS)), half_file)
+        .selectExpr(f"{_BATCH_FOLDER} AS batch", "slice", "header", "review_id", f"{review} AS review")
+        .repartition("batch", "slice")
         .withColumn("part", _pieces("octet_length(review) + 1", half_file, in_entry))
         .groupBy("batch", "slice", "header", "part")
-        .agg(F.expr(entry))
+        .agg(F.expr(f"{_listed('review')} AS listed"))
+        .withColumn("shell", F.expr(_as_json([*header, "array() AS reviews"])))
+        # The shell ends in an empty list of reviews, '[]}', which is opened and filled.
+        .withColumn("entry", F.expr("left(shell, length(shell) - 2) || listed || ']}'"))
         .withColumn("file", _pieces("octet_length(entry) + 1", half_file, in_slice))
         .groupBy("batch", "slice", "file")
         .agg(F.expr(f"'[' || {_listed('entry')} || ']' AS content"))

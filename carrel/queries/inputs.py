@@ -66,11 +66,12 @@ def recent_then_late(files: DataFrame) -> list[DataFrame]:
     return [files.where(f"NOT {is_late}"), files.where(is_late)]
 
 
-def in_sequence(rows: DataFrame, order: str, parts: int = 3) -> list[DataFrame]:
-    """Rows as consecutive deliveries of about equal size, by a whole-number SQL expression that is not null."""
+def by_period(rows: DataFrame, time: str, parts: int = 3) -> list[DataFrame]:
+    """All rows, as deliveries of about equal size that cover consecutive days of a date or time column."""
+    day = f"unix_date(date({time}))"
     shares = ", ".join(str(part / parts) for part in range(1, parts))
-    cuts = rows.selectExpr(f"percentile_approx({order}, array({shares}), 100)").first()[0] or []
-    delivery = " + ".join(["0", *(f"IF({order} > {cut}, 1, 0)" for cut in cuts)])
+    cuts = rows.selectExpr(f"percentile_approx({day}, array({shares}), 100)").first()[0] or []
+    delivery = " + ".join(["0", *(f"IF({day} > {cut}, 1, 0)" for cut in cuts)])
     return [rows.where(f"{delivery} = {part}") for part in range(parts)]
 
 

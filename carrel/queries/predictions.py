@@ -21,7 +21,7 @@ def late_return_risk(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF,
 
 def book_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Five unread books for everyone who borrowed before the cutoff."""
-    loans = read_one(spark, data_dir, "loans").where(F.col("loan_date") < cutoff).select("copy_id", "user_id")
+    loans = read_one(spark, data_dir, "loans").where(F.col("loan_date") < cutoff).select("id", "copy_id", "user_id")
     return recommendations.recommend(book_loans(loans, traced_copies(spark, data_dir)))
 
 

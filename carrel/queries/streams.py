@@ -11,7 +11,7 @@ from carrel.model import LOANS, PAYMENT_REQUESTS, REVIEW_FILES
 from carrel.plans.circulation import LOAN_MONTH
 from carrel.plans.reviews import FLAT_COLUMNS
 from carrel.queries.ingest import REVIEWS_FLATTENED_SQL
-from carrel.queries.inputs import in_sequence, read, read_one, recent_then_late, replay, review_files, working_copy
+from carrel.queries.inputs import by_period, read, read_one, recent_then_late, replay, review_files, working_copy
 from carrel.queries.shared_sql import REVIEWS, priced_sql
 from carrel.sources.landing import restore_files
 from carrel.sources.scratch import scratch_folder
@@ -20,8 +20,12 @@ from carrel.streaming import loans, payments, reviews
 
 
 def _request_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    arrival = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', received_at)"
-    return in_sequence(read_one(spark, data_dir, PAYMENT_REQUESTS.name), arrival)
+    return by_period(read_one(spark, data_dir, PAYMENT_REQUESTS.name), "received_at")
+
+
+def _file_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    oldest, *later = by_period(read_one(spark, data_dir, REVIEW_FILES.name), "modified_at")
+    return [*later, oldest]
 
 
 def ingest_then_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +43,7 @@ INGEST_THEN_REFRESH_SQL = REVIEWS_FLATTENED_SQL
 
 def stream_flatten_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the review files as they arrive, and read back where every flat row came from."""
-    warehouse, deliveries = Warehouse.scratch(spark), recent_then_late(review_files(spark, data_dir))
+    warehouse, deliveries = Warehouse.scratch(spark), _file_deliveries(spark, data_dir)
     replay(deliveries, REVIEW_FILES, lambda files: reviews.flatten_arrivals(warehouse, files))
     return (
         warehouse.reviews.load_table(reviews.STREAMED_FLAT_REVIEWS)
@@ -68,8 +72,8 @@ FROM flat_rows
 
 def stream_book_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each book's ratings up to date as review files arrive, and read the final state."""
-    warehouse, deliveries = Warehouse.scratch(spark), recent_then_late(review_files(spark, data_dir))
-    replay(deliveries[::-1], REVIEW_FILES, lambda files: reviews.track_book_ratings(warehouse, files))
+    warehouse, deliveries = Warehouse.scratch(spark), _file_deliveries(spark, data_dir)
+    replay(deliveries, REVIEW_FILES, lambda files: reviews.track_book_ratings(warehouse, files))
     return warehouse.reviews.read(reviews.BOOK_RATINGS)
 
 
@@ -125,7 +129,8 @@ def stream_validate_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or quarantine loans as they arrive, and count them by month and outcome."""
     warehouse = Warehouse.scratch(spark)
     arrivals, copies, users = read(spark, data_dir, "loans", "copies", "users")
-    replay(in_sequence(arrivals, "id"), LOANS, lambda feed: loans.validate_arrivals(warehouse, feed, copies, users))
+    deliveries = by_period(arrivals, "loan_date")
+    replay(deliveries, LOANS, lambda feed: loans.validate_arrivals(warehouse, feed, copies, users))
     accepted = warehouse.lending.load_table(loans.ACCEPTED_LOANS).read().withColumn("outcome", F.lit("accepted"))
     return (
         accepted.unionByName(warehouse.quarantine.load_table(loans.REFUSED_LOANS).read())

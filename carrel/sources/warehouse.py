@@ -26,6 +26,8 @@ from carrel.sources.scratch import scratch_folder
 
 LOAD_ID = "load_id"
 
+# Documents are read whole, so splitting them into columns would only cost time on both sides.
+_WHOLE_VARIANTS = {"spark.sql.variant.inferShreddingSchema": "false"}
 _CREATING_DATABASE = Lock()
 
 
@@ -159,7 +161,7 @@ class CatalogTable:
         self.layer.create()
         location = f"{self.folder}/{new_load_id()}"
         observation = Observation()
-        writer = rows.observe(observation, F.expr("count(*) AS rows")).write
+        writer = rows.observe(observation, F.expr("count(*) AS rows")).write.options(**_WHOLE_VARIANTS)
         writer.parquet(location, partitionBy=list(partition_by) or None)
         return Staged(location, rows.schema, observation.get["rows"], tuple(partition_by))
 

@@ -95,6 +95,10 @@ def test_recommendations(spark, folder, medium):
     circles = {user: max(books, key=lambda book: (books[book], readers[book], book)) for user, books in history.items()}
     votes = Counter((circles[user], book) for user, books in history.items() for book in books)
 
+    def score(user: int, book: int) -> float:
+        in_circle = votes[circles[user], book]
+        return in_circle + (recommendations.PRIOR_READERS if in_circle else 1) * readers[book] / len(history)
+
     def best_unread(score) -> list[tuple]:
         ranked = {user: sorted(readers.keys() - books, key=lambda book: (-score(user, book), book)) for user, books in history.items()}
         return [(user, place, book) for user in sorted(ranked) for place, book in enumerate(ranked[user][:5], start=1)]
@@ -103,8 +107,7 @@ def test_recommendations(spark, folder, medium):
         return sum((user, book) in later for user, _, book in listed)
 
     found = tuples(predictions.book_recommendations(spark, folder), "user_id", "position", "book_id")
-    padding = recommendations.PRIOR_READERS
-    assert found == best_unread(lambda user, book: votes[circles[user], book] + readers[book] * padding / len(history))
+    assert found == best_unread(score)
     if folder == medium:
         assert hits(found) > 1.3 * hits(best_unread(lambda user, book: readers[book]))
 

@@ -49,14 +49,14 @@ def test_numbering_is_gapless_however_the_input_is_split(large_scale, tasks):
     assert tuples(numbered, "number", "id", "day") == [(2**40 + place, *row) for place, row in enumerate(expected)]
 
 
-def test_numbers_and_successions_within_groups_that_span_blocks(large_scale):
+def test_numbers_and_neighbours_within_groups_that_span_blocks(large_scale):
     rows = large_scale.range(3 * numbering.BLOCK_ROWS).selectExpr("IF(id % 2 = 0, 0, nullif(id % 7, 3)) AS reader", "id")
     groups = {reader: [id for _, id in group] for reader, group in groupby(tuples(rows), key=lambda row: row[0])}
     assert tuples(numbering.number_within(rows, ["reader"], ["id"], "number"), "reader", "id", "number") == [
         (reader, id, number) for reader, ids in groups.items() for number, id in enumerate(ids, start=1)
     ]
-    assert tuples(numbering.successions(rows.withColumn("book", F.col("id")), "reader", ["id"], "book")) == [
-        (reader, *pair) for reader, ids in groups.items() for pair in pairwise(ids)
+    assert tuples(numbering.with_previous(rows, "reader", ["id"], "id")) == [
+        (reader, id, previous) for reader, ids in groups.items() for previous, id in pairwise([None, *ids])
     ]
 
 
