@@ -20,11 +20,12 @@ from carrel.functions.fees import register_penalty_fee
 from carrel.functions.masks import ANALYST, MASKS
 from carrel.jobs import access, build, fees, loading, replication, review_store, run_log, upkeep
 from carrel.model import LOANS, PAYMENT_REQUESTS, TABLES
+from carrel.plans import profiles
 from carrel.queries.index import all_queries
 from carrel.session import build_session
 from carrel.sources import landing
 from carrel.sources.jdbc import JdbcDatabase
-from carrel.sources.tables import ParquetFolder, Source
+from carrel.sources.tables import ParquetFolder, Source, relational_tables
 from carrel.sources.warehouse import Warehouse
 from carrel.streaming import loans, payments, reviews
 from carrel.streaming.feeds import read_feed
@@ -51,7 +52,7 @@ OPTIONS = {
     "--units": dict(type=int, default=1, help="the size, in libraries of 80 books and 400 loans"),
     "--months": dict(type=date.fromisoformat, nargs="+", required=True, help="a day in each batch's month"),
     "--step": dict(action="append", default=[], help="only steps of this name; may be repeated"),
-    "--rows": dict(type=int, default=20, help="how many rows to print"),
+    "--rows": dict(type=int, default=60, help="how many rows to print"),
     "--bind": dict(nargs=2, metavar=("COLUMN", "MASK"), help=f"MASK is one of {', '.join(MASKS)}"),
     "--unbind": dict(metavar="COLUMN"),
     "--role": dict(help="let plain table names mean the raw tables as this role sees them"),
@@ -95,6 +96,13 @@ def replicate(warehouse: Warehouse, args: Namespace) -> DataFrame | str:
     return "\n".join(f"{load.table}: {load.rows} rows" for load in replication.replicate(source, warehouse.raw, tables))
 
 
+@command("--environment", "--source")
+def audit_raw(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Compare the contents of the raw tables with the source's."""
+    source = _source(warehouse.spark, args)
+    return profiles.compare_copies(source, warehouse.raw, relational_tables(source))
+
+
 @command("--environment", "--source", "--strict")
 def validated_load(warehouse: Warehouse, args: Namespace) -> str:
     """Load the lending layer under the declared rules, sending bad rows to quarantine."""
@@ -227,7 +235,13 @@ def publish(warehouse: Warehouse, args: Namespace) -> None:
 @command()
 def inventory(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Describe the raw tables."""
-    return replication.inventory(warehouse.raw).orderBy("table_name", "position")
+    return profiles.inventory(warehouse.raw).orderBy("table_name", "position")
+
+
+@command()
+def superseded(warehouse: Warehouse, args: Namespace) -> str:
+    """List the folders of replaced table contents, which may be expired."""
+    return "\n".join(warehouse.superseded_snapshots())
 
 
 @command("--step")
@@ -251,7 +265,7 @@ def synth_library(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Fill the layer 'stand_in' with a made-up library."""
     layer = warehouse.layer("stand_in")
     StandInLibrary(layer, args.seed, args.today).write_all(args.units)
-    return replication.row_counts(layer, list(TABLES))
+    return profiles.row_counts(layer, list(TABLES))
 
 
 @command("--months", "--seed", "--output")

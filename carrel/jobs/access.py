@@ -16,7 +16,7 @@ from carrel.errors import JobError
 from carrel.functions.literals import sql_name
 from carrel.functions.masks import ANALYST, ENGINEER, INTERN, LOADER, MANAGER, MASKS
 from carrel.plans.people import loan_extract
-from carrel.session import run_concurrently
+from carrel.session import CONCURRENT_JOBS, run_concurrently
 from carrel.sources.tables import Source, small_table
 from carrel.sources.warehouse import Table, Warehouse
 
@@ -132,7 +132,7 @@ def publish(
         warehouse.layer(role).table(table).replace(RoleView(source, role, bindings).read(table))
 
     grants = [(role, table) for table in tables for role in roles if is_granted(role, table)]
-    run_concurrently(warehouse.spark, write, grants)
+    run_concurrently(warehouse.spark, write, grants, limit=2 * CONCURRENT_JOBS)
 
 
 def published(warehouse: Warehouse, role: str) -> RoleView:

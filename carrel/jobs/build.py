@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 
 from carrel.errors import ReconciliationError
 from carrel.jobs import access
-from carrel.jobs.replication import replicate, row_counts
+from carrel.jobs.replication import replicate
 from carrel.jobs.review_store import FLAT_REVIEWS, RAW_REVIEWS, ReviewStore
 from carrel.jobs.run_log import Run
+from carrel.model import REVIEW_FILES
 from carrel.operators.joins import union_all
+from carrel.plans.profiles import row_counts
 from carrel.plans.review_audit import layer_counts
 from carrel.plans.reviews import file_records
+from carrel.session import run_concurrently
 from carrel.sources.tables import Source, relational_tables
 from carrel.sources.warehouse import Warehouse
 
@@ -48,17 +53,21 @@ def stored_counts(warehouse: Warehouse) -> DataFrame:
 
 def validate(warehouse: Warehouse, source: Source, review_files: DataFrame) -> None:
     """Raise ``ReconciliationError`` unless every stored table has as many rows as its source calls for."""
-    due = layer_counts(file_records(review_files)).select("raw_entries", "flat_rows").first()
-    expected = {("reviews", RAW_REVIEWS): due.raw_entries, ("reviews", FLAT_REVIEWS): due.flat_rows}
-    for table, rows in row_counts(source, relational_tables(source)).collect():
-        readers = [role for role in access.PUBLISHED_ROLES if access.is_granted(role, table)]
-        expected |= {(layer, table): rows for layer in ["raw", *readers]}
 
-    stored = {(layer, table): rows for layer, table, rows in stored_counts(warehouse).collect()}
-    differences = [
-        f"{layer}.{table} has {stored.get((layer, table), 'no')} rows instead of {rows}"
-        for (layer, table), rows in expected.items()
-        if stored.get((layer, table)) != rows
-    ]
-    if differences:
+    def expected_of(origin: str) -> dict[tuple[str, str], int]:
+        if origin == REVIEW_FILES.name:
+            due = layer_counts(file_records(review_files)).select("raw_entries", "flat_rows").first()
+            return {("reviews", RAW_REVIEWS): due.raw_entries, ("reviews", FLAT_REVIEWS): due.flat_rows}
+        readers = [role for role in access.PUBLISHED_ROLES if access.is_granted(role, origin)]
+        return dict.fromkeys([(layer, origin) for layer in ("raw", *readers)], source.read(origin).count())
+
+    def differences_from(origin: str) -> list[str]:
+        return [
+            f"{layer}.{table} has {stored} rows instead of {expected}"
+            for (layer, table), expected in expected_of(origin).items()
+            if (stored := warehouse.layer(layer).read(table).count()) != expected
+        ]
+
+    origins = [REVIEW_FILES.name, *relational_tables(source)]
+    if differences := list(chain(*run_concurrently(warehouse.spark, differences_from, origins))):
         raise ReconciliationError("; ".join(differences))

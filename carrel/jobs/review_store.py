@@ -80,13 +80,14 @@ class ReviewStore:
 
     def load_folder(self, folder: str, *, strict: bool = False, full_reload: bool = False) -> LoadReport:
         """Load the new files of a landing folder. Files older than every new one are not even opened."""
-        since = None
+        waiting = landing.list_files(self.spark, folder)
         if self.loads.has_load() and not full_reload:
-            since = self._unseen(landing.list_files(self.spark, folder)).selectExpr("min(modified_at)").first()[0]
-            if since is None:
-                return LoadReport()
-        files = landing.read_all_files(self.spark, folder, since)
-        return self.load(files, strict=strict, full_reload=full_reload)
+            waiting = self._unseen(waiting)
+        oldest, smallest = waiting.selectExpr("min(modified_at)", "min(size_bytes)").first()
+        if oldest is None and not full_reload:
+            return LoadReport()
+        read = landing.read_all_files if smallest == 0 else landing.read_files
+        return self.load(read(self.spark, folder, oldest), strict=strict, full_reload=full_reload)
 
     def load(self, files: DataFrame, *, strict: bool = False, full_reload: bool = False) -> LoadReport:
         """Append the documents of the files not seen before, all or none of them.

@@ -83,8 +83,8 @@ def orphans(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     return lookup(rows.where(f"{column} IS NOT NULL"), parent.selectExpr(f"id AS {column}"), column, "left_anti")
 
 
-def with_violations(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``violations``, the list of all rules that a row breaks, such as 'unique:email'.
+def _mark(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, str]]:
+    """The rows with helper columns, and for each rule's name the SQL that is true where a row breaks it.
 
     Foreign keys are checked for the tables in ``parents``. Rules across rows first shuffle only the
     columns they concern, to find the offending values. Those are stored, so that Spark knows how few they
@@ -109,6 +109,20 @@ def with_violations(rows: DataFrame, spec: TableSpec, parents: Mapping[str, Data
         values = stored.where(f"_rule = '{rule}'").selectExpr(*key, f"TRUE AS _breaks_{number}")
         marked = lookup(marked, values, key, "left", keys_from=rows)
         failed[rule] = f"_breaks_{number}"
+    return marked, failed
+
+
+def with_violations(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``violations``, the list of all rules that a row breaks, such as 'unique:email'."""
+    marked, failed = _mark(rows, spec, parents)
     names = ", ".join(f"IF({condition}, '{rule}', NULL)" for rule, condition in failed.items())
     violations = f"IF({' OR '.join(failed.values())}, split(concat_ws(' ', {names}), ' '), array())"
     return marked.selectExpr(*map(sql_name, rows.columns), f"{violations} AS {VIOLATIONS}")
+
+
+def violation_counts(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """``rule``, ``failing_rows`` and ``table_rows`` for every rule of a table, kept or not."""
+    marked, failed = _mark(rows, spec, parents)
+    counts = [f"count_if({condition}) AS {sql_name(rule)}" for rule, condition in failed.items()]
+    per_rule = marked.selectExpr("count(*) AS table_rows", *counts).unpivot("table_rows", None, "rule", "failing_rows")
+    return per_rule.select("rule", "failing_rows", "table_rows")

@@ -109,6 +109,29 @@ def mischarged(penalties: DataFrame) -> DataFrame:
     )
 
 
+def unjustified(penalties: DataFrame, loans: DataFrame) -> DataFrame:
+    """Late-return penalties that the issuing rule would not have made, with the first ``problem`` that applies."""
+    charged = penalties.where(F.col("reason") == LATE_RETURN).select("id", "loan_id", "base_fee", "paid")
+    verdicts = (
+        charged.groupBy("loan_id")
+        .agg(F.expr("min(id) AS first_id"), F.expr("count(*) AS charges"))
+        .join(loans.selectExpr("id AS loan_id", f"{IS_OPEN} AS is_open", f"{IS_LATE} AS is_late"), "loan_id", "left")
+        .where("charges > 1 OR is_late IS NOT TRUE")
+    )
+    problem = """
+        CASE
+            WHEN is_open IS NULL THEN 'unknown_loan'
+            WHEN is_open THEN 'not_returned'
+            WHEN NOT is_late THEN 'returned_on_time'
+            WHEN id > first_id THEN 'charged_twice'
+        END AS problem"""
+    return (
+        lookup(charged, verdicts, "loan_id")
+        .selectExpr("id AS penalty_id", "loan_id", problem, "base_fee", "paid")
+        .where("problem IS NOT NULL")
+    )
+
+
 def aging(penalties: DataFrame, today: date) -> DataFrame:
     """Unpaid penalties by reason and age, with their principal and what they cost today."""
     age = F.datediff(F.lit(today), "issued_at")

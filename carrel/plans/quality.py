@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carrel.model import LOANS, SPECS, TABLES, Field
 from carrel.operators import constraints
 from carrel.operators.joins import lookup, union_all
+from carrel.session import run_concurrently
 from carrel.sources.scratch import materialize
 
 Tables = Mapping[str, DataFrame]
@@ -99,6 +100,34 @@ def missing_parents(tables: Tables) -> DataFrame:
     return orphans.groupBy(*orphans.columns).agg(F.expr("count(*) AS occurrences"))
 
 
+def scorecard(tables: Tables) -> DataFrame:
+    """For every declared rule of every table, how many rows break it."""
+
+    def score(name: str) -> DataFrame:
+        counts = constraints.violation_counts(tables[name], SPECS[name], tables)
+        return counts.selectExpr(f"'{name}' AS table_name", "*")
+
+    return union_all(run_concurrently(next(iter(tables.values())).sparkSession, score, tables))
+
+
+def length_headroom(tables: Tables, near: float = 0.75) -> DataFrame:
+    """For every text column, its longest value and how many values are near or over its limit."""
+    parts = []
+    for name, rows in tables.items():
+        measures = [
+            f"""struct(
+                '{field.name}' AS column_name, {field.max_length} AS max_length, max(length({field.name})) AS longest,
+                count_if(length({field.name}) BETWEEN {near * field.max_length} AND {field.max_length}) AS near_limit,
+                count_if(length({field.name}) > {field.max_length}) AS over_limit)"""
+            for field in SPECS[name].fields
+            if field.max_length
+        ]
+        if measures:
+            measured = rows.selectExpr(f"array({', '.join(measures)}) AS measures")
+            parts.append(measured.selectExpr(f"'{name}' AS table_name", "inline(measures)"))
+    return union_all(parts)
+
+
 def cascading_orphans(tables: Tables) -> DataFrame:
     """The rows to hold back so that every loaded row has its parents, for tables keyed by ``id``.
 
@@ -148,6 +177,22 @@ def loan_timeline_anomalies(loans: DataFrame, users: DataFrame, copies: DataFram
     )
 
 
+def duplicate_accounts(users: DataFrame) -> DataFrame:
+    """Users whose email is an earlier-registered user's but for case and outer spaces, with that user's id.
+
+    The unique rule compares exactly, so it lets these second accounts through.
+    """
+    addressed = users.selectExpr("id", "registered_at", "lower(trim(email)) AS address").where("address <> ''")
+    shared = addressed.groupBy("address").agg(
+        F.expr("min(struct(registered_at, id)).id AS first_user_id"), F.expr("count(*) AS accounts")
+    )
+    return (
+        lookup(addressed, shared.where("accounts > 1"), "address")
+        .where("id <> first_user_id")
+        .selectExpr("id AS user_id", "first_user_id", "accounts")
+    )
+
+
 def with_loan_outcome(loans: DataFrame, copies: DataFrame, users: DataFrame) -> DataFrame:
     """Add ``outcome``: the first rule that a loan breaks, or 'accepted'."""
     checks = list(constraints.row_checks(LOANS))

@@ -142,6 +142,42 @@ def value_problems(reviews: DataFrame, books: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(files: DataFrame) -> DataFrame:
+    """Non-empty files whose content had already come under another name. Only digests are shuffled."""
+    digests = materialize(
+        files.where("content <> ''").selectExpr("file_name", "modified_at", "sha2(content, 256) AS digest"), "digests"
+    )
+    originals = digests.groupBy("digest").agg(
+        F.expr("min(struct(modified_at, file_name)).file_name AS first_file_name"), F.expr("count(*) AS times_sent")
+    )
+    return (
+        lookup(digests, originals.where("times_sent > 1"), "digest")
+        .where("file_name <> first_file_name")
+        .drop("digest")
+    )
+
+
+def edit_history(reviews: DataFrame) -> DataFrame:
+    """The reviews that were exported more than once, and how their current version differs from the first."""
+    version = f"struct({', '.join(EXPORT_ORDER)}, rating, sha2(comment, 256) AS comment)"
+    return (
+        reviews.where("review_id IS NOT NULL")
+        .selectExpr("review_id", f"{version} AS version")
+        .groupBy("review_id")
+        .agg(F.expr("count(*) AS exports"), F.expr("min(version) AS first"), F.expr("max(version) AS last"))
+        .where("exports > 1")
+        .selectExpr(
+            "review_id",
+            "exports",
+            "first.file_name AS first_file_name",
+            "last.file_name AS current_file_name",
+            "first.rating AS first_rating",
+            "last.rating AS current_rating",
+            "NOT (first.comment <=> last.comment) AS comment_changed",
+        )
+    )
+
+
 def catalog_mismatches(documents: DataFrame, books: DataFrame) -> DataFrame:
     """Entries whose book id, isbn or title disagrees with the catalog, and the book that has their isbn.
 

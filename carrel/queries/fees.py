@@ -116,6 +116,21 @@ WHERE total_fee IS NULL OR fee IS NULL OR total_fee <> fee
 """
 
 
+def unjustified_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-return penalties on loans that are unknown, still out, were back on time or were charged before."""
+    return penalties.unjustified(*read(spark, data_dir, "penalties", "loans"))
+
+
+UNJUSTIFIED_PENALTIES_SQL = """
+SELECT p.id AS penalty_id, loan_id,
+    CASE WHEN l.id IS NULL THEN 'unknown_loan' WHEN returned_at IS NULL THEN 'not_returned'
+         WHEN returned_at <= due_date THEN 'returned_on_time'
+         WHEN row_number() OVER (PARTITION BY loan_id ORDER BY p.id) > 1 THEN 'charged_twice' END AS problem,
+    base_fee, paid
+FROM penalties p LEFT JOIN loans l ON l.id = loan_id WHERE reason = 'late return' QUALIFY problem IS NOT NULL
+"""
+
+
 def penalty_aging(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Unpaid penalties by reason and age, with principal and the amount due."""
     return penalties.aging(read_one(spark, data_dir, "penalties"), today)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.jobs import loading
-from carrel.jobs.replication import row_counts
 from carrel.model import PAYMENT_REQUESTS, SPECS, TABLES
+from carrel.operators.constraints import row_checks
 from carrel.plans import quality
+from carrel.plans.profiles import row_counts
 from carrel.queries.inputs import read, read_one
 from carrel.queries.shared_sql import CORE_TABLES, TABLE_COUNTS, union_sql
 from carrel.sources.scratch import materialize
@@ -124,6 +127,57 @@ FROM editions WHERE abs(replacement_cost) > 999999.99
 )
 
 
+def constraint_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows break each declared rule, with a zero for the rules that hold."""
+    return quality.scorecard(_tables(spark, data_dir))
+
+
+def _rule_failures(table: str) -> Iterator[tuple[str, str]]:
+    spec, key = TABLES[table], ", ".join(TABLES[table].key)
+    yield "primary_key", f"count(*) OVER (PARTITION BY {key}) > 1"
+    yield from ((f"{check.kind}:{check.name}", check.failed) for check in row_checks(spec))
+    for field in spec.fields:
+        if field.unique:
+            yield f"unique:{field.name}", f"count({field.name}) OVER (PARTITION BY {field.name}) > 1"
+        if field.parent in CORE_TABLES:
+            yield f"foreign_key:{field.name}", f"{field.name} NOT IN (SELECT id FROM {field.parent})"
+
+
+CONSTRAINT_SCORECARD_SQL = union_sql(
+    f"""SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) FILTER (fails) AS failing_rows,
+        count(*) AS table_rows FROM (SELECT {fails} AS fails FROM {table})"""
+    for table in CORE_TABLES
+    for rule, fails in _rule_failures(table)
+)
+
+
+def column_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close each text column comes to its limit, so that it can be widened before loads fail."""
+    return quality.length_headroom(_tables(spark, data_dir))
+
+
+COLUMN_HEADROOM_SQL = union_sql(
+    f"""SELECT '{table}' AS table_name, '{field.name}' AS column_name, {field.max_length} AS max_length,
+            max(size)::INT AS longest, count(*) FILTER (size / room BETWEEN 0.75 AND 1) AS near_limit,
+            count(*) FILTER (size > room) AS over_limit
+        FROM (SELECT length({field.name}) AS size, {field.max_length} AS room FROM {table})"""
+    for table, field in _FIELDS
+    if field.max_length
+)
+
+
+def duplicate_user_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Second accounts under the same email, whatever its case and outer spaces."""
+    return quality.duplicate_accounts(read_one(spark, data_dir, "users"))
+
+
+DUPLICATE_USER_ACCOUNTS_SQL = """
+SELECT id AS user_id, first_value(id) OVER (PARTITION BY address ORDER BY registered_at, id) AS first_user_id,
+    count(*) OVER (PARTITION BY address) AS accounts
+FROM (SELECT *, lower(trim(email, ' ')) AS address FROM users) WHERE address <> '' QUALIFY id <> first_user_id
+"""
+
+
 def cascade_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Editions, copies, loans and penalties that hang, directly or not, on a missing parent."""
     chain = ("books", "editions", "copies", "users", "loans", "penalties")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carrel.jobs import build, replication
 from carrel.model import LOANS, TABLES
+from carrel.plans import profiles
 from carrel.queries.inputs import review_files
 from carrel.queries.shared_sql import CORE_TABLES, REVIEWS, ROLE_GRANTS, TABLE_COUNTS, union_sql
 from carrel.sources.tables import ParquetFolder
@@ -17,7 +18,7 @@ def replicate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     source, raw = ParquetFolder(spark, data_dir, as_found=True), Warehouse.scratch(spark).raw
     replication.replicate(source, raw)
     loads = replication.replicate(source, raw)
-    return replication.null_profile(raw, [load.table.upper() for load in loads])
+    return profiles.null_profile(raw, [load.table.upper() for load in loads])
 
 
 REPLICATE_TABLES_SQL = union_sql(
@@ -40,13 +41,25 @@ def replicate_one_table(spark: SparkSession, data_dir: str, table: str = LOANS.n
 REPLICATE_ONE_TABLE_SQL = "SELECT * FROM loans"
 
 
+def replication_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replicate all tables, and check by fingerprint that each copy holds exactly its source's rows."""
+    source, raw = ParquetFolder(spark, data_dir, as_found=True), Warehouse.scratch(spark).raw
+    return profiles.compare_copies(source, raw, [load.table for load in replication.replicate(source, raw)])
+
+
+REPLICATION_AUDIT_SQL = f"""
+WITH {TABLE_COUNTS}
+SELECT table_name, row_count AS source_rows, row_count AS copied_rows, true AS is_identical FROM table_counts
+"""
+
+
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate and annotate the tables, and list their stored columns, types, comments and row counts."""
     raw = Warehouse.scratch(spark).raw
     replication.replicate(ParquetFolder(spark, data_dir, as_found=True), raw)
     raw.table("PENALTIES").set_comment("Fees on late or damaged loans")
     raw.table("USERS").set_comment("Contact phone", column="PHONE")
-    return replication.inventory(raw)
+    return profiles.inventory(raw)
 
 
 TABLE_INVENTORY_SQL = f"""

@@ -174,3 +174,33 @@ FROM (
 )
 GROUP BY ALL
 """
+
+
+def resent_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that repeat an earlier file under another name, and so double its rows in the flat table."""
+    return review_audit.resent_files(read_one(spark, data_dir, "review_files"))
+
+
+RESENT_REVIEW_FILES_SQL = """
+SELECT file_name, modified_at,
+    first_value(file_name) OVER (PARTITION BY content ORDER BY modified_at, file_name) AS first_file_name,
+    count(*) OVER (PARTITION BY content) AS times_sent
+FROM review_files WHERE content <> '' QUALIFY file_name <> first_file_name
+"""
+
+
+def review_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews that were exported more than once, and whether their rating or comment was edited."""
+    return review_audit.edit_history(all_reviews(spark, data_dir))
+
+
+REVIEW_EDIT_HISTORY_SQL = f"""
+WITH {REVIEWS}
+SELECT review_id, count(*) OVER (PARTITION BY review_id) AS exports, r.file_name AS first_file_name,
+    c.file_name AS current_file_name, r.rating AS first_rating, c.rating AS current_rating,
+    r.comment IS DISTINCT FROM c.comment AS comment_changed
+FROM reviews r JOIN current_reviews c USING (review_id)
+QUALIFY exports > 1 AND row_number() OVER (
+    PARTITION BY review_id ORDER BY r.modified_at, r.file_name, r.entry_index, r.review_index
+) = 1
+"""

@@ -18,11 +18,13 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Jobs over many tables compile more than the default of 100 pieces of code before they repeat one.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 12
 
 
 def build_session(

@@ -26,9 +26,10 @@ from carrel.functions.times import utc_from_millis
 from carrel.operators.sizing import spread
 from carrel.session import session_with
 from carrel.sources.paths import qualified
+from carrel.sources.tables import small_table
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_SCHEMA = "file_name string, is_folder boolean, size_bytes bigint, modified_millis bigint"
+_LISTING_SCHEMA = "file_name string, is_folder boolean, size_bytes bigint, modified_seconds bigint"
 
 
 def _load(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -69,41 +70,41 @@ def stream_files(spark: SparkSession, folder: str, max_files_per_batch: int | No
     return _as_text(_load(folder_stream(spark, max_files_per_batch), folder), folder)
 
 
+def _arrow_filesystem(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+    location = qualified(spark, folder)
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), location.removeprefix("file:")
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Name, size and time, to the second, of every file in a folder. No file is opened.
 
-    Each subfolder is listed by a task of its own, so spread large deliveries over subfolders.
+    Subfolders are listed in parallel, so spread very large deliveries over subfolders.
     """
-    location = re.sub(r"^s3a:", "s3:", qualified(spark, folder))
+    filesystem, root = _arrow_filesystem(spark, folder)
 
     def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if location.startswith("file:"):
-            filesystem, root = fs.LocalFileSystem(), location.removeprefix("file:")
-        else:
-            filesystem, root = fs.FileSystem.from_uri(location)
         for batch in batches:
             yield batch
             for name in batch.filter(batch["is_folder"])["file_name"].to_pylist():
-                selector = fs.FileSelector(f"{root}/{name}".rstrip("/"), recursive=bool(name))
-                found = filesystem.get_file_info(selector)
+                found = filesystem.get_file_info(fs.FileSelector(f"{root}/{name}".rstrip("/"), recursive=bool(name)))
                 columns = [
                     [info.path[len(root) + 1 :] for info in found],
                     [info.type == fs.FileType.Directory for info in found],
                     [info.size for info in found],
-                    [(info.mtime_ns or 0) // 10**9 * 1000 for info in found],
+                    [(info.mtime_ns or 0) // 10**9 for info in found],
                 ]
                 yield pa.record_batch(columns, schema=batch.schema)
 
-    top = spark.sql("SELECT '', TRUE, CAST(NULL AS BIGINT), CAST(NULL AS BIGINT)").toDF(
-        "file_name", "is_folder", "size_bytes", "modified_millis"
-    )
     return (
-        top.mapInArrow(open_folders, _LISTING_SCHEMA)
+        small_table(spark, [("", True, None, None)], _LISTING_SCHEMA)
+        .mapInArrow(open_folders, _LISTING_SCHEMA)
         .where("file_name <> ''")
         .repartition(spark.sparkContext.defaultParallelism, "file_name")
         .mapInArrow(open_folders, _LISTING_SCHEMA)
         .where("NOT is_folder AND file_name NOT RLIKE '(^|/)[_.]'")
-        .select("file_name", "size_bytes", utc_from_millis("modified_millis").alias("modified_at"))
+        .select("file_name", "size_bytes", utc_from_millis("modified_seconds * 1000").alias("modified_at"))
     )
 
 
@@ -113,21 +114,18 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_all_files(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
-    """``read_files``, with the empty files too."""
+    """``read_files``, with all empty files too."""
     return read_files(spark, folder, since).unionByName(empty_files(spark, folder))
 
 
 def restore_files(files: DataFrame, folder: str) -> int:
-    """Put archived files back into a landing folder with their times, and give their number.
+    """Put archived files back into a landing folder, and give their number.
 
-    Object stores do not let a writer set a file's time, so the folder must be on a file system that
-    all executors mount. A file appears by rename, so a retried task never exposes half of one.
+    A file appears by rename, so a retried task never exposes half of one. It gets its archived time back only
+    on a mounted file system; object stores do not let a writer set times.
     """
-    location = qualified(files.sparkSession, folder)
-    if not location.startswith("file:"):
-        raise ValueError(f"Cannot set file times in {location}; restore into a shared mount")
-    root = location.removeprefix("file:")
-    os.makedirs(root, exist_ok=True)
+    filesystem, root = _arrow_filesystem(files.sparkSession, folder)
+    filesystem.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,16 +133,16 @@ def restore_files(files: DataFrame, folder: str) -> int:
             for name, micros, content in zip(batch["file_name"].to_pylist(), times, batch["content"]):
                 if any(not part or part[0] in "._" for part in name.split("/")):
                     raise ValueError(f"{name!r} is not the name of a visible file inside the folder")
-                parent = os.path.dirname(f"{root}/{name}")
+                parent = f"{root}/{name}".rpartition("/")[0]
                 upload = f"{parent}/.{uuid4().hex}"
-                os.makedirs(parent, exist_ok=True)
-                with open(upload, "wb") as file:
+                if parent != root:
+                    filesystem.create_dir(parent)
+                with filesystem.open_output_stream(upload) as file:
                     file.write(content.as_buffer())
-                os.utime(upload, ns=(micros * 1000, micros * 1000))
-                os.replace(upload, f"{root}/{name}")
+                if isinstance(filesystem, fs.LocalFileSystem):
+                    os.utime(upload, ns=(micros * 1000, micros * 1000))
+                filesystem.move(upload, f"{root}/{name}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    written = spread(files.select("file_name", "modified_at", "content"), "file_name").mapInArrow(
-        write, "files bigint"
-    )
-    return written.selectExpr("coalesce(sum(files), 0)").first()[0]
+    archive = spread(files.select("file_name", "modified_at", "content"), "file_name")
+    return archive.mapInArrow(write, "files bigint").selectExpr("coalesce(sum(files), 0)").first()[0]

@@ -29,8 +29,12 @@ def make_folder(spark: SparkSession, location: str) -> None:
     filesystem.mkdirs(path)
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders directly inside a folder, in name order."""
+    filesystem, path = hadoop_path(spark, folder)
+    return sorted(entry.getPath().toString() for entry in filesystem.listStatus(path) if entry.isDirectory())
+
+
 def latest_release(spark: SparkSession, folder: str) -> str | None:
     """Of a folder's subfolders that Spark finished writing, the last by name; None if there is none."""
-    filesystem, markers = hadoop_path(spark, f"{folder}/*/_SUCCESS")
-    finished = [marker.getPath().getParent().toString() for marker in filesystem.globStatus(markers)]
-    return max(finished, default=None)
+    return next((release for release in reversed(subfolders(spark, folder)) if exists(spark, f"{release}/_SUCCESS")), None)

@@ -13,6 +13,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from threading import Lock
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from carrel.functions.literals import sql_literal, sql_name
 from carrel.functions.times import utc_now
-from carrel.sources.paths import exists, make_folder, qualified
+from carrel.sources.paths import exists, make_folder, qualified, subfolders
 from carrel.sources.scratch import scratch_folder
 
 LOAD_ID = "load_id"
@@ -29,6 +30,8 @@ LOAD_ID = "load_id"
 # Documents are read whole, so splitting them into columns would only cost time on both sides.
 _WHOLE_VARIANTS = {"spark.sql.variant.inferShreddingSchema": "false"}
 _CREATING_DATABASE = Lock()
+_DRAFT = "_draft_"
+_SNAPSHOT = re.compile(r"(.*)/(\d{8}T\d{12}-[0-9a-f]{8})")
 
 
 def new_load_id() -> str:
@@ -69,6 +72,21 @@ class Warehouse:
             raise ValueError(f"{database!r} is not a valid database name")
         return Layer(self.spark, database, f"{self.root}/{name.lower()}")
 
+    def superseded_snapshots(self) -> list[str]:
+        """The folders of replaced contents, for a retention job to expire once no reader needs them."""
+        databases = [row[0] for row in self.spark.sql(f"SHOW DATABASES LIKE '{self.name}_*'").collect()]
+        layers = [self.layer(database[len(self.name) + 1 :]) for database in databases]
+        locations = [layer.table(name).location() for layer in layers for name in layer.table_names()]
+        in_use = [match.groups() for location in locations if (match := _SNAPSHOT.match(location or ""))]
+        oldest_in_use = dict(sorted(in_use, reverse=True))
+        return sorted(
+            snapshot
+            for folder, oldest in oldest_in_use.items()
+            if folder.startswith(f"{self.root}/")
+            for snapshot in subfolders(self.spark, folder)
+            if _SNAPSHOT.match(snapshot) and snapshot < f"{folder}/{oldest}"
+        )
+
     @property
     def raw(self) -> Layer:
         """Unchanged copies of the lending database."""
@@ -132,7 +150,8 @@ class Layer:
         if not self.spark.catalog.databaseExists(self.database):
             return []
         listing = self.spark.sql(f"SHOW TABLES IN {self.database}").collect()
-        return sorted(row.tableName.lower() for row in listing if not row.isTemporary)
+        names = [row.tableName.lower() for row in listing if not row.isTemporary]
+        return sorted(name for name in names if not name.startswith(_DRAFT))
 
     def create_view(self, name: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.table(name).identifier} AS {query}")
@@ -182,6 +201,11 @@ class CatalogTable:
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.identifier} {change}")
 
+    def location(self) -> str | None:
+        """Where the published rows are; None for a view."""
+        location = self._describe().get("location")
+        return location and unquote(location)
+
     def comment(self) -> str | None:
         return self._describe().get("comment")
 
@@ -198,27 +222,35 @@ class CatalogTable:
     def set_property(self, key: str, value: str) -> None:
         self._alter(f"SET TBLPROPERTIES ({sql_literal(key)} = {sql_literal(value)})")
 
-    def _define(self, schema: StructType, location: str, partition_by: Sequence[str]) -> None:
-        """Create the catalog entry, or redo it with the old one's comments and properties."""
+    def _define(self, schema: StructType, location: str, partition_by: Sequence[str], fill: str | None = None) -> None:
+        """Create the catalog entry, or swap in a new one that keeps the old one's comments and properties.
+
+        ``fill`` is the ``ALTER TABLE`` clause that registers partitions. During a swap the name is unknown for
+        an instant, but it never stands for a table that is empty or incomplete.
+        """
         self.layer.create()
         old = self._describe() if self.exists() else {}
         if old.get("type", "EXTERNAL") != "EXTERNAL":
             raise RuntimeError(f"{self.identifier} is not an external table; redefining it could lose data")
         comments = {column["name"].lower(): column.get("comment") for column in old.get("columns", [])}
         columns = ", ".join(
-            f"{sql_name(field.name)} {field.dataType.simpleString()}"
-            + _comment_clause(comments.get(field.name.lower()))
+            f"{sql_name(field.name)} {field.dataType.simpleString()}{_comment_clause(comments.get(field.name.lower()))}"
             for field in schema
         )
         partitions = f" PARTITIONED BY ({', '.join(map(sql_name, partition_by))})" if partition_by else ""
-        if old:
-            self.spark.sql(f"DROP TABLE {self.identifier}")
+
+        new = CatalogTable(self.layer, f"{_DRAFT}{uuid4().hex}") if old else self
         self.spark.sql(
-            f"CREATE TABLE {self.identifier} ({columns}) USING parquet{partitions} "
+            f"CREATE TABLE {new.identifier} ({columns}) USING parquet{partitions} "
             f"LOCATION {sql_literal(location)}{_comment_clause(old.get('comment'))}"
         )
         for key, value in old.get("table_properties", {}).items():
-            self.set_property(key, value)
+            new.set_property(key, value)
+        if fill:
+            new._alter(fill)
+        if old:
+            self.spark.sql(f"DROP TABLE {self.identifier}")
+            new._alter(f"RENAME TO {self.identifier}")
 
 
 def _comment_clause(comment: str | None) -> str:
@@ -238,9 +270,8 @@ class Table(CatalogTable):
         if same_columns and not staged.partition_by and "partition_columns" not in self._describe():
             self._alter(f"SET LOCATION {sql_literal(staged.location)}")
             return
-        self._define(staged.schema, staged.location, staged.partition_by)
-        if staged.partition_by:
-            self._alter("RECOVER PARTITIONS")
+        fill = "RECOVER PARTITIONS" if staged.partition_by else None
+        self._define(staged.schema, staged.location, staged.partition_by, fill)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Create the table or replace its contents, and give the number of rows."""
@@ -278,17 +309,17 @@ class LoadTable(CatalogTable):
         which = f"PARTITION ({_partition(load_id)})" if load_id else ""
         return self.exists() and bool(self.spark.sql(f"SHOW PARTITIONS {self.identifier} {which}").head())
 
-    def create(self, schema: StructType) -> None:
-        """Define the table without any load, forgetting those it had."""
-        self._define(StructType(list(schema)).add(LOAD_ID, "string"), self.folder, [LOAD_ID])
+    def create(self, schema: StructType, fill: str | None = None) -> None:
+        """Define the table anew, forgetting any loads that it had."""
+        self._define(StructType(list(schema)).add(LOAD_ID, "string"), self.folder, [LOAD_ID], fill)
 
     def publish(self, staged: Staged, load_id: str, *, replace_all: bool = False) -> None:
-        """Add staged rows as a load; with ``replace_all``, as the only one."""
+        """Add staged rows as a load, unless its id has landed already; with ``replace_all``, as the only one."""
+        add = f"ADD IF NOT EXISTS PARTITION ({_partition(load_id)}) LOCATION {sql_literal(staged.location)}"
         if replace_all or not self.exists():
-            self.create(staged.schema)
-        self._alter(
-            f"ADD IF NOT EXISTS PARTITION ({_partition(load_id)}) LOCATION {sql_literal(staged.location)}"
-        )
+            self.create(staged.schema, add)
+        else:
+            self._alter(add)
 
     def add_load(self, rows: DataFrame, load_id: str) -> None:
         """Append rows, unless a load with this id has already landed."""

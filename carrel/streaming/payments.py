@@ -58,7 +58,8 @@ def _first_sightings(batch: DataFrame, known: DataFrame | None, penalties: DataF
         .withColumn("is_unknown", F.isnull("exists"))
         .select(request, "received_at", "is_unknown")
     )
-    before = (arrived.limit(0) if known is None else known).groupBy("request").agg(F.min(sighting).alias("replaces"))
+    repeated = arrived.limit(0) if known is None else known.join(earliest.select(request), "request", "left_semi")
+    before = repeated.groupBy("request").agg(F.min(sighting).alias("replaces"))
     return arrived.join(before, "request", "left").where("replaces IS NULL OR received_at < replaces.received_at")
 
 

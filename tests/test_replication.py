@@ -9,6 +9,7 @@ from carrel.errors import ReconciliationError
 from carrel.jobs import build, replication
 from carrel.jobs.replication import ReplicationError, SchemaDriftError, raw_table, replicate
 from carrel.jobs.run_log import RUN_LOG
+from carrel.plans import profiles
 from carrel.sources.tables import ParquetFolder, small_table
 from tests.support import Tables, tuples
 
@@ -54,7 +55,7 @@ def test_dropped_and_retyped_columns_go_through_and_comments_stay(spark, warehou
     raw.table("books").set_comment("Assigned by the source", "id")
     replicate(_source(spark, 1, books=lambda rows: rows.selectExpr("string(id) AS Id")), raw, ["books"])
     assert raw.table_names() == ["books"]
-    assert tuples(replication.inventory(raw)) == [("BOOKS", "ID", 1, "string", 1, "The catalog's titles", "Assigned by the source")]
+    assert tuples(profiles.inventory(raw)) == [("BOOKS", "ID", 1, "string", 1, "The catalog's titles", "Assigned by the source")]
 
 
 def test_a_failed_extract_leaves_that_table_and_later_ones_as_they_were(spark, warehouse):
@@ -74,7 +75,7 @@ def test_an_unknown_table_is_refused(spark, warehouse):
 def test_verifying_writes_nothing(spark, warehouse):
     assert not any(drift.target_exists for drift in replication.verify(_source(spark, 1), warehouse.raw, NAMES))
     assert not list(Path(warehouse.root.removeprefix("file:")).iterdir())
-    assert replication.inventory(warehouse.raw).isEmpty()
+    assert profiles.inventory(warehouse.raw).isEmpty()
 
     replicate(_source(spark, 1), warehouse.raw, NAMES)
     drifted = _source(spark, 2, authors=_with_new_columns, users=_with_new_columns)
@@ -86,6 +87,24 @@ def test_verifying_writes_nothing(spark, warehouse):
     assert _counts(warehouse.raw) == [1, 1, 1]
 
 
+def test_an_audit_notices_any_difference_but_the_order_of_rows(spark):
+    original = [(1, None), (2, 2), (2, 2), (3, 3)]
+    copies = {
+        "reordered": original[::-1],
+        "null_moved": [(None, 1), *original[1:]],
+        "other_row_repeated": [(1, None), (2, 2), (3, 3), (3, 3)],
+        "emptied": [],
+    }
+    source = Tables({name: small_table(spark, original, "a int, b int") for name in copies})
+    stored = Tables({name: small_table(spark, rows, "A int, B int").select("B", "A") for name, rows in copies.items()})
+    assert tuples(profiles.compare_copies(source, stored, list(copies))) == [
+        ("emptied", 4, 0, False),
+        ("null_moved", 4, 4, False),
+        ("other_row_repeated", 4, 4, False),
+        ("reordered", 4, 4, True),
+    ]
+
+
 def test_merging_inserts_updates_and_deletes(spark, warehouse):
     table, schema = raw_table(warehouse.raw, "loans"), "id bigint, note string"
     replication.merge_snapshot(small_table(spark, [(1, None), (2, "a"), (3, None), (4, "gone")], schema), table)

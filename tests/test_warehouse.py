@@ -40,6 +40,21 @@ def test_a_load_id_lands_once(spark, warehouse):
     assert tuples(loads.read_load("two")) == [(3,)]
 
 
+def test_only_replaced_contents_are_offered_for_expiry(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "our warehouse"), "expiry")
+    table, aside = warehouse.raw.table("NUMBERS"), warehouse.quarantine.table("numbers")
+    first = table.stage(spark.range(1))
+    table.publish(first)
+    for target, staged in zip((table, aside), table.stage_split(spark.range(4), "id = 0")):
+        target.publish(staged)
+    table.replace(spark.range(2))
+    table.stage(spark.range(3))
+    for load_id in ("one", "two"):
+        warehouse.raw.load_table("loads").add_load(spark.range(1), load_id)
+    warehouse.raw.create_view("view", "SELECT 1 AS one")
+    assert warehouse.superseded_snapshots() == [first.location]
+
+
 def test_a_folder_that_the_catalog_does_not_know_is_not_taken_over(spark, warehouse):
     warehouse.raw.table("numbers").replace(spark.range(1))
     with pytest.raises(RuntimeError, match="connect to the metastore"):
