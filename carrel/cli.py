@@ -35,7 +35,9 @@ from carrel.synth.reviews import review_batches
 ENVIRONMENTS = ("dev", "main")
 
 OPTIONS = {
-    "--environment": dict(choices=ENVIRONMENTS, default="dev", help="read the source named by $CARREL_SOURCE_<ENVIRONMENT>"),
+    "--environment": dict(
+        choices=ENVIRONMENTS, default="dev", help="read the source named by $CARREL_SOURCE_<ENVIRONMENT>"
+    ),
     "--source": dict(help="a JDBC URL or a folder of <table>.parquet, instead of the environment's"),
     "--table": dict(choices=list(TABLES), help="only this table"),
     "--verify-only": dict(action="store_true", help="report drift and write nothing"),
@@ -80,7 +82,9 @@ def _source(spark: SparkSession, args: Namespace) -> Source:
     location = args.source or os.environ.get(variable)
     if not location:
         raise JobError(f"Give --source or set {variable}")
-    return JdbcDatabase(spark, location) if location.startswith("jdbc:") else ParquetFolder(spark, location, as_found=True)
+    if location.startswith("jdbc:"):
+        return JdbcDatabase(spark, location)
+    return ParquetFolder(spark, location, as_found=True)
 
 
 def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -279,7 +283,9 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="carrel", description=__doc__)
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
     for function, options in COMMANDS.items():
-        job = commands.add_parser(function.__name__.replace("_", "-"), help=function.__doc__, description=function.__doc__)
+        job = commands.add_parser(
+            function.__name__.replace("_", "-"), help=function.__doc__, description=function.__doc__
+        )
         job.add_argument("--warehouse", required=True, help="the warehouse's root folder")
         job.add_argument("--name", default="library", help="the prefix of the warehouse's databases")
         for option in (*options, "--rows"):

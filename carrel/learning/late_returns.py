@@ -60,10 +60,14 @@ def late_return_risk(
     total, missed = training.selectExpr("count(*)", "count_if(label = 1)").first()
     overall_rate = (missed + 1) / (total + 2)
 
-    records = training.groupBy("user_id").agg(F.expr("sum(label) AS user_missed"), F.expr("sum(1 - label) AS user_kept"))
+    records = training.groupBy("user_id").agg(
+        F.expr("sum(label) AS user_missed"), F.expr("sum(1 - label) AS user_kept")
+    )
     borrowers = records.join(users.selectExpr("id AS user_id", "birth_date"), "user_id", "full")
     lengths = lookup(
-        copies.selectExpr("id AS copy_id", "edition_id"), editions.selectExpr("id AS edition_id", "page_count"), "edition_id"
+        copies.selectExpr("id AS copy_id", "edition_id"),
+        editions.selectExpr("id AS edition_id", "page_count"),
+        "edition_id",
     )
 
     def described(rows: DataFrame) -> DataFrame:

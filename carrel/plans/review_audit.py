@@ -73,10 +73,16 @@ def estimate_distinct(reviews: DataFrame) -> DataFrame:
         *[F.expr(f"hll_sketch_agg('#' || {column}, {SKETCH_BITS}) AS {name}") for name, column in sketched.items()],
     )
     per_batch = batches.selectExpr(
-        "'batch' AS level", "export_batch_id", "reviews", *[f"hll_sketch_estimate({name}) AS {name}" for name in sketched]
+        "'batch' AS level",
+        "export_batch_id",
+        "reviews",
+        *[f"hll_sketch_estimate({name}) AS {name}" for name in sketched],
     )
     total = batches.selectExpr(
-        "'total'", "NULL", "coalesce(sum(reviews), 0)", *[f"hll_sketch_estimate(hll_union_agg({name}))" for name in sketched]
+        "'total'",
+        "NULL",
+        "coalesce(sum(reviews), 0)",
+        *[f"hll_sketch_estimate(hll_union_agg({name}))" for name in sketched],
     )
     return per_batch.union(total)
 

@@ -37,4 +37,5 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
 
 def latest_release(spark: SparkSession, folder: str) -> str | None:
     """Of a folder's subfolders that Spark finished writing, the last by name; None if there is none."""
-    return next((release for release in reversed(subfolders(spark, folder)) if exists(spark, f"{release}/_SUCCESS")), None)
+    newest_first = reversed(subfolders(spark, folder))
+    return next((release for release in newest_first if exists(spark, f"{release}/_SUCCESS")), None)

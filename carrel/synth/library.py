@@ -43,7 +43,10 @@ class StandInLibrary:
         """Write both link tables, and give the draws with a row per book."""
         links = materialize(tables.book_links(books, *self._pools(authors, categories), self.seed), "book-links")
         self._write(
-            {"books_authors": tables.link_table(links, "author"), "books_categories": tables.link_table(links, "category")}
+            {
+                "books_authors": tables.link_table(links, "author"),
+                "books_categories": tables.link_table(links, "category"),
+            }
         )
         return links
 

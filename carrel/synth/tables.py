@@ -68,7 +68,9 @@ def dimensions(spark: SparkSession, units: int, seed: int, today: date) -> dict[
     died = F.date_add(born, draws.between("life", 60 * _YEAR, 85 * _YEAR))
     language = draws.pick("language", list(words.TITLE_SUBJECTS))
     titles = {
-        code: F.concat_ws(" ", draws.pick("subject", subjects), F.lit(words.TITLE_LINKS[code]), draws.pick("town", words.TOWNS))
+        code: F.concat_ws(
+            " ", draws.pick("subject", subjects), F.lit(words.TITLE_LINKS[code]), draws.pick("town", words.TOWNS)
+        )
         for code, subjects in words.TITLE_SUBJECTS.items()
     }
     category = F.element_at(F.lit(list(words.CATEGORY_NAMES)), F.col("id").cast("int"))
@@ -118,7 +120,10 @@ def book_links(books: DataFrame, authors: IdPool, categories: IdPool, seed: int)
     """Per book a first and perhaps a second author and category, as ``first_author_id`` and so on."""
     draws = Draws(seed, "book_id")
     positions, pools = {}, {}
-    for kind, pool, chance in (("author", authors, SECOND_AUTHOR_CHANCE), ("category", categories, SECOND_CATEGORY_CHANCE)):
+    for kind, pool, chance in (
+        ("author", authors, SECOND_AUTHOR_CHANCE),
+        ("category", categories, SECOND_CATEGORY_CHANCE),
+    ):
         first = draws.below(kind, pool.size)
         # Stepping on from the first by less than a full turn always reaches a different one.
         second = (first + 1 + draws.below(f"{kind} step", pool.size - 1)) % max(pool.size, 1)

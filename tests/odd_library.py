@@ -36,19 +36,33 @@ def _catalog(random: Random) -> dict[str, list[tuple]]:
     authors, categories, books, editions, copies = _ids(40), _ids(5), _ids(30), _ids(40), _ids(60)
     isbns = [None, None, "", "n/a", "978-1", "9781", "9" * 21, *(f"800{n}" for n in range(30))]
     return {
-        "authors": [(id, pick(NAMES), None, None, None, None, pick([None, "w" * 256]), pick([None, "g"])) for id in authors],
+        "authors": [
+            (id, pick(NAMES), None, None, None, None, pick([None, "w" * 256]), pick([None, "g"])) for id in authors
+        ],
         "categories": [(id, pick(["Verse", "Maps", "Sea", "sea"]), None) for id in categories],
-        "books": [(id, pick([None, "Él", " él ", "Tides", "t" * 256]), pick(isbns), pick([None, "es", "en"])) for id in books],
+        "books": [
+            (id, pick([None, "Él", " él ", "Tides", "t" * 256]), pick(isbns), pick([None, "es", "en"])) for id in books
+        ],
         "books_authors": [(_key(random, books), _key(random, authors)) for _ in range(70)],
         "books_categories": [(_key(random, books), _key(random, categories)) for _ in range(50)],
         "editions": [
-            (id, _key(random, books), pick([None, "Press"]), pick([2001, 2001, 32767, 32768, -32769]), pick([None, 0, 300]))
+            (
+                id,
+                _key(random, books),
+                pick([None, "Press"]),
+                pick([2001, 2001, 32767, 32768, -32769]),
+                pick([None, 0, 300]),
+            )
             + ("es", Decimal(pick(["12.50", "0.00", "999999.99", "-1000000.00"])))
             for id in editions
         ],
         "copies": [
             (id, _key(random, editions), f"C-{random.randrange(400)}")
-            + (pick(["available", "available", "loaned", "damaged", "Loaned", ""]), pick([None, _day(random, 900)]), None)
+            + (
+                pick(["available", "available", "loaned", "damaged", "Loaned", ""]),
+                pick([None, _day(random, 900)]),
+                None,
+            )
             for id in copies
         ],
     }
@@ -57,7 +71,15 @@ def _catalog(random: Random) -> dict[str, list[tuple]]:
 def _lending(random: Random) -> dict[str, list[tuple]]:
     pick = random.choice
     copies, users, loan_ids, penalty_ids = _ids(60), _ids(40), _ids(600), _ids(120)
-    birthdays = [None, date(2008, 9, 1), date(2008, 9, 2), date(1986, 9, 1), date(1961, 9, 2), date(1960, 2, 29), date(2030, 1, 1)]
+    birthdays = [
+        None,
+        date(2008, 9, 1),
+        date(2008, 9, 2),
+        date(1986, 9, 1),
+        date(1961, 9, 2),
+        date(1960, 2, 29),
+        date(2030, 1, 1),
+    ]
     phones = [None, None, "", "123", "3" * 10, "\U0001f4de" * 10, "3" * 11, "3" * 18, "3" * 19]
     emails = [None, None, "", "A@example.org", *(f"{letter}@example.org" for letter in "abcdefghijklmnopqrst")]
 
@@ -72,11 +94,15 @@ def _lending(random: Random) -> dict[str, list[tuple]]:
         base = Decimal(pick(["5.00", "5.00", "1.90", "0.00", "-5.10", "0.01", "950000.00"]))
         reason = pick(["late return", "late return", "Late return", "late return ", "lost copy"])
         paid = random.random() < 0.4
-        return id, _key(random, loan_ids), reason, issued, base, pick([None, base]), paid, pick([None, _day(random, 60)])
+        return id, _key(random, loan_ids), reason, issued, base, pick([None, base]), paid, pick(
+            [None, _day(random, 60)]
+        )
 
     def request() -> tuple:
         # The first hour does not exist in New York, where the clocks go forward that night.
-        hour = pick([datetime(2026, 3, 8, 2), datetime(2026, 8, 1, 23), datetime(2026, 8, 2, 0), datetime(2026, 8, 31, 23)])
+        hour = pick(
+            [datetime(2026, 3, 8, 2), datetime(2026, 8, 1, 23), datetime(2026, 8, 2, 0), datetime(2026, 8, 31, 23)]
+        )
         received = hour + timedelta(microseconds=pick([0, 1, 3_599_999_999]))
         return random.randrange(150), pick([None, *[_key(random, penalty_ids)] * 9]), _day(random, 92), received
 
@@ -125,11 +151,17 @@ def _review_files(random: Random) -> list[tuple]:
         }
         return pick([None, "text", [1], {}, *[some_of(fields)] * 30])
 
-    sound = [json.dumps([entry() for _ in range(5)], indent=pick([None, 2]), ensure_ascii=pick([True, False])) for _ in range(24)]
+    sound = [
+        json.dumps([entry() for _ in range(5)], indent=pick([None, 2]), ensure_ascii=pick([True, False]))
+        for _ in range(24)
+    ]
     broken = ["", "  ", sound[0][:-1], sound[0] + " done", sound[0] + sound[1], "{}", "<html>", "[1],0] x"]
     times = [datetime(2026, 3, 8, 2, 30), datetime(2026, 5, 1), datetime(2026, 5, 1, 0, 0, 1), datetime(2026, 7, 9)]
     return [
-        *((f"export {n}%20#[{n % 3}].json", pick(times), content) for n, content in enumerate([*sound, sound[0], " []\n"])),
+        *(
+            (f"export {n}%20#[{n % 3}].json", pick(times), content)
+            for n, content in enumerate([*sound, sound[0], " []\n"])
+        ),
         *((f"broken-{n}.json", pick([datetime(2026, 1, 2), times[-1]]), content) for n, content in enumerate(broken)),
     ]
 

@@ -90,10 +90,14 @@ class Tables(dict):
 
 def export_file(*review_ids: str | None, book_id: int = 1, **fields: object) -> str:
     """A made-up export file with one entry, whose reviews are rated 5 unless ``fields`` say otherwise."""
-    return json.dumps([{"book_id": book_id, "reviews": [{"review_id": id, "rating": 5, **fields} for id in review_ids]}])
+    return json.dumps(
+        [{"book_id": book_id, "reviews": [{"review_id": id, "rating": 5, **fields} for id in review_ids]}]
+    )
 
 
-def files_of(spark: SparkSession, contents: Mapping[str, str], modified_at: datetime = datetime(2026, 1, 1)) -> DataFrame:
+def files_of(
+    spark: SparkSession, contents: Mapping[str, str], modified_at: datetime = datetime(2026, 1, 1)
+) -> DataFrame:
     rows = [(name, modified_at, content) for name, content in contents.items()]
     return small_table(spark, rows, SPECS["review_files"].schema)
 

@@ -68,7 +68,9 @@ def test_late_return_risk(spark, folder, medium):
         if loan["loan_date"] >= CUTOFF
     )
     if folder == medium:
-        known = pd.DataFrame([(row.risk, row.missed) for row in scored if row.missed is not None], columns=["risk", "missed"])
+        known = pd.DataFrame(
+            [(row.risk, row.missed) for row in scored if row.missed is not None], columns=["risk", "missed"]
+        )
         missed, kept = known.missed.sum(), (~known.missed).sum()
         area_under_curve = (known.risk.rank()[known.missed].sum() - missed * (missed + 1) / 2) / (missed * kept)
         assert area_under_curve >= 0.65
@@ -76,7 +78,9 @@ def test_late_return_risk(spark, folder, medium):
 
 def test_risk_does_not_peek_at_later_returns(spark, small):
     loans, *others = read(spark, small, "loans", "users", "copies", "editions")
-    blinded = loans.withColumn("returned_at", F.when(F.greatest("loan_date", "due_date") < CUTOFF, F.col("returned_at")))
+    blinded = loans.withColumn(
+        "returned_at", F.when(F.greatest("loan_date", "due_date") < CUTOFF, F.col("returned_at"))
+    )
     seeing, blind = (
         dict(tuples(late_returns.late_return_risk(rows, *others, CUTOFF, TODAY), "loan_id", "risk"))
         for rows in (loans, blinded)
@@ -86,7 +90,9 @@ def test_risk_does_not_peek_at_later_returns(spark, small):
 
 def test_recommendations(spark, folder, medium):
     history, later = defaultdict(Counter), set()
-    for user, book, day in duck(folder).execute(f"WITH {BOOK_LOANS} SELECT user_id, book_id, loan_date FROM book_loans").fetchall():
+    for user, book, day in duck(folder).execute(
+        f"WITH {BOOK_LOANS} SELECT user_id, book_id, loan_date FROM book_loans"
+    ).fetchall():
         if day < CUTOFF:
             history[user][book] += 1
         else:
@@ -100,7 +106,10 @@ def test_recommendations(spark, folder, medium):
         return in_circle + (recommendations.PRIOR_READERS if in_circle else 1) * readers[book] / len(history)
 
     def best_unread(score) -> list[tuple]:
-        ranked = {user: sorted(readers.keys() - books, key=lambda book: (-score(user, book), book)) for user, books in history.items()}
+        ranked = {
+            user: sorted(readers.keys() - books, key=lambda book: (-score(user, book), book))
+            for user, books in history.items()
+        }
         return [(user, place, book) for user in sorted(ranked) for place, book in enumerate(ranked[user][:5], start=1)]
 
     def hits(listed: list[tuple]) -> int:
@@ -114,7 +123,9 @@ def test_recommendations(spark, folder, medium):
 
 def _split_reviews(folder: str, is_labelled) -> tuple[list[dict], dict[str, dict]]:
     commented = {id: review for id, review in plain_reviews.current_reviews(folder).items() if review["comment"]}
-    training = {id for id, review in commented.items() if is_labelled(review) and (review["submitted_at"] or date.max) < CUTOFF}
+    training = {
+        id for id, review in commented.items() if is_labelled(review) and (review["submitted_at"] or date.max) < CUTOFF
+    }
     return [commented[id] for id in training], {id: review for id, review in commented.items() if id not in training}
 
 
@@ -124,7 +135,9 @@ def test_rating_from_comment(spark, folder, medium):
 
     training, others = _split_reviews(folder, valid_rating)
     rows = predictions.rating_from_comment(spark, folder).collect()
-    assert sorted((row.review_id, row.rating) for row in rows) == sorted((id, valid_rating(others[id])) for id in others)
+    assert sorted((row.review_id, row.rating) for row in rows) == sorted(
+        (id, valid_rating(others[id])) for id in others
+    )
     assert all(1 <= row.predicted_rating <= 5 for row in rows)
     if folder == medium:
         rated, average = [row for row in rows if row.rating], mean(review["rating"] for review in training)
@@ -139,7 +152,9 @@ def test_suggested_tags(spark, folder, medium):
     training, others = _split_reviews(folder, tags)
     seen = Counter(tag for review in training for tag in tags(review))
     rows = predictions.suggest_review_tags(spark, folder).collect()
-    assert sorted((row.review_id, row.has_tags) for row in rows) == sorted((id, bool(tags(others[id]))) for id in others)
+    assert sorted((row.review_id, row.has_tags) for row in rows) == sorted(
+        (id, bool(tags(others[id]))) for id in others
+    )
     assert all(row.suggested_tag in seen for row in rows)
     if folder == medium:
         commonest = max(seen, key=seen.get)
@@ -152,7 +167,11 @@ def test_demand_forecast(spark, folder, medium):
         SELECT category_id, loan_date, count(*) FROM book_loans JOIN category_links USING (book_id) GROUP BY ALL"""
     loans = Counter({(category, day): count for category, day, count in duck(folder).execute(daily).fetchall()})
     rows = predictions.loan_demand_forecast(spark, folder).collect()
-    cells = [(category["id"], FORECAST_START + timedelta(day)) for category in records(folder, "categories") for day in range(28)]
+    cells = [
+        (category["id"], FORECAST_START + timedelta(day))
+        for category in records(folder, "categories")
+        for day in range(28)
+    ]
     assert sorted(row[:3] for row in rows) == sorted((*cell, loans[cell]) for cell in cells)
     assert all(0 <= row.forecast_loans < math.inf for row in rows)
     if folder == medium:

@@ -45,7 +45,9 @@ def source(spark) -> Tables:
 
 def test_quarantined_rows_carry_every_rule_they_break(warehouse, source):
     counts = loading.validated_load(source, warehouse.lending, warehouse.quarantine)
-    broken = {name: sorted(sorted(row.violations) for row in warehouse.quarantine.read(name).collect()) for name in TABLES}
+    broken = {
+        name: sorted(sorted(row.violations) for row in warehouse.quarantine.read(name).collect()) for name in TABLES
+    }
     assert {name: rules for name, rules in broken.items() if rules} == {
         "books_authors": [["primary_key"], ["primary_key"]],
         "editions": [["range:release_year", "range:replacement_cost"]],
@@ -65,7 +67,11 @@ def test_a_strict_load_fails_before_writing(warehouse, source):
 
 
 def test_keys_that_repeat_or_hold_a_null(source):
-    assert tuples(quality.bad_primary_keys(source)) == [("books_authors", "1:1", 2), ("loans", "2", 2), ("users", "null", 1)]
+    assert tuples(quality.bad_primary_keys(source)) == [
+        ("books_authors", "1:1", 2),
+        ("loans", "2", 2),
+        ("users", "null", 1),
+    ]
 
 
 def test_defaults_fill_omitted_columns_but_not_given_nulls(spark, warehouse):

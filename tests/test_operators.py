@@ -21,8 +21,12 @@ FIRST_DAY = date(1969, 11, 20)
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(large_scale, how):
-    rows = large_scale.range(600).selectExpr("id", "int(element_at(array(1, NULL, 77, id % 20), int(id % 4) + 1)) AS key")
-    dimension = small_table(large_scale, [(1, "a"), (1, "b"), (3, "c"), (None, "d"), (2**40, "e")], "key bigint, name string")
+    rows = large_scale.range(600).selectExpr(
+        "id", "int(element_at(array(1, NULL, 77, id % 20), int(id % 4) + 1)) AS key"
+    )
+    dimension = small_table(
+        large_scale, [(1, "a"), (1, "b"), (3, "c"), (None, "d"), (2**40, "e")], "key bigint, name string"
+    )
     salted = lookup(rows, dimension, "key", how)
     assert "_salt" in plan_of(salted)
     assert tuples(salted) == tuples(rows.join(dimension, "key", how))
@@ -50,7 +54,9 @@ def test_numbering_is_gapless_however_the_input_is_split(large_scale, tasks):
 
 
 def test_numbers_and_neighbours_within_groups_that_span_blocks(large_scale):
-    rows = large_scale.range(3 * numbering.BLOCK_ROWS).selectExpr("IF(id % 2 = 0, 0, nullif(id % 7, 3)) AS reader", "id")
+    rows = large_scale.range(3 * numbering.BLOCK_ROWS).selectExpr(
+        "IF(id % 2 = 0, 0, nullif(id % 7, 3)) AS reader", "id"
+    )
     groups = {reader: [id for _, id in group] for reader, group in groupby(tuples(rows), key=lambda row: row[0])}
     assert tuples(numbering.number_within(rows, ["reader"], ["id"], "number"), "reader", "id", "number") == [
         (reader, id, number) for reader, ids in groups.items() for number, id in enumerate(ids, start=1)
@@ -89,7 +95,9 @@ def _random_intervals(spark):
 
 def test_overlapping_pairs_are_found_once(large_scale):
     table, rows, days = _random_intervals(large_scale)
-    pairs = intervals.overlapping_pairs(table, "copy").selectExpr("least(earlier.id, later.id)", "greatest(earlier.id, later.id)")
+    pairs = intervals.overlapping_pairs(table, "copy").selectExpr(
+        "least(earlier.id, later.id)", "greatest(earlier.id, later.id)"
+    )
     assert tuples(pairs) == [(a[1], b[1]) for a, b in combinations(rows, 2) if a[0] == b[0] and days[a[1]] & days[b[1]]]
 
 

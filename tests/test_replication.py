@@ -35,7 +35,11 @@ def test_drift_stops_the_run_until_the_suggested_statements_are_applied(spark, w
     drifted = _source(spark, 2, books=_with_new_columns)
     with pytest.raises(ReplicationError) as stop:
         replicate(drifted, raw, NAMES)
-    assert [(load.status, load.rows) for load in stop.value.loads] == [("loaded", 2), ("blocked", None), ("not_attempted", None)]
+    assert [(load.status, load.rows) for load in stop.value.loads] == [
+        ("loaded", 2),
+        ("blocked", None),
+        ("not_attempted", None),
+    ]
     assert _counts(raw) == [2, 1, 1]
 
     statements = str(stop.value).splitlines()[1:]
@@ -55,12 +59,16 @@ def test_dropped_and_retyped_columns_go_through_and_comments_stay(spark, warehou
     raw.table("books").set_comment("Assigned by the source", "id")
     replicate(_source(spark, 1, books=lambda rows: rows.selectExpr("string(id) AS Id")), raw, ["books"])
     assert raw.table_names() == ["books"]
-    assert tuples(profiles.inventory(raw)) == [("BOOKS", "ID", 1, "string", 1, "The catalog's titles", "Assigned by the source")]
+    assert tuples(profiles.inventory(raw)) == [
+        ("BOOKS", "ID", 1, "string", 1, "The catalog's titles", "Assigned by the source")
+    ]
 
 
 def test_a_failed_extract_leaves_that_table_and_later_ones_as_they_were(spark, warehouse):
     replicate(_source(spark, 1), warehouse.raw, NAMES)
-    failing = _source(spark, 2, books=lambda rows: rows.withColumn("name", F.expr("IF(id = 1, raise_error('lost'), name)")))
+    failing = _source(
+        spark, 2, books=lambda rows: rows.withColumn("name", F.expr("IF(id = 1, raise_error('lost'), name)"))
+    )
     with pytest.raises(ReplicationError, match="stopped at books") as stop:
         replicate(failing, warehouse.raw, NAMES)
     assert [load.status for load in stop.value.loads] == ["loaded", "failed", "not_attempted"]

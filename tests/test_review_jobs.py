@@ -87,11 +87,19 @@ def test_a_strict_load_adds_nothing_until_its_files_are_repaired(warehouse, tmp_
 
 
 def test_raw_documents_keep_keys_that_differ_only_in_case(spark, warehouse):
-    document = {"book_id": 1, "Book_Id": 2, "": 0, "a b.c": 1.25, "reviews": [{"rating": 4, "Rating": 1, "RATING": "x"}]}
+    document = {
+        "book_id": 1,
+        "Book_Id": 2,
+        "": 0,
+        "a b.c": 1.25,
+        "reviews": [{"rating": 4, "Rating": 1, "RATING": "x"}],
+    }
     store = ReviewStore(warehouse)
     store.load(files_of(spark, {"a": json.dumps([document] * 20)}))
     store.refresh_flat()
-    assert [json.loads(text) for (text,) in store.documents().selectExpr("to_json(raw_data)").collect()] == [document] * 20
+    assert [
+        json.loads(text) for (text,) in store.documents().selectExpr("to_json(raw_data)").collect()
+    ] == [document] * 20
     assert tuples(store.flat.read(), "book_id", "rating") == [(1, 4)] * 20
 
 
@@ -146,7 +154,10 @@ def test_merging_keeps_the_last_version_whatever_the_order(spark, warehouse):
     newest = files_of(spark, {"edit": export_file("R2", rating=3)}, datetime(2026, 3, 1))
     merged = [review_store.merge_current_reviews(warehouse, files) for files in (newer, older, newer, newest)]
     assert merged == [1, 1, 0, 1]
-    assert tuples(warehouse.reviews.read(review_store.CURRENT_REVIEWS), "review_id", "rating") == [("R1", None), ("R2", 3)]
+    assert tuples(warehouse.reviews.read(review_store.CURRENT_REVIEWS), "review_id", "rating") == [
+        ("R1", None),
+        ("R2", 3),
+    ]
     unmerged = warehouse.quarantine.read(review_store.UNMERGED_REVIEWS)
     assert tuples(unmerged, "file_name", "reason") == [("cut", "broken_file"), ("new", "missing_id")]
 

@@ -42,7 +42,9 @@ CONVERSIONS = {
         **dict.fromkeys(['"2026-02-30"', '"2026"', "2026", '"2026-2-8"', '"2026-02-28 or so"', '"today"', "null"]),
     },
     "timestamp_ntz": {
-        **dict.fromkeys(['"2026-03-08T02:30:00"', '"2026-03-08 02:30"', '"2026-03-08T02:30:00-05:00"'], datetime(2026, 3, 8, 2, 30)),
+        **dict.fromkeys(
+            ['"2026-03-08T02:30:00"', '"2026-03-08 02:30"', '"2026-03-08T02:30:00-05:00"'], datetime(2026, 3, 8, 2, 30)
+        ),
         **{'"2026-03-08"': datetime(2026, 3, 8), '"2026-03-08T00:00:00.000123"': datetime(2026, 3, 8, 0, 0, 0, 123)},
         **dict.fromkeys(['"2026-03-08T25:00:00"', '"09:00:00"', "1775034000", '"soon"']),
     },
@@ -73,14 +75,24 @@ def test_conversions(large_scale, data_type):
 
 
 def test_json_kinds(spark):
-    kinds = {"null": "null", "[]": "array", "{}": "object", '"1"': "string", "1": "number", "1e9": "number", "true": "boolean"}
+    kinds = {
+        "null": "null",
+        "[]": "array",
+        "{}": "object",
+        '"1"': "string",
+        "1": "number",
+        "1e9": "number",
+        "true": "boolean",
+    }
     rows = small_table(spark, [(text,) for text in kinds], "text string")
     assert dict(rows.select("text", json_kind("parse_json(text)")).collect()) == kinds
 
 
 def test_flattening_keeps_untagged_reviews_and_drops_entries_without_reviews(spark):
     listed = [{"review_id": "two", "tags": ["a", "a"]}, {"review_id": "absent"}]
-    listed += [{"review_id": name, "tags": tags} for name, tags in {"empty": [], "null": None, "object": {"a": 1}}.items()]
+    listed += [
+        {"review_id": name, "tags": tags} for name, tags in {"empty": [], "null": None, "object": {"a": 1}}.items()
+    ]
     content = json.dumps([{"reviews": listed}, {"reviews": []}, {"reviews": {"review_id": "no list"}}, {}, 5])
     flat = reviews.flatten(reviews.documents(files_of(spark, {"a.json": content})))
     assert tuples(flat, "review_id", "tag") == [
@@ -105,9 +117,13 @@ def test_strict_flattening_accepts_missing_and_null_values(spark):
 @pytest.mark.parametrize("dataset", ["small", "odd"])
 def test_entry_headers_pass_the_reviews_on_unchanged(spark, dataset, request):
     folder = request.getfixturevalue(dataset)
-    found = {(row.file_name, row.entry_index): row for row in review_queries.review_entry_headers(spark, folder).collect()}
+    found = {
+        (row.file_name, row.entry_index): row for row in review_queries.review_entry_headers(spark, folder).collect()
+    }
     for entry in plain_reviews.entries(folder):
-        row, listed = found.pop((entry["file_name"], entry["entry_index"])), plain_reviews.field(entry["document"], "reviews")
+        row, listed = found.pop((entry["file_name"], entry["entry_index"])), plain_reviews.field(
+            entry["document"], "reviews"
+        )
         assert all(row[name] == entry[name] for name in reviews.ENTRY_FIELDS)
         assert row.review_count == (len(listed) if isinstance(listed, list) else None)
         assert row.reviews_json is None if listed is None else plain_reviews.parse(row.reviews_json) == listed

@@ -46,17 +46,31 @@ def test_a_whole_stand_in_library_keeps_every_rule(warehouse):
     ],
 )
 def test_rows_depend_on_the_seed_and_not_on_how_the_work_is_split(spark, large_scale, small, query):
-    assert tuples(query(large_scale, small, seed=1)) == tuples(query(spark, small, seed=1)) != tuples(query(spark, small, seed=2))
+    assert tuples(query(large_scale, small, seed=1)) == tuples(query(spark, small, seed=1)) != tuples(
+        query(spark, small, seed=2)
+    )
 
 
 def test_dimensions(spark, folder):
     units, rows = ceil(len(_ids(folder, "books")) / 80), sorted(stand_ins.synth_dimensions(spark, folder).collect())
     made = {name: list(group) for name, group in groupby(rows, key=lambda row: row.table_name)}
-    sizes = {"authors": 40 * units, "books": 80 * units, "categories": 16, "librarians": 12 * units, "users": 160 * units}
-    assert {name: [row.id for row in made[name]] for name in made} == {name: list(range(1, sizes[name] + 1)) for name in sizes}
+    sizes = {
+        "authors": 40 * units,
+        "books": 80 * units,
+        "categories": 16,
+        "librarians": 12 * units,
+        "users": 160 * units,
+    }
+    assert {name: [row.id for row in made[name]] for name in made} == {
+        name: list(range(1, sizes[name] + 1)) for name in sizes
+    }
     assert all(row.label for row in rows) and len({row.label for row in made["categories"]}) == 16
     assert len({row.email for row in rows} - {None}) == sizes["users"] + sizes["librarians"]
-    for name, value, other, chance in (("books", "es", "en", 0.5), ("users", "active", "inactive", 0.9), ("librarians", "active", "inactive", 0.95)):
+    for name, value, other, chance in (
+        ("books", "es", "en", 0.5),
+        ("users", "active", "inactive", 0.9),
+        ("librarians", "active", "inactive", 0.95),
+    ):
         variants = Counter(row.variant for row in made[name])
         assert variants.keys() <= {value, other}
         assert_likely(variants[value], sizes[name], chance)
@@ -75,7 +89,9 @@ def test_book_links(spark, folder):
 
 def test_links_are_null_where_there_is_nothing_to_draw(spark):
     one, none = tables.IdPool(spark.range(5, 6)), tables.IdPool(spark.range(0))
-    assert tuples(tables.book_links(spark.range(30), one, none, 1).drop("book_id").distinct()) == [(5, None, None, None)]
+    assert tuples(
+        tables.book_links(spark.range(30), one, none, 1).drop("book_id").distinct()
+    ) == [(5, None, None, None)]
 
 
 def test_editions_and_copies(spark, folder):
@@ -88,7 +104,9 @@ def test_editions_and_copies(spark, folder):
     assert [copy.copy_id for copy in copies] == list(range(1, int(2.5 * len(editions)) + 1))
     assert all(copy.language == languages[copy.book_id] for copy in copies)
     for edition, group in editions:
-        assert [copy.inventory_code for copy in group] == [f"BIB-{edition:04d}-{n:02d}" for n in range(1, 5)][: len(group)]
+        assert [copy.inventory_code for copy in group] == [
+            f"BIB-{edition:04d}-{n:02d}" for n in range(1, 5)
+        ][: len(group)]
     for status, chance in {"available": 0.75, "loaned": 0.2, "damaged": 0.05}.items():
         assert_likely(sum(copy.status == status for copy in copies), len(copies), chance)
 
@@ -107,7 +125,9 @@ def test_loans(spark, folder):
     for loan in loans:
         age = (TODAY - loan.loan_date).days
         assert 1 <= age <= 730 and loan.term_days == 14
-        assert loan.loan_date < loan.returned_at <= min(TODAY, loan.due_date + timedelta(20)) if loan.returned_at else age <= 25
+        assert loan.loan_date < loan.returned_at <= min(
+            TODAY, loan.due_date + timedelta(20)
+        ) if loan.returned_at else age <= 25
     young = [loan for loan in loans if loan.loan_date >= TODAY - timedelta(25)]
     old = [loan for loan in loans if loan.loan_date < TODAY - timedelta(34)]
     assert_likely(sum(loan.returned_at is None for loan in young), len(young), 0.15)
@@ -116,9 +136,13 @@ def test_loans(spark, folder):
 
 def test_review_batches(spark, folder):
     books, batches = len(_ids(folder, "books")), sorted(stand_ins.synth_review_batches(spark, folder).collect())
-    assert [batch[:2] for batch in batches] == [(f"lote-2026-0{month}", datetime(2026, month, 1, 9)) for month in range(4, 9)]
+    assert [batch[:2] for batch in batches] == [
+        (f"lote-2026-0{month}", datetime(2026, month, 1, 9)) for month in range(4, 9)
+    ]
     for batch in batches:
-        assert ceil(books / 8) <= batch.entries <= ceil(books / 4) and batch.entries <= batch.reviews <= 6 * batch.entries
+        assert ceil(
+            books / 8
+        ) <= batch.entries <= ceil(books / 4) and batch.entries <= batch.reviews <= 6 * batch.entries
         assert batch.repeated_books == batch.repeated_review_ids == 0
         for count, chance in ((batch.five_star, 0.45), (batch.verified, 0.55), (batch.untagged, 0.3)):
             assert_likely(count, batch.reviews, chance)

@@ -46,7 +46,10 @@ def test_flattening_loses_and_doubles_nothing(spark, warehouse, deliver, feed, l
 
 
 def test_edits_replace_ratings_and_late_files_do_not(spark, warehouse, deliver, feed):
-    first = {"a": export_file("kept", submitted_at="2026-01-01"), "b": export_file("moved", "void", submitted_at="2026-01-09")}
+    first = {
+        "a": export_file("kept", submitted_at="2026-01-01"),
+        "b": export_file("moved", "void", submitted_at="2026-01-09"),
+    }
     edits = {"c": export_file("moved", book_id=2, rating=1), "d": export_file("void", rating=10)}
     deliver(files_of(spark, first, datetime(2026, 2, 1)))
     reviews.track_book_ratings(warehouse, feed(REVIEW_FILES))
@@ -67,7 +70,10 @@ def test_edits_replace_ratings_and_late_files_do_not(spark, warehouse, deliver,
 @pytest.mark.parametrize("last_write", [OUTCOMES, "penalties"])
 def test_a_replayed_batch_charges_nothing_twice(spark, warehouse, deliver, feed, last_write):
     layer, unpaid = warehouse.lending, {"issued_at": JUNE, "paid": False}
-    penalties = [{"id": 1, "base_fee": Decimal("5.00"), **unpaid}, {"id": 2, "base_fee": Decimal("999999.00"), **unpaid}]
+    penalties = [
+        {"id": 1, "base_fee": Decimal("5.00"), **unpaid},
+        {"id": 2, "base_fee": Decimal("999999.00"), **unpaid},
+    ]
     layer.table("penalties").replace(table_of(spark, "penalties", penalties))
 
     deliver(_requests(spark, *[(id, id, date(2026, 6, 15), datetime(2026, 6, 15)) for id in (1, 2)]))
@@ -83,7 +89,9 @@ def test_a_replayed_batch_charges_nothing_twice(spark, warehouse, deliver, feed,
 
 def test_a_request_is_new_in_its_earliest_hour_even_if_that_arrives_last(spark, warehouse, deliver, feed):
     def count() -> None:
-        payments.count_hourly_requests(warehouse.lending, feed(PAYMENT_REQUESTS), table_of(spark, "penalties", [{"id": 7}]))
+        payments.count_hourly_requests(
+            warehouse.lending, feed(PAYMENT_REQUESTS), table_of(spark, "penalties", [{"id": 7}])
+        )
 
     early, late = datetime(2026, 6, 1, 9), datetime(2026, 8, 1, 9)
     deliver(_requests(spark, (1, None, JUNE, late), (1, None, JUNE, late), (2, 7, JUNE, early)))
