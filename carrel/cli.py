@@ -22,7 +22,7 @@ from carrel.jobs import access, build, fees, loading, replication, review_store,
 from carrel.model import LOANS, PAYMENT_REQUESTS, TABLES
 from carrel.plans import profiles
 from carrel.queries.index import all_queries
-from carrel.session import build_session
+from carrel.runtime.session import build_session
 from carrel.sources import landing
 from carrel.sources.jdbc import JdbcDatabase
 from carrel.sources.tables import ParquetFolder, Source, relational_tables

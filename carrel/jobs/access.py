@@ -16,7 +16,7 @@ from carrel.errors import JobError
 from carrel.functions.literals import sql_name
 from carrel.functions.masks import ANALYST, ENGINEER, INTERN, LOADER, MANAGER, MASKS
 from carrel.plans.people import loan_extract
-from carrel.session import CONCURRENT_JOBS, run_concurrently
+from carrel.runtime.session import CONCURRENT_JOBS, run_concurrently
 from carrel.sources.tables import Source, small_table
 from carrel.sources.warehouse import Table, Warehouse
 

@@ -16,7 +16,7 @@ from carrel.operators.joins import union_all
 from carrel.plans.profiles import row_counts
 from carrel.plans.review_audit import layer_counts
 from carrel.plans.reviews import file_records
-from carrel.session import run_concurrently
+from carrel.runtime.session import run_concurrently
 from carrel.sources.tables import Source, relational_tables
 from carrel.sources.warehouse import Warehouse
 

@@ -13,13 +13,7 @@ from carrel.jobs.loading import insert
 from carrel.jobs.run_log import Run
 from carrel.model import PAYMENT_REQUESTS, PENALTIES
 from carrel.operators.changes import update_from
-from carrel.plans.penalties import (
-    BY_PAYMENT_DATE,
-    close_summary,
-    missing_late_penalties,
-    payments,
-    settlement_outcomes,
-)
+from carrel.plans.penalties import BY_PAYMENT_DATE, close_summary, missing_late_penalties, payments, settlement_outcomes
 from carrel.sources.tables import small_table
 from carrel.sources.warehouse import Layer, Warehouse, new_load_id
 
@@ -61,7 +55,7 @@ def settle(
     def apply(recorded_id: str) -> None:
         paid = payments(outcomes.read_load(recorded_id))
         if not paid.isEmpty():
-            penalties.replace(update_from(penalties.read(), paid, ["id"]))
+            penalties.replace(update_from(penalties.read(), paid, ["id"], only="NOT paid"))
         penalties.set_property(_PENDING, "")
 
     interrupted = penalties.properties().get(_PENDING)

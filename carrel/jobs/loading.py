@@ -14,11 +14,9 @@ from carrel.functions.literals import sql_literal, sql_name
 from carrel.model import IDENTITY, RUN_DATE, TABLES, TableSpec
 from carrel.operators.constraints import VIOLATIONS, with_violations
 from carrel.operators.numbering import number_rows
-from carrel.session import run_concurrently
+from carrel.runtime.session import run_concurrently
 from carrel.sources.tables import Source, relational_tables
-from carrel.sources.warehouse import Layer, Table
-
-_LENGTH_LIMIT = "carrel.max_length."
+from carrel.sources.warehouse import LENGTH_LIMIT, Layer, Table
 
 
 class ConstraintError(JobError):
@@ -69,30 +67,21 @@ def insert(table: Table, spec: TableSpec, rows: DataFrame, order_by: Sequence[st
     return range(first_id, first_id + table.append(with_defaults(numbered, spec, today)))
 
 
-def length_limits(table: Table) -> dict[str, int]:
-    """The length limits stored with a table, by column."""
-    return {
-        key.removeprefix(_LENGTH_LIMIT): int(value)
-        for key, value in table.properties().items()
-        if key.startswith(_LENGTH_LIMIT)
-    }
-
-
 def set_length_limit(table: Table, column: str, limit: int, comment: str) -> None:
     """Store a column's length limit and its comment with the table.
 
     Parquet tables cannot widen a ``VARCHAR``, so the limit is a table property and raising it touches no
     data. A first or a lower limit is refused if a stored value would not fit.
     """
-    is_widening = limit >= length_limits(table).get(column.lower(), float("inf"))
+    is_widening = limit >= table.length_limits().get(column.lower(), float("inf"))
     if not is_widening and not table.read().where(f"length({sql_name(column)}) > {limit}").isEmpty():
         raise ConstraintError(f"{table.name}.{column} holds values of over {limit} characters")
-    table.set_property(_LENGTH_LIMIT + column.lower(), str(limit))
+    table.set_property(LENGTH_LIMIT + column.lower(), str(limit))
     table.set_comment(comment, column)
 
 
 def _too_long(table: Table) -> str:
-    tests = [f"length({sql_name(column)}) > {limit}" for column, limit in length_limits(table).items()]
+    tests = [f"length({sql_name(column)}) > {limit}" for column, limit in table.length_limits().items()]
     return f"({' OR '.join(tests) or 'FALSE'}) IS TRUE"
 
 

@@ -20,11 +20,11 @@ from pyspark.sql.types import StructType
 from carrel.errors import JobError
 from carrel.functions.times import time_stamp
 from carrel.operators.changes import upsert
-from carrel.operators.sizing import gather
 from carrel.plans import reviews
 from carrel.plans.review_documents import FILE_BYTES, export_files
+from carrel.runtime.scratch import materialize, materialize_and_measure
+from carrel.runtime.sizing import gather
 from carrel.sources import landing
-from carrel.sources.scratch import materialize, materialize_and_measure
 from carrel.sources.warehouse import Warehouse, new_load_id
 
 RAW_REVIEWS = "raw_reviews"

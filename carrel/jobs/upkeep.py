@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carrel.operators.changes import update_from
 from carrel.plans.circulation import copy_status_corrections
 from carrel.plans.people import fill_missing_phones
-from carrel.sources.scratch import materialize_and_measure
+from carrel.runtime.scratch import materialize_and_measure
 from carrel.sources.warehouse import Table
 
 

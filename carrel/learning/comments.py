@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from carrel.functions.literals import sql_literal
 from carrel.operators.joins import lookup
 from carrel.plans.reviews import HAS_RATING, RATINGS, current_reviews
-from carrel.sources.scratch import materialize
+from carrel.runtime.scratch import materialize
 
 WORD_FEATURES = 2**15
 PRIOR_REVIEWS = 10

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carrel.functions.literals import sql_literal
 from carrel.operators.joins import lookup
-from carrel.sources.scratch import materialize
+from carrel.runtime.scratch import materialize
 
 WEEK = 7
 LEVEL_DAYS = 4 * WEEK

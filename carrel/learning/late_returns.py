@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carrel.functions.literals import sql_literal
 from carrel.operators.joins import lookup
 from carrel.plans.circulation import IS_LATE, IS_OPEN
-from carrel.sources.scratch import materialize
+from carrel.runtime.scratch import materialize, materialize_if_large
 
 PRIOR_LOANS = 5
 """A user's record starts as if they had this many loans that were missed at the overall rate."""
@@ -69,6 +69,7 @@ def late_return_risk(
         editions.selectExpr("id AS edition_id", "page_count"),
         "edition_id",
     )
+    borrowers, lengths = materialize_if_large(borrowers, "borrowers"), materialize_if_large(lengths, "lengths")
 
     def described(rows: DataFrame) -> DataFrame:
         return lookup(lookup(rows, borrowers, "user_id", "left"), lengths, "copy_id", "left", keys_from=rows)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carrel.operators.joins import lookup
 from carrel.operators.numbering import count_up, number_within
-from carrel.sources.scratch import materialize, materialize_and_measure
+from carrel.runtime.scratch import materialize, materialize_and_measure
 
 PRIOR_READERS = 10
 """Every circle is padded with this many readers of average taste."""

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.functions.literals import sql_name
+from carrel.runtime.sizing import is_small
 
 CHANGE_TYPE = "change_type"
 
@@ -28,8 +29,13 @@ def set_columns(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     return rows.withColumns({spelling[name.lower()]: value for name, value in values.items()})
 
 
-def update_from(rows: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give the rows whose key is in ``updates`` its other columns, nulls included. One update per key."""
+def update_from(rows: DataFrame, updates: DataFrame, key: Sequence[str], only: str | None = None) -> DataFrame:
+    """Give the rows whose key is in ``updates`` its other columns, nulls included. One update per key.
+
+    ``only`` is a SQL condition that all rows to be updated are known to meet. The others then skip the shuffle.
+    """
+    if only and not is_small(updates):
+        return update_from(rows.where(only), updates, key).union(rows.where(f"({only}) IS NOT TRUE"))
     columns = _other_columns(updates, key)
     joined = rows.join(_packed(updates, key, columns, "_update"), list(key), "left")
     values = {name: F.expr(f"IF(_update IS NULL, {sql_name(name)}, _update.{sql_name(name)})") for name in columns}

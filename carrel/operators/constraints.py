@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carrel.functions.literals import sql_literal, sql_name
 from carrel.model import TableSpec
 from carrel.operators.joins import lookup, union_all
-from carrel.sources.scratch import materialize
+from carrel.runtime.scratch import materialize
 
 VIOLATIONS = "violations"
 

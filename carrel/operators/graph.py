@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.operators.joins import Salt, lookup
-from carrel.operators.sizing import is_small
-from carrel.sources.scratch import materialize, materialize_and_measure
+from carrel.operators.joins import Salt, join_many_to_many, lookup
+from carrel.runtime.scratch import materialize, materialize_and_measure
+from carrel.runtime.sizing import broadcast_limit, input_bytes, tasks_for
 
 DAMPING = 0.85
 
+_SCORE_BYTES = 24
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected with, for two-column edges.
@@ -45,6 +49,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stars.selectExpr("high AS node", "low AS component")
 
 
+def _lay_out(edges: DataFrame, node_count: int) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Cache the edges as ``node``, ``target`` and ``share``; give them and their left join to a value per node.
+
+    If those values can be broadcast, the edges lie by target, so that inflows add up before they are shuffled.
+    Otherwise they lie by salted source, and only the values move.
+    """
+    spark, edges = edges.sparkSession, edges.withColumnRenamed("source", "node")
+    totals = edges.groupBy("node").agg(F.sum("weight").alias("total"))
+    shares = lookup(edges, totals, "node").selectExpr("node", "target", "weight / total AS share")
+    if node_count * _SCORE_BYTES <= broadcast_limit(spark):
+        cached = shares.repartition(tasks_for(spark, input_bytes(edges)), "target").persist()
+        return cached, lambda values: cached.join(F.broadcast(values), "node", "left")
+    salt = Salt(edges, ["node"])
+    keys = ["node", *salt.columns]
+    cached = salt.sprinkle(shares).repartition(*keys).sortWithinPartitions(*keys).persist()
+    return cached, lambda values: cached.join(salt.repeat(values), keys, "left")
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
     """Weighted PageRank: the ``score`` of every ``node``, over edges of ``source``, ``target``, ``weight``.
 
@@ -52,23 +74,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
     is shared out evenly. That share is one number, measured while an iteration's inflows are written.
     """
     nodes, node_count = materialize_and_measure(nodes, "nodes", F.expr("count(*)"))
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = lookup(edges, totals, "source").selectExpr("source AS node", "target", "weight / total AS share")
-    # Few scores are broadcast, and then edges should lie by target, so that inflows add up before the shuffle.
-    salt = None if is_small(nodes) else Salt(edges.selectExpr("source AS node"), ["node"])
-    layout = salt.join_keys if salt else ["target"]
-    shares = (salt.sprinkle(shares) if salt else shares).repartition(*layout).sortWithinPartitions(*layout).persist()
-
-    inflows = nodes.selectExpr("node", "0D AS inflow").limit(0)
-    score = F.lit(1 / max(node_count, 1))
+    cached_edges, edges_with = _lay_out(edges, node_count)
+    inflows, score = nodes.selectExpr("node", "0D AS inflow").limit(0), F.lit(1 / max(node_count, 1))
     try:
         for _ in range(iterations):
-            flows = shares.join(salt.repeat(inflows), layout, "left") if salt else shares.join(inflows, "node", "left")
-            inflows = flows.groupBy(F.col("target").alias("node")).agg(F.sum(score * F.col("share")).alias("inflow"))
-            inflows, total_inflow = materialize_and_measure(inflows, "inflows", F.sum("inflow"))
+            flows = edges_with(inflows).groupBy("target").agg(F.sum(score * F.col("share"))).toDF("node", "inflow")
+            inflows, total_inflow = materialize_and_measure(flows, "inflows", F.sum("inflow"))
             score = F.expr(f"{DAMPING}D * coalesce(inflow, 0)") + (1 - DAMPING * total_inflow) / max(node_count, 1)
     finally:
-        shares.unpersist()
+        cached_edges.unpersist()
     return nodes.join(inflows, "node", "left").select("node", score.alias("score"))
 
 
@@ -89,7 +103,7 @@ def count_reachable(links: DataFrame, members: DataFrame) -> DataFrame:
         "largest-groups",
     )
     smaller = lookup(links, largest.select("owner", "largest"), "owner").where("group <> largest")
-    listed = lookup(smaller, members, "group", keys_from=links).selectExpr("owner", "largest AS group", "member")
+    listed = join_many_to_many(smaller, members, ["group"]).selectExpr("owner", "largest AS group", "member")
     outside = listed.join(members, ["group", "member"], "left_anti")
     more = outside.groupBy("owner").agg(F.count_distinct("member").alias("more"))
     return largest.join(more, "owner", "left").selectExpr("owner", "size + coalesce(more, 0) AS reachable")

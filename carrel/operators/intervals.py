@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.functions.literals import sql_literal
-from carrel.operators.joins import lookup
+from carrel.operators.joins import join_many_to_many
 
 BUCKET_DAYS = 16
 _WORD_BITS = 62
@@ -29,7 +29,7 @@ def overlapping_pairs(intervals: DataFrame, key: str) -> DataFrame:
         key, f"explode(sequence({bucket('start')}, {bucket('end - 1')})) AS bucket", f"{interval} AS earlier"
     )
     return (
-        lookup(starts, spans, [key, "bucket"])
+        join_many_to_many(starts, spans, [key, "bucket"])
         .where("(earlier.start, earlier.id) < (later.start, later.id) AND later.start < earlier.end")
         .select(key, "earlier", "later")
     )

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.functions.literals import sql_name
-from carrel.operators.sizing import input_bytes, is_small, shuffle_tasks
+from carrel.runtime.sizing import input_bytes, is_small, shuffle_tasks
 
 SAMPLE_BYTES = 8 * 2**20
 MIN_SAMPLE_FRACTION = 1e-6
 MAX_HOT_KEYS = 1000
-SALT = "_salt"
+SALTS_PER_TASK = 16
 
 _UNHASHABLE_TYPES = ("variant", "map<")
 
@@ -25,41 +26,43 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 class Salt:
-    """Spreads the rows of frequent join keys over all tasks.
+    """Spreads the rows of frequent join keys over several tasks, by adding ``column`` to the join keys.
 
-    A sample finds the keys that hold over half of a task's fair share, of which there can only be few.
-    It affects the balance of a join, never its result.
+    A sample finds the keys that hold over half of a task's fair share, and each gets salts in proportion to
+    its rows, so there are at most a few salts per task in all. The sample affects the balance of a join, never
+    its result.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], column: str = "_salt"):
         tasks = shuffle_tasks(rows)
         typed_keys = [f"try_cast({sql_name(name)} AS {data_type})" for name, data_type in rows.select(*keys).dtypes]
         key_hash = f"xxhash64({', '.join(typed_keys)})"
-        hot = ", ".join(f"{value}L" for value in _hot_hashes(rows, key_hash, min(2 * tasks, MAX_HOT_KEYS)))
-        self._salts = f"IF({key_hash} IN ({hot}), {4 * tasks}, 1)" if hot else None
-        self.join_keys = [*keys, SALT] if hot else list(keys)
+        shares = _hot_shares(rows, key_hash, min(2 * tasks, MAX_HOT_KEYS))
+        hashes = ", ".join(f"{value}L" for value in shares)
+        counts = ", ".join(str(ceil(share * tasks * SALTS_PER_TASK)) for share in shares.values())
+        self._count = f"IF({key_hash} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{key_hash}], 1)"
+        self.columns = [column] if shares else []
 
     def sprinkle(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt. It is a hash of the row, so a recomputed task sends the row the same way."""
-        if not self._salts:
-            return rows
         hashable = [sql_name(name) for name, kind in rows.dtypes if not any(t in kind for t in _UNHASHABLE_TYPES)]
-        return rows.withColumn(SALT, F.expr(f"pmod(xxhash64({', '.join(hashable)}), {self._salts})"))
+        return self._add(rows, f"pmod(xxhash64({', '.join(hashable)}), {self._count})")
 
-    def repeat(self, dimension: DataFrame) -> DataFrame:
+    def repeat(self, other_side: DataFrame) -> DataFrame:
         """Repeat each row of the join's other side for every salt that its key can have."""
-        if not self._salts:
-            return dimension
-        return dimension.withColumn(SALT, F.expr(f"explode(sequence(0L, {self._salts} - 1))"))
+        return self._add(other_side, f"explode(sequence(0L, {self._count} - 1))")
 
+    def _add(self, rows: DataFrame, salt: str) -> DataFrame:
+        return rows.selectExpr("*", *(f"{salt} AS {column}" for column in self.columns))
 
-def _hot_hashes(rows: DataFrame, key_hash: str, most: int) -> list[int]:
-    """Hashes of the keys that hold over ``1 / most`` of a sample; there are fewer than ``most`` of them."""
+
+def _hot_shares(rows: DataFrame, key_hash: str, most: int) -> dict[int, float]:
+    """The shares, by hash, of the keys that hold over ``1 / most`` of a sample. There are fewer than ``most``."""
     fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(input_bytes(rows), 1)))
     counts = rows.selectExpr(f"{key_hash} AS key").sample(fraction, seed=0).rollup("key").count()
     top = dict(counts.orderBy(F.desc("count")).limit(most + 1).collect())
     total = top.pop(None, 0)
-    return sorted(key for key, count in top.items() if count * most > total)
+    return {key: count / total for key, count in top.items() if count * most > total}
 
 
 def lookup(
@@ -69,7 +72,7 @@ def lookup(
     how: str = "inner",
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """``rows.join(dimension, on, how)``, for rows in which some keys may be very frequent.
+    """``rows.join(dimension, on, how)``, where keys may be very frequent in ``rows`` but not in ``dimension``.
 
     A small dimension is left to Spark, which broadcasts it. Otherwise the frequent keys are salted: adaptive
     skew handling is not enough, as it gives up when a side is an aggregate or was partitioned by an earlier
@@ -81,4 +84,14 @@ def lookup(
     if is_small(dimension):
         return rows.join(dimension, keys, how)
     salt = Salt(rows if keys_from is None else keys_from, keys)
-    return salt.sprinkle(rows).join(salt.repeat(dimension), salt.join_keys, how).drop(SALT)
+    return salt.sprinkle(rows).join(salt.repeat(dimension), keys + salt.columns, how).drop(*salt.columns)
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which either side may have very frequent keys. Both sides are sampled and salted."""
+    if is_small(left) or is_small(right):
+        return left.join(right, list(keys))
+    of_left, of_right = Salt(left, keys, "_left_salt"), Salt(right, keys, "_right_salt")
+    salts = of_left.columns + of_right.columns
+    left, right = of_right.repeat(of_left.sprinkle(left)), of_left.repeat(of_right.sprinkle(right))
+    return left.join(right, [*keys, *salts]).drop(*salts)

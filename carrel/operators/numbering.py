@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.operators.joins import lookup
-from carrel.operators.sizing import shuffle_tasks
-from carrel.sources.scratch import materialize
+from carrel.runtime.scratch import materialize
+from carrel.runtime.sizing import shuffle_tasks
 
 # monotonically_increasing_id() keeps the partition above this many bits and the row's place in it below.
 _ROW_BITS = 33

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carrel.operators.graph import connected_components, count_reachable
 from carrel.operators.joins import lookup
-from carrel.sources.scratch import materialize
+from carrel.runtime.scratch import materialize, materialize_if_large
 
 
 def trace_copies(copies: DataFrame, editions: DataFrame, books: DataFrame, how: str = "inner") -> DataFrame:
@@ -94,12 +94,13 @@ def coauthor_groups(authors: DataFrame, books_authors: DataFrame, books: DataFra
     """
     links = valid_links(books_authors.select("book_id", "author_id"), "author_id", authors)
     links = lookup(links, books.selectExpr("id AS book_id"), "book_id", "left_semi", keys_from=books_authors)
+    links = materialize_if_large(links, "author-links")
     shared_books = (
         links.groupBy("book_id")
         .agg(F.expr("min(author_id) AS first_author"), F.expr("count(*) AS authors"))
         .where("authors > 1")
     )
-    links = materialize(lookup(links, shared_books, "book_id", keys_from=books_authors), "coauthor-links")
+    links = materialize(lookup(links, shared_books, "book_id"), "coauthor-links")
 
     components = connected_components(links.select("author_id", "first_author"))
     sizes = components.groupBy(F.col("component").alias("group_id")).agg(F.expr("count(*) + 1 AS group_size"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from carrel.functions.literals import sql_literal
 from carrel.operators.intervals import coverage, overlapping_pairs
 from carrel.operators.joins import lookup
+from carrel.runtime.scratch import materialize_if_large
 
 IS_OPEN = "returned_at IS NULL"
 IS_LATE = "returned_at > due_date"
@@ -41,9 +42,10 @@ def copy_holders(
     """Who has each copy now. The records may show several holders; ``is_latest`` marks the newest."""
     out = open_loans(loans, "copy_id", copy_ids).select("id", "copy_id", "user_id", "loan_date", "due_date")
     named = lookup(out, users.selectExpr("id AS user_id", "name AS user_name"), "user_id")
+    named = materialize_if_large(named, "open-loans")
     latest = named.groupBy("copy_id").agg(F.expr("max(struct(loan_date, id)).id AS latest_id"))
     held_copies = latest.join(copies.selectExpr("id AS copy_id", "inventory_code"), "copy_id")
-    return lookup(named, held_copies, "copy_id", keys_from=out).selectExpr(
+    return lookup(named, held_copies, "copy_id").selectExpr(
         "id AS loan_id",
         "copy_id",
         "inventory_code",
@@ -61,11 +63,11 @@ def user_open_loans(
 ) -> DataFrame:
     """What each user has out, with the number and the replacement value of all of it."""
     out = open_loans(loans, "user_id", user_ids).select("id", "copy_id", "user_id", "due_date")
-    items = lookup(out, traced_copies, "copy_id")
+    items = materialize_if_large(lookup(out, traced_copies, "copy_id"), "open-loans")
     totals = items.groupBy("user_id").agg(
         F.expr("count(*) AS user_open_count"), F.expr("sum(replacement_cost) AS user_open_value")
     )
-    return lookup(items, totals, "user_id", keys_from=out).selectExpr(
+    return lookup(items, totals, "user_id").selectExpr(
         "id AS loan_id",
         "user_id",
         "due_date",

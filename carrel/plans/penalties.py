@@ -13,6 +13,7 @@ from carrel.functions.fees import SQL_FUNCTION, overdue_weeks, penalty_fee, regi
 from carrel.functions.literals import sql_literal
 from carrel.operators.joins import lookup
 from carrel.plans.circulation import IS_LATE, IS_OPEN
+from carrel.runtime.scratch import materialize_if_large
 
 # The penalty for a late return.
 LATE_RETURN = "late return"
@@ -52,6 +53,7 @@ def settlement_outcomes(
     priced = lookup(distinct, terms, "penalty_id", "left", keys_from=requests).withColumns(
         {"fee": penalty_fee("base_fee", "issued_at", "payment_date"), "turn": F.struct(*order)}
     )
+    priced = materialize_if_large(priced, "priced-requests")
     winners = priced.where("NOT paid AND fee IS NOT NULL").groupBy("penalty_id").agg(F.min("turn").alias("winner"))
     outcome = """
         CASE
@@ -67,7 +69,7 @@ def settlement_outcomes(
             WHEN 'paid' THEN ' paid: base ' || base_fee || ' -> total ' || fee
         END"""
     return (
-        lookup(priced, winners, "penalty_id", "left", keys_from=requests)
+        lookup(priced, winners, "penalty_id", "left")
         .withColumn("outcome", F.expr(outcome))
         .selectExpr(*REQUEST_KEY, "outcome", "IF(outcome = 'paid', fee, NULL) AS total_fee", f"{message} AS message")
     )

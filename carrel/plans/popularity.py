@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carrel.operators.graph import page_rank
 from carrel.operators.numbering import with_previous
 from carrel.plans.catalog import book_loans, loans_per_book
-from carrel.sources.scratch import materialize, materialize_and_measure
+from carrel.runtime.scratch import materialize, materialize_and_measure
 
 
 def top_books_per_category(

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from carrel.model import LOANS, SPECS, TABLES, Field
 from carrel.operators import constraints
 from carrel.operators.joins import lookup, union_all
-from carrel.session import run_concurrently
-from carrel.sources.scratch import materialize
+from carrel.runtime.scratch import materialize
+from carrel.runtime.session import run_concurrently
 
 Tables = Mapping[str, DataFrame]
 

@@ -9,7 +9,7 @@ from carrel.operators.graph import count_reachable
 from carrel.operators.joins import lookup
 from carrel.plans.catalog import book_loans, loans_per_book, valid_links
 from carrel.plans.reviews import HAS_RATING, RATINGS, current_reviews
-from carrel.sources.scratch import materialize
+from carrel.runtime.scratch import materialize, materialize_if_large
 
 _FIRST_TAG = "coalesce(place, 0) = 0"
 
@@ -93,6 +93,7 @@ def author_scorecard(
 ) -> DataFrame:
     """Books, loans, distinct borrowers, reviews and mean rating per author. Co-authors get full credit."""
     links = valid_links(books_authors.select("book_id", "author_id"), "book_id", books)
+    links = materialize_if_large(links, "author-links")
     readers = materialize(
         book_loans(loans.select("id", "copy_id", "user_id"), traced_copies)
         .groupBy("book_id", "user_id")
@@ -107,7 +108,7 @@ def author_scorecard(
         .agg(F.expr("count(*) AS reviews"), F.expr("sum(rating) AS rating_sum"))
     )
     totals = (
-        lookup(links, lent.join(rated, "book_id", "full"), "book_id", "left", keys_from=books_authors)
+        lookup(links, lent.join(rated, "book_id", "full"), "book_id", "left")
         .groupBy("author_id")
         .agg(
             F.expr("count(*) AS books"),

@@ -9,16 +9,8 @@ from carrel.functions.json_values import json_kind
 from carrel.functions.literals import sql_literal
 from carrel.operators.joins import lookup
 from carrel.plans.circulation import SKETCH_BITS
-from carrel.plans.reviews import (
-    ENTRY_FIELDS,
-    EXPORT_ORDER,
-    HAS_RATING,
-    REVIEW_FIELDS,
-    REVIEW_LIST,
-    entries,
-    reviews,
-)
-from carrel.sources.scratch import materialize
+from carrel.plans.reviews import ENTRY_FIELDS, EXPORT_ORDER, HAS_RATING, REVIEW_FIELDS, REVIEW_LIST, entries, reviews
+from carrel.runtime.scratch import materialize, materialize_if_large
 
 _OPENS_ENTRY = "coalesce(review_index, 0) = 0"
 
@@ -190,7 +182,7 @@ def catalog_mismatches(documents: DataFrame, books: DataFrame) -> DataFrame:
     Isbns are compared by their digits, and titles in lower case without outer spaces.
     """
     digits, folded = "nullif(regexp_replace(isbn, '[^0-9]', ''), '')", "lower(trim(title))"
-    claims = materialize(
+    claims = materialize_if_large(
         entries(documents).selectExpr(
             "file_name", "entry_index", "book_id", f"{digits} AS isbn", f"{folded} AS title"
         ),

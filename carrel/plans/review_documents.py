@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from carrel.operators.joins import lookup
 from carrel.operators.numbering import number_within
-from carrel.operators.sizing import tasks_for
 from carrel.plans.reviews import ENTRY_FIELDS, REVIEW_FIELDS
-from carrel.sources.scratch import materialize
+from carrel.runtime.scratch import materialize
+from carrel.runtime.sizing import tasks_for
 
 FILE_BYTES = 8 * 2**20
 

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carrel.functions.literals import sql_literal
 from carrel.model import REVIEW_FILES, TableSpec
-from carrel.operators.sizing import spread
 from carrel.plans import reviews
 from carrel.plans.catalog import trace_copies, valid_links
-from carrel.sources.scratch import scratch_folder
+from carrel.runtime.scratch import scratch_folder
+from carrel.runtime.sizing import spread
 from carrel.sources.tables import ParquetFolder
 from carrel.sources.warehouse import Warehouse
 from carrel.streaming.feeds import read_feed

@@ -13,7 +13,7 @@ from carrel.plans import quality
 from carrel.plans.profiles import row_counts
 from carrel.queries.inputs import read, read_one
 from carrel.queries.shared_sql import CORE_TABLES, TABLE_COUNTS, union_sql
-from carrel.sources.scratch import materialize
+from carrel.runtime.scratch import materialize
 from carrel.sources.tables import ParquetFolder, relational_tables
 from carrel.sources.warehouse import Warehouse
 

@@ -11,8 +11,8 @@ from carrel.jobs.review_store import export_reviews
 from carrel.operators.joins import union_all
 from carrel.plans import reviews
 from carrel.queries.inputs import SEED, TODAY, read, read_one
+from carrel.runtime.scratch import scratch_folder
 from carrel.sources.landing import read_files
-from carrel.sources.scratch import scratch_folder
 from carrel.sources.warehouse import Warehouse
 from carrel.synth.library import StandInLibrary
 from carrel.synth.reviews import review_batches

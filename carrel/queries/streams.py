@@ -13,8 +13,8 @@ from carrel.plans.reviews import FLAT_COLUMNS
 from carrel.queries.ingest import REVIEWS_FLATTENED_SQL
 from carrel.queries.inputs import by_period, read, read_one, recent_then_late, replay, review_files, working_copy
 from carrel.queries.shared_sql import REVIEWS, priced_sql
+from carrel.runtime.scratch import scratch_folder
 from carrel.sources.landing import restore_files
-from carrel.sources.scratch import scratch_folder
 from carrel.sources.warehouse import Warehouse
 from carrel.streaming import loans, payments, reviews
 

@@ -7,7 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from carrel.sources.paths import hadoop_path
+from carrel.runtime.paths import hadoop_path
+from carrel.runtime.sizing import is_small
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -41,6 +42,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
+    """``materialize`` rows that are needed more than once, unless computing them again is the cheaper way."""
+    return rows if is_small(rows) else materialize(rows, label)
+
+
 def materialize_and_measure(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, int | float]:
     """``materialize``, also giving the value of one aggregate, taken in the same pass."""
     observation = Observation()

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Export files are tiny; at the default cost of 4 MB per file a task would read only 32 of them.
+    "spark.sql.files.openCostInBytes": "1m",
     # Jobs over many tables compile more than the default of 100 pieces of code before they repeat one.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every Column makes building a plan several times slower.

@@ -18,10 +18,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a broadcast join; negative if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether all that a DataFrame scans is within the session's limit for broadcast joins."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= limit
+    """Whether all that a DataFrame scans is within the broadcast limit."""
+    return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def shuffle_tasks(rows: DataFrame) -> int:

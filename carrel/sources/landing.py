@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from carrel.functions.times import utc_from_millis
-from carrel.operators.sizing import spread
-from carrel.session import session_with
-from carrel.sources.paths import qualified
+from carrel.runtime.paths import qualified
+from carrel.runtime.session import session_with
+from carrel.runtime.sizing import spread
 from carrel.sources.tables import small_table
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"

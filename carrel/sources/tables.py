@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carrel.model import OPTIONAL_TABLES, SPECS, TABLES
-from carrel.sources.paths import exists
+from carrel.runtime.paths import exists
 
 
 class Source(Protocol):

@@ -22,10 +22,11 @@ from pyspark.sql.types import StructType
 
 from carrel.functions.literals import sql_literal, sql_name
 from carrel.functions.times import utc_now
-from carrel.sources.paths import exists, make_folder, qualified, subfolders
-from carrel.sources.scratch import scratch_folder
+from carrel.runtime.paths import exists, make_folder, qualified, subfolders
+from carrel.runtime.scratch import scratch_folder
 
 LOAD_ID = "load_id"
+LENGTH_LIMIT = "carrel.max_length."
 
 # Documents are read whole, so splitting them into columns would only cost time on both sides.
 _WHOLE_VARIANTS = {"spark.sql.variant.inferShreddingSchema": "false"}
@@ -264,6 +265,23 @@ class Table(CatalogTable):
         """The present contents. The DataFrame keeps them even after the table is replaced."""
         return self.spark.table(self.identifier)
 
+    def length_limits(self) -> dict[str, int]:
+        """The most characters that columns may hold. Any write with a longer value fails; none is cut."""
+        properties = self.properties() if self.exists() else {}
+        limits = {key: int(value) for key, value in properties.items() if key.startswith(LENGTH_LIMIT)}
+        return {key.removeprefix(LENGTH_LIMIT): limit for key, limit in limits.items()}
+
+    def _guarded(self, rows: DataFrame) -> DataFrame:
+        limits = self.length_limits()
+        for name in (name for name in rows.columns if name.lower() in limits):
+            value, limit = F.col(sql_name(name)), limits[name.lower()]
+            refusal = F.raise_error(f"A value is too long for {self.name}.{name}, which holds {limit} characters")
+            rows = rows.withColumn(name, F.when(F.length(value) > limit, refusal).otherwise(value))
+        return rows
+
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
+        return super().stage(self._guarded(rows), partition_by)
+
     def publish(self, staged: Staged) -> None:
         """Make staged rows the table's contents, creating it or following a change of schema."""
         same_columns = self.exists() and self.read().schema.simpleString() == staged.schema.simpleString()
@@ -284,7 +302,7 @@ class Table(CatalogTable):
         if not self.exists():
             return self.replace(rows)
         observation = Observation()
-        ordered = rows.selectExpr(*map(sql_name, self.read().columns))
+        ordered = self._guarded(rows).selectExpr(*map(sql_name, self.read().columns))
         ordered.observe(observation, F.expr("count(*) AS rows")).write.insertInto(self.identifier)
         self.spark.catalog.refreshTable(self.identifier)
         return observation.get["rows"]

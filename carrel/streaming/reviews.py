@@ -11,10 +11,10 @@ from carrel.functions.times import time_stamp
 from carrel.jobs.review_store import ReviewStore
 from carrel.jobs.run_log import Run
 from carrel.operators.joins import lookup
-from carrel.operators.sizing import spread
 from carrel.plans import reviews
+from carrel.runtime.scratch import materialize
+from carrel.runtime.sizing import spread
 from carrel.sources import landing
-from carrel.sources.scratch import materialize
 from carrel.sources.warehouse import Warehouse
 from carrel.streaming.feeds import drain
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from carrel.jobs.fees import issue_penalties
 from carrel.jobs.loading import with_defaults
 from carrel.model import PENALTIES, TABLES
-from carrel.session import run_concurrently
-from carrel.sources.scratch import materialize
+from carrel.runtime.scratch import materialize
+from carrel.runtime.session import run_concurrently
 from carrel.sources.tables import small_table
 from carrel.sources.warehouse import Layer
 from carrel.synth import tables

@@ -32,8 +32,21 @@ OLDEST_OPEN_DAYS = 25
 LATE_CHANCE = 0.25
 MAX_DAYS_LATE = 20
 
+# The ranges that values are drawn from, with both ends included. Ages are in days.
+YEAR = 365
+AUTHOR_AGE = (30 * YEAR, 90 * YEAR)
+AGE_AT_DEATH = (60 * YEAR, 85 * YEAR)
+USER_AGE = (14 * YEAR, 80 * YEAR)
+ACCOUNT_AGE = (1, 6 * YEAR)
+DAYS_EMPLOYED = (30, 8 * YEAR)
+COPY_AGE = (30, 10 * YEAR)
+RELEASE_YEARS = (1990, 2025)
+PAGE_COUNTS = (120, 620)
+REPLACEMENT_CENTS = (800, 4500)
+AISLES = "ABCDEF"
+BAYS = (1, 12)
+
 ROWS_PER_TASK = 2_000_000
-_YEAR = 365
 
 
 def identities(spark: SparkSession, rows: int) -> DataFrame:
@@ -64,8 +77,8 @@ def _person(draws: Draws, kind: str, active_chance: float) -> dict[str, Column]:
 def dimensions(spark: SparkSession, units: int, seed: int, today: date) -> dict[str, DataFrame]:
     """Authors, categories, books, users and librarians. Columns that are not drawn are left out."""
     draws = Draws(seed, "id")
-    born = draws.day_before("author birth", today, 30 * _YEAR, 90 * _YEAR)
-    died = F.date_add(born, draws.between("life", 60 * _YEAR, 85 * _YEAR))
+    born = draws.day_before("author birth", today, *AUTHOR_AGE)
+    died = F.date_add(born, draws.between("life", *AGE_AT_DEATH))
     language = draws.pick("language", list(words.TITLE_SUBJECTS))
     titles = {
         code: F.concat_ws(
@@ -90,12 +103,12 @@ def dimensions(spark: SparkSession, units: int, seed: int, today: date) -> dict[
         },
         "users": {
             **_person(draws, "user", ACTIVE_USER_CHANCE),
-            "registered_at": draws.day_before("registered", today, 1, 6 * _YEAR),
-            "birth_date": draws.day_before("user birth", today, 14 * _YEAR, 80 * _YEAR),
+            "registered_at": draws.day_before("registered", today, *ACCOUNT_AGE),
+            "birth_date": draws.day_before("user birth", today, *USER_AGE),
         },
         "librarians": {
             **_person(draws, "librarian", ACTIVE_LIBRARIAN_CHANCE),
-            "hired_at": draws.day_before("hired", today, 30, 8 * _YEAR),
+            "hired_at": draws.day_before("hired", today, *DAYS_EMPLOYED),
             "role": draws.pick("role", words.STAFF_ROLES),
         },
     }
@@ -158,9 +171,9 @@ def editions(books: DataFrame, seed: int) -> DataFrame:
         .withColumns(
             {
                 "publisher": draws.pick("publisher", words.PUBLISHERS),
-                "release_year": draws.between("release", 1990, 2025),
-                "page_count": draws.between("pages", 120, 620),
-                "replacement_cost": draws.between("cents", 800, 4500).cast("decimal(8,0)") / 100,
+                "release_year": draws.between("release", *RELEASE_YEARS),
+                "page_count": draws.between("pages", *PAGE_COUNTS),
+                "replacement_cost": draws.between("cents", *REPLACEMENT_CENTS).cast("decimal(8,0)") / 100,
             }
         )
     )
@@ -185,15 +198,14 @@ def copies(spark: SparkSession, edition_count: int, seed: int, today: date) -> D
         )
     )
     draws = Draws(seed, "id")
+    shelf = F.format_string("Aisle %s, bay %d", draws.pick("aisle", AISLES), draws.between("bay", *BAYS))
     return placed.select(
         "id",
         "edition_id",
         F.concat_ws("-", F.lit("BIB"), zero_padded("edition_id", 4), zero_padded("number", 2)).alias("inventory_code"),
         draws.weighted("copy status", COPY_STATUS_CHANCES).alias("status"),
-        draws.day_before("acquired", today, 30, 10 * _YEAR).alias("acquired_at"),
-        F.format_string("Aisle %s, bay %d", draws.pick("aisle", "ABCDEF"), draws.between("bay", 1, 12)).alias(
-            "physical_location"
-        ),
+        draws.day_before("acquired", today, *COPY_AGE).alias("acquired_at"),
+        shelf.alias("physical_location"),
     )
 
 

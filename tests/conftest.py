@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from carrel.session import session_with
+from carrel.runtime.session import session_with
 from carrel.sources.warehouse import Warehouse
 from tests.odd_library import write_odd_library
 from tests.support import data_folder, local_session

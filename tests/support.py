@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.model import OPTIONAL_TABLES, SPECS
-from carrel.session import build_session
+from carrel.runtime.session import build_session
 from carrel.sources.tables import small_table
 from carrel.sources.warehouse import LoadTable, Table
 

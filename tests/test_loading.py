@@ -115,11 +115,24 @@ def test_length_limits_are_enforced_and_can_be_widened(spark, warehouse):
     assert loading.retry_rejects(table, rejects) == LoadCounts(0, 1)
     with pytest.raises(ConstraintError, match="over 12 characters"):
         loading.set_length_limit(table, "phone", 12, "Too short")
-    assert loading.length_limits(table) == {"phone": 18}
+    assert table.length_limits() == {"phone": 18}
     assert table.read().schema["phone"].metadata["comment"] == "With country code"
     assert tuples(table.read()) + tuples(rejects.read()) == tuples(users)
 
 
+def test_a_backfill_fails_under_the_old_phone_limit_and_passes_under_the_new_one(spark, warehouse):
+    table = warehouse.lending.table("users")
+    table.replace(small_table(spark, [(1, None)], "id bigint, phone string"))
+    loading.set_length_limit(table, "phone", 10, "Local number")
+    with pytest.raises(Exception, match="too long for users.phone"):
+        upkeep.backfill_phones(table, seed=1)
+    assert tuples(table.read()) == [(1, None)]
+
+    loading.set_length_limit(table, "phone", 18, "With country code")
+    upkeep.backfill_phones(table, seed=1)
+    assert len(table.read().first().phone) == 14
+
+
 @pytest.mark.parametrize("dataset", ["medium", "odd"])
 def test_backfill_fills_only_null_phones(spark, dataset, request):
     folder = request.getfixturevalue(dataset)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from carrel.operators import graph, intervals, numbering
 from carrel.operators.changes import latest_per_key, update_from
-from carrel.operators.joins import lookup
-from carrel.session import session_with
+from carrel.operators.joins import join_many_to_many, lookup
+from carrel.runtime.session import session_with
 from carrel.sources.tables import small_table
 from tests.support import plan_of, tuples
 
@@ -40,6 +40,14 @@ def test_a_lookup_spreads_a_key_that_holds_a_third_of_the_rows(large_scale):
     assert sum(per_task) == 60_000 and max(per_task) < 2 * 60_000 / 32
 
 
+def test_a_many_to_many_join_equals_a_plain_join(large_scale):
+    left = large_scale.range(200).selectExpr("id AS one", "array(0, 1, id)[int(id % 3)] AS key")
+    right = large_scale.range(150).selectExpr("id AS other", "array(1, 2, id)[int(id % 3)] AS key")
+    salted = join_many_to_many(left, right, ["key"])
+    assert "_left_salt" in plan_of(salted) and "_right_salt" in plan_of(salted)
+    assert tuples(salted) == tuples(left.join(right, "key"))
+
+
 def test_a_small_dimension_is_left_to_a_broadcast(spark):
     plan = plan_of(lookup(spark.range(10**10).selectExpr("id % 3 AS id"), spark.range(3), "id"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan

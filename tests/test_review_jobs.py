@@ -15,8 +15,8 @@ from carrel.jobs.run_log import RUN_LOG, latest_runs
 from carrel.plans import reviews
 from carrel.plans.review_documents import nest
 from carrel.queries.inputs import all_reviews
+from carrel.runtime.paths import latest_release
 from carrel.sources import landing
-from carrel.sources.paths import latest_release
 from carrel.streaming import reviews as streams
 from tests import plain_reviews
 from tests.support import export_file, files_of, stop_after, tuples

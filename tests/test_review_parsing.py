@@ -19,7 +19,8 @@ from tests.support import files_of, tuples
 SOUND = ["[]", " \t\r\n[1, null]\n", '[{"a": 1, "A": 2, "b": {"a": 3}}]', '["],0]"]']
 BROKEN = [
     *["", " ", "null", "7", '"[]"', "{}", "<html>", "[1", "[1,]", "[01]", "[NaN]", "['a']", '["a\nb"]'],
-    *["[1] x", "[1] [2]", "[1],[2]", "[1]]", "[1],0] x", "[1] // note", "x [1]", "﻿[1]", "[1] "],
+    *["[1] x", "[1] [2]", "[1],[2]", "[1]]", "[1],0] x", "[1] // note", "x [1]"],
+    *["\N{BYTE ORDER MARK}[1]", "[1]\N{NO-BREAK SPACE}"],
     *['[{"a": 1, "a": 1}]', '[{"deep": [{"a": 1, "\\u0061": 2}]}]', '[1],"'],
 ]
 

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from carrel.sources.scratch import materialize, scratch_folder
+from carrel.runtime.scratch import materialize, scratch_folder
 from carrel.sources.warehouse import Warehouse
 from tests.support import tuples
 
