@@ -128,7 +128,7 @@ def unjustified(penalties: DataFrame, loans: DataFrame) -> DataFrame:
             WHEN id > first_id THEN 'charged_twice'
         END AS problem"""
     return (
-        lookup(charged, verdicts, "loan_id")
+        lookup(charged, materialize_if_large(verdicts, "doubtful-loans"), "loan_id")
         .selectExpr("id AS penalty_id", "loan_id", problem, "base_fee", "paid")
         .where("problem IS NOT NULL")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carrel.model import LOANS, SPECS, TABLES, Field
 from carrel.operators import constraints
 from carrel.operators.joins import lookup, union_all
-from carrel.runtime.scratch import materialize
+from carrel.runtime.scratch import materialize, materialize_if_large
 from carrel.runtime.session import run_concurrently
 
 Tables = Mapping[str, DataFrame]
@@ -68,7 +68,7 @@ def shared_unique_values(tables: Tables) -> DataFrame:
     return union_all(
         lookup(
             rows.select("id", field.name).where(f"{field.name} IS NOT NULL"),
-            constraints.repeated_values(rows, field.name),
+            materialize_if_large(constraints.repeated_values(rows, field.name), "repeated-values"),
             field.name,
         ).selectExpr(
             f"'{name}' AS table_name",
@@ -166,7 +166,8 @@ def loan_timeline_anomalies(loans: DataFrame, users: DataFrame, copies: DataFram
     same_loan = ["copy_id", "user_id", "loan_date"]
     entries = loans.select("id", *same_loan)
     repeated = entries.groupBy(*same_loan).agg(F.expr("min(id) AS first_id"), F.expr("count(*) AS entries"))
-    repeats = lookup(entries, repeated.where("entries > 1"), same_loan).where("id > first_id")
+    repeated = materialize_if_large(repeated.where("entries > 1"), "repeated-loans")
+    repeats = lookup(entries, repeated, same_loan).where("id > first_id")
     return union_all(
         [
             too_early(with_user, "before_registration", "loan_date", "registered_at"),
@@ -187,7 +188,7 @@ def duplicate_accounts(users: DataFrame) -> DataFrame:
         F.expr("min(struct(registered_at, id)).id AS first_user_id"), F.expr("count(*) AS accounts")
     )
     return (
-        lookup(addressed, shared.where("accounts > 1"), "address")
+        lookup(addressed, materialize_if_large(shared.where("accounts > 1"), "shared-emails"), "address")
         .where("id <> first_user_id")
         .selectExpr("id AS user_id", "first_user_id", "accounts")
     )

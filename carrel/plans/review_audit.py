@@ -133,7 +133,7 @@ def value_problems(reviews: DataFrame, books: DataFrame) -> DataFrame:
         'repeated_id', {export_order} > first_export
     ) AS (problem, applies)"""
     return (
-        lookup(marked, repeated, "review_id", "left", keys_from=checked)
+        lookup(marked, materialize_if_large(repeated, "repeated-ids"), "review_id", "left", keys_from=checked)
         .selectExpr("file_name", "entry_index", "review_index", problems, "review_id")
         .where("applies")
         .drop("applies")

@@ -29,6 +29,13 @@ def make_folder(spark: SparkSession, location: str) -> None:
     filesystem.mkdirs(path)
 
 
+def move(spark: SparkSession, location: str, new_location: str) -> None:
+    """Rename a folder. This is one step on a file system, but goes file by file on an object store."""
+    filesystem, path = hadoop_path(spark, location)
+    if not filesystem.rename(path, hadoop_path(spark, new_location)[1]):
+        raise OSError(f"Could not move {location} to {new_location}")
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The folders directly inside a folder, in name order."""
     filesystem, path = hadoop_path(spark, folder)

@@ -43,7 +43,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
-    """``materialize`` rows that are needed more than once, unless computing them again is the cheaper way."""
+    """``materialize`` rows, unless they come from so little data that computing them again is cheaper."""
     return rows if is_small(rows) else materialize(rows, label)
 
 

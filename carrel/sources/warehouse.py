@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from carrel.functions.literals import sql_literal, sql_name
 from carrel.functions.times import utc_now
-from carrel.runtime.paths import exists, make_folder, qualified, subfolders
+from carrel.runtime.paths import exists, make_folder, move, qualified, subfolders
 from carrel.runtime.scratch import scratch_folder
 
 LOAD_ID = "load_id"
@@ -178,24 +178,32 @@ class CatalogTable:
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
         """Write rows to a new folder of this table, counting them on the way."""
-        self.layer.create()
-        location = f"{self.folder}/{new_load_id()}"
-        observation = Observation()
-        writer = rows.observe(observation, F.expr("count(*) AS rows")).write.options(**_WHOLE_VARIANTS)
-        writer.parquet(location, partitionBy=list(partition_by) or None)
-        return Staged(location, rows.schema, observation.get["rows"], tuple(partition_by))
+        location, (count,) = self._write(self._guarded(rows, exempt="FALSE"), partition_by, ["TRUE"])
+        return Staged(location, rows.schema, count, tuple(partition_by))
 
     def stage_split(self, rows: DataFrame, aside: str) -> tuple[Staged, Staged]:
         """Stage the rows to keep and those for which the SQL condition ``aside`` holds, in one pass."""
-        observation = Observation()
-        sides = rows.withColumn("side", F.expr(f"IF({aside}, 'aside', 'kept')"))
-        both = self.stage(sides.observe(observation, F.expr("count_if(side = 'aside') AS rows")), ["side"])
-        counts = {"kept": both.rows - observation.get["rows"], "aside": observation.get["rows"]}
-        kept, set_aside = (Staged(f"{both.location}/side={side}", rows.schema, count) for side, count in counts.items())
-        for staged in (kept, set_aside):
-            make_folder(self.spark, staged.location)
+        sides = ("kept", "aside")
+        divided = self._guarded(rows, exempt=aside).withColumn("side", F.expr(f"IF({aside}, 'aside', 'kept')"))
+        location, counts = self._write(divided, ["side"], [f"side = '{side}'" for side in sides])
+        kept, set_aside = (Staged(f"{location}/side={side}", rows.schema, n) for side, n in zip(sides, counts))
+        make_folder(self.spark, kept.location)
+        make_folder(self.spark, set_aside.location)
         return kept, set_aside
 
+    def _guarded(self, rows: DataFrame, exempt: str) -> DataFrame:
+        """The rows, made to fail the write if the table does not accept one that is not ``exempt``."""
+        return rows
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str], conditions: Sequence[str]) -> tuple[str, list[int]]:
+        """Write to a new folder; give it, and the number of rows that met each condition."""
+        self.layer.create()
+        location, observation = f"{self.folder}/{new_load_id()}", Observation()
+        counts = [F.expr(f"count_if({condition}) AS n{place}") for place, condition in enumerate(conditions)]
+        writer = rows.observe(observation, *counts).write.options(**_WHOLE_VARIANTS)
+        writer.parquet(location, partitionBy=list(partition_by) or None)
+        return location, [count for _, count in sorted(observation.get.items())]
+
     def _describe(self) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} AS JSON").first()[0])
 
@@ -238,11 +246,12 @@ class CatalogTable:
             f"{sql_name(field.name)} {field.dataType.simpleString()}{_comment_clause(comments.get(field.name.lower()))}"
             for field in schema
         )
-        partitions = f" PARTITIONED BY ({', '.join(map(sql_name, partition_by))})" if partition_by else ""
+        partitions = ", ".join(map(sql_name, partition_by))
+        layout = f"PARTITIONED BY ({partitions})" if partitions else "OPTIONS (recursiveFileLookup 'true')"
 
         new = CatalogTable(self.layer, f"{_DRAFT}{uuid4().hex}") if old else self
         self.spark.sql(
-            f"CREATE TABLE {new.identifier} ({columns}) USING parquet{partitions} "
+            f"CREATE TABLE {new.identifier} ({columns}) USING parquet {layout} "
             f"LOCATION {sql_literal(location)}{_comment_clause(old.get('comment'))}"
         )
         for key, value in old.get("table_properties", {}).items():
@@ -271,21 +280,19 @@ class Table(CatalogTable):
         limits = {key: int(value) for key, value in properties.items() if key.startswith(LENGTH_LIMIT)}
         return {key.removeprefix(LENGTH_LIMIT): limit for key, limit in limits.items()}
 
-    def _guarded(self, rows: DataFrame) -> DataFrame:
+    def _guarded(self, rows: DataFrame, exempt: str) -> DataFrame:
         limits = self.length_limits()
         for name in (name for name in rows.columns if name.lower() in limits):
             value, limit = F.col(sql_name(name)), limits[name.lower()]
             refusal = F.raise_error(f"A value is too long for {self.name}.{name}, which holds {limit} characters")
-            rows = rows.withColumn(name, F.when(F.length(value) > limit, refusal).otherwise(value))
+            checked = F.when(F.expr(exempt), value).when(F.length(value) > limit, refusal).otherwise(value)
+            rows = rows.withColumn(name, checked)
         return rows
 
-    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
-        return super().stage(self._guarded(rows), partition_by)
-
     def publish(self, staged: Staged) -> None:
         """Make staged rows the table's contents, creating it or following a change of schema."""
         same_columns = self.exists() and self.read().schema.simpleString() == staged.schema.simpleString()
-        if same_columns and not staged.partition_by and "partition_columns" not in self._describe():
+        if same_columns and not staged.partition_by and not self._is_partitioned():
             self._alter(f"SET LOCATION {sql_literal(staged.location)}")
             return
         fill = "RECOVER PARTITIONS" if staged.partition_by else None
@@ -298,14 +305,26 @@ class Table(CatalogTable):
         return staged.rows
 
     def append(self, rows: DataFrame) -> int:
-        """Add rows, matching columns by name, and give their number. A missing table is created."""
+        """Add rows to an unpartitioned or missing table, matching columns by name, and give their number.
+
+        They are staged and then moved in as one folder. An ``INSERT`` that is killed leaves finished tasks'
+        files in the table's own folder, where the next ``INSERT`` would commit them along with its own.
+        """
         if not self.exists():
             return self.replace(rows)
-        observation = Observation()
-        ordered = self._guarded(rows).selectExpr(*map(sql_name, self.read().columns))
-        ordered.observe(observation, F.expr("count(*) AS rows")).write.insertInto(self.identifier)
-        self.spark.catalog.refreshTable(self.identifier)
-        return observation.get["rows"]
+        if self._is_partitioned():
+            raise ValueError(f"{self.identifier} is partitioned and can only be replaced")
+        stored = self.read()
+        if unknown := set(map(str.lower, rows.columns)) - set(map(str.lower, stored.columns)):
+            raise ValueError(f"{self.identifier} has no column {', '.join(sorted(unknown))}")
+        staged = self.stage(rows.to(stored.schema))
+        if staged.rows:
+            move(self.spark, staged.location, f"{self.location()}/{new_load_id()}")
+            self.spark.catalog.refreshTable(self.identifier)
+        return staged.rows
+
+    def _is_partitioned(self) -> bool:
+        return "partition_columns" in self._describe()
 
 
 class LoadTable(CatalogTable):

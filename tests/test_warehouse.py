@@ -32,6 +32,14 @@ def test_failed_writes_change_nothing(spark, warehouse):
     assert not loads.has_load("second")
 
 
+def test_an_append_does_not_pick_up_what_a_killed_write_left_behind(spark, warehouse):
+    table = warehouse.raw.table("numbers")
+    table.replace(spark.range(1))
+    spark.range(50, 51).write.parquet(f"{table.location()}/_temporary/0/task_202601010000_0001_m_000000")
+    assert table.append(spark.range(1, 3)) == 2
+    assert tuples(table.read()) == [(0,), (1,), (2,)]
+
+
 def test_a_load_id_lands_once(spark, warehouse):
     loads = warehouse.raw.load_table("loads")
     for load_id, first in (("it's one", 1), ("it's one", 2), ("two", 3)):
