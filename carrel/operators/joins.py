@@ -37,7 +37,7 @@ class Salt:
         tasks = shuffle_tasks(rows)
         typed_keys = [f"try_cast({sql_name(name)} AS {data_type})" for name, data_type in rows.select(*keys).dtypes]
         key_hash = f"xxhash64({', '.join(typed_keys)})"
-        shares = _hot_shares(rows, key_hash, min(2 * tasks, MAX_HOT_KEYS))
+        shares = hot_shares(rows, key_hash, min(2 * tasks, MAX_HOT_KEYS))
         hashes = ", ".join(f"{value}L" for value in shares)
         counts = ", ".join(str(ceil(share * tasks * SALTS_PER_TASK)) for share in shares.values())
         self._count = f"IF({key_hash} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{key_hash}], 1)"
@@ -56,13 +56,13 @@ class Salt:
         return rows.selectExpr("*", *(f"{salt} AS {column}" for column in self.columns))
 
 
-def _hot_shares(rows: DataFrame, key_hash: str, most: int) -> dict[int, float]:
-    """The shares, by hash, of the keys that hold over ``1 / most`` of a sample. There are fewer than ``most``."""
+def hot_shares(rows: DataFrame, key: str, most: int) -> dict[int, float]:
+    """The values of a non-null SQL expression that hold over ``1 / most`` of a sample, with their shares."""
     fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(input_bytes(rows), 1)))
-    counts = rows.selectExpr(f"{key_hash} AS key").sample(fraction, seed=0).rollup("key").count()
+    counts = rows.selectExpr(f"{key} AS key").sample(fraction, seed=0).rollup("key").count()
     top = dict(counts.orderBy(F.desc("count")).limit(most + 1).collect())
     total = top.pop(None, 0)
-    return {key: count / total for key, count in top.items() if count * most > total}
+    return {value: count / total for value, count in top.items() if count * most > total}
 
 
 def lookup(

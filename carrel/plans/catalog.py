@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.operators.graph import connected_components, count_reachable
+from carrel.operators.graph import connected_components
 from carrel.operators.joins import lookup
+from carrel.operators.reach import count_reachable
 from carrel.runtime.scratch import materialize, materialize_if_large
 
 

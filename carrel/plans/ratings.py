@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.operators.graph import count_reachable
 from carrel.operators.joins import lookup
+from carrel.operators.reach import count_reachable
 from carrel.plans.catalog import book_loans, loans_per_book, valid_links
 from carrel.plans.reviews import HAS_RATING, RATINGS, current_reviews
 from carrel.runtime.scratch import materialize, materialize_if_large

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from carrel.operators import graph, intervals, numbering
 from carrel.operators.changes import latest_per_key, update_from
 from carrel.operators.joins import join_many_to_many, lookup
+from carrel.operators.reach import count_reachable
 from carrel.runtime.session import session_with
 from carrel.sources.tables import small_table
 from tests.support import plan_of, tuples
@@ -136,15 +137,16 @@ def test_reachable_members_are_counted_once(large_scale):
     links = {(random.randrange(30), random.choice([0, random.randrange(12)])) for _ in range(80)}
     members = {(random.choice([0, 1, random.randrange(10)]), random.randrange(60)) for _ in range(200)}
     reach = {owner: {m for g, m in members if (owner, g) in links} for owner, _ in links}
-    found = graph.count_reachable(
+    found = count_reachable(
         small_table(large_scale, links, "owner bigint, group bigint"),
         small_table(large_scale, members, "group bigint, member bigint"),
     )
     assert tuples(found) == sorted((owner, len(reached)) for owner, reached in reach.items() if reached)
 
 
-def test_a_dominant_group_is_not_paired_with_itself(spark):
-    """Pairing the 200,000 members of group 0 with each other would take hours."""
-    pairs = spark.range(200_000).selectExpr("id", "explode(array(0, 1 + id DIV 2)) AS group")
-    found = graph.count_reachable(pairs.toDF("owner", "group"), pairs.toDF("member", "group"))
+@pytest.mark.parametrize("huge_groups", ["-1", "-1, -2, -3 - id % 2"])
+def test_huge_groups_are_never_paired_up(spark, huge_groups):
+    """Pairing the 200,000 members of a group with each other would take hours."""
+    pairs = spark.range(200_000).selectExpr("id", f"explode(array({huge_groups}, id DIV 2)) AS group")
+    found = count_reachable(pairs.toDF("owner", "group"), pairs.toDF("member", "group"))
     assert tuples(found.groupBy("reachable").count()) == [(200_000, 200_000)]
