@@ -20,6 +20,7 @@ from carrel.functions.fees import register_penalty_fee
 from carrel.functions.masks import ANALYST, MASKS
 from carrel.jobs import access, build, fees, loading, replication, review_store, run_log, upkeep
 from carrel.model import LOANS, PAYMENT_REQUESTS, TABLES
+from carrel.operators.changes import CHANGE_TYPE
 from carrel.plans import profiles
 from carrel.queries.index import all_queries
 from carrel.runtime.session import build_session
@@ -41,6 +42,7 @@ OPTIONS = {
     "--source": dict(help="a JDBC URL or a folder of <table>.parquet, instead of the environment's"),
     "--table": dict(choices=list(TABLES), help="only this table"),
     "--verify-only": dict(action="store_true", help="report drift and write nothing"),
+    "--accept-new-columns": dict(action="store_true", help="add drifted columns instead of stopping"),
     "--strict": dict(action="store_true", help="fail on bad input instead of setting it aside"),
     "--full-reload": dict(action="store_true", help="load all files again, replacing the raw table"),
     "--landing": dict(required=True, help="the folder of review export files"),
@@ -58,7 +60,10 @@ OPTIONS = {
     "--bind": dict(nargs=2, metavar=("COLUMN", "MASK"), help=f"MASK is one of {', '.join(MASKS)}"),
     "--unbind": dict(metavar="COLUMN"),
     "--role": dict(help="let plain table names mean the raw tables as this role sees them"),
-    "table_name": dict(),
+    "table_name": dict(type=str.lower, choices=list(TABLES)),
+    "column": dict(),
+    "characters": dict(type=int),
+    "comment": dict(help="the column's new description"),
     "penalty_id": dict(type=int),
     "statement": dict(),
 }
@@ -91,15 +96,26 @@ def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(PAYMENT_REQUESTS.schema).parquet(args.requests)
 
 
-@command("--environment", "--source", "--table", "--verify-only")
+@command("--environment", "--source", "--table", "--verify-only", "--accept-new-columns")
 def replicate(warehouse: Warehouse, args: Namespace) -> DataFrame | str:
     """Copy the lending tables into the raw layer, stopping at schema drift."""
     source, tables = _source(warehouse.spark, args), args.table and [args.table]
     if args.verify_only:
         return replication.drift_report(source, warehouse.raw, tables)
+    if args.accept_new_columns:
+        for drift in replication.verify(source, warehouse.raw, tables):
+            drift.repair()
     return "\n".join(f"{load.table}: {load.rows} rows" for load in replication.replicate(source, warehouse.raw, tables))
 
 
+@command("table_name", "--environment", "--source")
+def merge_table(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Bring one raw table up to date by its key, and count what changed."""
+    spec, snapshot = TABLES[args.table_name], _source(warehouse.spark, args).read(args.table_name)
+    changes = replication.merge_snapshot(snapshot, replication.raw_table(warehouse.raw, spec.name), spec.key)
+    return changes.groupBy(CHANGE_TYPE).count()
+
+
 @command("--environment", "--source")
 def audit_raw(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Compare the contents of the raw tables with the source's."""
@@ -205,6 +221,12 @@ def close_month(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return close.summary()
 
 
+@command("table_name", "column", "characters", "comment")
+def set_length_limit(warehouse: Warehouse, args: Namespace) -> None:
+    """Set or widen the most characters that a column of a lending table accepts."""
+    loading.set_length_limit(warehouse.lending.table(args.table_name), args.column, args.characters, args.comment)
+
+
 @command("--seed")
 def backfill_phones(warehouse: Warehouse, args: Namespace) -> None:
     """Give a made-up phone to every user who has none."""

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from carrel.errors import JobError
 from carrel.functions.times import time_stamp
-from carrel.operators.changes import upsert
+from carrel.operators.changes import replace_keys
 from carrel.plans import reviews
 from carrel.plans.review_documents import FILE_BYTES, export_files
 from carrel.runtime.scratch import materialize, materialize_and_measure
@@ -79,15 +79,11 @@ class ReviewStore:
         return self.layer.read(BROKEN_FILES)
 
     def load_folder(self, folder: str, *, strict: bool = False, full_reload: bool = False) -> LoadReport:
-        """Load the new files of a landing folder. Files older than every new one are not even opened."""
-        waiting = landing.list_files(self.spark, folder)
-        if self.loads.has_load() and not full_reload:
-            waiting = self._unseen(waiting)
-        oldest, smallest = waiting.selectExpr("min(modified_at)", "min(size_bytes)").first()
-        if oldest is None and not full_reload:
-            return LoadReport()
-        read = landing.read_all_files if smallest == 0 else landing.read_files
-        return self.load(read(self.spark, folder, oldest), strict=strict, full_reload=full_reload)
+        """``load`` a landing folder. Which files are new is decided from its listing, before any is opened."""
+        if full_reload or not self.loads.has_load():
+            return self.load(landing.read_all_files(self.spark, folder), strict=strict, full_reload=full_reload)
+        files = landing.read_listed(self._unseen(landing.list_files(self.spark, folder)), folder)
+        return LoadReport() if files is None else self.load(files, strict=strict)
 
     def load(self, files: DataFrame, *, strict: bool = False, full_reload: bool = False) -> LoadReport:
         """Append the documents of the files not seen before, all or none of them.
@@ -122,8 +118,10 @@ class ReviewStore:
         return self.flat.replace(flat_rows.withColumn("flattened_at", time_stamp()))
 
     def _unseen(self, files: DataFrame) -> DataFrame:
-        seen = self.loads.read().where(_OPENS_FILE).selectExpr(
-            "file_name AS seen_name", "is_sound", "modified_at AS seen_time", "size_bytes AS seen_size"
+        seen = (
+            self.loads.read()
+            .where(_OPENS_FILE)
+            .selectExpr("file_name AS seen_name", "is_sound", "modified_at AS seen_time", "size_bytes AS seen_size")
         )
         unchanged = "size_bytes = seen_size AND timestampdiff(SECOND, modified_at, seen_time) = 0"
         return files.join(seen, F.expr(f"file_name = seen_name AND (is_sound OR {unchanged})"), "left_anti")
@@ -167,7 +165,7 @@ def merge_current_reviews(warehouse: Warehouse, files: DataFrame) -> int:
     newer = latest.join(stored_versions, F.expr(f"review_id = stored_id AND {version} <= stored_version"), "left_anti")
     newer, count = materialize_and_measure(newer, "newer-reviews", F.expr("count(*)"))
     if count:
-        current.replace(upsert(stored, newer, ["review_id"]))
+        current.replace(replace_keys(stored, newer.select("review_id"), newer))
     return count
 
 

@@ -68,13 +68,12 @@ def diff_snapshots(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFr
     )
 
 
-def upsert(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Replace the rows whose key is in ``newer`` and add the rest of it. Few new rows are broadcast."""
-    return rows.join(newer.select(*key), list(key), "left_anti").select(*rows.columns).unionByName(newer)
+def replace_keys(rows: DataFrame, keys: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Take out the rows that match ``keys`` and add ``new_rows``. If the keys are few, nothing is shuffled."""
+    untouched = rows.join(keys, keys.columns, "left_anti")
+    return untouched.selectExpr(*map(sql_name, new_rows.columns)).union(new_rows)
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Apply the result of ``diff_snapshots``."""
-    written = changes.where(f"{CHANGE_TYPE} <> 'delete'").drop(CHANGE_TYPE)
-    untouched = rows.join(changes.select(*key), list(key), "left_anti")
-    return untouched.selectExpr(*map(sql_name, written.columns)).unionByName(written)
+    return replace_keys(rows, changes.select(*key), changes.where(f"{CHANGE_TYPE} <> 'delete'").drop(CHANGE_TYPE))

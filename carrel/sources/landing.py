@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import os
 import re
+from calendar import timegm
 from collections.abc import Iterator
-from datetime import UTC, datetime
 from uuid import uuid4
 
 import pyarrow as pa
@@ -28,6 +28,8 @@ from carrel.runtime.session import session_with
 from carrel.runtime.sizing import spread
 from carrel.sources.tables import small_table
 
+MAX_LISTED_TIMES = 5000
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_SCHEMA = "file_name string, is_folder boolean, size_bytes bigint, modified_seconds bigint"
 
@@ -46,13 +48,10 @@ def _as_text(binary_files: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def read_files(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
-    """The non-empty files of a folder. Files modified before ``since`` (UTC) are not opened."""
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-empty files of a folder."""
     folder = qualified(spark, folder)
-    files = _load(spark.read, folder)
-    if since:
-        files = files.where(F.col("modificationTime") >= since.replace(tzinfo=UTC))
-    return _as_text(files, folder)
+    return _as_text(_load(spark.read, folder), folder)
 
 
 def folder_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
@@ -113,9 +112,28 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     return list_files(spark, folder).where("size_bytes = 0").selectExpr("file_name", "modified_at", "'' AS content")
 
 
-def read_all_files(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
-    """``read_files``, with all empty files too."""
-    return read_files(spark, folder, since).unionByName(empty_files(spark, folder))
+def read_all_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_files``, with the empty files too."""
+    return read_files(spark, folder).unionByName(empty_files(spark, folder))
+
+
+def read_listed(listing: DataFrame, folder: str) -> DataFrame | None:
+    """At least the files in a part of the folder's listing, or None if that part is empty.
+
+    A join on names would have to open every file first. A filter on file times is applied to Spark's listing
+    instead, so the only other files opened are those from the same second as a wanted one.
+    """
+    spark, folder = listing.sparkSession, qualified(listing.sparkSession, folder)
+    times = listing.groupBy("modified_at").min("size_bytes").orderBy("modified_at").limit(MAX_LISTED_TIMES).collect()
+    if not times:
+        return None
+    seconds = [timegm(time.timetuple()) for time, _ in times]
+    is_complete = len(times) < MAX_LISTED_TIMES
+
+    second = "unix_seconds(_metadata.file_modification_time)"
+    wanted = f"{second} IN ({', '.join(map(str, seconds))})" + ("" if is_complete else f" OR {second} > {seconds[-1]}")
+    files = _as_text(_load(spark.read, folder).where(wanted), folder)
+    return files if is_complete and all(size for _, size in times) else files.unionByName(empty_files(spark, folder))
 
 
 def restore_files(files: DataFrame, folder: str) -> int:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carrel.functions.times import time_stamp
 from carrel.jobs.review_store import ReviewStore
 from carrel.jobs.run_log import Run
+from carrel.operators.changes import replace_keys
 from carrel.operators.joins import lookup
 from carrel.plans import reviews
 from carrel.runtime.scratch import materialize
@@ -82,9 +83,7 @@ def track_book_ratings(warehouse: Warehouse, files: DataFrame) -> None:
                 changes.add_load(arrived.withColumn("sign", F.lit(1)), load_id)
         touched = changes.read_load(load_id).select("book_id").distinct()
         summed = _sum_ratings(changes.read(), touched)
-        if ratings.exists():
-            summed = ratings.read().join(touched, "book_id", "left_anti").unionByName(summed)
-        ratings.replace(summed)
+        ratings.replace(replace_keys(ratings.read(), touched, summed) if ratings.exists() else summed)
 
     drain(files, warehouse.reviews, "ratings", update)
 

@@ -38,6 +38,14 @@ def test_drift_fails_a_load_but_not_a_check(spark, run, small, tmp_path, monkeyp
     assert run("masks", "users", "--unbind", "phone") == "email: mask_email\n"
 
 
+def test_accepting_drift_and_merging(spark, run, small, tmp_path):
+    ParquetFolder(spark, small).read("users").drop("phone").limit(3).write.parquet(str(tmp_path / "users.parquet"))
+    assert "|insert     |3 " in run("merge-table", "USERS", "--source", tmp_path)
+    assert "PHONE" in run("merge-table", "users", "--source", small, status=1)
+    run("replicate", "--table", "users", "--source", small, "--accept-new-columns")
+    assert "insert" not in run("merge-table", "users", "--source", small)
+
+
 def test_review_commands(run, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -66,6 +74,7 @@ def test_lending_commands(spark, warehouse, run, small, tmp_path):
     assert "|paid" not in run("settle", "--requests", tmp_path / "payment_requests")
     run("stream-payments", "--feed", tmp_path / "payment_requests")
     run("stream-loans", "--feed", tmp_path / "loans")
+    assert "over 5 characters" in run("set-length-limit", "users", "phone", 5, "Extension", status=1)
     run("backfill-phones")
     assert warehouse.lending.read("users").where("phone IS NULL").isEmpty()
     assert run("sync-copy-status") != run("sync-copy-status") == "0 corrected\n"

@@ -46,6 +46,20 @@ def test_listing_has_empty_and_nested_files_but_no_markers(large_scale, tmp_path
     assert tuples(read, "file_name", "content") == [("a/b/empty", ""), ("año 1%20.json", "ñ")]
 
 
+@pytest.mark.parametrize(
+    ("most_times", "opened"), [(9, ["1", "3", "3 twin", "5"]), (2, ["1", "3", "3 twin", "4", "5", "6"])]
+)
+def test_reading_part_of_a_listing_opens_few_other_files(large_scale, tmp_path, monkeypatch, most_times, opened):
+    monkeypatch.setattr(landing, "MAX_LISTED_TIMES", most_times)
+    for name in ("1", "2", "3", "3 twin", "4", "5", "6"):
+        _drop(tmp_path, name, "[]", 1000.5 + int(name[0]))
+    wanted = landing.list_files(large_scale, str(tmp_path)).where("file_name IN ('1', '3', '5')")
+    files = landing.read_listed(wanted, str(tmp_path))
+    # Opening this file would now fail the read.
+    (tmp_path / "2").unlink()
+    assert tuples(files, "file_name", "content") == [(name, "[]") for name in opened]
+
+
 @pytest.mark.parametrize("name", ["../outside.json", "/absolute.json", "_hidden.json"])
 def test_restoring_refuses_names_that_leave_or_hide_in_the_folder(spark, tmp_path, name):
     with pytest.raises(Exception, match="not the name of a visible file"):
