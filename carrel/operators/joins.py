@@ -40,17 +40,18 @@ class Salt:
         shares = hot_shares(rows, key_hash, min(2 * tasks, MAX_HOT_KEYS))
         hashes = ", ".join(f"{value}L" for value in shares)
         counts = ", ".join(str(ceil(share * tasks * SALTS_PER_TASK)) for share in shares.values())
-        self._count = f"IF({key_hash} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{key_hash}], 1)"
+        self._is_hot = f"{key_hash} IN ({hashes})"
+        self._salts = f"map_from_arrays(array({hashes}), array({counts}))[{key_hash}]"
         self.columns = [column] if shares else []
 
     def sprinkle(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt. It is a hash of the row, so a recomputed task sends the row the same way."""
         hashable = [sql_name(name) for name, kind in rows.dtypes if not any(t in kind for t in _UNHASHABLE_TYPES)]
-        return self._add(rows, f"pmod(xxhash64({', '.join(hashable)}), {self._count})")
+        return self._add(rows, f"IF({self._is_hot}, pmod(xxhash64({', '.join(hashable)}), {self._salts}), 0)")
 
     def repeat(self, other_side: DataFrame) -> DataFrame:
         """Repeat each row of the join's other side for every salt that its key can have."""
-        return self._add(other_side, f"explode(sequence(0L, {self._count} - 1))")
+        return self._add(other_side, f"explode(sequence(0L, IF({self._is_hot}, {self._salts} - 1, 0)))")
 
     def _add(self, rows: DataFrame, salt: str) -> DataFrame:
         return rows.selectExpr("*", *(f"{salt} AS {column}" for column in self.columns))
