@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carrel.operators.joins import lookup
 from carrel.operators.numbering import count_up, number_within
-from carrel.runtime.scratch import materialize, materialize_and_measure
+from carrel.runtime.scratch import materialize, materialize_and_measure, materialize_if_large
 
 PRIOR_READERS = 10
 """Every circle is padded with this many readers of average taste."""
@@ -39,7 +39,10 @@ def recommend(book_loans: DataFrame, per_user: int = 5) -> DataFrame:
         .selectExpr("circle", "book_id", f"votes + {PRIOR_READERS} * {share} AS score")
         .union(popularity.selectExpr("NULL", "book_id", share))
     )
-    rankings = number_within(scores, ["circle"], [F.desc("score"), "book_id"], "rank")
+    best_first = [F.desc("score"), "book_id"]
+    rankings = materialize_if_large(
+        number_within(materialize(scores, "scores"), ["circle"], best_first, "rank"), "ranks"
+    )
 
     lengths = rankings.groupBy("circle").agg(F.expr("count(*) AS books_in_circle"))
     running_short = lookup(members, lengths, "circle").where(f"books_in_circle < books_read + {per_user}")
@@ -47,11 +50,11 @@ def recommend(book_loans: DataFrame, per_user: int = 5) -> DataFrame:
     slot = "struct(circle, rank) AS slot"
     slots = count_up(readings, f"books_read + {per_user}", "rank").selectExpr("user_id", slot)
     candidates = lookup(slots, rankings.selectExpr(slot, "book_id", "score"), "slot")
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "book_id")
+    position = F.row_number().over(Window.partitionBy("user_id").orderBy(*best_first))
     return (
         candidates.groupBy("user_id", "book_id")
         .agg(F.max("score").alias("score"))
         .join(history, ["user_id", "book_id"], "left_anti")
-        .select("user_id", F.row_number().over(best_first).alias("position"), "book_id", "score")
+        .select("user_id", position.alias("position"), "book_id", "score")
         .where(F.col("position") <= per_user)
     )

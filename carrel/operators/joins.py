@@ -28,16 +28,15 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 class Salt:
     """Spreads the rows of frequent join keys over several tasks, by adding ``column`` to the join keys.
 
-    A sample finds the keys that hold over half of a task's fair share, and each gets salts in proportion to
-    its rows, so there are at most a few salts per task in all. The sample affects the balance of a join, never
-    its result.
+    A sample finds the keys that would overload a task, and each gets salts in proportion to its rows, so there
+    are at most a few salts per task in all. The sample affects the balance of a join, never its result.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], column: str = "_salt"):
         tasks = shuffle_tasks(rows)
         typed_keys = [f"try_cast({sql_name(name)} AS {data_type})" for name, data_type in rows.select(*keys).dtypes]
         key_hash = f"xxhash64({', '.join(typed_keys)})"
-        shares = hot_shares(rows, key_hash, min(2 * tasks, MAX_HOT_KEYS))
+        shares = hot_shares(rows, key_hash)
         hashes = ", ".join(f"{value}L" for value in shares)
         counts = ", ".join(str(ceil(share * tasks * SALTS_PER_TASK)) for share in shares.values())
         self._is_hot = f"{key_hash} IN ({hashes})"
@@ -57,8 +56,12 @@ class Salt:
         return rows.selectExpr("*", *(f"{salt} AS {column}" for column in self.columns))
 
 
-def hot_shares(rows: DataFrame, key: str, most: int) -> dict[int, float]:
-    """The values of a non-null SQL expression that hold over ``1 / most`` of a sample, with their shares."""
+def hot_shares(rows: DataFrame, key: str, most: int | None = None) -> dict[int, float]:
+    """The values of a non-null SQL expression that hold over ``1 / most`` of a sample, with their shares.
+
+    By default that is over half of a task's fair share. There are always fewer than ``most`` such values.
+    """
+    most = most or min(2 * shuffle_tasks(rows), MAX_HOT_KEYS)
     fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(input_bytes(rows), 1)))
     counts = rows.selectExpr(f"{key} AS key").sample(fraction, seed=0).rollup("key").count()
     top = dict(counts.orderBy(F.desc("count")).limit(most + 1).collect())

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carrel.operators.joins import lookup
-from carrel.runtime.scratch import materialize
+from carrel.operators.joins import hot_shares, lookup
+from carrel.runtime.scratch import materialize, materialize_if_large
 from carrel.runtime.sizing import shuffle_tasks
 
 # monotonically_increasing_id() keeps the partition above this many bits and the row's place in it below.
@@ -33,32 +33,60 @@ def number_rows(rows: DataFrame, order_by: Sequence[str | Column], name: str, st
     return placed.withColumn(name, F.expr(number)).drop("_place")
 
 
-def number_within(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str | Column], name: str
+def _by_group_size(
+    rows: DataFrame,
+    group_by: Sequence[str],
+    ordinary: Callable[[DataFrame], DataFrame],
+    huge: Callable[[DataFrame], DataFrame],
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Number the rows of each group from 1. A group may span any number of tasks; null is a group too."""
-    numbered = number_rows(rows, [*group_by, *order_by], name).withColumn("_group", F.struct(*group_by))
-    firsts = numbered.groupBy("_group").agg(F.min(name).alias("_first"))
-    return (
-        lookup(numbered, firsts, "_group")
-        .withColumn(name, F.col(name) - F.col("_first") + 1)
-        .drop("_group", "_first")
-    )
+    """Treat the groups that would overload a task in one way, and all the others in a cheaper one."""
+    group_hash = f"xxhash64({', '.join(group_by)})"
+    hot = hot_shares(rows if keys_from is None else keys_from, group_hash)
+    if not hot:
+        return ordinary(rows)
+    is_huge = f"{group_hash} IN ({', '.join(f'{value}L' for value in hot)})"
+    return ordinary(rows.where(f"NOT {is_huge}")).unionByName(huge(rows.where(is_huge)))
+
+
+def number_within(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str | Column], name: str) -> DataFrame:
+    """Number the rows of each group from 1; null is a group too. ``rows`` is read several times.
+
+    Ordinary groups get a window. Huge ones are numbered together over many tasks, and each is then shifted
+    to start at 1.
+    """
+
+    def in_window(groups: DataFrame) -> DataFrame:
+        return groups.withColumn(name, F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by)))
+
+    def in_ranges(groups: DataFrame) -> DataFrame:
+        numbered = number_rows(groups, [*group_by, *order_by], name).withColumn("_group", F.struct(*group_by))
+        firsts = materialize_if_large(numbered.groupBy("_group").agg(F.min(name).alias("_first")), "firsts")
+        shifted = lookup(numbered, firsts, "_group").withColumn(name, F.col(name) - F.col("_first") + 1)
+        return shifted.drop("_group", "_first")
 
+    return _by_group_size(rows, group_by, in_window, in_ranges)
 
-def with_previous(rows: DataFrame, group: str, order_by: Sequence[str], value: str) -> DataFrame:
+
+def with_previous(
+    rows: DataFrame, group: str, order_by: Sequence[str], value: str, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Add ``previous``: the ``value`` of the row before in the same group, or null for a group's first row.
 
-    This is ``lag`` without a window per group. The numbered rows are cut into blocks of fixed size, and
-    each block also gets to see the last row of the block before it.
+    Ordinary groups get a window. Huge ones are numbered and cut into blocks of fixed size, each of which also
+    gets to see the last row of the block before it. ``keys_from`` is as for ``lookup``.
     """
-    own_block = f"_number DIV {BLOCK_ROWS}"
-    blocks = number_rows(rows, [group, *order_by], "_number", start=0).withColumn(
-        "_block", F.expr(f"explode(sequence({own_block}, (_number + 1) DIV {BLOCK_ROWS}))")
-    )
-    block = Window.partitionBy("_block").orderBy("_number")
-    previous = F.when(F.lag(group).over(block).eqNullSafe(F.col(group)), F.lag(value).over(block))
-    return blocks.withColumn("previous", previous).where(f"_block = {own_block}").drop("_number", "_block")
+
+    def in_window(groups: DataFrame, *parts: str) -> DataFrame:
+        return groups.withColumn("previous", F.lag(value).over(Window.partitionBy(group, *parts).orderBy(*order_by)))
+
+    def in_blocks(groups: DataFrame) -> DataFrame:
+        own_block, next_rows_block = f"_number DIV {BLOCK_ROWS}", f"(_number + 1) DIV {BLOCK_ROWS}"
+        numbered = number_rows(groups, [group, *order_by], "_number")
+        blocks = numbered.withColumn("_block", F.expr(f"explode(sequence({own_block}, {next_rows_block}))"))
+        return in_window(blocks, "_block").where(f"_block = {own_block}").drop("_number", "_block")
+
+    return _by_group_size(rows, [group], in_window, in_blocks, keys_from)
 
 
 def count_up(rows: DataFrame, last: str, name: str) -> DataFrame:

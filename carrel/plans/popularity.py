@@ -62,7 +62,7 @@ def reading_rank(loans: DataFrame, traced_copies: DataFrame, iterations: int = 1
     """PageRank over the steps that readers take from one borrowed book to the next."""
     history = book_loans(loans.select("id", "copy_id", "user_id", "loan_date"), traced_copies).drop("copy_id")
     steps = materialize(
-        with_previous(history, "user_id", ["loan_date", "id"], "book_id")
+        with_previous(history, "user_id", ["loan_date", "id"], "book_id", keys_from=loans)
         .groupBy(F.col("previous").alias("source"), F.col("book_id").alias("target"))
         .agg(F.expr("count(*) AS weight")),
         "reading-steps",

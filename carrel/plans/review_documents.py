@@ -31,7 +31,8 @@ def nest(reviews: DataFrame, page_size: int = 50) -> DataFrame:
     """One document per batch, book and page of reviews in ``review_id`` order, with distinct sorted tags."""
     book = ["export_batch_id", "book_id"]
     tags = "nullif(sort_array(array_distinct(array_compact(tags))), array()) AS tags"
-    numbered = number_within(reviews.selectExpr(*book, *REVIEW_FIELDS, tags), book, ["review_id"], "place")
+    stored = materialize(reviews.selectExpr(*book, *REVIEW_FIELDS, tags), "reviews")
+    numbered = number_within(stored, book, ["review_id"], "place")
     return numbered.groupBy(*book, F.expr(f"CAST((place - 1) DIV {page_size} + 1 AS INT) AS page")).agg(
         F.expr("CAST(count(*) AS INT) AS review_count"),
         F.sort_array(F.collect_list(F.struct(*REVIEW_FIELDS, "tags"))).alias("reviews"),

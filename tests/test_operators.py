@@ -63,9 +63,8 @@ def test_numbering_is_gapless_however_the_input_is_split(large_scale, tasks):
 
 
 def test_numbers_and_neighbours_within_groups_that_span_blocks(large_scale):
-    rows = large_scale.range(3 * numbering.BLOCK_ROWS).selectExpr(
-        "IF(id % 2 = 0, 0, nullif(id % 7, 3)) AS reader", "id"
-    )
+    reader = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id % 50 END AS reader"
+    rows = large_scale.range(4 * numbering.BLOCK_ROWS).selectExpr(reader, "id")
     groups = {reader: [id for _, id in group] for reader, group in groupby(tuples(rows), key=lambda row: row[0])}
     assert tuples(numbering.number_within(rows, ["reader"], ["id"], "number"), "reader", "id", "number") == [
         (reader, id, number) for reader, ids in groups.items() for number, id in enumerate(ids, start=1)
