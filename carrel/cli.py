@@ -23,6 +23,7 @@ from carrel.model import LOANS, PAYMENT_REQUESTS, TABLES
 from carrel.operators.changes import CHANGE_TYPE
 from carrel.plans import profiles
 from carrel.queries.index import all_queries
+from carrel.runtime.paths import exists
 from carrel.runtime.session import build_session
 from carrel.sources import landing
 from carrel.sources.jdbc import JdbcDatabase
@@ -326,6 +327,9 @@ def _parser() -> ArgumentParser:
 
 
 def _run(args: Namespace, spark: SparkSession) -> DataFrame | str | None:
+    for location in filter(None, map(vars(args).get, ("landing", "feed", "requests", "data_dir"))):
+        if not exists(spark, location):
+            raise JobError(f"There is nothing at {location}")
     if "job" in args:
         return args.job(Warehouse(spark, args.warehouse, args.name), args)
     result = args.query(spark, args.data_dir)

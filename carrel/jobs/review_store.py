@@ -22,6 +22,7 @@ from carrel.functions.times import time_stamp
 from carrel.operators.changes import replace_keys
 from carrel.plans import reviews
 from carrel.plans.review_documents import FILE_BYTES, export_files
+from carrel.runtime.paths import exists, move
 from carrel.runtime.scratch import materialize, materialize_and_measure
 from carrel.runtime.sizing import gather
 from carrel.sources import landing
@@ -170,11 +171,15 @@ def merge_current_reviews(warehouse: Warehouse, files: DataFrame) -> int:
 
 
 def export_reviews(review_rows: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> str:
-    """Write reviews as JSON array files, in a folder per batch, and give the location of the export.
+    """Write reviews as JSON array files to ``<folder>/current``, in a subfolder per batch, and give that location.
 
-    Each export is a new release under ``folder`` and supersedes the earlier ones once it is complete;
-    ``latest_release`` finds it.
+    The new export takes the place of the earlier one only once it is complete. That one is kept under a name
+    that starts with ``_``, which readers of the folder pass over.
     """
-    location = f"{folder}/{new_load_id()}"
-    export_files(review_rows, file_bytes).write.partitionBy("batch").option("maxRecordsPerFile", 1).text(location)
-    return location
+    spark, export_id = review_rows.sparkSession, new_load_id()
+    draft, current = f"{folder}/_draft-{export_id}", f"{folder}/current"
+    export_files(review_rows, file_bytes).write.partitionBy("batch").option("maxRecordsPerFile", 1).text(draft)
+    if exists(spark, current):
+        move(spark, current, f"{folder}/_replaced-{export_id}")
+    move(spark, draft, current)
+    return current

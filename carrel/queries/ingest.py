@@ -11,7 +11,6 @@ from carrel.jobs.run_log import FAILED, SUCCEEDED, Run
 from carrel.plans import reviews
 from carrel.queries.inputs import all_reviews, recent_then_late, review_files
 from carrel.queries.shared_sql import REVIEWS
-from carrel.runtime.paths import latest_release
 from carrel.runtime.scratch import materialize, scratch_folder
 from carrel.sources import landing
 from carrel.sources.tables import small_table
@@ -128,9 +127,8 @@ FROM current_reviews
 def export_review_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the current reviews as JSON files by batch, and read them back as the ingest would."""
     current = materialize(reviews.current_reviews(all_reviews(spark, data_dir)), "current-reviews")
-    folder = scratch_folder(spark, "export")
-    review_store.export_reviews(current, folder)
-    return reviews.reviews(reviews.documents(landing.read_files(spark, latest_release(spark, folder)))).selectExpr(
+    export = review_store.export_reviews(current, scratch_folder(spark, "export"))
+    return reviews.reviews(reviews.documents(landing.read_files(spark, export))).selectExpr(
         *reviews.ENTRY_FIELDS, *reviews.REVIEW_FIELDS, "tags IS NOT NULL AS has_tags_key", _JOINED_TAGS
     )
 

@@ -40,9 +40,3 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The folders directly inside a folder, in name order."""
     filesystem, path = hadoop_path(spark, folder)
     return sorted(entry.getPath().toString() for entry in filesystem.listStatus(path) if entry.isDirectory())
-
-
-def latest_release(spark: SparkSession, folder: str) -> str | None:
-    """Of a folder's subfolders that Spark finished writing, the last by name; None if there is none."""
-    newest_first = reversed(subfolders(spark, folder))
-    return next((release for release in newest_first if exists(spark, f"{release}/_SUCCESS")), None)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carrel.errors import JobError
 from carrel.functions.literals import sql_literal, sql_name
 from carrel.functions.times import utc_now
 from carrel.runtime.paths import exists, make_folder, move, qualified, subfolders
@@ -128,7 +129,7 @@ class Layer:
                 return
             # Starting over here would pair empty tables with old stream checkpoints and lose rows.
             if exists(self.spark, self.folder):
-                raise RuntimeError(
+                raise JobError(
                     f"{self.folder} is in use, but the catalog has no database {self.database}; "
                     "connect to the metastore that this warehouse was built with"
                 )
@@ -240,7 +241,7 @@ class CatalogTable:
         self.layer.create()
         old = self._describe() if self.exists() else {}
         if old.get("type", "EXTERNAL") != "EXTERNAL":
-            raise RuntimeError(f"{self.identifier} is not an external table; redefining it could lose data")
+            raise JobError(f"{self.identifier} is not an external table; redefining it could lose data")
         comments = {column["name"].lower(): column.get("comment") for column in old.get("columns", [])}
         columns = ", ".join(
             f"{sql_name(field.name)} {field.dataType.simpleString()}{_comment_clause(comments.get(field.name.lower()))}"

@@ -48,6 +48,7 @@ def test_accepting_drift_and_merging(spark, run, small, tmp_path):
 
 def test_review_commands(run, tmp_path):
     landing = tmp_path / "landing"
+    assert "There is nothing at" in run("ingest-reviews", "--landing", landing, status=1)
     landing.mkdir()
     (landing / "first.json").write_text(export_file("R1", "R2"))
     assert run("runs") == "Nothing has run yet\n"

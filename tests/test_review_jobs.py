@@ -15,7 +15,6 @@ from carrel.jobs.run_log import RUN_LOG, latest_runs
 from carrel.plans import reviews
 from carrel.plans.review_documents import nest
 from carrel.queries.inputs import all_reviews
-from carrel.runtime.paths import latest_release
 from carrel.sources import landing
 from carrel.streaming import reviews as streams
 from tests import plain_reviews
@@ -176,19 +175,20 @@ def test_merging_keeps_the_last_version_whatever_the_order(spark, warehouse):
     assert tuples(unmerged, "file_name", "reason") == [("cut", "broken_file"), ("new", "missing_id")]
 
 
-def test_export_files_are_bounded_arrays_in_a_folder_per_batch(spark, odd, tmp_path):
+def test_an_export_replaces_the_last_with_bounded_arrays_in_a_folder_per_batch(spark, odd, tmp_path):
     current = reviews.current_reviews(all_reviews(spark, odd))
     review_store.export_reviews(current.limit(1), str(tmp_path))
     review_store.export_reviews(current, str(tmp_path), file_bytes=4000)
 
     exported, batches = [], {}
-    for path in Path(latest_release(spark, str(tmp_path)).removeprefix("file:")).glob("batch=*/part-*"):
+    for path in tmp_path.glob("current/batch=*/part-*"):
         assert path.stat().st_size < 4000 + 600
         for entry in plain_reviews.elements(path.read_text(encoding="utf-8")):
             batches.setdefault(path.parent.name, set()).add(entry.get("export_batch_id"))
             exported += [review["review_id"] for review in entry["reviews"]]
             assert all(review.get("tags", "absent") for review in entry["reviews"])
     assert sorted(exported) == sorted(plain_reviews.current_reviews(odd))
+    assert reviews.reviews(reviews.documents(landing.read_files(spark, str(tmp_path)))).count() == len(exported)
     assert len(batches) == 4 and all(len(ids) == 1 for ids in batches.values())
     assert batches["batch=lote-2026-04"] == {"lote-2026-04"}
 

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from carrel.errors import JobError
 from carrel.runtime.scratch import materialize, scratch_folder
 from carrel.sources.warehouse import Warehouse
 from tests.support import tuples
@@ -65,7 +66,7 @@ def test_only_replaced_contents_are_offered_for_expiry(spark, tmp_path):
 
 def test_a_folder_that_the_catalog_does_not_know_is_not_taken_over(spark, warehouse):
     warehouse.raw.table("numbers").replace(spark.range(1))
-    with pytest.raises(RuntimeError, match="connect to the metastore"):
+    with pytest.raises(JobError, match="connect to the metastore"):
         Warehouse(spark, warehouse.root, "forgotten").raw.table("numbers").replace(spark.range(1))
 
 
@@ -73,7 +74,7 @@ def test_a_managed_table_is_never_dropped(spark, warehouse):
     table = warehouse.raw.table("theirs")
     warehouse.raw.create()
     spark.range(1).write.saveAsTable(table.identifier)
-    with pytest.raises(RuntimeError, match="not an external table"):
+    with pytest.raises(JobError, match="not an external table"):
         table.replace(spark.sql("SELECT 'other' AS shape"))
     assert tuples(table.read()) == [(0,)]
 
