@@ -41,6 +41,7 @@ class AccessDeniedError(JobError):
 
 
 def is_granted(role: str, table: str) -> bool:
+    """Whether a role may read a table. A role that is not listed may read nothing."""
     return role in READS_EVERYTHING or table.lower() in GRANTS.get(role, ())
 
 
@@ -56,6 +57,7 @@ class RoleView:
         return is_granted(self.role, table) and self.source.has(table)
 
     def read(self, table: str) -> DataFrame:
+        """The table with its masks applied; raises ``AccessDeniedError`` if it is not granted."""
         if not is_granted(self.role, table):
             raise AccessDeniedError(f"{self.role} may not read {table}")
         return apply_masks(self.source.read(table), table, self.role, self.bindings)
@@ -77,6 +79,7 @@ class MaskBindings:
         self._table = warehouse.operations.table("mask_bindings")
 
     def current(self) -> dict[tuple[str, str], str]:
+        """All bindings now in force."""
         if not self._table.exists():
             return dict(STANDARD_BINDINGS)
         return {(row.table_name, row.column_name): row.mask for row in self._table.read().collect()}
@@ -86,11 +89,13 @@ class MaskBindings:
         return {column: mask for (name, column), mask in self.current().items() if name == table.lower()}
 
     def bind(self, table: str, column: str, mask: str) -> None:
+        """Mask a column from now on, in place of any mask that it had."""
         if mask not in MASKS:
             raise ValueError(f"Unknown mask {mask!r}; the masks are {', '.join(MASKS)}")
         self._save(self.current() | {(table.lower(), column.lower()): mask})
 
     def unbind(self, table: str, column: str) -> None:
+        """Show a column's values to every role that may read its table."""
         bindings = self.current()
         bindings.pop((table.lower(), column.lower()), None)
         self._save(bindings)

@@ -95,6 +95,7 @@ class MonthEndClose:
         self.close_id = f"close-{today}"
 
     def run(self, loans: DataFrame, requests: DataFrame, stop_after: str | None = None) -> None:
+        """Run the stages that are left, of 'settle', 'issue' and 'reconcile'."""
         stages = {
             "settle": lambda: self._settle(requests),
             "issue": lambda: issue_penalties(self.layer, loans, self.today),

@@ -25,6 +25,8 @@ class ConstraintError(JobError):
 
 @dataclass(frozen=True)
 class LoadCounts:
+    """How many rows went into a table, and how many were kept out of it."""
+
     loaded: int
     rejected: int
 

@@ -74,9 +74,11 @@ class ReviewStore:
             self._create()
 
     def documents(self) -> DataFrame:
+        """Every loaded document, as ``raw_data``, with its file, its place in it and its load time."""
         return self.layer.read(RAW_REVIEWS)
 
     def broken_files(self) -> DataFrame:
+        """The quarantine report: files that were set aside and have not loaded since."""
         return self.layer.read(BROKEN_FILES)
 
     def load_folder(self, folder: str, *, strict: bool = False, full_reload: bool = False) -> LoadReport:

@@ -78,15 +78,17 @@ def lookup(
 ) -> DataFrame:
     """``rows.join(dimension, on, how)``, where keys may be very frequent in ``rows`` but not in ``dimension``.
 
-    A small dimension is left to Spark, which broadcasts it. Otherwise the frequent keys are salted: adaptive
-    skew handling is not enough, as it gives up when a side is an aggregate or was partitioned by an earlier
-    step. If ``rows`` is costly to sample, ``keys_from`` names a cheaper DataFrame with a like spread of keys.
+    A dimension whose whole input is within the session's broadcast limit is broadcast. Otherwise the frequent
+    keys are salted: adaptive skew handling is not enough, as it gives up when a side is an aggregate or was
+    partitioned by an earlier step. If ``rows`` is costly to sample, ``keys_from`` names a cheaper DataFrame with
+    a like spread of keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(dimension):
-        return rows.join(dimension, keys, how)
+        # Spark overestimates a dimension that is itself a join, and would shuffle all rows before it noticed.
+        return rows.join(dimension if is_small(rows) else F.broadcast(dimension), keys, how)
     salt = Salt(rows if keys_from is None else keys_from, keys)
     return salt.sprinkle(rows).join(salt.repeat(dimension), keys + salt.columns, how).drop(*salt.columns)
 

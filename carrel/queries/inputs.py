@@ -25,31 +25,38 @@ LATE_DELIVERY_BEFORE = datetime(2026, 5, 1)
 
 
 def read(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Several tables, with their declared schemas."""
     return [read_one(spark, data_dir, table) for table in tables]
 
 
 def read_one(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One table, with its declared schema."""
     return ParquetFolder(spark, data_dir).read(table)
 
 
 def traced_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copies whose edition and book exist."""
     return trace_copies(*read(spark, data_dir, "copies", "editions", "books"))
 
 
 def category_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct links from books to categories that exist."""
     links, categories = read(spark, data_dir, "books_categories", "categories")
     return valid_links(links, "category_id", categories)
 
 
 def review_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived export files, spread over the cores for parsing."""
     return spread(read_one(spark, data_dir, REVIEW_FILES.name), "file_name")
 
 
 def review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of the sound files."""
     return reviews.documents(review_files(spark, data_dir))
 
 
 def all_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review in the sound files, typed, repeats included."""
     return reviews.reviews(review_documents(spark, data_dir))
 
 

@@ -25,6 +25,7 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder, unless it is there already."""
     filesystem, path = hadoop_path(spark, location)
     filesystem.mkdirs(path)
 

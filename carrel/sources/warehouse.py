@@ -69,6 +69,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid4().hex[:12]}")
 
     def layer(self, name: str) -> Layer:
+        """Any layer by name, such as the one that holds a role's dataset."""
         database = f"{self.name}_{name}".lower()
         if not re.fullmatch(r"\w+", database, re.ASCII):
             raise ValueError(f"{database!r} is not a valid database name")
@@ -124,6 +125,7 @@ class Layer:
     folder: str
 
     def create(self) -> None:
+        """Create the database, unless it is there already."""
         with _CREATING_DATABASE:
             if self.spark.catalog.databaseExists(self.database):
                 return
@@ -230,6 +232,7 @@ class CatalogTable:
         return self._describe().get("table_properties", {})
 
     def set_property(self, key: str, value: str) -> None:
+        """Keep a value with the table. Properties outlive replacements of the contents."""
         self._alter(f"SET TBLPROPERTIES ({sql_literal(key)} = {sql_literal(value)})")
 
     def _define(self, schema: StructType, location: str, partition_by: Sequence[str], fill: str | None = None) -> None:
@@ -340,6 +343,7 @@ class LoadTable(CatalogTable):
         return self._read_where(f"{LOAD_ID} IS NOT NULL")
 
     def read_load(self, load_id: str) -> DataFrame:
+        """The rows of one load."""
         return self._read_where(_partition(load_id))
 
     def has_load(self, load_id: str | None = None) -> bool:

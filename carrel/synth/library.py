@@ -37,6 +37,7 @@ class StandInLibrary:
         issue_penalties(self.layer, read("loans"), self.today)
 
     def write_dimensions(self, units: int) -> None:
+        """The five tables that have no parent."""
         self._write(tables.dimensions(self.layer.spark, units, self.seed, self.today))
 
     def write_book_links(self, books: DataFrame, authors: DataFrame, categories: DataFrame) -> DataFrame:
@@ -51,10 +52,12 @@ class StandInLibrary:
         return links
 
     def write_editions_and_copies(self, books: DataFrame) -> None:
+        """One or two editions of every book, and their copies."""
         (edition_count,) = self._write({"editions": tables.editions(books, self.seed)})
         self._write({"copies": tables.copies(self.layer.spark, edition_count, self.seed, self.today)})
 
     def write_loans(self, rows: int, copies: DataFrame, users: DataFrame, librarians: DataFrame) -> None:
+        """So many loans, spread evenly over the ids of the given parents."""
         pools = self._pools(copies, users, librarians)
         self._write({"loans": tables.loans(self.layer.spark, rows, *pools, self.seed, self.today)})
 

@@ -61,6 +61,7 @@ def zero_padded(number: str, digits: int) -> Column:
 
 
 def person_name(draws: Draws, kind: str) -> Column:
+    """A given and a family name. ``kind`` keeps an author from being named like the user with the same id."""
     given, family = draws.pick(f"{kind} given", words.GIVEN_NAMES), draws.pick(f"{kind} family", words.FAMILY_NAMES)
     return F.concat_ws(" ", given, family)
 

@@ -39,7 +39,7 @@ def local_session(catalog_folder: Path) -> SparkSession:
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.warehouse.dir": str(catalog_folder),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=1g",
         "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[*]", settings)

@@ -49,9 +49,10 @@ def test_a_many_to_many_join_equals_a_plain_join(large_scale):
     assert tuples(salted) == tuples(left.join(right, "key"))
 
 
-def test_a_small_dimension_is_left_to_a_broadcast(spark):
-    plan = plan_of(lookup(spark.range(10**10).selectExpr("id % 3 AS id"), spark.range(3), "id"))
-    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+def test_many_rows_are_not_shuffled_for_a_small_dimension(spark):
+    dimension = spark.range(10_000).join(spark.range(10_000), "id")
+    plan = plan_of(lookup(spark.range(10**10).selectExpr("id % 3 AS id"), dimension, "id"))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan and "hashpartitioning" not in plan
 
 
 @pytest.mark.parametrize("tasks", [1, 7])

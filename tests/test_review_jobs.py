@@ -151,6 +151,16 @@ def test_the_hourly_job_refreshes_only_after_a_successful_ingest(warehouse, tmp_
     assert "first being c" in log[-1].error_message
 
 
+def test_a_strict_hourly_job_goes_on_once_the_broken_file_is_withdrawn(warehouse, tmp_path):
+    _drop(tmp_path, "good", export_file("R1"))
+    _drop(tmp_path, "cut", CUT_OFF)
+    with pytest.raises(BrokenFileError):
+        streams.ingest_then_refresh(warehouse, str(tmp_path), strict=True)
+    (tmp_path / "cut").unlink()
+    streams.ingest_then_refresh(warehouse, str(tmp_path), strict=True)
+    assert _names(ReviewStore(warehouse).documents()) == ["good"]
+
+
 def test_the_hourly_job_and_a_manual_load_do_not_double_each_other(warehouse, tmp_path):
     _drop(tmp_path, "a", export_file("R1"))
     ReviewStore(warehouse).load_folder(str(tmp_path))
