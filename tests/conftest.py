@@ -1,14 +1,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from carrel.queries.index import all_queries
 from carrel.runtime.session import session_with
 from carrel.sources.warehouse import Warehouse
 from tests.odd_library import write_odd_library
-from tests.support import data_folder, local_session
+from tests.support import data_folder, local_session, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +53,33 @@ def medium() -> str:
 @pytest.fixture(scope="session")
 def odd(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_library(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def datasets(spark, large_scale, medium, odd, tmp_path_factory) -> dict[str, tuple[SparkSession, str]]:
+    empty = write_tables(tmp_path_factory.mktemp("empty"), {})
+    return {"sample": (spark, medium), "odd": (large_scale, odd), "empty": (spark, empty)}
+
+
+def _awaits_a_query(item: pytest.Item) -> bool:
+    return item.path.name == "test_queries_against_sql.py"
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=_awaits_a_query)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def query_results(request, datasets) -> Iterator[dict[tuple[str, str], Future]]:
+    """The results of the selected whole queries, by dataset and name.
+
+    Small Spark jobs leave most cores idle, so these run in the background while the other tests do.
+    """
+
+    def run(dataset: str, name: str) -> pa.Table:
+        return all_queries()[name](*datasets[dataset]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if _awaits_a_query(item)]
+    pool = ThreadPoolExecutor(3)
+    yield {(case["dataset"], case["name"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carrel.model import OPTIONAL_TABLES, SPECS
 from carrel.runtime.session import build_session
 from carrel.sources.tables import small_table
-from carrel.sources.warehouse import LoadTable, Table
+from carrel.sources.warehouse import LoadTable, Table, Warehouse
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -108,13 +108,13 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_after(table_name: str) -> Iterator[None]:
-    """Expect the enclosed job to die right after it publishes to the named table."""
+def stop_after(warehouse: Warehouse, table_name: str) -> Iterator[None]:
+    """Expect the enclosed job to die right after it publishes to the named table of a warehouse."""
 
     def dying(publish: Callable) -> Callable:
         def publish_and_stop(table: Table | LoadTable, *args, **options) -> None:
             publish(table, *args, **options)
-            if table.name == table_name:
+            if table.name == table_name and table.folder.startswith(warehouse.root):
                 raise Stopped
 
         return publish_and_stop

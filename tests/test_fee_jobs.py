@@ -72,9 +72,9 @@ def test_a_strict_settlement_with_a_refusal_pays_nothing(spark, layer):
     assert tuples(layer.read("penalties")) == before
 
 
-def test_the_next_settlement_finishes_an_interrupted_one(spark, layer):
+def test_the_next_settlement_finishes_an_interrupted_one(spark, warehouse, layer):
     before = tuples(layer.read("penalties"))
-    with stop_after(fees.OUTCOMES):
+    with stop_after(warehouse, fees.OUTCOMES):
         fees.settle(layer, _requests(spark, 20))
     assert tuples(layer.read("penalties")) == before
 
@@ -85,7 +85,7 @@ def test_the_next_settlement_finishes_an_interrupted_one(spark, layer):
 
 def test_a_close_that_fails_midway_resumes_without_repeating_a_stage(spark, warehouse, layer, loans):
     requests = _requests(spark, 20, 20, 10)
-    with stop_after("penalties"):
+    with stop_after(warehouse, "penalties"):
         fees.MonthEndClose(warehouse, TODAY).run(loans, requests)
     for stop in ("issue", None, None):
         fees.MonthEndClose(warehouse, TODAY).run(loans, requests, stop_after=stop)

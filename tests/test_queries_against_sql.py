@@ -2,45 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from carrel.queries.index import all_queries, sql_of
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql
 
 QUERIES = all_queries()
 
 
-@pytest.fixture(scope="module")
-def datasets(spark, large_scale, medium, odd, tmp_path_factory) -> dict[str, tuple]:
-    empty = write_tables(tmp_path_factory.mktemp("empty"), {})
-    return {"sample": (spark, medium), "odd": (large_scale, odd), "empty": (spark, empty)}
-
-
-@pytest.fixture(scope="module")
-def results(request, datasets) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected queries, already running a few at a time, since each alone leaves most cores idle."""
-
-    def run(dataset: str, name: str):
-        return QUERIES[name](*datasets[dataset]).toArrow()
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["dataset"], case["name"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_of(query)])
 @pytest.mark.parametrize("dataset", ["sample", "odd", "empty"])
-def test_query_matches_its_sql(results, datasets, dataset, name):
+def test_query_matches_its_sql(query_results, datasets, dataset, name):
     _, folder = datasets[dataset]
-    assert_matches_sql(results[dataset, name].result(), sql_of(QUERIES[name]), folder)
+    assert_matches_sql(query_results[dataset, name].result(), sql_of(QUERIES[name]), folder)
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not sql_of(query)])
 @pytest.mark.parametrize("dataset", ["empty"])
-def test_other_queries_cope_with_empty_tables(results, dataset, name):
+def test_other_queries_cope_with_empty_tables(query_results, dataset, name):
     rows_from_nothing = {"approx_distinct_reviews": 1, "synth_dimensions": 16}
-    assert results[dataset, name].result().num_rows == rows_from_nothing.get(name, 0)
+    assert query_results[dataset, name].result().num_rows == rows_from_nothing.get(name, 0)

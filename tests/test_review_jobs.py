@@ -165,7 +165,7 @@ def test_the_hourly_job_and_a_manual_load_do_not_double_each_other(warehouse, tm
     _drop(tmp_path, "a", export_file("R1"))
     ReviewStore(warehouse).load_folder(str(tmp_path))
     _drop(tmp_path, "b", export_file("R2"))
-    with stop_after("review_loads"):
+    with stop_after(warehouse, "review_loads"):
         streams.ingest_then_refresh(warehouse, str(tmp_path))
     streams.ingest_then_refresh(warehouse, str(tmp_path))
     assert _names(ReviewStore(warehouse).documents()) == ["a", "b"]

@@ -35,7 +35,7 @@ def _requests(spark, *rows):
 def test_flattening_loses_and_doubles_nothing(spark, warehouse, deliver, feed, last_write):
     # The second file is cut off on purpose.
     deliver(files_of(spark, {"a": export_file("R1", tags=["x", "y"]), "cut": "[{", "none": "[]"}))
-    with stop_after(last_write):
+    with stop_after(warehouse, last_write):
         reviews.flatten_arrivals(warehouse, feed(REVIEW_FILES))
     deliver(files_of(spark, {"b": export_file("R1")}))
     reviews.flatten_arrivals(warehouse, feed(REVIEW_FILES))
@@ -56,7 +56,7 @@ def test_edits_replace_ratings_and_late_files_do_not(spark, warehouse, deliver,
     assert tuples(warehouse.reviews.read(reviews.BOOK_RATINGS)) == [(1, 3, 15, 5.0, date(2026, 1, 9))]
 
     deliver(files_of(spark, edits, datetime(2026, 3, 1)))
-    with stop_after(reviews.RATING_CHANGES):
+    with stop_after(warehouse, reviews.RATING_CHANGES):
         reviews.track_book_ratings(warehouse, feed(REVIEW_FILES))
     deliver(files_of(spark, {"late": export_file("void", "moved", "new", book_id=3, rating=2)}, datetime(2026, 1, 1)))
     reviews.track_book_ratings(warehouse, feed(REVIEW_FILES))
@@ -77,7 +77,7 @@ def test_a_replayed_batch_charges_nothing_twice(spark, warehouse, deliver, feed,
     layer.table("penalties").replace(table_of(spark, "penalties", penalties))
 
     deliver(_requests(spark, *[(id, id, date(2026, 6, 15), datetime(2026, 6, 15)) for id in (1, 2)]))
-    with stop_after(last_write):
+    with stop_after(warehouse, last_write):
         payments.settle_arrivals(layer, feed(PAYMENT_REQUESTS))
     deliver(_requests(spark, *[(id + 2, id, JUNE, datetime(2026, 7, 1)) for id in (1, 2)]))
     payments.settle_arrivals(layer, feed(PAYMENT_REQUESTS))
@@ -95,7 +95,7 @@ def test_a_request_is_new_in_its_earliest_hour_even_if_that_arrives_last(spark,
 
     early, late = datetime(2026, 6, 1, 9), datetime(2026, 8, 1, 9)
     deliver(_requests(spark, (1, None, JUNE, late), (1, None, JUNE, late), (2, 7, JUNE, early)))
-    with stop_after(payments.FIRST_SIGHTINGS):
+    with stop_after(warehouse, payments.FIRST_SIGHTINGS):
         count()
     deliver(_requests(spark, (1, None, JUNE, early), (2, 7, JUNE, late), (3, 7, JUNE, late)))
     count()
@@ -109,7 +109,7 @@ def test_every_loan_lands_exactly_once(spark, warehouse, deliver, feed):
 
     good = {"copy_id": 1, "user_id": 1, "librarian_id": 1, "loan_date": JUNE, "due_date": JUNE}
     deliver(table_of(spark, "loans", [{**good, "id": 1}, {**good, "id": 2, "copy_id": 9, "user_id": 9}]))
-    with stop_after(loans.REFUSED_LOANS):
+    with stop_after(warehouse, loans.REFUSED_LOANS):
         validate()
     deliver(table_of(spark, "loans", [{**good, "id": 3}]))
     validate()
