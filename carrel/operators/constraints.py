@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from carrel.functions.literals import sql_literal, sql_name
 from carrel.model import TableSpec
 from carrel.operators.joins import lookup, union_all
+from carrel.operators.numbering import count_up
 from carrel.runtime.scratch import materialize
+from carrel.runtime.sizing import is_small
 
 VIOLATIONS = "violations"
 
@@ -83,6 +85,14 @@ def orphans(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     return lookup(rows.where(f"{column} IS NOT NULL"), parent.selectExpr(f"id AS {column}"), column, "left_anti")
 
 
+def orphan_counts(rows: DataFrame, spec: TableSpec, column: str, parent: DataFrame) -> DataFrame:
+    """The key, the ``column`` and the ``occurrences`` of the orphans. Links are counted before they are joined."""
+    occurrences = F.expr("count(*) AS occurrences")
+    if column in spec.key:
+        return orphans(rows.groupBy(*spec.key).agg(occurrences), column, parent)
+    return orphans(rows.select(*spec.key, column), column, parent).groupBy(*spec.key, column).agg(occurrences)
+
+
 def _mark(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, str]]:
     """The rows with helper columns, and for each rule's name the SQL that is true where a row breaks it.
 
@@ -103,13 +113,15 @@ def _mark(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) ->
         f"{spec.name}-offenders",
     )
 
-    marked = rows
+    # Repeats of a link are identical rows, which no salt can tell apart, so they are shuffled as one.
+    collapse = len(rows.columns) == len(spec.key) and not is_small(stored)
+    marked = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _repeats")) if collapse else rows
     failed = {f"{check.kind}:{check.name}": check.failed for check in row_checks(spec)}
     for number, (rule, (key, _)) in enumerate(offenders.items()):
         values = stored.where(f"_rule = '{rule}'").selectExpr(*key, f"TRUE AS _breaks_{number}")
         marked = lookup(marked, values, key, "left", keys_from=rows)
         failed[rule] = f"_breaks_{number}"
-    return marked, failed
+    return count_up(marked, "_repeats", "_repeat") if collapse else marked, failed
 
 
 def with_violations(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:

@@ -85,19 +85,17 @@ def shared_unique_values(tables: Tables) -> DataFrame:
 
 def missing_parents(tables: Tables) -> DataFrame:
     """One row per child key and foreign key without a parent, for the parents among ``tables``."""
-    orphans = union_all(
-        constraints.orphans(
-            rows.select(*dict.fromkeys([*SPECS[name].key, field.name])), field.name, tables[field.parent]
-        ).selectExpr(
+    return union_all(
+        constraints.orphan_counts(rows, SPECS[name], field.name, tables[field.parent]).selectExpr(
             f"'{name}' AS table_name",
             f"'{field.name}' AS column_name",
             f"{constraints.row_key_sql(SPECS[name])} AS row_key",
             f"{field.name} AS missing_id",
+            "occurrences",
         )
         for name, rows in tables.items()
         for field in _foreign_keys(tables, name)
     )
-    return orphans.groupBy(*orphans.columns).agg(F.expr("count(*) AS occurrences"))
 
 
 def scorecard(tables: Tables) -> DataFrame:
