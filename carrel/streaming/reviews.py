@@ -50,7 +50,8 @@ def ingest_then_refresh(
 def flatten_arrivals(warehouse: Warehouse, files: DataFrame) -> None:
     """Append the flat rows of a stream of files to ``streamed_flat_reviews``, without a rebuild.
 
-    Broken files are listed in the quarantine table ``unflattened_files``.
+    Broken files are listed in the quarantine table ``unflattened_files``. A stream over a landing folder never
+    holds the empty ones, which only the ingest jobs report.
     """
     flat = warehouse.reviews.load_table(STREAMED_FLAT_REVIEWS)
     broken = warehouse.quarantine.load_table(UNFLATTENED_FILES)
