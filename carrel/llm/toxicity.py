@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,14 @@ from carrel.llm.subsequences import FEATURES, SubsequenceKernel
 
 MAX_WORD_LETTERS = 24
 MIN_SPELLED_LETTERS = 3
-STEM_LETTERS = (4, 5, 6, 7, 8, MAX_WORD_LETTERS)
+STEM_LETTERS = range(4, 9)
 # A word or stem can explain a label if toxic texts use it this many times as often as clean ones.
-MIN_LIFT = 8
+MIN_LIFT = 6
 # Log likelihood ratios at which a stem explains a text that has no better one, and at which it is toxic anyway.
 SUGGESTIVE, CONVINCING = 6.0, 12.0
 TRAINING_ROUNDS = 4
 WORDS_PER_ROUND = 600
+DISGUISED_MARGIN = 0.4
 _SLOPE = 4.0
 
 
@@ -132,17 +134,17 @@ class ToxicityModel:
         return 0.5 + 0.5 * np.tanh(_SLOPE / 2 * words.worst(self.decide(words.distinct), self.witnesses))
 
 
-def _solve_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """Minimise ``|w|² / 2 + Σ cost · max(0, 1 - sign · w·x)² / 2`` by Newton's method with step halving."""
+def _solve_svm(features: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Minimise ``|w|² / 2 + Σ cost · max(0, 1 - w·x)² / 2`` by Newton's method with step halving."""
 
     def objective(weights: np.ndarray) -> float:
-        return weights @ weights + costs @ np.maximum(0, 1 - signs * (features @ weights)) ** 2
+        return weights @ weights + costs @ np.maximum(0, 1 - features @ weights) ** 2
 
     weights = np.zeros(features.shape[1])
     for _ in range(30):
-        support = signs * (features @ weights) < 1
+        support = features @ weights < 1
         weighted = features[support].T * costs[support]
-        optimum = np.linalg.solve(weighted @ features[support] + np.eye(len(weights)), weighted @ signs[support])
+        optimum = np.linalg.solve(weighted @ features[support] + np.eye(len(weights)), weighted.sum(axis=1))
         improved = min((weights + (optimum - weights) / 2**halvings for halvings in range(6)), key=objective)
         if objective(improved) > objective(weights) * (1 - 1e-3):
             break
@@ -151,41 +153,50 @@ def _solve_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np
 
 
 def _fit_words(
-    kernel: SubsequenceKernel, words: pa.Array, signs: np.ndarray, costs: np.ndarray, landmarks: pa.Array
+    kernel: SubsequenceKernel, words: pa.Array, targets: np.ndarray, costs: np.ndarray, landmarks: pa.Array
 ) -> ToxicityModel:
-    """A linear machine in the Nyström features, which are kernel values whitened by the landmarks' own matrix."""
+    """A linear machine in the Nyström features, which are kernel values whitened by the landmarks' own matrix.
+
+    Each word should lie at or beyond its target, on the target's side of zero.
+    """
     eigenvalues, eigenvectors = np.linalg.eigh(kernel.gram(landmarks, landmarks))
     solid = eigenvalues > 1e-6
     whitening = eigenvectors[:, solid] / np.sqrt(eigenvalues[solid])
     features = np.column_stack([kernel.gram(words, landmarks) @ whitening, np.ones(len(words))])
-    weights = _solve_svm(features, signs, costs)
+    weights = _solve_svm(features / targets[:, None], costs)
     return ToxicityModel(kernel, landmarks.to_pylist(), whitening @ weights[:-1], float(weights[-1]))
 
 
-def _evidence(words: Words, stems: np.ndarray, is_toxic: np.ndarray, counted: np.ndarray) -> np.ndarray:
-    """Per word, the log likelihood ratio that texts with its stem lean toxic; 0 unless the stem has ``MIN_LIFT``."""
-    kept = counted[words.text]
-    stem, text = stems[words.word[kept]].astype(np.int64), words.text[kept]
-    toxic_share = is_toxic[counted].mean()
-    uses, toxic_uses = np.bincount(stem, minlength=len(stems)), np.bincount(stem, is_toxic[text], len(stems))
-    lifted = toxic_uses * (1 - toxic_share) > MIN_LIFT * (uses - toxic_uses) * toxic_share
+def _log_likelihood_ratio(toxic: np.ndarray, clean: np.ndarray, toxic_share: float) -> np.ndarray:
+    """How strongly counts in toxic and clean texts lean toxic; 0 unless they do by ``MIN_LIFT``."""
+    total = np.maximum(toxic + clean, 1)
+    sides = (toxic, toxic_share), (clean, 1 - toxic_share)
+    ratio = sum(seen * np.log(np.maximum(seen, 1) / (total * share)) for seen, share in sides)
+    return np.where(toxic * (1 - toxic_share) > MIN_LIFT * clean * toxic_share, ratio, 0)
 
-    stem, text = np.divmod(np.unique((stem * words.text_count + text)[lifted[stem]]), words.text_count)
-    texts, toxic_texts = np.bincount(stem, minlength=len(stems)), np.bincount(stem, is_toxic[text], len(stems))
-    ratio = sum(
-        seen * np.log(np.maximum(seen, 1) / (np.maximum(texts, 1) * share))
-        for seen, share in ((toxic_texts, toxic_share), (texts - toxic_texts, 1 - toxic_share))
-    )
-    return ratio[stems]
+
+def _evidence(words: Words, is_toxic: np.ndarray) -> np.ndarray:
+    """What speaks against each word that leans toxic: the texts that use it, or other words with its stem."""
+    # Many copies of one toxic text would make all of its rare words look guilty.
+    counted = ~(is_toxic & words.are_copies())[words.text]
+    uses = np.unique((words.word.astype(np.int64) * words.text_count + words.text)[counted])
+    word, text = np.divmod(uses, words.text_count)
+    toxic, clean = (np.bincount(word, side[text], len(words.distinct)) for side in (is_toxic, ~is_toxic))
+    toxic_share = (toxic.sum() + 1) / (len(uses) + 2)
+    own = evidence = _log_likelihood_ratio(toxic, clean, toxic_share)
+    for letters in STEM_LETTERS:
+        stem = pc.utf8_slice_codeunits(words.distinct, 0, letters).dictionary_encode().indices.to_numpy()
+        # One insult says nothing about other words that begin like it, so a stem's commonest word is left out.
+        commonest = np.zeros(stem.max(initial=-1) + 1)
+        np.maximum.at(commonest, stem, toxic)
+        of_stem = _log_likelihood_ratio(np.bincount(stem, toxic) - commonest, np.bincount(stem, clean), toxic_share)
+        evidence = np.maximum(evidence, of_stem[stem])
+    return np.where(own > 0, evidence, 0)
 
 
 def _explanations(words: Words, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words that explain the toxic texts, commonest first, and how often each does."""
-    # Many copies of one toxic text would make all of its rare words look guilty.
-    counted = ~(is_toxic & words.are_copies())
-    stems = (pc.utf8_slice_codeunits(words.distinct, 0, letters).dictionary_encode() for letters in STEM_LETTERS)
-    by_stem = [_evidence(words, stem.indices.to_numpy(), is_toxic, counted) for stem in stems]
-    evidence = np.where(by_stem[-1] > 0, np.max(by_stem, axis=0), 0)
+    evidence = _evidence(words, is_toxic)
     needed = np.clip(words.worst(evidence), min(SUGGESTIVE, evidence.max(initial=0) / 2), CONVINCING)
     found = evidence[words.word]
     explains = is_toxic[words.text] & (found > 0) & (found >= needed[words.text])
@@ -194,6 +205,12 @@ def _explanations(words: Words, is_toxic: np.ndarray) -> tuple[np.ndarray, np.nd
     return guilty[order], uses[order]
 
 
+def _disguised(words: pa.Array) -> pa.Array:
+    """The words with a foreign character at each inner place. No landmark has it, so only the gaps can be learned."""
+    variants = (f"{word[:place]}*{word[place:]}" for word in words.to_pylist() for place in range(1, len(word)))
+    return pa.array(list(islice(variants, WORDS_PER_ROUND)), pa.string())
+
+
 def fit(
     toxic: Sequence[str], clean: Sequence[str], kernel: SubsequenceKernel, landmarks: int, cost: float
 ) -> ToxicityModel:
@@ -207,6 +224,7 @@ def fit(
     if len(guilty) == 0:
         return model
 
+    disguised = _disguised(words.distinct.take(guilty))
     values = np.bincount(words.word[~is_toxic[words.text]], minlength=len(words.distinct))
     innocent, hard = np.setdiff1d(np.flatnonzero(values), guilty), np.empty(0, np.intp)
     for _ in range(TRAINING_ROUNDS):
@@ -214,9 +232,9 @@ def fit(
         hard = hard[np.argsort(-values[hard], kind="stable")]
         model = _fit_words(
             kernel,
-            words.distinct.take(np.r_[guilty, hard]),
-            signs=np.r_[np.ones(len(guilty)), -np.ones(len(hard))],
-            costs=cost * np.r_[np.sqrt(uses), np.ones(len(hard))],
+            pa.concat_arrays([disguised, words.distinct.take(np.r_[guilty, hard])]),
+            targets=np.r_[np.full(len(disguised), DISGUISED_MARGIN), np.ones(len(guilty)), -np.ones(len(hard))],
+            costs=cost * np.r_[np.full(len(disguised), DISGUISED_MARGIN**2), np.sqrt(uses), np.ones(len(hard))],
             landmarks=words.distinct.take(np.r_[guilty[: landmarks // 2], hard][:landmarks]),
         )
         values = model.decide(words.distinct)
