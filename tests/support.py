@@ -68,11 +68,9 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for every table in the folder."""
     connection = duckdb.connect()
-    for table in SPECS:
-        path = Path(folder) / f"{table}.parquet"
-        if path.exists():
-            files = f"{path}/*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+    for path in Path(folder).glob("*.parquet"):
+        files = f"{path}/*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
