@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.joins import Salt, lookup
-from carrel.runtime.scratch import materialize_and_measure
+from carrel.runtime.scratch import Scratch, materialize_and_measure
 from carrel.runtime.sizing import broadcast_limit, input_bytes, tasks_for
 
 DAMPING = 0.85
@@ -16,6 +16,21 @@ DAMPING = 0.85
 _SCORE_BYTES = 24
 
 
+def _successive_tables(label: str) -> Callable[[DataFrame, Column], tuple[DataFrame, int | float]]:
+    """A ``materialize_and_measure`` for iterations, which removes each table once the next is written."""
+    previous = Scratch()
+
+    def write(rows: DataFrame, measure: Column) -> tuple[DataFrame, int | float]:
+        nonlocal previous
+        with Scratch().collecting() as current:
+            written = materialize_and_measure(rows, label, measure)
+        previous.release()
+        previous = current
+        return written
+
+    return write
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected with, for two-column edges.
 
@@ -27,7 +42,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     stars = edges.where(f"{one} <> {other}").selectExpr(
         f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low"
     )
-    stars, moved = materialize_and_measure(stars.distinct(), "components", F.expr("count(*)"))
+    write = _successive_tables("components")
+    stars, moved = write(stars.distinct(), F.expr("count(*)"))
     while moved:
         # Hang each node on the smallest neighbour of its neighbour.
         parents = stars.groupBy("high").agg(F.min("low").alias("parent")).withColumnRenamed("high", "low")
@@ -44,7 +60,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy("high", "low")
             .agg(F.bool_or("moved").alias("moved"))
         )
-        stars, moved = materialize_and_measure(merged, "components", F.count_if("moved"))
+        stars, moved = write(merged, F.count_if("moved"))
         stars = stars.drop("moved")
     return stars.selectExpr("high AS node", "low AS component")
 
@@ -76,10 +92,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
     nodes, node_count = materialize_and_measure(nodes, "nodes", F.expr("count(*)"))
     cached_edges, edges_with = _lay_out(edges, node_count)
     inflows, score = nodes.selectExpr("node", "0D AS inflow").limit(0), F.lit(1 / max(node_count, 1))
+    write = _successive_tables("inflows")
     try:
         for _ in range(iterations):
             flows = edges_with(inflows).groupBy("target").agg(F.sum(score * F.col("share"))).toDF("node", "inflow")
-            inflows, total_inflow = materialize_and_measure(flows, "inflows", F.sum("inflow"))
+            inflows, total_inflow = write(flows, F.sum("inflow"))
             score = F.expr(f"{DAMPING}D * coalesce(inflow, 0)") + (1 - DAMPING * total_inflow) / max(node_count, 1)
     finally:
         cached_edges.unpersist()

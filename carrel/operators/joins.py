@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from collections import defaultdict, deque
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from math import ceil
+from math import ceil, log2
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.functions.literals import sql_name
-from carrel.runtime.sizing import input_bytes, is_small, shuffle_tasks
+from carrel.runtime.sizing import TASK_BYTES, input_bytes, is_small, shuffle_tasks
 
 SAMPLE_BYTES = 8 * 2**20
-MIN_SAMPLE_FRACTION = 1e-6
-MAX_HOT_KEYS = 1000
+# However large the table, the sample has this much of every key that fills a task.
+SAMPLE_BYTES_PER_TASK = 2 * 2**10
 SALTS_PER_TASK = 16
+REMEMBERED_PROFILES = 64
 
 _UNHASHABLE_TYPES = ("variant", "map<")
+_PROFILES: deque[tuple[tuple, dict[int, float]]] = deque(maxlen=REMEMBERED_PROFILES)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -33,40 +36,57 @@ class Salt:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], column: str = "_salt"):
-        tasks = shuffle_tasks(rows)
+        tasks = _fair_shares(rows)
         typed_keys = [f"try_cast({sql_name(name)} AS {data_type})" for name, data_type in rows.select(*keys).dtypes]
         key_hash = f"xxhash64({', '.join(typed_keys)})"
         shares = hot_shares(rows, key_hash)
-        hashes = ", ".join(f"{value}L" for value in shares)
-        counts = ", ".join(str(ceil(share * tasks * SALTS_PER_TASK)) for share in shares.values())
-        self._is_hot = f"{key_hash} IN ({hashes})"
-        self._salts = f"map_from_arrays(array({hashes}), array({counts}))[{key_hash}]"
+        by_salts = defaultdict(list)
+        for value, share in shares.items():
+            by_salts[2 ** ceil(log2(share * tasks * SALTS_PER_TASK))].append(f"{value}L")
+        # Spark searches a map literal entry by entry, but looks a long IN list up in a hash set.
+        cases = " ".join(f"WHEN {key_hash} IN ({', '.join(values)}) THEN {n}" for n, values in by_salts.items())
+        self._salts = f"CASE {cases} ELSE 1 END"
         self.columns = [column] if shares else []
 
     def sprinkle(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt. It is a hash of the row, so a recomputed task sends the row the same way."""
         hashable = [sql_name(name) for name, kind in rows.dtypes if not any(t in kind for t in _UNHASHABLE_TYPES)]
-        return self._add(rows, f"IF({self._is_hot}, pmod(xxhash64({', '.join(hashable)}), {self._salts}), 0)")
+        return self._add(rows, f"IF({self._salts} > 1, pmod(xxhash64({', '.join(hashable)}), {self._salts}), 0)")
 
     def repeat(self, other_side: DataFrame) -> DataFrame:
         """Repeat each row of the join's other side for every salt that its key can have."""
-        return self._add(other_side, f"explode(sequence(0L, IF({self._is_hot}, {self._salts} - 1, 0)))")
+        return self._add(other_side, f"explode(sequence(0L, {self._salts} - 1))")
 
     def _add(self, rows: DataFrame, salt: str) -> DataFrame:
         return rows.selectExpr("*", *(f"{salt} AS {column}" for column in self.columns))
 
 
-def hot_shares(rows: DataFrame, key: str, most: int | None = None) -> dict[int, float]:
-    """The values of a non-null SQL expression that hold over ``1 / most`` of a sample, with their shares.
+def _fair_shares(rows: DataFrame) -> int:
+    """Into how many equal parts rows should fall: one per shuffle task, and none over ``TASK_BYTES``."""
+    return max(shuffle_tasks(rows), _known_bytes(rows) // TASK_BYTES)
 
-    By default that is over half of a task's fair share. There are always fewer than ``most`` such values.
+
+def _known_bytes(rows: DataFrame) -> int:
+    """A source that does not tell its size, such as a database, is taken to fill the shuffle tasks."""
+    size = input_bytes(rows)
+    return size if size < 2**62 else shuffle_tasks(rows) * TASK_BYTES
+
+
+def hot_shares(rows: DataFrame, key: str) -> dict[int, float]:
+    """The values of a non-null SQL expression that hold over half a task's share of a sample, with their shares.
+
+    There are fewer than two per task. Results are remembered, so several joins on a table's key sample it once.
     """
-    most = most or min(2 * shuffle_tasks(rows), MAX_HOT_KEYS)
-    fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(input_bytes(rows), 1)))
-    counts = rows.selectExpr(f"{key} AS key").sample(fraction, seed=0).rollup("key").count()
-    top = dict(counts.orderBy(F.desc("count")).limit(most + 1).collect())
-    total = top.pop(None, 0)
-    return {value: count / total for value, count in top.items() if count * most > total}
+    most = 2 * _fair_shares(rows)
+    fraction = min(1.0, max(SAMPLE_BYTES, most * SAMPLE_BYTES_PER_TASK) / max(_known_bytes(rows), 1))
+    sample = rows.selectExpr(f"{key} AS key").sample(fraction, seed=0)
+    identity = sample.semanticHash(), input_bytes(rows), most
+    if (shares := dict(_PROFILES.copy()).get(identity)) is None:
+        top = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(most + 1).collect())
+        total = top.pop(None, 0)
+        shares = {value: count / total for value, count in top.items() if count * most > total}
+        _PROFILES.append((identity, shares))
+    return shares
 
 
 def lookup(

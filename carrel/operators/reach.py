@@ -6,49 +6,43 @@ two would pair every owner of a group with every member of it, which a single hu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carrel.operators.joins import hot_shares, join_many_to_many, lookup
-from carrel.runtime.scratch import materialize
+from carrel.operators.joins import join_many_to_many, lookup
+from carrel.runtime.scratch import materialize, materialize_and_measure
 
-MAX_DOMINANT_GROUPS = 12
+TIER_RATIO = 16
+
+
+def _class_of(tier: int) -> Column:
+    """A 128-bit name for the set of an owner's groups in this tier and above."""
+    halves = (f"bit_xor(IF(tier >= {tier}, xxhash64({seed}, group), 0)) AS half_{seed}" for seed in (1, 2))
+    return F.expr(f"struct({', '.join(halves)}) AS class_{tier}")
 
 
 def count_reachable(links: DataFrame, members: DataFrame) -> DataFrame:
     """Per owner, the number of distinct members in all of its groups together, as ``reachable``.
 
-    An owner's largest group is simply counted. Only the members of its smaller groups are listed, and checked
-    against that one. Both inputs are read several times.
+    Groups fall into tiers by how much pairing their owners with their members would multiply the rows. Going down
+    from the dearest, owners with the same groups so far form one class. A tier's members are listed once per class,
+    leaving out those that a higher tier gave it. Both inputs are read several times.
     """
-    links, members = _merge_dominant_groups(links, members)
-    sizes = members.groupBy("group").agg(F.expr("count(*) AS size"))
-    largest = materialize(
-        lookup(links, sizes, "group")
-        .groupBy("owner")
-        .agg(F.expr("max(struct(size, group)) AS top"))
-        .selectExpr("owner", "top.group AS largest", "top.size"),
-        "largest-groups",
-    )
-    smaller = lookup(links, largest.select("owner", "largest"), "owner").where("group <> largest")
-    listed = join_many_to_many(smaller, members, ["group"]).selectExpr("owner", "largest AS group", "member")
-    outside = listed.join(members, ["group", "member"], "left_anti")
-    more = outside.groupBy("owner").agg(F.count_distinct("member").alias("more"))
-    return largest.join(more, "owner", "left").selectExpr("owner", "size + coalesce(more, 0) AS reachable")
-
-
-def _merge_dominant_groups(links: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Replace an owner's several huge groups by their union, which is built once for all who share them."""
-    dominant = list(hot_shares(members, "group", MAX_DOMINANT_GROUPS))
-    if len(dominant) < 2:
-        return links, members
-    is_dominant = F.col("group").isin(dominant)
-    merged_links = links.where(is_dominant).groupBy("owner").agg(F.expr("sort_array(collect_list(group)) AS group"))
-    parts = merged_links.selectExpr("group AS merged").distinct().selectExpr("merged", "explode(merged) AS group")
-    merged_members = lookup(members.where(is_dominant), parts, "group").selectExpr("merged AS group", "member")
-
-    def with_the_rest(merged: DataFrame, original: DataFrame) -> DataFrame:
-        rest = original.where(~is_dominant).withColumn("group", F.array("group"))
-        return materialize(merged.unionByName(rest), "merged-groups")
-
-    return with_the_rest(merged_links, links), with_the_rest(merged_members.distinct(), members)
+    owners, sizes = (side.groupBy("group").agg(F.count("*").alias(n)) for side, n in ((links, "a"), (members, "b")))
+    groups = owners.join(sizes, "group").selectExpr("group", f"int(log({TIER_RATIO}, least(a, b))) AS tier")
+    links, tiers = materialize_and_measure(lookup(links, groups, "group"), "tiered-links", F.collect_set("tier"))
+    tiers = sorted(tiers or [0], reverse=True)
+    classes = materialize(links.groupBy("owner").agg(*map(_class_of, tiers)), "owner-classes")
+
+    counted, higher = classes, {}
+    for tier in tiers:
+        own, of_tier = f"class_{tier}", links.where(f"tier = {tier}")
+        class_links = materialize(lookup(of_tier, classes, "owner").select(*higher, own, "group").distinct(), "classes")
+        listed = join_many_to_many(class_links, members, ["group"]).drop("group").distinct()
+        for name, known in higher.items():
+            listed = listed.join(known, [name, "member"], "left_anti")
+        if tier != tiers[-1]:
+            listed = higher[own] = materialize(listed.select(own, "member"), "class-members")
+        counts = listed.groupBy(own).agg(F.count("*").alias(f"in_{tier}"))
+        counted = lookup(counted, counts, own, "left", keys_from=classes)
+    return counted.selectExpr("owner", " + ".join(f"coalesce(in_{tier}, 0)" for tier in tiers) + " AS reachable")

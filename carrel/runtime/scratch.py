@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from carrel.runtime.paths import hadoop_path
@@ -13,6 +17,42 @@ from carrel.runtime.sizing import is_small
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+class Scratch:
+    """The scratch folders made during one step, which can go as soon as nothing reads them any more."""
+
+    def __init__(self) -> None:
+        self.folders: list[tuple[JavaObject, JavaObject]] = []
+
+    @contextmanager
+    def collecting(self) -> Iterator[Scratch]:
+        """Note the folders that this thread makes meanwhile."""
+        token = _COLLECTOR.set(self)
+        try:
+            yield self
+        finally:
+            _COLLECTOR.reset(token)
+
+    def release(self) -> None:
+        """Remove the noted folders."""
+        while self.folders:
+            filesystem, path = self.folders.pop()
+            filesystem.delete(path, True)
+            filesystem.cancelDeleteOnExit(path)
+
+
+_COLLECTOR: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the scratch folders that the enclosed work makes as soon as it ends."""
+    with Scratch().collecting() as made:
+        try:
+            yield
+        finally:
+            made.release()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -29,6 +69,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     filesystem, path = hadoop_path(spark, f"{_shared_folder(spark)}/carrel-{label}-{uuid4().hex}")
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
+    if collector := _COLLECTOR.get():
+        collector.folders.append((filesystem, path))
     return path.toString()
 
 
