@@ -15,28 +15,30 @@ from carrel.runtime.scratch import materialize
 WEEK = 7
 LEVEL_DAYS = 4 * WEEK
 YEAR = 52 * WEEK
-HISTORY_DAYS = YEAR + LEVEL_DAYS
 PRIOR_LOANS = 200
-"""Last year's swing is damped by this many loans, so that a thin history changes little."""
+"""The earlier years' swing is damped by this many loans, so that a thin history changes little."""
 
 
 def _forecast_total(history: Mapping[int, int], days: int) -> list[float]:
     """Loans in all categories for the days 0, 1, ..., from those of the days -1, -2, ...
 
-    The last four weeks give the level, the whole history the weekday pattern, and the same weeks a year
-    earlier how the season moves the level.
+    The last four weeks give the level, the whole history the weekday pattern, and the same weeks of all
+    earlier years how the season moves the level.
     """
 
     def weekly(first: int, length: int) -> float:
         return sum(history.get(day, 0) for day in range(first, first + length)) * WEEK / length
 
     total = sum(history.values()) or 1
-    has_full_year = min(history, default=0) < WEEK - HISTORY_DAYS
+    # A year tells about the season only if lending had begun by the first week that gives its level.
+    years = [ago for ago in range(YEAR, -min(history, default=0), YEAR) if weekly(-ago - LEVEL_DAYS, WEEK)]
+    earlier_levels = sum(weekly(-ago - LEVEL_DAYS, LEVEL_DAYS) for ago in years)
     forecast = []
     for day in range(days):
         weekday_share = sum(loans for earlier, loans in history.items() if (day - earlier) % WEEK == 0) / total
-        swing = (weekly(day - YEAR - WEEK, 2 * WEEK) + PRIOR_LOANS) / (weekly(-HISTORY_DAYS, LEVEL_DAYS) + PRIOR_LOANS)
-        forecast.append(weekly(-LEVEL_DAYS, LEVEL_DAYS) * weekday_share * (swing if has_full_year else 1))
+        earlier_weeks = sum(weekly(day - ago - WEEK, 2 * WEEK) for ago in years)
+        swing = (earlier_weeks + PRIOR_LOANS) / (earlier_levels + PRIOR_LOANS)
+        forecast.append(weekly(-LEVEL_DAYS, LEVEL_DAYS) * weekday_share * swing)
     return forecast
 
 
@@ -51,10 +53,10 @@ def forecast_demand(
     """``forecast_loans`` per category and day, learned from earlier loans only, beside the ``actual_loans``.
 
     A single category's days are noisy, so the total is forecast and then split by each category's share of
-    the past year. Only that year's daily totals are collected.
+    all earlier loans. Only one total per calendar day is collected.
     """
     shelves = lookup(traced_copies.select("copy_id", "book_id"), category_links, "book_id")
-    period = F.col("loan_date").between(first_day - timedelta(HISTORY_DAYS), first_day + timedelta(days - 1))
+    period = F.col("loan_date") < first_day + timedelta(days)
     daily = materialize(
         lookup(loans.where(period).select("id", "copy_id", "loan_date"), shelves, "copy_id")
         .groupBy("category_id", F.datediff("loan_date", F.lit(first_day)).alias("offset"))

@@ -188,3 +188,13 @@ def test_the_forecast_does_not_peek_at_later_loans(spark, small):
         for rows in (loans, loans.where(F.col("loan_date") < FORECAST_START))
     )
     assert blind == seeing
+
+
+def test_the_forecast_learns_from_the_oldest_loans_too(spark, small):
+    loans, categories = read(spark, small, "loans", "categories")
+    catalog = traced_copies(spark, small), category_links(spark, small), categories
+    from_all, from_recent = (
+        tuples(forecast_demand(rows, *catalog, FORECAST_START), "category_id", "day", "forecast_loans")
+        for rows in (loans, loans.where(F.col("loan_date") > FORECAST_START - timedelta(650)))
+    )
+    assert from_all != from_recent
