@@ -45,6 +45,14 @@ OPTIONS = {
     "--verify-only": dict(action="store_true", help="report drift and write nothing"),
     "--accept-new-columns": dict(action="store_true", help="add drifted columns instead of stopping"),
     "--strict": dict(action="store_true", help="fail on bad input instead of setting it aside"),
+    "--strict-types": dict(action="store_true", help="fail on a value that does not convert, instead of nulling it"),
+    "--audit": dict(action="store_true", help="end by checking the flat table against the raw one"),
+    "--grant": dict(
+        nargs="+",
+        action="append",
+        metavar=("ROLE", "TABLE"),
+        help=f"replace all grants; repeat for each role, with '{access.ALL_TABLES}' for all tables",
+    ),
     "--full-reload": dict(action="store_true", help="load all files again, replacing the raw table"),
     "--landing": dict(required=True, help="the folder of review export files"),
     "--feed": dict(required=True, help="the folder that receives Parquet files"),
@@ -93,6 +101,10 @@ def _source(spark: SparkSession, args: Namespace) -> Source:
     return ParquetFolder(spark, location, as_found=True)
 
 
+def _load_summary(counts: dict[str, loading.LoadCounts]) -> str:
+    return "\n".join(f"{table}: {count.loaded} loaded, {count.rejected} quarantined" for table, count in counts.items())
+
+
 def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(PAYMENT_REQUESTS.schema).parquet(args.requests)
 
@@ -128,15 +140,21 @@ def audit_raw(warehouse: Warehouse, args: Namespace) -> DataFrame:
 def validated_load(warehouse: Warehouse, args: Namespace) -> str:
     """Load the lending layer under the declared rules, sending bad rows to quarantine."""
     source = _source(warehouse.spark, args)
-    counts = loading.validated_load(source, warehouse.lending, warehouse.quarantine, strict=args.strict)
-    return "\n".join(f"{table}: {count.loaded} loaded, {count.rejected} quarantined" for table, count in counts.items())
+    return _load_summary(loading.validated_load(source, warehouse.lending, warehouse.quarantine, strict=args.strict))
+
+
+@command("--environment", "--source", "--run-id", "--strict")
+def validated_append(warehouse: Warehouse, args: Namespace) -> str:
+    """Append the source's tables to the lending layer, checking new rows against the stored ones."""
+    source, layers = _source(warehouse.spark, args), (warehouse.lending, warehouse.quarantine)
+    delivery = {table: source.read(table) for table in TABLES if source.has(table)}
+    return _load_summary(loading.validated_append(delivery, *layers, args.run_id, strict=args.strict))
 
 
 @command("--environment", "--source", "--landing", "--run-id")
 def build_warehouse(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Replicate, ingest, flatten, publish and check the counts."""
-    files = landing.read_all_files(warehouse.spark, args.landing)
-    build.build(warehouse, _source(warehouse.spark, args), files, args.run_id)
+    build.build(warehouse, _source(warehouse.spark, args), args.landing, args.run_id)
     return build.stored_counts(warehouse)
 
 
@@ -154,10 +172,23 @@ def ingest_reviews(warehouse: Warehouse, args: Namespace) -> str:
     return f"{report.files} new files, {report.broken_files} broken, {report.entries} entries loaded"
 
 
-@command("--landing", "--strict", "--scheduled-time")
+@command("--landing", "--strict", "--strict-types", "--audit", "--scheduled-time")
 def refresh_reviews(warehouse: Warehouse, args: Namespace) -> None:
     """The hourly job: load new review files, then rebuild the flat table."""
-    reviews.ingest_then_refresh(warehouse, args.landing, args.scheduled_time, strict=args.strict)
+    checks = {"strict": args.strict, "strict_types": args.strict_types, "audit": args.audit}
+    reviews.ingest_then_refresh(warehouse, args.landing, args.scheduled_time, **checks)
+
+
+@command("--strict")
+def audit_reviews(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Compare the stored flat review table with the stored documents."""
+    return review_store.ReviewStore(warehouse).audit(strict=args.strict).orderBy("in_sync", "export_batch_id")
+
+
+@command()
+def review_inventory(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Describe the raw and flat review tables."""
+    return review_store.ReviewStore(warehouse).inventory()
 
 
 @command("--landing")
@@ -176,7 +207,7 @@ def export_reviews(warehouse: Warehouse, args: Namespace) -> str:
 @command("--landing")
 def stream_reviews(warehouse: Warehouse, args: Namespace) -> None:
     """Append the flat rows of new review files, and update the ratings of their books."""
-    reviews.flatten_arrivals(warehouse, landing.stream_files(warehouse.spark, args.landing))
+    reviews.flatten_landing(warehouse, args.landing)
     reviews.track_book_ratings(warehouse, landing.stream_files(warehouse.spark, args.landing))
 
 
@@ -251,12 +282,13 @@ def masks(warehouse: Warehouse, args: Namespace) -> str:
     return "\n".join(f"{column}: {mask}" for column, mask in sorted(bindings.of_table(args.table_name).items()))
 
 
-@command()
+@command("--grant")
 def publish(warehouse: Warehouse, args: Namespace) -> None:
     """Write each role's masked dataset, and the analyst's loan extract."""
-    access.publish(warehouse)
-    extract = warehouse.layer(ANALYST).table(access.LOAN_EXTRACT)
-    access.publish_loan_extract(access.role_view(warehouse, ANALYST), extract)
+    access.publish(warehouse, grants=args.grant and {role: tables for role, *tables in args.grant})
+    analyst = access.role_view(warehouse, ANALYST)
+    if all(map(analyst.has, access.LOAN_EXTRACT_SOURCES)):
+        access.publish_loan_extract(analyst, warehouse.layer(ANALYST).table(access.LOAN_EXTRACT))
 
 
 @command()
@@ -290,9 +322,7 @@ def sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
 @command("--units", "--seed", "--today")
 def synth_library(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Fill the layer 'stand_in' with a made-up library."""
-    layer = warehouse.layer("stand_in")
-    StandInLibrary(layer, args.seed, args.today).write_all(args.units)
-    return profiles.row_counts(layer, list(TABLES))
+    return StandInLibrary(warehouse.layer("stand_in"), args.seed, args.today).write_all(args.units)
 
 
 @command("--months", "--seed", "--output")

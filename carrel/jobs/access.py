@@ -6,7 +6,7 @@ jobs; for people, ``publish`` writes each role a dataset of its own, for storage
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -16,33 +16,45 @@ from carrel.errors import JobError
 from carrel.functions.literals import sql_name
 from carrel.functions.masks import ANALYST, ENGINEER, INTERN, LOADER, MANAGER, MASKS
 from carrel.plans.people import loan_extract
+from carrel.runtime.paths import exists, make_folder, move, subfolders
 from carrel.runtime.session import CONCURRENT_JOBS, run_concurrently
 from carrel.sources.tables import Source, small_table
-from carrel.sources.warehouse import Table, Warehouse
+from carrel.sources.warehouse import Layer, Table, Warehouse
 
 Bindings = Mapping[tuple[str, str], str]
 """The name of a mask by table and column, both in lower case."""
 
-# Who may read what. The first two roles read every raw table, including those added later.
-READS_EVERYTHING = frozenset({ENGINEER, LOADER})
-GRANTS = {
+Grants = Mapping[str, Collection[str]]
+"""The tables that each role may read, in lower case. ``ALL_TABLES`` also covers those added later."""
+
+ALL_TABLES = "*"
+
+# Who may read what, unless a job is told otherwise.
+GRANTS: Grants = {
+    ENGINEER: frozenset({ALL_TABLES}),
+    LOADER: frozenset({ALL_TABLES}),
     ANALYST: frozenset({"users", "loans", "copies", "editions", "books", "authors", "categories"}),
     MANAGER: frozenset({"users"}),
     INTERN: frozenset({"users"}),
 }
 PUBLISHED_ROLES = (ENGINEER, ANALYST, MANAGER, INTERN)
+PUBLISHED_GRANTS: Grants = {role: GRANTS[role] for role in PUBLISHED_ROLES}
 STANDARD_BINDINGS: Bindings = {("users", "phone"): "mask_phone", ("users", "email"): "mask_email"}
 
 LOAN_EXTRACT = "loan_extract"
+LOAN_EXTRACT_SOURCES = ("loans", "users", "copies", "editions", "books")
+WITHDRAWN_FOLDER = "_withdrawn"
+
+_ROLE_GRANTS = "role_grants"
 
 
 class AccessDeniedError(JobError):
     """A role asked for a table that it is not granted."""
 
 
-def is_granted(role: str, table: str) -> bool:
+def is_granted(role: str, table: str, grants: Grants = GRANTS) -> bool:
     """Whether a role may read a table. A role that is not listed may read nothing."""
-    return role in READS_EVERYTHING or table.lower() in GRANTS.get(role, ())
+    return not {ALL_TABLES, table.lower()}.isdisjoint(grants.get(role, ()))
 
 
 @dataclass(frozen=True)
@@ -52,13 +64,14 @@ class RoleView:
     source: Source
     role: str
     bindings: Bindings = field(default_factory=lambda: STANDARD_BINDINGS)
+    grants: Grants = field(default_factory=lambda: GRANTS)
 
     def has(self, table: str) -> bool:
-        return is_granted(self.role, table) and self.source.has(table)
+        return is_granted(self.role, table, self.grants) and self.source.has(table)
 
     def read(self, table: str) -> DataFrame:
         """The table with its masks applied; raises ``AccessDeniedError`` if it is not granted."""
-        if not is_granted(self.role, table):
+        if not is_granted(self.role, table, self.grants):
             raise AccessDeniedError(f"{self.role} may not read {table}")
         return apply_masks(self.source.read(table), table, self.role, self.bindings)
 
@@ -90,25 +103,33 @@ class MaskBindings:
 
     def bind(self, table: str, column: str, mask: str) -> None:
         """Mask a column from now on, in place of any mask that it had."""
-        if mask not in MASKS:
-            raise ValueError(f"Unknown mask {mask!r}; the masks are {', '.join(MASKS)}")
-        self._save(self.current() | {(table.lower(), column.lower()): mask})
+        self.replace(self.current() | {(table.lower(), column.lower()): mask})
 
     def unbind(self, table: str, column: str) -> None:
         """Show a column's values to every role that may read its table."""
         bindings = self.current()
         bindings.pop((table.lower(), column.lower()), None)
-        self._save(bindings)
+        self.replace(bindings)
 
-    def _save(self, bindings: Bindings) -> None:
+    def replace(self, bindings: Bindings) -> None:
+        """Put these bindings in place of all others."""
+        if unknown := set(bindings.values()) - set(MASKS):
+            raise ValueError(f"Unknown mask {min(unknown)!r}; the masks are {', '.join(MASKS)}")
         rows = [(*place, mask) for place, mask in bindings.items()]
         schema = "table_name string, column_name string, mask string"
         self._table.replace(small_table(self._table.spark, rows, schema).coalesce(1))
 
 
+def grants_in_force(warehouse: Warehouse) -> Grants:
+    """The grants of the last ``publish``, in which a dropped role has no tables; before any, the standard ones."""
+    if not warehouse.operations.has(_ROLE_GRANTS):
+        return PUBLISHED_GRANTS
+    return {role: frozenset(tables) for role, tables in warehouse.operations.read(_ROLE_GRANTS).collect()}
+
+
 def role_view(warehouse: Warehouse, role: str) -> RoleView:
-    """The raw layer as a role sees it under the warehouse's present bindings."""
-    return RoleView(warehouse.raw, role, MaskBindings(warehouse).current())
+    """The raw layer as a role sees it under the warehouse's present bindings and grants."""
+    return RoleView(warehouse.raw, role, MaskBindings(warehouse).current(), {**GRANTS, **grants_in_force(warehouse)})
 
 
 def create_role_views(warehouse: Warehouse, role: str) -> None:
@@ -125,24 +146,62 @@ def publish(
     warehouse: Warehouse,
     source: Source | None = None,
     tables: Sequence[str] | None = None,
-    roles: Sequence[str] = PUBLISHED_ROLES,
+    grants: Grants | None = None,
 ) -> None:
-    """Write each role's granted tables, masked, to the layer named after it. The default is all of raw."""
+    """Write each role's granted tables, masked, to the layer named after it. The default is all of raw.
+
+    New ``grants`` replace those in force, and drop every role that they do not name. Afterwards a role's folder holds
+    only what this call wrote: all else, which may show what is hidden by now, is moved to the warehouse's
+    ``_withdrawn`` folder, which no role should be able to read.
+    """
     source = source or warehouse.raw
     tables = warehouse.raw.table_names() if tables is None else tables
-    bindings = MaskBindings(warehouse).current()
-
-    def write(grant: tuple[str, str]) -> None:
-        role, table = grant
-        warehouse.layer(role).table(table).replace(RoleView(source, role, bindings).read(table))
-
-    grants = [(role, table) for table in tables for role in roles if is_granted(role, table)]
-    run_concurrently(warehouse.spark, write, grants, limit=2 * CONCURRENT_JOBS)
+    bindings, in_force = MaskBindings(warehouse).current(), grants_in_force(warehouse)
+    if grants is not None:
+        in_force = _replace_grants(warehouse, in_force, grants)
+
+    def write(grant: tuple[str, str]) -> str:
+        role, name = grant
+        table = warehouse.layer(role).table(name)
+        staged = table.stage(RoleView(source, role, bindings, in_force).read(name))
+        table.publish(staged)
+        return staged.location
+
+    granted = [(role, table) for table in tables for role in in_force if is_granted(role, table, in_force)]
+    had_datasets = [warehouse.layer(role) for role in in_force if exists(warehouse.spark, warehouse.layer(role).folder)]
+    written = run_concurrently(warehouse.spark, write, granted, limit=2 * CONCURRENT_JOBS)
+    for layer in had_datasets:
+        _withdraw_all_but(warehouse, layer, written)
+
+
+def _replace_grants(warehouse: Warehouse, old: Grants, new: Grants) -> Grants:
+    taken = {*warehouse.layers(), warehouse.raw, warehouse.lending, warehouse.quarantine, warehouse.reviews}
+    taken |= {warehouse.operations, *map(warehouse.layer, old)}
+    for role in sorted(new.keys() - old.keys()):
+        if warehouse.layer(role) in taken or role.startswith("_"):
+            raise JobError(f"{role} cannot be a role, because that name is in use for another layer")
+        taken.add(warehouse.layer(role))
+    grants = {role: sorted(map(str.lower, new.get(role, ()))) for role in {**old, **new}}
+    rows = small_table(warehouse.spark, grants.items(), "role string, tables array<string>")
+    warehouse.operations.table(_ROLE_GRANTS).replace(rows.coalesce(1))
+    return grants
+
+
+def _withdraw_all_but(warehouse: Warehouse, layer: Layer, locations: Collection[str]) -> None:
+    spark = warehouse.spark
+    for table in map(layer.table, layer.table_names()):
+        if table.exists() and table.location() not in (*locations, None):
+            table.forget()
+    for table_folder in subfolders(spark, layer.folder):
+        for snapshot in set(subfolders(spark, table_folder)) - set(locations):
+            withdrawn = f"{warehouse.root}/{WITHDRAWN_FOLDER}{snapshot.removeprefix(warehouse.root)}"
+            make_folder(spark, withdrawn.rpartition("/")[0])
+            move(spark, snapshot, withdrawn)
 
 
 def published(warehouse: Warehouse, role: str) -> RoleView:
     """A role's published dataset. It is masked already, so only the grants apply."""
-    return RoleView(warehouse.layer(role), role, bindings={})
+    return RoleView(warehouse.layer(role), role, {}, grants_in_force(warehouse))
 
 
 def publish_loan_extract(view: RoleView, target: Table) -> int:

@@ -9,30 +9,31 @@ from pyspark.sql import DataFrame
 from carrel.errors import ReconciliationError
 from carrel.jobs import access
 from carrel.jobs.replication import replicate
-from carrel.jobs.review_store import FLAT_REVIEWS, RAW_REVIEWS, ReviewStore
+from carrel.jobs.review_store import FLAT_REVIEWS, RAW_REVIEWS, ReviewStore, listing_of
 from carrel.jobs.run_log import Run
 from carrel.model import REVIEW_FILES
 from carrel.operators.joins import union_all
 from carrel.plans.profiles import row_counts
-from carrel.plans.review_audit import layer_counts
-from carrel.plans.reviews import file_records
+from carrel.plans.reviews import flatten
 from carrel.runtime.session import run_concurrently
+from carrel.sources import landing
 from carrel.sources.tables import Source, relational_tables
 from carrel.sources.warehouse import Warehouse
 
 
 def build(
-    warehouse: Warehouse, source: Source, review_files: DataFrame, run_id: str, stop_after: str | None = None
+    warehouse: Warehouse, source: Source, review_files: DataFrame | str, run_id: str, stop_after: str | None = None
 ) -> None:
     """Replicate, ingest, flatten, publish and validate, stopping at the first failure.
 
+    ``review_files`` is a landing folder or a table of archived files.
     Calling again with the same ``run_id`` skips the finished stages. Every stage can also be repeated
     without doubling rows, so a stop in the middle of one does no harm.
     """
     store = ReviewStore(warehouse)
     stages = {
         "replicate": lambda: replicate(source, warehouse.raw),
-        "ingest": lambda: store.load(review_files),
+        "ingest": lambda: (store.load_folder if isinstance(review_files, str) else store.load)(review_files),
         "flatten": store.refresh_flat,
         "publish": lambda: access.publish(warehouse),
         "validate": lambda: validate(warehouse, source, review_files),
@@ -51,13 +52,20 @@ def stored_counts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def validate(warehouse: Warehouse, source: Source, review_files: DataFrame) -> None:
-    """Raise ``ReconciliationError`` unless every stored table has as many rows as its source calls for."""
+def validate(warehouse: Warehouse, source: Source, review_files: DataFrame | str) -> None:
+    """Raise ``ReconciliationError`` unless every stored table has as many rows as its source calls for.
+
+    No review file is parsed again: each must have been seen by a load, which recorded how many entries it held.
+    """
+    store, is_folder = ReviewStore(warehouse), isinstance(review_files, str)
 
     def expected_of(origin: str) -> dict[tuple[str, str], int]:
         if origin == REVIEW_FILES.name:
-            due = layer_counts(file_records(review_files)).select("raw_entries", "flat_rows").first()
-            return {("reviews", RAW_REVIEWS): due.raw_entries, ("reviews", FLAT_REVIEWS): due.flat_rows}
+            listing = landing.list_deliveries(warehouse.spark, review_files) if is_folder else listing_of(review_files)
+            if missed := store.unseen(listing).count():
+                raise ReconciliationError(f"{missed} review files have not been loaded")
+            flat_rows = flatten(store.documents()).count()
+            return {("reviews", RAW_REVIEWS): store.entries_found(), ("reviews", FLAT_REVIEWS): flat_rows}
         readers = [role for role in access.PUBLISHED_ROLES if access.is_granted(role, origin)]
         return dict.fromkeys([(layer, origin) for layer in ("raw", *readers)], source.read(origin).count())
 

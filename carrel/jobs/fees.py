@@ -47,22 +47,24 @@ def settle(
 
     Outcomes, refusals included, are recorded first and then applied. If the job stops in between, the next
     settlement finishes the work before it starts its own, and an id that was already settled is not
-    decided again. With ``strict``, a refusal raises ``SettlementError`` and nothing is paid.
+    decided again. With ``strict``, a refusal raises ``SettlementError`` and nothing is paid. Only the ranges
+    of ids that the requests name are read and rewritten.
     """
     settlement_id = settlement_id or new_load_id()
-    penalties, outcomes = layer.table(PENALTIES.name), layer.load_table(OUTCOMES)
+    penalties, outcomes = layer.ranged_table(PENALTIES.name, "id"), layer.load_table(OUTCOMES)
 
     def apply(recorded_id: str) -> None:
         paid = payments(outcomes.read_load(recorded_id))
         if not paid.isEmpty():
-            penalties.replace(update_from(penalties.read(), paid, ["id"], only="NOT paid"))
+            penalties.update(paid, lambda stored: update_from(stored, paid, ["id"], only="NOT paid"))
         penalties.set_property(_PENDING, "")
 
     interrupted = penalties.properties().get(_PENDING)
     if interrupted and outcomes.has_load(interrupted):
         apply(interrupted)
     if not outcomes.has_load(settlement_id):
-        staged = outcomes.stage(settlement_outcomes(penalties.read(), requests, order))
+        named = penalties.read_around(requests.selectExpr("penalty_id AS id"))
+        staged = outcomes.stage(settlement_outcomes(named, requests, order))
         if strict:
             _raise_first_refusal(layer.spark.read.schema(staged.schema).parquet(staged.location))
         penalties.set_property(_PENDING, settlement_id)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,9 +14,10 @@ from carrel.functions.literals import sql_literal, sql_name
 from carrel.model import IDENTITY, RUN_DATE, TABLES, TableSpec
 from carrel.operators.constraints import VIOLATIONS, with_violations
 from carrel.operators.numbering import number_rows
+from carrel.runtime.scratch import materialize
 from carrel.runtime.session import run_concurrently
 from carrel.sources.tables import Source, relational_tables
-from carrel.sources.warehouse import LENGTH_LIMIT, Layer, Table
+from carrel.sources.warehouse import LENGTH_LIMIT, Layer, LoadTable, Table
 
 
 class ConstraintError(JobError):
@@ -100,22 +101,29 @@ def retry_rejects(table: Table, rejects: Table) -> LoadCounts:
     return LoadCounts(table.append(fitting), rejects.replace(waiting.where(too_long)))
 
 
+def _refuse_violations(name: str, checked: DataFrame) -> None:
+    if broken := checked.select(F.explode(VIOLATIONS).alias("rule")).groupBy("rule").count().collect():
+        raise ConstraintError(f"{name} breaks " + ", ".join(f"{rule} in {rows} rows" for rule, rows in sorted(broken)))
+
+
+def _unchanging(rows: DataFrame) -> DataFrame:
+    """Files can be read again, but anything else, such as a live database, is extracted once."""
+    return rows if rows.inputFiles() else materialize(rows, "extract")
+
+
 def validated_load(source: Source, target: Layer, quarantine: Layer, *, strict: bool = False) -> dict[str, LoadCounts]:
     """Load all tables under their declared rules. A bad row goes to quarantine with every rule it breaks.
 
     A parent counts if it is in the source, even when it is quarantined itself. With ``strict``, any bad row
     raises ``ConstraintError`` before either layer is written to.
     """
-    tables = {name: source.read(name) for name in relational_tables(source)}
+    listed = relational_tables(source)
+    tables = dict(zip(listed, run_concurrently(target.spark, lambda name: _unchanging(source.read(name)), listed)))
 
     def check(name: str) -> DataFrame:
         checked = with_violations(tables[name], TABLES[name], tables)
         if strict:
-            broken = checked.select(F.explode(VIOLATIONS).alias("rule")).groupBy("rule").count().collect()
-            if broken:
-                raise ConstraintError(
-                    f"{name} breaks " + ", ".join(f"{rule} in {count} rows" for rule, count in sorted(broken))
-                )
+            _refuse_violations(name, checked)
         return checked
 
     def load(name: str) -> LoadCounts:
@@ -128,3 +136,37 @@ def validated_load(source: Source, target: Layer, quarantine: Layer, *, strict:
     names = list(reversed(tables))
     checked = dict(zip(names, run_concurrently(target.spark, check, names)))
     return dict(reversed(list(zip(names, run_concurrently(target.spark, load, names)))))
+
+
+def refused_rows(quarantine: Layer, table: str) -> LoadTable:
+    """Where ``validated_append`` keeps a table's bad rows, with their ``violations``, as one load per delivery."""
+    return quarantine.load_table(f"unappended_{table}")
+
+
+def validated_append(
+    delivery: Mapping[str, DataFrame], target: Layer, quarantine: Layer, delivery_id: str, *, strict: bool = False
+) -> dict[str, LoadCounts]:
+    """Append rows, with their own ids, under the declared rules; bad ones go to ``refused_rows``.
+
+    Rows are checked against one another and against those stored, which never change. A parent counts if it is
+    stored, or good and in this delivery; a parent table that the layer lacks is not checked. With ``strict``, any bad
+    row raises ``ConstraintError`` before anything is appended. A rerun appends no row twice, since its key is taken
+    by then, and under the same ``delivery_id`` it quarantines none twice.
+    """
+    present = {name: target.read(name) for name in TABLES if target.has(name)}
+    is_bad, checked = f"size({VIOLATIONS}) > 0", {}
+    for name in sorted(delivery, key=list(TABLES).index):
+        marked = with_violations(_unchanging(delivery[name]), TABLES[name], present, present.get(name))
+        checked[name] = materialize(marked, "delivery")
+        if strict:
+            _refuse_violations(name, checked[name])
+        good = checked[name].where(f"NOT {is_bad}").drop(VIOLATIONS)
+        present[name] = present[name].unionByName(good) if name in present else good
+
+    counts = {}
+    for name, rows in checked.items():
+        refused = refused_rows(quarantine, name)
+        bad = refused.stage(rows.where(is_bad))
+        refused.publish(bad, delivery_id)
+        counts[name] = LoadCounts(target.table(name).append(rows.where(f"NOT {is_bad}").drop(VIOLATIONS)), bad.rows)
+    return counts

@@ -17,16 +17,16 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carrel.errors import JobError
+from carrel.errors import JobError, ReconciliationError
 from carrel.functions.times import time_stamp
 from carrel.operators.changes import replace_keys
-from carrel.plans import reviews
+from carrel.plans import profiles, review_audit, reviews
 from carrel.plans.review_documents import FILE_BYTES, export_files
 from carrel.runtime.paths import exists, move
 from carrel.runtime.scratch import materialize, materialize_and_measure
 from carrel.runtime.sizing import gather
 from carrel.sources import landing
-from carrel.sources.warehouse import Warehouse, new_load_id
+from carrel.sources.warehouse import ReloadableTable, Warehouse, new_load_id
 
 RAW_REVIEWS = "raw_reviews"
 BROKEN_FILES = "broken_review_files"
@@ -34,8 +34,10 @@ FLAT_REVIEWS = "flat_reviews"
 CURRENT_REVIEWS = "current_reviews"
 UNMERGED_REVIEWS = "unmerged_reviews"
 
+MAX_BROADCAST_NAMES = 1_000_000
+
 _LOADS_SCHEMA = (
-    "file_name string, modified_at timestamp_ntz, size_bytes bigint, is_sound boolean, "
+    "file_name string, modified_at timestamp_ntz, size_bytes bigint, is_sound boolean, file_entries int, "
     "entry_index int, raw_data variant, loaded_at timestamp_ntz"
 )
 _OPENS_FILE = "entry_index IS NULL OR entry_index = 0"
@@ -62,16 +64,22 @@ class LoadReport:
     entries: int = 0
 
 
+def listing_of(files: DataFrame) -> DataFrame:
+    """Archived files as a landing folder would list them."""
+    return files.selectExpr("file_name", "bigint(octet_length(content)) AS size_bytes", "modified_at")
+
+
 class ReviewStore:
     """The raw and flat review tables of a warehouse. The raw ones are created, empty, on first use."""
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
         self.layer = warehouse.reviews
-        self.loads = self.layer.load_table("review_loads")
+        self._versions = ReloadableTable(self.layer, "review_loads")
         self.flat = self.layer.table(FLAT_REVIEWS)
         if not self.layer.has(BROKEN_FILES):
             self._create()
+        self.loads = self._versions.current()
 
     def documents(self) -> DataFrame:
         """Every loaded document, as ``raw_data``, with its file, its place in it and its load time."""
@@ -82,34 +90,49 @@ class ReviewStore:
         return self.layer.read(BROKEN_FILES)
 
     def load_folder(self, folder: str, *, strict: bool = False, full_reload: bool = False) -> LoadReport:
-        """``load`` a landing folder. Which files are new is decided from its listing, before any is opened."""
-        if full_reload or not self.loads.has_load():
-            return self.load(landing.read_all_files(self.spark, folder), strict=strict, full_reload=full_reload)
-        files = landing.read_listed(self._unseen(landing.list_files(self.spark, folder)), folder)
-        return LoadReport() if files is None else self.load(files, strict=strict)
+        """``load`` a landing folder."""
+        if full_reload:
+            return self._land(landing.read_all_files(self.spark, folder), strict=strict, full_reload=True)
+        return self.load_listed(landing.list_deliveries(self.spark, folder), folder, strict=strict)
+
+    def load_listed(self, listing: DataFrame, folder: str, *, strict: bool = False) -> LoadReport:
+        """``load`` the files in part of a folder's listing. Only the new ones are opened."""
+        files = landing.read_listed(self.unseen(listing), folder)
+        return LoadReport() if files is None else self._land(files, strict=strict)
 
     def load(self, files: DataFrame, *, strict: bool = False, full_reload: bool = False) -> LoadReport:
         """Append the documents of the files not seen before, all or none of them.
 
         A broken file is set aside and tried again once its size or time changes; with ``strict`` it raises
-        ``BrokenFileError`` instead. ``full_reload`` takes all files and replaces what was loaded.
+        ``BrokenFileError`` instead. ``full_reload`` takes all files and replaces what was loaded, in one step.
         """
-        files = files.selectExpr("file_name", "modified_at", "bigint(octet_length(content)) AS size_bytes", "content")
         if self.loads.has_load() and not full_reload:
-            files = self._unseen(files)
+            names = self.unseen(listing_of(files)).select("file_name")
+            names, count = materialize_and_measure(names, "new-files", F.expr("count(*)"))
+            if not count:
+                return LoadReport()
+            files = files.join(F.broadcast(names) if count <= MAX_BROADCAST_NAMES else names, "file_name", "left_semi")
+        return self._land(gather(files), strict=strict, full_reload=full_reload)
+
+    def _land(self, files: DataFrame, *, strict: bool, full_reload: bool = False) -> LoadReport:
+        files = files.selectExpr("file_name", "modified_at", "bigint(octet_length(content)) AS size_bytes", "content")
+        loads = self._versions.successor() if full_reload else self.loads
         found = Observation()
-        records = reviews.file_records(gather(files)).observe(
+        records = reviews.file_records(files, with_count=True).observe(
             found,
             F.expr(f"count_if({_OPENS_FILE}) AS files"),
             F.expr("count_if(NOT is_sound) AS broken_files"),
             F.expr("min(IF(is_sound, NULL, file_name)) AS first_broken_file"),
             F.expr("count(entry_index) AS entries"),
         )
-        staged = self.loads.stage(records.withColumn("loaded_at", time_stamp()))
+        staged = loads.stage(records.withColumn("loaded_at", time_stamp()))
         report = LoadReport(**found.get)
         if strict and report.broken_files:
             raise BrokenFileError(report)
-        self.loads.publish(staged, new_load_id(), replace_all=full_reload)
+        loads.publish(staged, new_load_id())
+        if full_reload:
+            self._versions.switch_to(loads)
+            self.loads = loads
         return report
 
     def refresh_flat(self, *, strict: bool = False) -> int:
@@ -120,19 +143,41 @@ class ReviewStore:
         flat_rows = reviews.flatten(self.documents(), strict=strict)
         return self.flat.replace(flat_rows.withColumn("flattened_at", time_stamp()))
 
-    def _unseen(self, files: DataFrame) -> DataFrame:
+    def audit(self, *, strict: bool = False) -> DataFrame:
+        """Compare the stored flat table with the stored documents, per batch; with ``strict``, fail on a mismatch."""
+        flat_rows = self.flat.read() if self.flat.exists() else reviews.flatten(self.documents()).limit(0)
+        audit = materialize(review_audit.compare_layers(self.documents(), flat_rows), "review-audit")
+        if strict and (stale := audit.where("NOT in_sync").orderBy("export_batch_id").first()):
+            raise ReconciliationError(
+                f"{FLAT_REVIEWS} lacks {stale.missing_rows} rows of batch {stale.export_batch_id}, "
+                f"and has {stale.surplus_rows} too many"
+            )
+        return audit
+
+    def inventory(self) -> DataFrame:
+        """The columns of the stored raw and flat tables, with their types, rows and nulls."""
+        return profiles.column_profile(self.layer, list(filter(self.layer.has, (RAW_REVIEWS, FLAT_REVIEWS))))
+
+    def entries_found(self) -> int:
+        """How many entries the loaded files were found to hold when they were parsed."""
+        return self.loads.read().where(_OPENS_FILE).selectExpr("coalesce(sum(file_entries), 0)").first()[0]
+
+    def unseen(self, listing: DataFrame) -> DataFrame:
+        """The listed files that have neither loaded nor been set aside at their present size and time."""
         seen = (
             self.loads.read()
             .where(_OPENS_FILE)
             .selectExpr("file_name AS seen_name", "is_sound", "modified_at AS seen_time", "size_bytes AS seen_size")
         )
         unchanged = "size_bytes = seen_size AND timestampdiff(SECOND, modified_at, seen_time) = 0"
-        return files.join(seen, F.expr(f"file_name = seen_name AND (is_sound OR {unchanged})"), "left_anti")
+        return listing.join(seen, F.expr(f"file_name = seen_name AND (is_sound OR {unchanged})"), "left_anti")
 
     def _create(self) -> None:
-        if not self.loads.exists():
-            self.loads.create(StructType.fromDDL(_LOADS_SCHEMA))
-        loads = self.loads.identifier
+        if not self._versions.view.exists():
+            first = self._versions.successor()
+            first.create(StructType.fromDDL(_LOADS_SCHEMA))
+            self._versions.switch_to(first)
+        loads = self._versions.view.identifier
         self.layer.create_view(
             RAW_REVIEWS,
             f"""SELECT raw_data, file_name, entry_index, modified_at, loaded_at

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.functions.literals import sql_literal, sql_name
-from carrel.model import TableSpec
+from carrel.model import Field, TableSpec
 from carrel.operators.joins import lookup, union_all
 from carrel.operators.numbering import count_up
-from carrel.runtime.scratch import materialize
+from carrel.runtime.scratch import materialize, materialize_if_large
 from carrel.runtime.sizing import is_small
 
 VIOLATIONS = "violations"
@@ -85,48 +85,102 @@ def orphans(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     return lookup(rows.where(f"{column} IS NOT NULL"), parent.selectExpr(f"id AS {column}"), column, "left_anti")
 
 
-def orphan_counts(rows: DataFrame, spec: TableSpec, column: str, parent: DataFrame) -> DataFrame:
-    """The key, the ``column`` and the ``occurrences`` of the orphans. Links are counted before they are joined."""
-    occurrences = F.expr("count(*) AS occurrences")
-    if column in spec.key:
-        return orphans(rows.groupBy(*spec.key).agg(occurrences), column, parent)
-    return orphans(rows.select(*spec.key, column), column, parent).groupBy(*spec.key, column).agg(occurrences)
+def foreign_keys(spec: TableSpec, parents: Mapping[str, DataFrame]) -> list[Field]:
+    """The table's columns that refer to one of ``parents``."""
+    return [field for field in spec.fields if field.parent in parents]
 
 
-def _mark(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, str]]:
+def orphan_counts(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The key, ``column_name``, ``missing_id`` and ``occurrences`` of the orphans under all foreign keys together.
+
+    Only distinct ids are joined to the parents. Those that are missing are usually few, and pick out the rows.
+    """
+    fields, reference = foreign_keys(spec, parents), ["column_name", "missing_id"]
+    pairs = ", ".join(f"'{field.name}', {field.name}" for field in fields)
+    stacked = f"stack({len(fields)}, {pairs}) AS (column_name, missing_id)"
+    ids = union_all(parents[field.parent].select(F.lit(field.name), "id").toDF(*reference) for field in fields)
+    missing = rows.selectExpr(stacked).dropna().distinct().join(ids, reference, "left_anti")
+
+    is_link = len(spec.key) == len(spec.fields)
+    counted = rows.groupBy(*spec.key).count() if is_link else rows.withColumn("count", F.lit(1))
+    references, missing = counted.selectExpr(*spec.key, "count", stacked), materialize_if_large(missing, "missing-ids")
+    found = lookup(references, missing, reference, "left_semi", keys_from=rows.selectExpr(stacked))
+    return found.groupBy(*spec.key, *reference).agg(F.sum("count").alias("occurrences"))
+
+
+def _keyed_rules(spec: TableSpec, parents: Mapping[str, DataFrame]) -> dict[str, Sequence[str]]:
+    """The rules across rows, with the columns that each concerns."""
+    unique = {f"unique:{field.name}": [field.name] for field in spec.fields if field.unique}
+    foreign = {f"foreign_key:{field.name}": [field.name] for field in foreign_keys(spec, parents)}
+    return {"primary_key": spec.key, **unique, **foreign}
+
+
+def _offending_values(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``_rule`` across rows with the values that break it, found in one pass over the columns concerned."""
+    rules, fields = _keyed_rules(spec, parents), foreign_keys(spec, parents)
+    columns = [name for name in spec.columns if any(name in key for key in rules.values())]
+    projections = ", ".join(
+        f"{number}, {', '.join(name if name in key else 'NULL' for name in columns)}"
+        for number, key in enumerate(rules.values())
+    )
+    values = rows.selectExpr(f"stack({len(rules)}, {projections}) AS (_rule, {', '.join(columns)})")
+    counted = values.dropna("all", subset=columns).groupBy("_rule", *columns).count()
+    first_foreign = len(rules) - len(fields)
+    suspects = counted.where(f"count > 1 OR _rule >= {first_foreign}")
+    if fields:
+        numbered = list(enumerate(fields, first_foreign))
+        ids = union_all(parents[field.parent].selectExpr(f"{n} AS _rule", "id AS _parent") for n, field in numbered)
+        cases = " ".join(f"WHEN {number} THEN {field.name}" for number, field in numbered)
+        # The hash matches no parent, as its rule has none, and keeps those rows from meeting in one task.
+        parent = F.expr(f"CASE _rule {cases} ELSE xxhash64({', '.join(columns)}) END")
+        suspects = suspects.withColumn("_parent", parent).join(ids, ["_rule", "_parent"], "left_anti")
+    return suspects.select(F.lit(list(rules))[F.col("_rule")].alias("_rule"), *columns)
+
+
+def _clashes(rows: DataFrame, spec: TableSpec, existing: DataFrame) -> Iterator[DataFrame]:
+    """The keys that ``existing`` has already, and the unique values that it has under another key."""
+    taken = lookup(existing.select(*spec.key), rows.select(*spec.key).distinct(), spec.key, "left_semi")
+    yield taken.withColumn("_rule", F.lit("primary_key"))
+    for name in (field.name for field in spec.fields if field.unique):
+        new, old = (side.selectExpr(name, f"{row_key_sql(spec)} AS _holder").dropna() for side in (rows, existing))
+        holders = lookup(old, new.select(name).distinct(), name, "left_semi").union(new)
+        shared = holders.groupBy(name).agg(F.expr("min(_holder) <> max(_holder) AS _shared")).where("_shared")
+        yield shared.selectExpr(f"'unique:{name}' AS _rule", name)
+
+
+def _mark(
+    rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], existing: DataFrame | None = None
+) -> tuple[DataFrame, dict[str, str]]:
     """The rows with helper columns, and for each rule's name the SQL that is true where a row breaks it.
 
     Foreign keys are checked for the tables in ``parents``. Rules across rows first shuffle only the
     columns they concern, to find the offending values. Those are stored, so that Spark knows how few they
     usually are and marks the full rows without shuffling them.
     """
-    offenders = {"primary_key": (spec.key, bad_keys(rows, spec.key))}
-    for field in spec.fields:
-        if field.unique:
-            offenders[f"unique:{field.name}"] = ([field.name], repeated_values(rows, field.name))
-        if field.parent in parents:
-            parent_ids = parents[field.parent].selectExpr(f"id AS {field.name}")
-            missing = rows.select(field.name).distinct().join(parent_ids, field.name, "left_anti")
-            offenders[f"foreign_key:{field.name}"] = ([field.name], missing)
-    stored = materialize(
-        union_all(values.selectExpr(f"'{rule}' AS _rule", *key) for rule, (key, values) in offenders.items()),
-        f"{spec.name}-offenders",
-    )
+    offending = _offending_values(rows, spec, parents)
+    if existing is not None:
+        offending = union_all([offending, *_clashes(rows, spec, existing)]).distinct()
+    stored = materialize(offending, f"{spec.name}-offenders")
 
     # Repeats of a link are identical rows, which no salt can tell apart, so they are shuffled as one.
     collapse = len(rows.columns) == len(spec.key) and not is_small(stored)
     marked = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _repeats")) if collapse else rows
     failed = {f"{check.kind}:{check.name}": check.failed for check in row_checks(spec)}
-    for number, (rule, (key, _)) in enumerate(offenders.items()):
+    for number, (rule, key) in enumerate(_keyed_rules(spec, parents).items()):
         values = stored.where(f"_rule = '{rule}'").selectExpr(*key, f"TRUE AS _breaks_{number}")
         marked = lookup(marked, values, key, "left", keys_from=rows)
         failed[rule] = f"_breaks_{number}"
     return count_up(marked, "_repeats", "_repeat") if collapse else marked, failed
 
 
-def with_violations(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``violations``, the list of all rules that a row breaks, such as 'unique:email'."""
-    marked, failed = _mark(rows, spec, parents)
+def with_violations(
+    rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], existing: DataFrame | None = None
+) -> DataFrame:
+    """Add ``violations``, the list of all rules that a row breaks, such as 'unique:email'.
+
+    If the rows are to join ``existing`` ones, their keys and unique values are also checked against those.
+    """
+    marked, failed = _mark(rows, spec, parents, existing)
     names = ", ".join(f"IF({condition}, '{rule}', NULL)" for rule, condition in failed.items())
     violations = f"IF({' OR '.join(failed.values())}, split(concat_ws(' ', {names}), ' '), array())"
     return marked.selectExpr(*map(sql_name, rows.columns), f"{violations} AS {VIOLATIONS}")

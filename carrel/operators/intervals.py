@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.functions.literals import sql_literal
-from carrel.operators.joins import join_many_to_many
+from carrel.operators.joins import join_many_to_many, lookup
+from carrel.runtime.scratch import materialize_if_large
 
 BUCKET_DAYS = 16
 _WORD_BITS = 62
@@ -35,6 +36,23 @@ def overlapping_pairs(intervals: DataFrame, key: str) -> DataFrame:
     )
 
 
+def count_overlaps(intervals: DataFrame, key: str) -> DataFrame:
+    """Add ``overlaps``: how many other intervals with the same key share a day with each.
+
+    Those are the ones that start before it ends, less those that have ended when it starts. Both are running totals
+    over a key's days, so no pairs are made and no task sees more of a key than one row per day.
+    """
+    events = intervals.where("start < end").selectExpr(key, "stack(2, start, 1, 0, end, 0, 1) AS (day, starts, ends)")
+    so_far = Window.partitionBy(key).orderBy("day")
+    days = events.groupBy(key, "day").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    started, ended = F.sum("starts").over(so_far) - F.col("starts"), F.sum("ends").over(so_far)
+    totals = materialize_if_large(days.withColumns({"_started": started, "_ended": ended}), "running-totals")
+    counted = intervals
+    for bound, total in (("end", "_started"), ("start", "_ended")):
+        counted = lookup(counted, totals.selectExpr(key, f"day AS {bound}", total), [key, bound], "left", intervals)
+    return counted.selectExpr(*intervals.columns, "IF(start < end, _started - _ended - 1, 0) AS overlaps")
+
+
 def coverage(intervals: DataFrame, key: str, first_day: date, days: int, *measures: Column) -> DataFrame:
     """Per key, the ``covered_days`` of a period, the ``longest_gap`` between them, and any other measures.
 

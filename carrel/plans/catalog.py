@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.graph import connected_components
 from carrel.operators.joins import lookup
+from carrel.operators.numbering import number_within
 from carrel.operators.reach import count_reachable
 from carrel.runtime.scratch import materialize, materialize_if_large
 
@@ -38,6 +39,11 @@ def valid_links(links: DataFrame, column: str, targets: DataFrame, *target_colum
     return lookup(links.distinct(), targets.selectExpr(f"id AS {column}", *target_columns), column, keys_from=links)
 
 
+def _joined_names(kind: str) -> Column:
+    names = f"sort_array(collect_list(struct({kind}_id, name))).name"
+    return F.expr(f"IF(count(name) > 0, array_join({names}, '; '), NULL) AS {kind}_names")
+
+
 def book_catalog(
     books: DataFrame,
     books_authors: DataFrame,
@@ -52,15 +58,21 @@ def book_catalog(
     catalog = books.selectExpr("id AS book_id", "title", "isbn")
     for kind, links, targets in (("author", books_authors, authors), ("category", books_categories, categories)):
         named = valid_links(links.select("book_id", f"{kind}_id"), f"{kind}_id", targets, "name")
-        names = f"sort_array(collect_list(struct({kind}_id, name))).name"
-        summary = named.groupBy("book_id").agg(
-            F.expr(f"count(*) AS {kind}_count"),
-            F.expr(f"IF(count(name) > 0, array_join({names}, '; '), NULL) AS {kind}_names"),
-        )
+        summary = named.groupBy("book_id").agg(F.expr(f"count(*) AS {kind}_count"), _joined_names(kind))
         catalog = catalog.join(summary, "book_id", "left")
     return catalog.fillna(0, ["author_count", "category_count"])
 
 
+def author_pages(books: DataFrame, books_authors: DataFrame, authors: DataFrame, page_size: int) -> DataFrame:
+    """The authors of ``book_catalog`` in pages, numbered from 1, so that no task gathers a huge anthology."""
+    named = valid_links(books_authors.select("book_id", "author_id"), "author_id", authors, "name")
+    known = lookup(named, books.selectExpr("id AS book_id"), "book_id", "left_semi", keys_from=books_authors)
+    numbered = number_within(materialize_if_large(known, "author-links"), ["book_id"], ["author_id"], "place")
+    return numbered.groupBy("book_id", F.expr(f"(place - 1) DIV {page_size} + 1 AS page")).agg(
+        F.expr("count(*) AS author_count"), _joined_names("author")
+    )
+
+
 def book_availability(books: DataFrame, editions: DataFrame, copies: DataFrame, loans: DataFrame) -> DataFrame:
     """Per book, where its copies are and what they are worth. An open loan outranks the hand-kept status."""
     out = loans.where("returned_at IS NULL").selectExpr("copy_id AS id", "TRUE AS is_out").distinct()

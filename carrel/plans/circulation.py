@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.functions.literals import sql_literal
-from carrel.operators.intervals import coverage, overlapping_pairs
+from carrel.operators.intervals import count_overlaps, coverage, overlapping_pairs
 from carrel.operators.joins import lookup
 from carrel.runtime.scratch import materialize_if_large
 
@@ -97,12 +97,21 @@ def with_open_loan_count(copies: DataFrame, loans: DataFrame) -> DataFrame:
     return copies.join(counts, "id", "left").fillna(0, ["open_loans"])
 
 
-def overlapping_loans(loans: DataFrame, today: date) -> DataFrame:
-    """Pairs of loans that claim the same copy on the same day. An open loan lasts until today."""
-    periods = loans.selectExpr(
+def _periods(loans: DataFrame, today: date) -> DataFrame:
+    return loans.selectExpr(
         "copy_id", "id", "user_id", "loan_date AS start", f"coalesce(returned_at, {sql_literal(today)}) AS end"
     )
-    return overlapping_pairs(periods, "copy_id").selectExpr(
+
+
+def loan_overlap_counts(loans: DataFrame, today: date) -> DataFrame:
+    """The loans in ``overlapping_loans``, each once and with its number of ``overlapping_loans``."""
+    counted = count_overlaps(_periods(loans, today).drop("user_id"), "copy_id").where("overlaps > 0")
+    return counted.selectExpr("id AS loan_id", "copy_id", "overlaps AS overlapping_loans")
+
+
+def overlapping_loans(loans: DataFrame, today: date) -> DataFrame:
+    """Pairs of loans that claim the same copy on the same day. An open loan lasts until today."""
+    return overlapping_pairs(_periods(loans, today), "copy_id").selectExpr(
         "least(earlier.id, later.id) AS first_loan_id",
         "greatest(earlier.id, later.id) AS second_loan_id",
         "copy_id",

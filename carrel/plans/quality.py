@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.model import LOANS, SPECS, TABLES, Field
+from carrel.model import LOANS, SPECS, TABLES
 from carrel.operators import constraints
 from carrel.operators.joins import lookup, union_all
 from carrel.runtime.scratch import materialize, materialize_if_large
@@ -27,10 +27,6 @@ def _row_failures(tables: Tables, *kinds: str) -> DataFrame:
     return union_all(parts)
 
 
-def _foreign_keys(tables: Tables, name: str) -> Iterator[Field]:
-    return (field for field in SPECS[name].fields if field.parent in tables)
-
-
 def missing_values(tables: Tables) -> DataFrame:
     """One row per null in a required column."""
     return _row_failures(tables, "required").selectExpr("table_name", "name AS column_name", "row_key")
@@ -85,17 +81,14 @@ def shared_unique_values(tables: Tables) -> DataFrame:
 
 def missing_parents(tables: Tables) -> DataFrame:
     """One row per child key and foreign key without a parent, for the parents among ``tables``."""
-    return union_all(
-        constraints.orphan_counts(rows, SPECS[name], field.name, tables[field.parent]).selectExpr(
-            f"'{name}' AS table_name",
-            f"'{field.name}' AS column_name",
-            f"{constraints.row_key_sql(SPECS[name])} AS row_key",
-            f"{field.name} AS missing_id",
-            "occurrences",
-        )
-        for name, rows in tables.items()
-        for field in _foreign_keys(tables, name)
-    )
+
+    def missing_from(name: str) -> DataFrame:
+        row_key = f"{constraints.row_key_sql(SPECS[name])} AS row_key"
+        orphans = constraints.orphan_counts(tables[name], SPECS[name], tables)
+        return orphans.selectExpr(f"'{name}' AS table_name", "column_name", row_key, "missing_id", "occurrences")
+
+    children = [name for name in tables if constraints.foreign_keys(SPECS[name], tables)]
+    return union_all(run_concurrently(tables[children[0]].sparkSession, missing_from, children))
 
 
 def scorecard(tables: Tables) -> DataFrame:
@@ -108,6 +101,17 @@ def scorecard(tables: Tables) -> DataFrame:
     return union_all(run_concurrently(next(iter(tables.values())).sparkSession, score, tables))
 
 
+def bad_row_counts(tables: Tables) -> DataFrame:
+    """For every table, its ``row_count`` and the ``bad_rows`` that break any rule."""
+
+    def count(name: str) -> DataFrame:
+        return constraints.with_violations(tables[name], SPECS[name], tables).selectExpr(
+            f"'{name}' AS table_name", "count(*) AS row_count", f"count_if(size({constraints.VIOLATIONS}) > 0) AS bad_rows"
+        )
+
+    return union_all(run_concurrently(next(iter(tables.values())).sparkSession, count, tables))
+
+
 def length_headroom(tables: Tables, near: float = 0.75) -> DataFrame:
     """For every text column, its longest value and how many values are near or over its limit."""
     parts = []
@@ -135,7 +139,7 @@ def cascading_orphans(tables: Tables) -> DataFrame:
     held: dict[str, DataFrame] = {}
     for name in (name for name in TABLES if name in tables):
         reasons = []
-        for field in _foreign_keys(tables, name):
+        for field in constraints.foreign_keys(SPECS[name], tables):
             children = tables[name].selectExpr("id AS row_id", field.name)
             orphans = constraints.orphans(children, field.name, tables[field.parent])
             reasons.append(orphans.selectExpr("row_id", "0 AS depth"))

@@ -9,10 +9,22 @@ from carrel.functions.json_values import json_kind
 from carrel.functions.literals import sql_literal
 from carrel.operators.joins import lookup
 from carrel.plans.circulation import SKETCH_BITS
-from carrel.plans.reviews import ENTRY_FIELDS, EXPORT_ORDER, HAS_RATING, REVIEW_FIELDS, REVIEW_LIST, entries, reviews
+from carrel.plans.reviews import (
+    ENTRY_FIELDS,
+    EXPORT_ORDER,
+    FLAT_COLUMNS,
+    HAS_RATING,
+    REVIEW_FIELDS,
+    REVIEW_LIST,
+    by_tag,
+    entries,
+    reviews,
+)
 from carrel.runtime.scratch import materialize, materialize_if_large
 
 _OPENS_ENTRY = "coalesce(review_index, 0) = 0"
+# JSON would cut the time to milliseconds.
+_EXACT_FLAT_ROW = ", ".join(f"string({name}) AS {name}" for name in FLAT_COLUMNS)
 
 
 def entry_headers(documents: DataFrame) -> DataFrame:
@@ -41,6 +53,31 @@ def layer_counts(file_records: DataFrame) -> DataFrame:
     )
 
 
+def compare_layers(documents: DataFrame, flat_rows: DataFrame) -> DataFrame:
+    """Per export batch, how stored flat rows differ from those that the documents give, paired one to one.
+
+    Rows are paired by a 128-bit digest of all their columns, so comments are not shuffled.
+    """
+    row = ["export_batch_id", "review_id", f"unhex(md5(to_json(struct({_EXACT_FLAT_ROW})))) AS digest"]
+    expected = by_tag(reviews(documents, keep_empty=True)).selectExpr(
+        *row, f"int({_OPENS_ENTRY} AND tag_index = 0) AS entries", "int(review_index IS NOT NULL) AS due", "0 AS stored"
+    )
+    paired = (
+        expected.union(flat_rows.selectExpr(*row, "0", "0", "1"))
+        .groupBy("export_batch_id", "review_id", "digest")
+        .agg(*(F.sum(name).alias(name) for name in ("entries", "due", "stored")))
+    )
+    return paired.groupBy("export_batch_id").agg(
+        F.expr("sum(entries) AS raw_entries"),
+        F.expr("sum(due) AS expected_rows"),
+        F.expr("sum(stored) AS flat_rows"),
+        F.expr("count(DISTINCT IF(stored > 0, review_id, NULL)) AS distinct_reviews"),
+        F.expr("sum(greatest(due - stored, 0)) AS missing_rows"),
+        F.expr("sum(greatest(stored - due, 0)) AS surplus_rows"),
+        F.expr("bool_and(due = stored) AS in_sync"),
+    )
+
+
 def batch_summary(documents: DataFrame) -> DataFrame:
     """Files, entries, books and reviews per export batch."""
     return (

@@ -42,30 +42,44 @@ REVIEW_LIST = "try_variant_get(raw_data, '$.reviews', 'array<variant>')"
 EXPORT_ORDER = ("modified_at", "file_name", "entry_index", "review_index")
 """Of several versions of a review, the last in this order is the current one."""
 
+# Spark holds 128 MB in one variant, which can take up to four times the bytes of its text.
+LARGE_ENTRY_BYTES = 32 * 2**20
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '2147483647')"
+
+
+def _sealed_parse(element_type: str) -> str:
+    sealed = "concat('[', try_validate_utf8(content), ',[', seal, ']]')"
+    return f"from_json({sealed}, 'array<array<{element_type}>>', {_STRICT_JSON})"
+
+
+def _if_sealed(parsed: str) -> str:
+    return f"IF(try_cast(get(get({parsed}, 1), 0) AS BIGINT) = seal, {parsed}[0], NULL)"
+
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by ``elements``, its array of documents, or null if it is broken.
 
     Spark's parser stops after the first JSON value and ignores what follows. So the text is parsed as the
-    first item of a list whose second item is the text's own hash. The hash is only found there if the text
-    was exactly one value.
+    first item of a list whose second item holds the text's own hash. The hash is only found there if the text
+    was exactly one value. Each entry becomes a variant of its own, so the file's size does not matter; one entry
+    that is too large for a variant fails the job instead of passing for a broken file.
     """
     kept = [name for name in files.columns if name != "content"]
-    sealed = files.selectExpr(*kept, "content", "xxhash64(content) AS seal").selectExpr(
-        *kept, "seal", "try_parse_json(concat('[', try_validate_utf8(content), ',', seal, ']')) AS parsed"
-    )
-    is_one_value = "try_variant_get(parsed, '$[1]', 'bigint') = seal"
-    return sealed.selectExpr(
-        *kept, f"IF({is_one_value}, try_variant_get(parsed, '$[0]', 'array<variant>'), NULL) AS elements"
-    )
+    sealed = files.selectExpr("*", "xxhash64(content) AS seal").selectExpr("*", f"{_sealed_parse('variant')} AS parsed")
+    has_large_entry = f"""octet_length(content) > {LARGE_ENTRY_BYTES}
+        AND exists({_if_sealed(_sealed_parse("string"))}, entry -> octet_length(entry) > {LARGE_ENTRY_BYTES})"""
+    source = "file_name" if "file_name" in kept else "'a file'"
+    refusal = f"raise_error('An entry of ' || {source} || ' is too large to hold as one document')"
+    return sealed.selectExpr(*kept, f"coalesce({_if_sealed('parsed')}, IF({has_large_entry}, {refusal}, NULL)) AS elements")
 
 
-def file_records(files: DataFrame) -> DataFrame:
+def file_records(files: DataFrame, *, with_count: bool = False) -> DataFrame:
     """Each file's columns and ``is_sound``, with ``entry_index`` and ``raw_data`` for each of its documents.
 
-    A file without documents stays as one row whose ``entry_index`` is null.
+    A file without documents stays as one row whose ``entry_index`` is null. ``with_count`` adds ``file_entries``.
     """
-    parsed = parse_files(files).selectExpr("*", "elements IS NOT NULL AS is_sound")
+    count = ["array_size(elements) AS file_entries"] if with_count else []
+    parsed = parse_files(files).selectExpr("*", "elements IS NOT NULL AS is_sound", *count)
     return parsed.selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (entry_index, raw_data)")
 
 

@@ -6,19 +6,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carrel.functions.masks import ANALYST, MANAGER
+from carrel.functions.masks import ANALYST, ENGINEER, HIDDEN_EMAIL, HIDDEN_PHONE, INTERN, MANAGER
 from carrel.jobs import access
 from carrel.jobs.replication import raw_table, replicate
 from carrel.operators.joins import union_all
 from carrel.plans import people
-from carrel.queries.inputs import TODAY
+from carrel.queries.inputs import TODAY, without_staff
 from carrel.queries.shared_sql import ROLE_GRANTS, TABLE_COUNTS
-from carrel.sources.tables import ParquetFolder, relational_tables, small_table
+from carrel.runtime.scratch import materialize
+from carrel.sources.tables import ParquetFolder, Source, relational_tables, small_table
 from carrel.sources.warehouse import Warehouse
 
 
 def _view(spark: SparkSession, data_dir: str, role: str) -> access.RoleView:
-    return access.RoleView(ParquetFolder(spark, data_dir), role)
+    return access.RoleView(without_staff(spark, data_dir), role)
 
 
 def masked_users_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ UNION ALL SELECT 'ROLE_PASANTE', id, name, '*** email protegido ***', '***-***-*
 
 def publish_for_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the role datasets, then try every table as every role and measure what can be read."""
-    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark)
+    source, warehouse = without_staff(spark, data_dir), Warehouse.scratch(spark)
     tables = relational_tables(source)
     access.publish(warehouse, source, tables)
 
@@ -71,9 +72,68 @@ GROUP BY g.role, table_name, granted, g.row_count
 """
 
 
+def _exposure(warehouse: Warehouse, source: Source, stage: str) -> DataFrame:
+    """How many contact details each published table shows in the clear, and how many it hides fully."""
+    measured = []
+    for role in access.grants_in_force(warehouse):
+        for table in warehouse.layer(role).table_names():
+            rows, original = access.published(warehouse, role).read(table).alias("seen"), source.read(table)
+            hidden = {"email": HIDDEN_EMAIL, "phone": HIDDEN_PHONE}
+            contacts = [name for name in hidden if name in original.columns]
+            clear = [f"count_if(seen.{name} = original.{name}) AS clear_{name}s" for name in contacts]
+            masked = [f"count_if(seen.{name} = '{hidden[name]}') AS hidden_{name}s" for name in contacts]
+            compared = rows.join(original.alias("original"), "id", "left") if contacts else rows
+            place = [f"'{stage}' AS stage", f"'{role}' AS role", f"'{table}' AS table_name"]
+            measured.append(compared.selectExpr(*place, "count(*) AS row_count", *clear, *masked))
+    return materialize(union_all(sorted(measured, key=lambda part: -len(part.columns))), "exposure")
+
+
+def apply_grant_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish without masks, then again with masks, a new table, a new role and one dropped; measure both."""
+    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark)
+    bindings, lasting = access.MaskBindings(warehouse), {ENGINEER: [access.ALL_TABLES], ANALYST: ["users", "loans"]}
+    replicate(source, warehouse.raw, ["users", "loans", "penalties"])
+    bindings.replace({})
+    access.publish(warehouse, grants={**lasting, INTERN: ["users"]})
+    before = _exposure(warehouse, source, "before")
+
+    replicate(source, warehouse.raw, ["librarians"])
+    bindings.replace(access.STANDARD_BINDINGS)
+    access.publish(warehouse, grants={**lasting, "ROLE_AUDITOR": ["users", "penalties", "librarians"]})
+    return before.unionByName(_exposure(warehouse, source, "after"))
+
+
+APPLY_GRANT_CHANGES_SQL = """
+WITH contacts AS (
+    SELECT 'users' AS table_name, id, email, phone FROM users
+    UNION ALL SELECT 'librarians', id, email, NULL FROM librarians
+    UNION ALL SELECT 'loans', id, NULL, NULL FROM loans UNION ALL SELECT 'penalties', id, NULL, NULL FROM penalties
+),
+grants AS (
+    SELECT stage, role, unnest(names) AS table_name FROM (VALUES
+        ('before', 'ROLE_DATA_ENGINEER', ['users', 'loans', 'penalties']), ('before', 'ROLE_PASANTE', ['users']),
+        ('before', 'ROLE_DATA_ANALYST', ['users', 'loans']), ('after', 'ROLE_DATA_ANALYST', ['users', 'loans']),
+        ('after', 'ROLE_DATA_ENGINEER', ['users', 'loans', 'penalties', 'librarians']),
+        ('after', 'ROLE_AUDITOR', ['users', 'penalties', 'librarians'])) g(stage, role, names)
+),
+seen AS (
+    SELECT *, stage = 'after' AND table_name = 'users' AND role <> 'ROLE_DATA_ENGINEER' AS masked,
+        if(masked, '*** email protegido ***', email) AS seen_email,
+        if(masked, if(role = 'ROLE_DATA_ANALYST', left(phone, 6) || '-****', '***-***-****'), phone) AS seen_phone
+    FROM grants LEFT JOIN contacts USING (table_name)
+)
+SELECT stage, role, table_name, count(id) AS row_count,
+    if(table_name IN ('users', 'librarians'), count(*) FILTER (seen_email = email), NULL) AS clear_emails,
+    if(table_name = 'users', count(*) FILTER (seen_phone = phone), NULL) AS clear_phones,
+    if(clear_emails IS NOT NULL, count(id) FILTER (seen_email = '*** email protegido ***'), NULL) AS hidden_emails,
+    if(table_name = 'users', count(id) FILTER (seen_phone = '***-***-****'), NULL) AS hidden_phones
+FROM seen GROUP BY stage, role, table_name
+"""
+
+
 def mask_binding_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analyst's view of the users with masks bound, after a reload, and with the phone mask removed."""
-    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark)
+    source, warehouse = without_staff(spark, data_dir), Warehouse.scratch(spark)
     bindings = access.MaskBindings(warehouse)
 
     def seen_at(stage: str) -> DataFrame:

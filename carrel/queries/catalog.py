@@ -30,6 +30,21 @@ LATERAL (
 """
 
 
+def book_author_pages(spark: SparkSession, data_dir: str, page_size: int = 20) -> DataFrame:
+    """Each book's authors in pages of twenty: a catalog whose rows stay small, however many a book has."""
+    return catalog.author_pages(*read(spark, data_dir, "books", "books_authors", "authors"), page_size)
+
+
+BOOK_AUTHOR_PAGES_SQL = """
+SELECT book_id, page, count(*) AS author_count, string_agg(name, '; ' ORDER BY author_id) AS author_names
+FROM (
+    SELECT *, (row_number() OVER (PARTITION BY book_id ORDER BY author_id) - 1) // 20 + 1 AS page
+    FROM (SELECT DISTINCT * FROM books_authors) JOIN authors ON id = author_id WHERE book_id IN (SELECT id FROM books)
+)
+GROUP BY book_id, page
+"""
+
+
 def book_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per book, the copies that are out, damaged or on the shelf, and the value of the stock."""
     return catalog.book_availability(*read(spark, data_dir, "books", "editions", "copies", "loans"))

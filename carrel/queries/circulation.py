@@ -58,6 +58,17 @@ WHERE overlap_days > 0
 """
 
 
+def loan_overlap_counts(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Each loan that overlaps others of its copy, with their number: at most a row per loan, however busy the copy."""
+    return circulation.loan_overlap_counts(read_one(spark, data_dir, "loans"), today)
+
+
+LOAN_OVERLAP_COUNTS_SQL = f"""
+SELECT loan_id, copy_id, count(*) AS overlapping_loans
+FROM (SELECT unnest([first_loan_id, second_loan_id]) AS loan_id, copy_id FROM ({OVERLAPPING_LOANS_SQL})) GROUP BY ALL
+"""
+
+
 def copy_utilization(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """How much of the last 730 days each copy was out, and its longest idle stretch."""
     copies, loans = read(spark, data_dir, "copies", "loans")

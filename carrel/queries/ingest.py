@@ -10,7 +10,7 @@ from carrel.jobs.review_store import BrokenFileError, ReviewStore
 from carrel.jobs.run_log import FAILED, SUCCEEDED, Run
 from carrel.plans import reviews
 from carrel.queries.inputs import all_reviews, recent_then_late, review_files
-from carrel.queries.shared_sql import REVIEWS
+from carrel.queries.shared_sql import REVIEWS, union_sql
 from carrel.runtime.scratch import materialize, scratch_folder
 from carrel.sources import landing
 from carrel.sources.tables import small_table
@@ -97,6 +97,65 @@ FROM flat_rows
 """
 
 
+def audit_stored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the stored flat table against the raw one after a reload has made it stale, and again after a refresh."""
+    files, store = review_files(spark, data_dir), ReviewStore(Warehouse.scratch(spark))
+    store.load(files.where("modified_at < TIMESTAMP_NTZ '2026-07-01'"))
+    store.refresh_flat()
+    store.load(files.where("modified_at >= TIMESTAMP_NTZ '2026-02-01'"), full_reload=True)
+    stale = store.audit().selectExpr("'stale' AS stage", "*")
+    store.load(files)
+    store.refresh_flat()
+    return stale.union(store.audit().selectExpr("'refreshed' AS stage", "*"))
+
+
+AUDIT_STORED_REVIEWS_SQL = f"""
+WITH {REVIEWS},
+stages(stage, raw_from, flat_before) AS (
+    VALUES ('stale', DATE '2026-02-01', DATE '2026-07-01'), ('refreshed', '-infinity', 'infinity')
+),
+paired AS (
+    SELECT stage, export_batch_id, review_id, 0 AS entries, count(*) FILTER (modified_at >= raw_from) AS due,
+        count(*) FILTER (modified_at < flat_before) AS kept
+    FROM flat_rows, stages GROUP BY stage, {", ".join(reviews.FLAT_COLUMNS)}
+    UNION ALL SELECT stage, export_batch_id, NULL, 1, 0, 0 FROM entries, stages WHERE modified_at >= raw_from
+)
+SELECT stage, export_batch_id, sum(entries)::BIGINT AS raw_entries, sum(due)::BIGINT AS expected_rows,
+    sum(kept)::BIGINT AS flat_rows, count(DISTINCT review_id) FILTER (kept > 0) AS distinct_reviews,
+    sum(greatest(due - kept, 0))::BIGINT AS missing_rows, sum(greatest(kept - due, 0))::BIGINT AS surplus_rows,
+    missing_rows + surplus_rows = 0 AS in_sync
+FROM paired GROUP BY stage, export_batch_id
+"""
+
+# The names under which the inventory reports the lineage columns.
+_LINEAGE_NAMES = {"file_name": "_stg_file_name", "loaded_at": "_stg_loaded_at", "flattened_at": "_flattened_at"}
+
+
+def review_table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and flatten the review files, and describe the stored tables' columns, rows and nulls."""
+    store = ReviewStore(Warehouse.scratch(spark))
+    store.load(review_files(spark, data_dir))
+    store.refresh_flat()
+    reported = F.col("column_name").isin("raw_data", *reviews.FLAT_COLUMNS, *_LINEAGE_NAMES)
+    return store.inventory().where(reported).replace(_LINEAGE_NAMES, subset="column_name")
+
+
+REVIEW_TABLE_INVENTORY_SQL = f"WITH {REVIEWS}\n" + union_sql(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{data_type}' AS data_type, count(*) AS row_count,
+        count(*) FILTER ({is_null}) AS null_count FROM {"entries" if table == "raw_reviews" else "flat_rows"}"""
+    for table, column, data_type, is_null in [
+        ("raw_reviews", "raw_data", "variant", "coalesce(json_type(entry), 'NULL') = 'NULL'"),
+        ("raw_reviews", "_stg_file_name", "string", "false"),
+        ("raw_reviews", "_stg_loaded_at", "timestamp_ntz", "false"),
+        ("flat_reviews", "_flattened_at", "timestamp_ntz", "false"),
+        *(
+            ("flat_reviews", column, data_type, f"{column} IS NULL")
+            for column, data_type in {**reviews.ENTRY_FIELDS, **reviews.REVIEW_FIELDS, "tag": "string"}.items()
+        ),
+    ]
+)
+
+
 def upsert_current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a recent and then a late delivery into the table of current reviews, and read it back."""
     warehouse = Warehouse.scratch(spark)

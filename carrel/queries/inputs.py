@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.functions.literals import sql_literal
-from carrel.model import REVIEW_FILES, TableSpec
+from carrel.model import OPTIONAL_TABLES, REVIEW_FILES, TableSpec
 from carrel.plans import reviews
 from carrel.plans.catalog import trace_copies, valid_links
 from carrel.runtime.scratch import scratch_folder
@@ -34,6 +34,11 @@ def read_one(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return ParquetFolder(spark, data_dir).read(table)
 
 
+def without_staff(spark: SparkSession, data_dir: str, *, as_found: bool = False) -> ParquetFolder:
+    """The ten tables that every copy of the database has, so that reports agree whether or not it lists the staff."""
+    return ParquetFolder(spark, data_dir, as_found, withheld=OPTIONAL_TABLES)
+
+
 def traced_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copies whose edition and book exist."""
     return trace_copies(*read(spark, data_dir, "copies", "editions", "books"))

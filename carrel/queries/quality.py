@@ -8,20 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carrel.jobs import loading
 from carrel.model import PAYMENT_REQUESTS, SPECS, TABLES
-from carrel.operators.constraints import row_checks
+from carrel.operators.constraints import VIOLATIONS, row_checks
+from carrel.operators.joins import union_all
 from carrel.plans import quality
 from carrel.plans.profiles import row_counts
-from carrel.queries.inputs import read, read_one
+from carrel.queries.inputs import read, read_one, without_staff
 from carrel.queries.shared_sql import CORE_TABLES, TABLE_COUNTS, union_sql
 from carrel.runtime.scratch import materialize
-from carrel.sources.tables import ParquetFolder, relational_tables
+from carrel.runtime.session import run_concurrently
+from carrel.sources.tables import relational_tables
 from carrel.sources.warehouse import Warehouse
 
 _FIELDS = [(table, field) for table in CORE_TABLES for field in TABLES[table].fields]
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    source = ParquetFolder(spark, data_dir)
+    source = without_staff(spark, data_dir)
     return {name: source.read(name) for name in names or relational_tables(source)}
 
 
@@ -222,7 +224,7 @@ QUALIFY id > min(id) OVER (PARTITION BY copy_id, user_id, loan_date)
 
 def validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all tables under their rules, and count the rows read, loaded and quarantined."""
-    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark)
+    source, warehouse = without_staff(spark, data_dir), Warehouse.scratch(spark)
     names = list(loading.validated_load(source, warehouse.lending, warehouse.quarantine))
     return (
         row_counts(source, names)
@@ -252,6 +254,54 @@ FROM table_counts LEFT JOIN held USING (table_name)
 """
 
 
+_RULE_KIND = """decode(split_part(rule, ':', 1),
+    'required', 'not_null', 'range', 'length', 'allowed', 'allowed_values', 'rule', 'row_rule', split_part(rule, ':', 1))"""
+
+
+def validated_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store users and loans up to April 2025, append those from April on, and tell what became of each new row."""
+    warehouse, entered = Warehouse.scratch(spark), {"users": "registered_at", "loans": "loan_date"}
+    tables, lending = _tables(spark, data_dir, *entered, "copies", "librarians"), warehouse.lending
+    delivery = {name: tables[name].where(f"{day} >= DATE '2025-04-01'") for name, day in entered.items()}
+    tables |= {name: tables[name].where(f"{day} < DATE '2025-05-01'") for name, day in entered.items()}
+    run_concurrently(spark, lambda name: lending.table(name).replace(tables[name]), tables)
+    loading.validated_append(delivery, lending, warehouse.quarantine, "from-april")
+
+    rules = f"array_join(sort_array(array_distinct(transform({VIOLATIONS}, rule -> {_RULE_KIND}))), ',') AS broken_rules"
+    outcomes = []
+    for name in entered:
+        appended = lending.read(name).join(tables[name], "id", "left_anti")
+        refused, row = loading.refused_rows(warehouse.quarantine, name), [f"'{name}' AS table_name", "id AS row_id"]
+        outcomes.append(appended.selectExpr(*row, "'appended' AS outcome"))
+        outcomes.append(refused.read().selectExpr(*row, "'quarantined' AS outcome", rules))
+    return union_all(outcomes)
+
+
+VALIDATED_APPEND_SQL = """
+WITH new_users AS (
+    SELECT 'users' AS table_name, id, concat_ws(',',
+        if(status NOT IN ('active', 'inactive'), 'allowed_values', NULL),
+        if(length(name) > 150 OR length(status) > 20 OR length(email) > 150 OR length(phone) > 18, 'length', NULL),
+        if(name IS NULL OR status IS NULL, 'not_null', NULL),
+        if(registered_at < '2025-05-01', 'primary_key', NULL),
+        if(count(email) OVER (PARTITION BY email) > 1, 'unique', NULL)) AS rules
+    FROM users WHERE registered_at IS NOT NULL QUALIFY registered_at >= '2025-04-01'
+),
+stored_users AS (SELECT id FROM users WHERE registered_at < '2025-05-01' UNION SELECT id FROM new_users WHERE rules = ''),
+new_loans AS (
+    SELECT 'loans', id, concat_ws(',',
+        if(copy_id NOT IN (SELECT id FROM copies) OR user_id NOT IN (FROM stored_users)
+           OR librarian_id IS NOT NULL AND librarian_id NOT IN (SELECT id FROM librarians), 'foreign_key', NULL),
+        if(librarian_id IS NULL, 'not_null', NULL),
+        if(loan_date < '2025-05-01', 'primary_key', NULL),
+        if(due_date < loan_date, 'row_rule', NULL))
+    FROM loans WHERE loan_date >= '2025-04-01'
+)
+SELECT table_name, id AS row_id, if(rules = '', 'appended', 'quarantined') AS outcome, nullif(rules, '') AS broken_rules
+FROM (FROM new_users UNION ALL FROM new_loans)
+"""
+
+
 def widen_phone_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the users under a phone limit of 10, raise it to 18, retry, and tell when each user got in."""
     users, warehouse = read_one(spark, data_dir, "users"), Warehouse.scratch(spark)

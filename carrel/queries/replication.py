@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from carrel.jobs import build, replication
 from carrel.model import LOANS, TABLES
 from carrel.plans import profiles
-from carrel.queries.inputs import review_files
+from carrel.queries.inputs import review_files, without_staff
 from carrel.queries.shared_sql import CORE_TABLES, REVIEWS, ROLE_GRANTS, TABLE_COUNTS, union_sql
-from carrel.sources.tables import ParquetFolder
 from carrel.sources.warehouse import Warehouse
 
 
 def replicate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate all tables twice, and count the rows and nulls of every stored column."""
-    source, raw = ParquetFolder(spark, data_dir, as_found=True), Warehouse.scratch(spark).raw
+    source, raw = without_staff(spark, data_dir, as_found=True), Warehouse.scratch(spark).raw
     replication.replicate(source, raw)
     loads = replication.replicate(source, raw)
     return profiles.null_profile(raw, [load.table.upper() for load in loads])
@@ -31,7 +30,7 @@ REPLICATE_TABLES_SQL = union_sql(
 
 def replicate_one_table(spark: SparkSession, data_dir: str, table: str = LOANS.name) -> DataFrame:
     """Replicate one table twice, and read it back under the source's column names."""
-    source, raw = ParquetFolder(spark, data_dir, as_found=True), Warehouse.scratch(spark).raw
+    source, raw = without_staff(spark, data_dir, as_found=True), Warehouse.scratch(spark).raw
     replication.replicate(source, raw, [table])
     replication.replicate(source, raw, [table])
     stored = raw.read(table)
@@ -43,7 +42,7 @@ REPLICATE_ONE_TABLE_SQL = "SELECT * FROM loans"
 
 def replication_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate all tables, and check by fingerprint that each copy holds exactly its source's rows."""
-    source, raw = ParquetFolder(spark, data_dir, as_found=True), Warehouse.scratch(spark).raw
+    source, raw = without_staff(spark, data_dir, as_found=True), Warehouse.scratch(spark).raw
     return profiles.compare_copies(source, raw, [load.table for load in replication.replicate(source, raw)])
 
 
@@ -56,7 +55,7 @@ SELECT table_name, row_count AS source_rows, row_count AS copied_rows, true AS i
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate and annotate the tables, and list their stored columns, types, comments and row counts."""
     raw = Warehouse.scratch(spark).raw
-    replication.replicate(ParquetFolder(spark, data_dir, as_found=True), raw)
+    replication.replicate(without_staff(spark, data_dir, as_found=True), raw)
     raw.table("PENALTIES").set_comment("Fees on late or damaged loans")
     raw.table("USERS").set_comment("Contact phone", column="PHONE")
     return profiles.inventory(raw)
@@ -76,7 +75,7 @@ FROM information_schema.columns JOIN table_counts USING (table_name)
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a whole warehouse, with a stop after the review load, and count the rows of its tables."""
     warehouse = Warehouse.scratch(spark)
-    source, files = ParquetFolder(spark, data_dir, as_found=True), review_files(spark, data_dir)
+    source, files = without_staff(spark, data_dir, as_found=True), review_files(spark, data_dir)
     build.build(warehouse, source, files, "first-build", stop_after="ingest")
     build.build(warehouse, source, files, "first-build")
     return build.stored_counts(warehouse)

@@ -25,10 +25,23 @@ def _library(spark: SparkSession, seed: int, today: date) -> StandInLibrary:
     return StandInLibrary(Warehouse.scratch(spark).lending, seed, today)
 
 
+def _units(spark: SparkSession, data_dir: str) -> int:
+    return -(-read_one(spark, data_dir, "books").count() // ROWS_PER_UNIT["books"])
+
+
+def seed_lending_database(spark: SparkSession, data_dir: str, seed: int = SEED, today: date = TODAY) -> DataFrame:
+    """Write a whole stand-in lending database for a catalog of this size, and count and check its tables."""
+    library = _library(spark, seed, today)
+    report = library.write_all(_units(spark, data_dir))
+    measures = {"users": "count(phone) AS phones", "loans": "count_if(returned_at > due_date) AS late_returns"}
+    measured = (library.layer.read(name).selectExpr(f"'{name}' AS table_name", sql) for name, sql in measures.items())
+    return report.join(union_all(measured), "table_name", "left")
+
+
 def synth_dimensions(spark: SparkSession, data_dir: str, seed: int = SEED, today: date = TODAY) -> DataFrame:
     """Write stand-in authors, categories, books, users and librarians for a catalog of this size."""
     library = _library(spark, seed, today)
-    library.write_dimensions(units=-(-read_one(spark, data_dir, "books").count() // ROWS_PER_UNIT["books"]))
+    library.write_dimensions(_units(spark, data_dir))
     person = ["name AS label", "status AS variant", "email"]
     shown = {
         "authors": ["name AS label"],

@@ -1,9 +1,9 @@
 """Landing folders, where the review platform drops its export files.
 
-Files are rows of ``file_name`` (relative to the folder), ``modified_at`` (UTC) and ``content``. As
-everywhere in Spark, names that start with ``_`` or ``.`` are markers or uploads in progress and are
-passed over. Spark's readers also pass over empty files, which here are failed deliveries that someone
-must hear about, so the listing comes from Arrow's file systems instead.
+Files are rows of ``file_name`` (relative to the folder), ``modified_at`` (UTC) and ``content``. Spark's own readers
+pass over empty files and names that start with ``_`` or ``.``, and cannot open some others. Here every file is a
+delivery that someone must hear about, so files are listed and opened through Arrow's file systems. Jobs decide on the
+listing which files they want, and only those are opened.
 
 The functions that run in tasks are self-contained, so executors need not have this package installed.
 """
@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import os
 import re
-from calendar import timegm
 from collections.abc import Iterator
+from contextlib import suppress
+from itertools import islice
 from uuid import uuid4
+from zlib import crc32
 
 import pyarrow as pa
 from pyarrow import fs
@@ -24,34 +26,37 @@ from pyspark.sql.streaming import DataStreamReader
 
 from carrel.functions.times import utc_from_millis
 from carrel.runtime.paths import qualified
+from carrel.runtime.scratch import materialize_and_measure
 from carrel.runtime.session import session_with
-from carrel.runtime.sizing import spread
-from carrel.sources.tables import small_table
+from carrel.runtime.sizing import spread, tasks_for
 
-MAX_LISTED_TIMES = 5000
+LISTING_SHARES = 4
+LISTING_BATCH_FILES = 10_000
+READ_BATCH_BYTES = 4 * 2**20
+OPEN_COST_BYTES = 16 * 2**10
+
+# What file systems and writers leave beside the data: checksums, success markers and unfinished uploads.
+IS_BOOKKEEPING = r"file_name RLIKE r'(^|/)(\.[^/]*\.crc$|_SUCCESS$|_temporary/|\.upload-[0-9a-f]{32}$)'"
+HAS_HIDDEN_NAME = "file_name RLIKE '(^|/)[_.]|[.]_COPYING_$'"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_SCHEMA = "file_name string, is_folder boolean, size_bytes bigint, modified_seconds bigint"
+_LISTING_SCHEMA = "file_name string, share int, size_bytes bigint, modified_seconds bigint"
 
 
-def _load(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def _spark_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return reader.load(literal_folder)
-
-
-def _as_text(binary_files: DataFrame, folder: str) -> DataFrame:
-    return binary_files.select(
+    return reader.load(literal_folder).select(
         F.substr("path", F.lit(len(folder) + 2)).alias("file_name"),
+        F.col("length").alias("size_bytes"),
         utc_from_millis("unix_millis(modificationTime)").alias("modified_at"),
         F.col("content").cast("string").alias("content"),
     )
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files of a folder."""
-    folder = qualified(spark, folder)
-    return _as_text(_load(spark.read, folder), folder)
+    """The files of a folder that Spark itself wrote, such as an export."""
+    return _spark_files(spark.read, qualified(spark, folder)).drop("size_bytes")
 
 
 def folder_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
@@ -63,10 +68,14 @@ def folder_stream(spark: SparkSession, max_files_per_batch: int | None = None) -
     return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
 
 
+def stream_listing(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """``list_files`` as a stream, but for ``list_unstreamed``. Each name arrives once, however old the file is."""
+    return _spark_files(folder_stream(spark, max_files_per_batch), qualified(spark, folder)).drop("content")
+
+
 def stream_files(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The non-empty files of a folder as a stream. Each name arrives once, however old the file is."""
-    folder = qualified(spark, folder)
-    return _as_text(_load(folder_stream(spark, max_files_per_batch), folder), folder)
+    """The files of ``stream_listing``."""
+    return _opened(stream_listing(spark, folder, max_files_per_batch), folder)
 
 
 def _arrow_filesystem(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
@@ -79,61 +88,101 @@ def _arrow_filesystem(spark: SparkSession, folder: str) -> tuple[fs.FileSystem,
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Name, size and time, to the second, of every file in a folder. No file is opened.
 
-    Subfolders are listed in parallel, so spread very large deliveries over subfolders.
+    Subfolders are listed in parallel. On a mounted file system each is also shared out by a hash of the names, and
+    read as a stream. Other stores list a folder in one call, so there large deliveries belong in subfolders.
     """
     filesystem, root = _arrow_filesystem(spark, folder)
+    is_mounted, batch_files = isinstance(filesystem, fs.LocalFileSystem), LISTING_BATCH_FILES
+    shares = LISTING_SHARES if is_mounted else 1
+
+    def scan(path: str, share: int, recursive: bool) -> Iterator[fs.FileInfo]:
+        if not is_mounted:
+            yield from filesystem.get_file_info(fs.FileSelector(path, recursive=recursive))
+            return
+        with os.scandir(path) as entries:
+            for entry in entries:
+                if recursive and entry.is_dir():
+                    yield from scan(entry.path, share, recursive)
+                elif crc32(os.fsencode(entry.name)) % shares == share:
+                    yield filesystem.get_file_info(entry.path)
+
+    def rows_of(name: str, share: int) -> Iterator[tuple]:
+        for info in scan(f"{root}/{name}".rstrip("/"), share, recursive=bool(name)):
+            if info.is_file:
+                yield info.path[len(root) + 1 :], None, info.size, (info.mtime_ns or 0) // 10**9
+            elif info.type == fs.FileType.Directory and not name:
+                yield from ((info.base_name, part, None, None) for part in range(shares))
 
     def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pass files on, and replace each share of a folder by what it holds."""
         for batch in batches:
-            yield batch
-            for name in batch.filter(batch["is_folder"])["file_name"].to_pylist():
-                found = filesystem.get_file_info(fs.FileSelector(f"{root}/{name}".rstrip("/"), recursive=bool(name)))
-                columns = [
-                    [info.path[len(root) + 1 :] for info in found],
-                    [info.type == fs.FileType.Directory for info in found],
-                    [info.size for info in found],
-                    [(info.mtime_ns or 0) // 10**9 for info in found],
-                ]
-                yield pa.record_batch(columns, schema=batch.schema)
+            yield batch.filter(batch["share"].is_null())
+            for pending in batch.filter(batch["share"].is_valid()).to_pylist():
+                rows = rows_of(pending["file_name"], pending["share"])
+                while some := list(islice(rows, batch_files)):
+                    yield pa.record_batch(list(zip(*some)), schema=batch.schema)
 
     return (
-        small_table(spark, [("", True, None, None)], _LISTING_SCHEMA)
+        spark.range(shares, numPartitions=shares)
+        .selectExpr(f"inline(array(CAST(struct('', id, NULL, NULL) AS STRUCT<{_LISTING_SCHEMA}>)))")
         .mapInArrow(open_folders, _LISTING_SCHEMA)
-        .where("file_name <> ''")
-        .repartition(spark.sparkContext.defaultParallelism, "file_name")
+        .repartition(spark.sparkContext.defaultParallelism, "file_name", "share")
         .mapInArrow(open_folders, _LISTING_SCHEMA)
-        .where("NOT is_folder AND file_name NOT RLIKE '(^|/)[_.]'")
         .select("file_name", "size_bytes", utc_from_millis("modified_seconds * 1000").alias("modified_at"))
     )
 
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that ``read_files`` and ``stream_files`` leave out, in the same shape."""
-    return list_files(spark, folder).where("size_bytes = 0").selectExpr("file_name", "modified_at", "'' AS content")
+def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """``list_files`` without those that are only bookkeeping."""
+    return list_files(spark, folder).where(f"NOT {IS_BOOKKEEPING}")
 
 
-def read_all_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_files``, with the empty files too."""
-    return read_files(spark, folder).unionByName(empty_files(spark, folder))
+def list_unstreamed(spark: SparkSession, folder: str, also: DataFrame | None = None) -> DataFrame:
+    """The deliveries that no stream holds, being empty or hidden, and those whose ``file_name`` is in ``also``."""
+    listing, wanted = list_deliveries(spark, folder), f"size_bytes = 0 OR {HAS_HIDDEN_NAME}"
+    if also is None:
+        return listing.where(wanted)
+    marked = listing.join(also.selectExpr("file_name", "TRUE AS is_named"), "file_name", "left")
+    return marked.where(f"{wanted} OR is_named").drop("is_named")
 
 
-def read_listed(listing: DataFrame, folder: str) -> DataFrame | None:
-    """At least the files in a part of the folder's listing, or None if that part is empty.
+def _opened(listing: DataFrame, folder: str) -> DataFrame:
+    filesystem, root = _arrow_filesystem(listing.sparkSession, folder)
+    schema = pa.schema({"file_name": pa.string(), "modified_millis": pa.int64(), "content": pa.binary()})
+    batch_bytes = READ_BATCH_BYTES
 
-    A join on names would have to open every file first. A filter on file times is applied to Spark's listing
-    instead, so the only other files opened are those from the same second as a wanted one.
-    """
-    spark, folder = listing.sparkSession, qualified(listing.sparkSession, folder)
-    times = listing.groupBy("modified_at").min("size_bytes").orderBy("modified_at").limit(MAX_LISTED_TIMES).collect()
-    if not times:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, size = [], 0
+        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+            # The time is taken first, so a file that grows meanwhile looks changed to the next listing.
+            millis = (filesystem.get_file_info(f"{root}/{name}").mtime_ns or 0) // 10**6
+            with suppress(FileNotFoundError), filesystem.open_input_file(f"{root}/{name}") as file:
+                files.append({"file_name": name, "modified_millis": millis, "content": file.read()})
+                size += len(name) + file.size()
+            if size >= batch_bytes:
+                yield pa.RecordBatch.from_pylist(files, schema)
+                files, size = [], 0
+        yield pa.RecordBatch.from_pylist(files, schema)
+
+    opened = listing.select("file_name").mapInArrow(read, "file_name string, modified_millis bigint, content binary")
+    content = F.col("content").cast("string")
+    return opened.select("file_name", utc_from_millis("modified_millis").alias("modified_at"), content)
+
+
+def read_listed(listing: DataFrame, folder: str) -> DataFrame | None:
+    """Exactly the files in a part of the folder's listing, but for any withdrawn since; None if the part is empty."""
+    cost = F.sum(F.col("size_bytes") + OPEN_COST_BYTES)
+    listing, total_cost = materialize_and_measure(listing.select("file_name", "size_bytes"), "listing", cost)
+    if not total_cost:
         return None
-    seconds = [timegm(time.timetuple()) for time, _ in times]
-    is_complete = len(times) < MAX_LISTED_TIMES
+    names = listing.repartition(tasks_for(listing.sparkSession, total_cost), "file_name").select("file_name")
+    return _opened(names.distinct(), folder)
+
 
-    second = "unix_seconds(_metadata.file_modification_time)"
-    wanted = f"{second} IN ({', '.join(map(str, seconds))})" + ("" if is_complete else f" OR {second} > {seconds[-1]}")
-    files = _as_text(_load(spark.read, folder).where(wanted), folder)
-    return files if is_complete and all(size for _, size in times) else files.unionByName(empty_files(spark, folder))
+def read_all_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivery in a folder."""
+    listing = list_deliveries(spark, folder)
+    return read_listed(listing, folder) or _opened(listing.limit(0), folder)
 
 
 def restore_files(files: DataFrame, folder: str) -> int:
@@ -149,10 +198,10 @@ def restore_files(files: DataFrame, folder: str) -> int:
         for batch in batches:
             times = batch["modified_at"].cast(pa.int64()).to_pylist()
             for name, micros, content in zip(batch["file_name"].to_pylist(), times, batch["content"]):
-                if any(not part or part[0] in "._" for part in name.split("/")):
-                    raise ValueError(f"{name!r} is not the name of a visible file inside the folder")
+                if any(part in ("", ".", "..") for part in name.split("/")):
+                    raise ValueError(f"{name!r} is not the name of a file inside the folder")
                 parent = f"{root}/{name}".rpartition("/")[0]
-                upload = f"{parent}/.{uuid4().hex}"
+                upload = f"{parent}/.upload-{uuid4().hex}"
                 if parent != root:
                     filesystem.create_dir(parent)
                 with filesystem.open_output_stream(upload) as file:

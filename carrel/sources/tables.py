@@ -28,18 +28,20 @@ class ParquetFolder:
     """A folder that holds each table as a file or folder named ``<table>.parquet``.
 
     Tables are read with their declared schema, which spares a job per table. With ``as_found`` they
-    keep the schema of their files, as replication needs in order to notice new columns.
+    keep the schema of their files, as replication needs in order to notice new columns. Jobs over all tables pass
+    over the optional ones that are ``withheld``.
     """
 
     spark: SparkSession
     folder: str
     as_found: bool = False
+    withheld: frozenset[str] = frozenset()
 
     def _location(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
     def has(self, table: str) -> bool:
-        return exists(self.spark, self._location(table))
+        return table not in self.withheld and exists(self.spark, self._location(table))
 
     def read(self, table: str) -> DataFrame:
         reader = self.spark.read

@@ -2,37 +2,43 @@
 
 Overwriting Parquet in place leaves nothing to read if the job stops halfway. So new contents are first
 *staged* in a folder of their own and then *published* with one catalog statement: ``SET LOCATION``
-to replace a table, ``ADD PARTITION`` to add a load. Readers see all of a write or none of it, a table
-can be rewritten from itself, and no file is ever removed. Each table has one writer at a time.
+to replace a table or a range of its keys, ``ADD PARTITION`` to add a load, ``ALTER VIEW`` to replace all
+loads. A table can be rewritten from itself, and no file is ever removed. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carrel.errors import JobError
 from carrel.functions.literals import sql_literal, sql_name
 from carrel.functions.times import utc_now
+from carrel.operators.changes import replace_keys
 from carrel.runtime.paths import exists, make_folder, move, qualified, subfolders
-from carrel.runtime.scratch import scratch_folder
+from carrel.runtime.scratch import materialize, scratch_folder
+from carrel.runtime.sizing import input_bytes
 
 LOAD_ID = "load_id"
+KEY_RANGE = "key_range"
 LENGTH_LIMIT = "carrel.max_length."
+RANGE_BYTES, FEWEST_RANGES = 64 * 2**20, 8
 
 # Documents are read whole, so splitting them into columns would only cost time on both sides.
 _WHOLE_VARIANTS = {"spark.sql.variant.inferShreddingSchema": "false"}
 _CREATING_DATABASE = Lock()
-_DRAFT = "_draft_"
+_DRAFT, _VERSION = "_draft_", "_version_"
+_FOLDERS_BY, _RANGE_KEY = "carrel.folders_by", "carrel.range_key"
+_SMALLEST_KEY = -(2**63)
 _SNAPSHOT = re.compile(r"(.*)/(\d{8}T\d{12}-[0-9a-f]{8})")
 
 
@@ -75,11 +81,14 @@ class Warehouse:
             raise ValueError(f"{database!r} is not a valid database name")
         return Layer(self.spark, database, f"{self.root}/{name.lower()}")
 
+    def layers(self) -> list[Layer]:
+        """The layers that have been written to."""
+        databases = [row[0] for row in self.spark.sql(f"SHOW DATABASES LIKE '{self.name}_*'").collect()]
+        return [self.layer(database[len(self.name) + 1 :]) for database in databases]
+
     def superseded_snapshots(self) -> list[str]:
         """The folders of replaced contents, for a retention job to expire once no reader needs them."""
-        databases = [row[0] for row in self.spark.sql(f"SHOW DATABASES LIKE '{self.name}_*'").collect()]
-        layers = [self.layer(database[len(self.name) + 1 :]) for database in databases]
-        locations = [layer.table(name).location() for layer in layers for name in layer.table_names()]
+        locations = [layer.table(name).location() for layer in self.layers() for name in layer.table_names()]
         in_use = [match.groups() for location in locations if (match := _SNAPSHOT.match(location or ""))]
         oldest_in_use = dict(sorted(in_use, reverse=True))
         return sorted(
@@ -143,6 +152,9 @@ class Layer:
     def load_table(self, name: str) -> LoadTable:
         return LoadTable(self, name)
 
+    def ranged_table(self, name: str, key: str) -> RangedTable:
+        return RangedTable(self, name, key)
+
     def has(self, table: str) -> bool:
         return self.table(table).exists()
 
@@ -155,10 +167,11 @@ class Layer:
             return []
         listing = self.spark.sql(f"SHOW TABLES IN {self.database}").collect()
         names = [row.tableName.lower() for row in listing if not row.isTemporary]
-        return sorted(name for name in names if not name.startswith(_DRAFT))
+        return sorted({name.removeprefix(_DRAFT) for name in names if _VERSION not in name})
 
     def create_view(self, name: str, query: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table(name).identifier} AS {query}")
+        """Define a view, or redefine it in one step, which ``CREATE OR REPLACE`` is not in every catalog."""
+        self.spark.sql(f"{'ALTER' if self.has(name) else 'CREATE'} VIEW {self.table(name).identifier} AS {query}")
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream that writes to this layer keeps its progress."""
@@ -177,7 +190,16 @@ class CatalogTable:
         self.folder = f"{layer.folder}/{name}"
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.identifier)
+        """Whether the table is in the catalog. A redefinition that was stopped halfway is finished first."""
+        if self.spark.catalog.tableExists(self.identifier):
+            return True
+        if not self.spark.catalog.tableExists(self._draft().identifier):
+            return False
+        self._draft()._alter(f"RENAME TO {self.identifier}")
+        return True
+
+    def _draft(self) -> CatalogTable:
+        return CatalogTable(self.layer, _DRAFT + self.name)
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
         """Write rows to a new folder of this table, counting them on the way."""
@@ -235,30 +257,45 @@ class CatalogTable:
         """Keep a value with the table. Properties outlive replacements of the contents."""
         self._alter(f"SET TBLPROPERTIES ({sql_literal(key)} = {sql_literal(value)})")
 
-    def _define(self, schema: StructType, location: str, partition_by: Sequence[str], fill: str | None = None) -> None:
+    def forget(self) -> None:
+        """Take the table out of the catalog. Its files stay."""
+        self._require_external(self._describe())
+        self.spark.sql(f"DROP TABLE {self.identifier}")
+
+    def _require_external(self, description: dict) -> None:
+        if description.get("type", "EXTERNAL") != "EXTERNAL":
+            raise JobError(f"{self.identifier} is not an external table; dropping it could lose data")
+
+    def _define(
+        self,
+        schema: StructType,
+        location: str,
+        layout: str,
+        fill: str | None = None,
+        properties: Mapping[str, str] | None = None,
+    ) -> None:
         """Create the catalog entry, or swap in a new one that keeps the old one's comments and properties.
 
-        ``fill`` is the ``ALTER TABLE`` clause that registers partitions. During a swap the name is unknown for
-        an instant, but it never stands for a table that is empty or incomplete.
+        ``fill`` is the ``ALTER TABLE`` clause that registers partitions. Only a change of columns or of layout needs
+        a swap. During one the name is unknown for an instant, or after a stop until ``exists`` is next called, but it
+        never stands for a table that is empty or incomplete.
         """
         self.layer.create()
         old = self._describe() if self.exists() else {}
-        if old.get("type", "EXTERNAL") != "EXTERNAL":
-            raise JobError(f"{self.identifier} is not an external table; redefining it could lose data")
+        self._require_external(old)
         comments = {column["name"].lower(): column.get("comment") for column in old.get("columns", [])}
         columns = ", ".join(
             f"{sql_name(field.name)} {field.dataType.simpleString()}{_comment_clause(comments.get(field.name.lower()))}"
             for field in schema
         )
-        partitions = ", ".join(map(sql_name, partition_by))
-        layout = f"PARTITIONED BY ({partitions})" if partitions else "OPTIONS (recursiveFileLookup 'true')"
-
-        new = CatalogTable(self.layer, f"{_DRAFT}{uuid4().hex}") if old else self
+        new = self._draft() if old else self
+        if old and self.spark.catalog.tableExists(new.identifier):
+            new.forget()
         self.spark.sql(
             f"CREATE TABLE {new.identifier} ({columns}) USING parquet {layout} "
             f"LOCATION {sql_literal(location)}{_comment_clause(old.get('comment'))}"
         )
-        for key, value in old.get("table_properties", {}).items():
+        for key, value in {**old.get("table_properties", {}), **(properties or {})}.items():
             new.set_property(key, value)
         if fill:
             new._alter(fill)
@@ -276,7 +313,11 @@ class Table(CatalogTable):
 
     def read(self) -> DataFrame:
         """The present contents. The DataFrame keeps them even after the table is replaced."""
-        return self.spark.table(self.identifier)
+        if not self.exists():
+            raise JobError(f"There is no table {self.identifier}")
+        rows = self.spark.table(self.identifier)
+        # Any partition filter makes Spark size the table by its files instead of assuming it is huge.
+        return rows.where(f"{KEY_RANGE} IS NOT NULL").drop(KEY_RANGE) if KEY_RANGE in rows.columns else rows
 
     def length_limits(self) -> dict[str, int]:
         """The most characters that columns may hold. Any write with a longer value fails; none is cut."""
@@ -295,12 +336,17 @@ class Table(CatalogTable):
 
     def publish(self, staged: Staged) -> None:
         """Make staged rows the table's contents, creating it or following a change of schema."""
-        same_columns = self.exists() and self.read().schema.simpleString() == staged.schema.simpleString()
-        if same_columns and not staged.partition_by and not self._is_partitioned():
+        # Spark discovers the folders of an unpartitioned table on reading, so one new location replaces them all.
+        in_files = [name for name in staged.schema.names if name not in staged.partition_by]
+        schema, folders_by = staged.only(*in_files, *staged.partition_by).schema, ",".join(staged.partition_by)
+        same_columns = self.exists() and self.spark.table(self.identifier).schema.simpleString() == schema.simpleString()
+        old_folders_by = self.properties().get(_FOLDERS_BY, "") if self.exists() else ""
+        if same_columns and old_folders_by == folders_by:
             self._alter(f"SET LOCATION {sql_literal(staged.location)}")
             return
-        fill = "RECOVER PARTITIONS" if staged.partition_by else None
-        self._define(staged.schema, staged.location, staged.partition_by, fill)
+        layout = "" if folders_by else "OPTIONS (recursiveFileLookup 'true')"
+        changed = {_FOLDERS_BY: folders_by} if folders_by != old_folders_by else None
+        self._define(schema, staged.location, layout, properties=changed)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Create the table or replace its contents, and give the number of rows."""
@@ -316,19 +362,103 @@ class Table(CatalogTable):
         """
         if not self.exists():
             return self.replace(rows)
-        if self._is_partitioned():
+        description = self._describe()
+        properties = description.get("table_properties", {})
+        if properties.get(_FOLDERS_BY):
             raise ValueError(f"{self.identifier} is partitioned and can only be replaced")
         stored = self.read()
         if unknown := set(map(str.lower, rows.columns)) - set(map(str.lower, stored.columns)):
             raise ValueError(f"{self.identifier} has no column {', '.join(sorted(unknown))}")
+        if "partition_columns" in description:
+            added = materialize(rows.to(stored.schema), "appended")
+            self.layer.ranged_table(self.name, properties[_RANGE_KEY]).update(added, added.unionByName)
+            return added.count()
         staged = self.stage(rows.to(stored.schema))
         if staged.rows:
             move(self.spark, staged.location, f"{self.location()}/{new_load_id()}")
             self.spark.catalog.refreshTable(self.identifier)
         return staged.rows
 
-    def _is_partitioned(self) -> bool:
-        return "partition_columns" in self._describe()
+
+class RangedTable(Table):
+    """A table for frequent small updates: it is partitioned by ranges of ``key``, a non-null bigint SQL expression.
+
+    A partition is named by the first key of its range. An update reads and replaces only the ranges that it touches,
+    one after another, so it must be safe to repeat after a stop. The table is cut into ranges by its first update,
+    and anew whenever they have grown too large.
+    """
+
+    def __init__(self, layer: Layer, name: str, key: str):
+        super().__init__(layer, name)
+        self.key = key
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The ranges in which the rows of ``keys`` belong."""
+        return self._read_ranges(self._ranges_of(keys))
+
+    def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace ``read_around(keys)`` by what ``change`` makes of it, which may add or remove only those keys."""
+        ranges = self._ranges_of(keys)
+        if ranges == []:
+            return
+        stored = self._read_ranges(ranges)
+        if ranges is None or input_bytes(stored) > 4 * RANGE_BYTES * len(ranges):
+            self._lay_out(change(self.read()), self.read())
+        else:
+            self.publish(self._stage_ranges(change(stored).to(stored.schema), ranges), ranges)
+
+    def upsert(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Replace the rows that match ``keys`` by ``rows``, creating the table if need be."""
+        if self.exists():
+            self.update(keys, lambda stored: replace_keys(stored, keys, rows))
+        else:
+            self._lay_out(rows, keys)
+
+    def publish(self, staged: Staged, ranges: Sequence[int] | None = None) -> None:
+        """Make staged ranges the contents of the given ranges, or of the whole table."""
+        if staged.partition_by != (KEY_RANGE,):
+            super().publish(staged)
+        elif ranges is None:
+            folders = subfolders(self.spark, staged.location)
+            added = (f"PARTITION ({path.rpartition('/')[2]}) LOCATION {sql_literal(path)}" for path in folders)
+            layout, fill = f"PARTITIONED BY ({KEY_RANGE})", f"ADD {' '.join(added)}"
+            self._define(staged.schema, staged.location, layout, fill, {_RANGE_KEY: self.key})
+        else:
+            for first in ranges:
+                location = sql_literal(f"{staged.location}/{KEY_RANGE}={first}")
+                self._alter(f"PARTITION ({KEY_RANGE} = {first}) SET LOCATION {location}")
+
+    def _range_of(self, firsts: Sequence[int]) -> Column:
+        """A binary search for the last of the sorted ``firsts`` that is not above the key."""
+        bounds = f"array({', '.join(f'{first}L' for first in firsts)})"
+        steps = ", ".join(str(2**bit) for bit in reversed(range(len(firsts).bit_length())))
+        step = f"(at, step) -> IF(get({bounds}, at + step) <= {self.key}, at + step, at)"
+        return F.expr(f"aggregate(array({steps}), 0, {step}, at -> {bounds}[at])")
+
+    def _ranges_of(self, keys: DataFrame) -> list[int] | None:
+        if not self.exists() or KEY_RANGE not in self.spark.table(self.identifier).columns:
+            return None
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
+        firsts = sorted(int(name.partition("=")[2]) for (name,) in partitions)
+        return sorted(first for (first,) in keys.select(self._range_of(firsts)).distinct().collect())
+
+    def _read_ranges(self, ranges: Sequence[int] | None) -> DataFrame:
+        if ranges is None:
+            return self.read()
+        return self.spark.table(self.identifier).where(F.col(KEY_RANGE).isin(list(ranges))).drop(KEY_RANGE)
+
+    def _stage_ranges(self, rows: DataFrame, firsts: Sequence[int]) -> Staged:
+        staged = self.stage(rows.withColumn(KEY_RANGE, self._range_of(firsts)).hint("rebalance", KEY_RANGE), [KEY_RANGE])
+        for first in firsts:
+            make_folder(self.spark, f"{staged.location}/{KEY_RANGE}={first}")
+        return staged
+
+    def _lay_out(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Publish rows as the whole table, in ranges that would split ``keys`` evenly."""
+        count = max(FEWEST_RANGES, input_bytes(keys) // RANGE_BYTES)
+        shares = ", ".join(f"{part / count}D" for part in range(1, count))
+        cuts = keys.selectExpr(f"percentile_approx({self.key}, array({shares}), {20 * count})").first()[0]
+        self.publish(self._stage_ranges(rows, sorted({_SMALLEST_KEY, *(cuts or [])})))
 
 
 class LoadTable(CatalogTable):
@@ -339,7 +469,6 @@ class LoadTable(CatalogTable):
 
     def read(self) -> DataFrame:
         """All loads."""
-        # Any partition filter makes Spark size the table by its files instead of assuming it is huge.
         return self._read_where(f"{LOAD_ID} IS NOT NULL")
 
     def read_load(self, load_id: str) -> DataFrame:
@@ -352,15 +481,15 @@ class LoadTable(CatalogTable):
         return self.exists() and bool(self.spark.sql(f"SHOW PARTITIONS {self.identifier} {which}").head())
 
     def create(self, schema: StructType, fill: str | None = None) -> None:
-        """Define the table anew, forgetting any loads that it had."""
-        self._define(StructType(list(schema)).add(LOAD_ID, "string"), self.folder, [LOAD_ID], fill)
+        """Define the table, without loads unless ``fill`` adds one."""
+        self._define(StructType(list(schema)).add(LOAD_ID, "string"), self.folder, f"PARTITIONED BY ({LOAD_ID})", fill)
 
-    def publish(self, staged: Staged, load_id: str, *, replace_all: bool = False) -> None:
-        """Add staged rows as a load, unless its id has landed already; with ``replace_all``, as the only one."""
-        add = f"ADD IF NOT EXISTS PARTITION ({_partition(load_id)}) LOCATION {sql_literal(staged.location)}"
-        if replace_all or not self.exists():
+    def publish(self, staged: Staged, load_id: str) -> None:
+        """Add staged rows as a load, unless its id has landed already."""
+        add = f"ADD PARTITION ({_partition(load_id)}) LOCATION {sql_literal(staged.location)}"
+        if not self.exists():
             self.create(staged.schema, add)
-        else:
+        elif not self.has_load(load_id):
             self._alter(add)
 
     def add_load(self, rows: DataFrame, load_id: str) -> None:
@@ -369,5 +498,22 @@ class LoadTable(CatalogTable):
             self.publish(self.stage(rows), load_id)
 
 
+class ReloadableTable:
+    """A view of one ``LoadTable``, which a single statement can point at another to replace all loads."""
+
+    def __init__(self, layer: Layer, name: str):
+        self.layer, self.view = layer, CatalogTable(layer, name)
+
+    def current(self) -> LoadTable:
+        return self.layer.load_table(re.search(rf"\w+{_VERSION}\w+", self.view._describe()["view_text"])[0])
+
+    def successor(self) -> LoadTable:
+        """A new table that nobody reads until it is passed to ``switch_to``."""
+        return self.layer.load_table(f"{self.view.name}{_VERSION}{new_load_id().replace('-', '_').lower()}")
+
+    def switch_to(self, loads: LoadTable) -> None:
+        self.layer.create_view(self.view.name, f"SELECT * FROM {loads.identifier} WHERE {LOAD_ID} IS NOT NULL")
+
+
 def _partition(load_id: str) -> str:
     return f"{LOAD_ID} = {sql_literal(load_id)}"

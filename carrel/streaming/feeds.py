@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carrel.model import TableSpec
+from carrel.runtime.scratch import temporary_scratch
 from carrel.sources.landing import folder_stream
-from carrel.sources.warehouse import Layer
+from carrel.sources.warehouse import Layer, LoadTable, RangedTable
 
 
 def read_feed(spark: SparkSession, folder: str, spec: TableSpec, max_files_per_batch: int | None = None) -> DataFrame:
@@ -27,7 +29,8 @@ def drain(stream: DataFrame, layer: Layer, name: str, handle: Callable[[DataFram
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         try:
-            handle(batch, f"{name}-{batch_id:08d}")
+            with temporary_scratch():
+                handle(batch, f"{name}-{batch_id:08d}")
         except Exception as error:
             errors.append(error)
             raise
@@ -39,3 +42,17 @@ def drain(stream: DataFrame, layer: Layer, name: str, handle: Callable[[DataFram
         if errors:
             raise errors[0] from None
         raise
+
+
+def add_once(totals: RangedTable, journal: LoadTable, load_id: str, increments: DataFrame, key: Sequence[str]) -> None:
+    """Add a batch's increments to stored totals by a non-null key, once however often the batch is replayed.
+
+    The new totals are first recorded in ``journal``, and then only copied.
+    """
+    if not journal.has_load(load_id):
+        if totals.exists():
+            keys = increments.select(*key).distinct()
+            increments = increments.unionByName(totals.read_around(keys).join(keys, list(key), "left_semi"))
+        sums = [F.sum(name).alias(name) for name in increments.columns if name not in key]
+        journal.add_load(increments.groupBy(*key).agg(*sums), load_id)
+    totals.upsert(journal.read_load(load_id).select(*key), journal.read_load(load_id))

@@ -10,9 +10,10 @@ from carrel.jobs.fees import settle
 from carrel.operators.joins import lookup
 from carrel.plans.penalties import BY_ARRIVAL, REQUEST_KEY
 from carrel.sources.warehouse import Layer
-from carrel.streaming.feeds import drain
+from carrel.streaming.feeds import add_once, drain
 
 FIRST_SIGHTINGS = "request_sightings"
+KNOWN_REQUESTS = "known_requests"
 HOURLY_CHANGES = "hourly_request_changes"
 HOURLY_REQUESTS = "hourly_requests"
 
@@ -26,24 +27,20 @@ def count_hourly_requests(layer: Layer, requests: DataFrame, penalties: DataFram
     """Keep ``hourly_requests``: deliveries, new, repeated and late requests and unknown penalties per hour.
 
     A redelivery must be recognised however late it comes, so no watermark could ever drop state. The
-    requests seen so far are kept in an append-only table instead of executor memory. Each batch appends its
-    changes to the hourly counts, and ``hourly_requests`` is the view that adds them up.
+    requests seen so far are kept in a table instead of executor memory. A batch records its changes first, and
+    then reads and rewrites only the key ranges that they concern, which it can do again after a stop.
     """
-    sightings, hourly = layer.load_table(FIRST_SIGHTINGS), layer.load_table(HOURLY_CHANGES)
+    sightings, changes = layer.load_table(FIRST_SIGHTINGS), layer.load_table(HOURLY_CHANGES)
+    known = layer.ranged_table(KNOWN_REQUESTS, "coalesce(request.request_id, 0)")
+    hourly = layer.ranged_table(HOURLY_REQUESTS, "bigint(unix_date(date(hour_start)))")
 
     def count(batch: DataFrame, load_id: str) -> None:
         if not sightings.has_load(load_id):
-            known = sightings.read() if sightings.exists() else None
-            sightings.add_load(_first_sightings(batch, known, penalties), load_id)
-        hourly.add_load(_hourly_changes(batch, sightings.read_load(load_id)), load_id)
-        if not layer.has(HOURLY_REQUESTS):
-            layer.create_view(
-                HOURLY_REQUESTS,
-                f"""SELECT hour_start, sum(deliveries) AS deliveries, sum(new_requests) AS new_requests,
-                        sum(deliveries - new_requests) AS redeliveries, sum(late_requests) AS late_requests,
-                        sum(unknown_penalty) AS unknown_penalty
-                    FROM {hourly.identifier} GROUP BY hour_start""",
-            )
+            nearby = known.read_around(batch.select(F.struct(*REQUEST_KEY).alias("request"))) if known.exists() else None
+            sightings.add_load(_first_sightings(batch, nearby, penalties), load_id)
+        sighted = sightings.read_load(load_id)
+        known.upsert(sighted.select("request"), sighted.drop("replaces"))
+        add_once(hourly, changes, load_id, _hourly_increments(batch, sighted), ["hour_start"])
 
     drain(requests, layer, "hourly", count)
 
@@ -52,7 +49,8 @@ def _first_sightings(batch: DataFrame, known: DataFrame | None, penalties: DataF
     """The batch's requests that are new, or received earlier than was known. Those ``replace`` a sighting."""
     request, sighting = F.struct(*REQUEST_KEY).alias("request"), F.struct("received_at", "is_unknown")
     earliest = batch.groupBy(*REQUEST_KEY).agg(F.min("received_at").alias("received_at"))
-    ids = penalties.selectExpr("id AS penalty_id", "TRUE AS exists")
+    named = F.col("id").between(*batch.agg(F.min("penalty_id"), F.max("penalty_id")).first())
+    ids = penalties.where(named).selectExpr("id AS penalty_id", "TRUE AS exists")
     arrived = (
         lookup(earliest, ids, "penalty_id", "left", keys_from=batch)
         .withColumn("is_unknown", F.isnull("exists"))
@@ -63,18 +61,17 @@ def _first_sightings(batch: DataFrame, known: DataFrame | None, penalties: DataF
     return arrived.join(before, "request", "left").where("replaces IS NULL OR received_at < replaces.received_at")
 
 
-def _hourly_changes(batch: DataFrame, sightings: DataFrame) -> DataFrame:
+def _hourly_increments(batch: DataFrame, sightings: DataFrame) -> DataFrame:
     signed = sightings.selectExpr(
         "request.payment_date",
         "stack(2, received_at, is_unknown, 1, replaces.received_at, replaces.is_unknown, -1) AS (at, unknown, sign)",
     ).where("at IS NOT NULL")
-    changes = signed.selectExpr(
-        "at",
+    increments = signed.selectExpr(
+        "at AS hour_start",
         "0 AS deliveries",
         "sign AS new_requests",
+        "-sign AS redeliveries",
         "IF(payment_date < date(at), sign, 0) AS late_requests",
         "IF(unknown, sign, 0) AS unknown_penalty",
-    ).union(batch.selectExpr("received_at", "1", "0", "0", "0"))
-    return changes.groupBy(hour_start("at").alias("hour_start")).agg(
-        *[F.expr(f"sum({name}) AS {name}") for name in changes.columns[1:]]
-    )
+    ).union(batch.selectExpr("received_at", "1", "0", "1", "0", "0"))
+    return increments.withColumn("hour_start", hour_start("hour_start"))

@@ -10,48 +10,62 @@ from pyspark.sql import functions as F
 from carrel.functions.times import time_stamp
 from carrel.jobs.review_store import ReviewStore
 from carrel.jobs.run_log import Run
-from carrel.operators.changes import replace_keys
-from carrel.operators.joins import lookup
 from carrel.plans import reviews
 from carrel.runtime.scratch import materialize
-from carrel.runtime.sizing import spread
+from carrel.runtime.sizing import gather, spread
 from carrel.sources import landing
-from carrel.sources.warehouse import Warehouse
-from carrel.streaming.feeds import drain
+from carrel.sources.warehouse import Warehouse, new_load_id
+from carrel.streaming.feeds import add_once, drain
 
 STREAMED_FLAT_REVIEWS = "streamed_flat_reviews"
 UNFLATTENED_FILES = "unflattened_files"
 RATING_CHANGES = "rating_changes"
+RATING_DAY_CHANGES = "rating_day_changes"
+RATED_VERSIONS = "rated_versions"
+RATING_DAYS = "rating_days"
 BOOK_RATINGS = "book_ratings"
 
 _RATING_COLUMNS = ("book_id", "rating", "submitted_at", *reviews.EXPORT_ORDER)
 
 
 def ingest_then_refresh(
-    warehouse: Warehouse, folder: str, scheduled_time: datetime | None = None, *, strict: bool = False
+    warehouse: Warehouse,
+    folder: str,
+    scheduled_time: datetime | None = None,
+    *,
+    strict: bool = False,
+    strict_types: bool = False,
+    audit: bool = False,
 ) -> None:
     """The hourly job: load the landing folder's new files, then rebuild the flat table.
 
-    A scheduler passes its ``scheduled_time``; a manual run leaves it out. Both steps go to the run log, and
-    the second runs only if the first succeeds. All new files form one batch, so with ``strict`` one broken
-    file holds back the whole run until it is repaired.
+    A scheduler passes its ``scheduled_time``; a manual run leaves it out. Each step goes to the run log, and runs
+    only if the one before succeeded. The stream names each file once, so its batch is joined by the files that it
+    cannot see and by those that were set aside, which may have been completed since. They all form one load, so with
+    ``strict`` one broken file holds back the whole run until it is repaired. A value that does not convert is null,
+    unless ``strict_types`` makes it fail the rebuild. ``audit`` adds a closing check of the flat table.
     """
     spark, store, run = warehouse.spark, ReviewStore(warehouse), Run(warehouse, scheduled_time=scheduled_time)
+    unstreamed, reports = landing.list_unstreamed(spark, folder, also=store.broken_files()), []
 
-    def load(files: DataFrame, _load_id: str) -> None:
-        store.load(files.unionByName(landing.empty_files(spark, folder)), strict=strict)
+    def load(arrived: DataFrame, _load_id: str) -> None:
+        reports.append(store.load_listed(unstreamed.unionByName(gather(arrived)), folder, strict=strict))
 
     with run.step("ingest"):
-        drain(landing.stream_files(spark, folder), warehouse.reviews, "ingest", load)
+        drain(landing.stream_listing(spark, folder), warehouse.reviews, "ingest", load)
+        if not reports:
+            store.load_listed(unstreamed, folder, strict=strict)
     with run.step("flatten"):
-        store.refresh_flat(strict=strict)
+        store.refresh_flat(strict=strict_types)
+    if audit:
+        with run.step("audit"):
+            store.audit(strict=True)
 
 
 def flatten_arrivals(warehouse: Warehouse, files: DataFrame) -> None:
     """Append the flat rows of a stream of files to ``streamed_flat_reviews``, without a rebuild.
 
-    Broken files are listed in the quarantine table ``unflattened_files``. A stream over a landing folder never
-    holds the empty ones, which only the ingest jobs report.
+    Broken files are listed in the quarantine table ``unflattened_files``, with the ``reason`` 'broken'.
     """
     flat = warehouse.reviews.load_table(STREAMED_FLAT_REVIEWS)
     broken = warehouse.quarantine.load_table(UNFLATTENED_FILES)
@@ -59,41 +73,63 @@ def flatten_arrivals(warehouse: Warehouse, files: DataFrame) -> None:
     def append(batch: DataFrame, load_id: str) -> None:
         records = reviews.reviews(reviews.file_records(spread(batch, "file_name")), keep_empty=True)
         rows = reviews.by_tag(records.where("review_index IS NOT NULL OR NOT is_sound"))
-        good, bad = flat.stage_split(rows.withColumn("flattened_at", time_stamp()), "NOT is_sound")
-        broken.publish(bad.only("file_name", "modified_at"), load_id)
+        stamped = rows.withColumns({"flattened_at": time_stamp(), "reason": F.lit("broken")})
+        good, bad = flat.stage_split(stamped, "NOT is_sound")
+        broken.publish(bad.only("file_name", "modified_at", "reason"), load_id)
         flat.publish(good.only(*reviews.FLAT_POSITION, *reviews.FLAT_COLUMNS, "flattened_at"), load_id)
 
     drain(files, warehouse.reviews, "flatten", append)
 
 
+def flatten_landing(warehouse: Warehouse, folder: str) -> None:
+    """``flatten_arrivals`` of a landing folder. Files that no stream holds are listed as 'empty' or 'hidden_name'."""
+    flatten_arrivals(warehouse, landing.stream_files(warehouse.spark, folder))
+    unflattened = warehouse.quarantine.load_table(UNFLATTENED_FILES)
+    missed = landing.list_unstreamed(warehouse.spark, folder).selectExpr(
+        "file_name", "modified_at", "IF(size_bytes = 0, 'empty', 'hidden_name') AS reason"
+    )
+    staged = unflattened.stage(missed.subtract(unflattened.read()) if unflattened.exists() else missed)
+    if staged.rows:
+        unflattened.publish(staged, new_load_id())
+
+
 def track_book_ratings(warehouse: Warehouse, files: DataFrame) -> None:
     """Keep ``book_ratings`` up to date from a stream of files, in whatever order they come.
 
-    Each batch appends to ``rating_changes`` the versions that it makes current, with sign 1, and those that
-    they replace, with sign -1. Only the books named in those changes are summed up again.
+    The state is each review's current version, and each book's sums per day, which let an edit take back its latest
+    date. A batch first records what it changes in both, and then applies that to the key ranges concerned, which it
+    can do again after a stop. So its cost follows its own size and not that of the history.
     """
-    changes, ratings = warehouse.reviews.load_table(RATING_CHANGES), warehouse.reviews.table(BOOK_RATINGS)
+    layer, by_book = warehouse.reviews, "xxhash64(book_id)"
+    changes, day_changes = layer.load_table(RATING_CHANGES), layer.load_table(RATING_DAY_CHANGES)
+    versions = layer.ranged_table(RATED_VERSIONS, "xxhash64(review_id)")
+    days, ratings = layer.ranged_table(RATING_DAYS, by_book), layer.ranged_table(BOOK_RATINGS, by_book)
 
     def update(batch: DataFrame, load_id: str) -> None:
         if not changes.has_load(load_id):
-            versions = reviews.reviews(reviews.documents(spread(batch, "file_name")))
-            arrived = reviews.current_reviews(versions, *_RATING_COLUMNS)
-            if changes.exists():
-                changes.add_load(_rating_changes(materialize(arrived, "versions"), changes.read()), load_id)
-            else:
-                changes.add_load(arrived.withColumn("sign", F.lit(1)), load_id)
-        touched = changes.read_load(load_id).select("book_id").distinct()
-        summed = _sum_ratings(changes.read(), touched)
-        ratings.replace(replace_keys(ratings.read(), touched, summed) if ratings.exists() else summed)
-
-    drain(files, warehouse.reviews, "ratings", update)
-
-
-def _rating_changes(arrived: DataFrame, history: DataFrame) -> DataFrame:
-    """The signed changes that the arrived versions make. One older than the known version makes none."""
-    concerned = history.where("sign = 1").join(arrived.select("review_id"), "review_id", "left_semi")
+            arrived = reviews.reviews(reviews.documents(spread(batch, "file_name")))
+            arrived = materialize(reviews.current_reviews(arrived, *_RATING_COLUMNS), "versions")
+            known = versions.read_around(arrived) if versions.exists() else arrived.limit(0)
+            changes.add_load(_rating_changes(arrived, known), load_id)
+        changed = changes.read_load(load_id)
+        versions.upsert(changed.select("review_id"), changed.where("sign = 1").drop("sign"))
+
+        rated = changed.where(f"book_id IS NOT NULL AND {reviews.HAS_RATING}")
+        increments = rated.selectExpr(
+            "book_id", "struct(submitted_at) AS day", "sign AS reviews", "sign * rating AS rating_sum"
+        )
+        add_once(days, day_changes, load_id, increments, ["book_id", "day"])
+        books = day_changes.read_load(load_id).select("book_id").distinct()
+        ratings.upsert(books, _sum_ratings(days.read_around(books).join(books, "book_id", "left_semi")))
+
+    drain(files, layer, "ratings", update)
+
+
+def _rating_changes(arrived: DataFrame, versions: DataFrame) -> DataFrame:
+    """The versions that become current, with ``sign`` 1, and those that they replace, with -1."""
+    concerned = versions.join(arrived.select("review_id"), "review_id", "left_semi")
     columns, order = ", ".join(_RATING_COLUMNS), ", ".join(reviews.EXPORT_ORDER)
-    known = reviews.current_reviews(concerned, *_RATING_COLUMNS).selectExpr(
+    known = concerned.selectExpr(
         "review_id", f"struct({columns}, -1 AS sign) AS retraction", f"struct({order}) AS known_version"
     )
     return (
@@ -105,17 +141,10 @@ def _rating_changes(arrived: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def _sum_ratings(changes: DataFrame, books: DataFrame) -> DataFrame:
-    """Netting per day first is what lets a retraction take back a book's latest date."""
-    days = (
-        lookup(changes.where(reviews.HAS_RATING), books, "book_id", "left_semi")
-        .groupBy("book_id", "submitted_at")
-        .agg(F.expr("sum(sign) AS reviews"), F.expr("sum(sign * rating) AS rating_sum"))
-        .where("reviews > 0")
-    )
-    return days.groupBy("book_id").agg(
+def _sum_ratings(days: DataFrame) -> DataFrame:
+    return days.where("reviews > 0").groupBy("book_id").agg(
         F.expr("sum(reviews) AS reviews"),
         F.expr("sum(rating_sum) AS rating_sum"),
         F.expr("sum(rating_sum) / sum(reviews) AS avg_rating"),
-        F.expr("max(submitted_at) AS last_submitted_at"),
+        F.expr("max(day.submitted_at) AS last_submitted_at"),
     )

@@ -9,8 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from carrel.jobs.fees import issue_penalties
-from carrel.jobs.loading import with_defaults
+from carrel.jobs.loading import ConstraintError, with_defaults
+from carrel.jobs.upkeep import backfill_phones
 from carrel.model import PENALTIES, TABLES
+from carrel.plans.quality import bad_row_counts
 from carrel.runtime.scratch import materialize
 from carrel.runtime.session import run_concurrently
 from carrel.sources.tables import small_table
@@ -26,8 +28,12 @@ class StandInLibrary:
     seed: int
     today: date
 
-    def write_all(self, units: int) -> None:
-        """All eleven tables, at ``units`` times the size of a small branch library."""
+    def write_all(self, units: int) -> DataFrame:
+        """All eleven tables, at ``units`` times the size of a small branch library.
+
+        Late returns get their penalties and all users a phone. Gives the ``bad_row_counts`` of what was written, or
+        raises ``ConstraintError`` if there are any.
+        """
         read = self.layer.read
         self.write_dimensions(units)
         self.write_book_links(read("books"), read("authors"), read("categories"))
@@ -35,6 +41,11 @@ class StandInLibrary:
         self.write_loans(units * tables.ROWS_PER_UNIT["loans"], read("copies"), read("users"), read("librarians"))
         self.layer.table(PENALTIES.name).replace(small_table(self.layer.spark, [], PENALTIES.schema))
         issue_penalties(self.layer, read("loans"), self.today)
+        backfill_phones(self.layer.table("users"), self.seed)
+        report = materialize(bad_row_counts({name: read(name) for name in TABLES}), "stand-in-check")
+        if broken := report.where("bad_rows > 0").first():
+            raise ConstraintError(f"{broken.bad_rows} made-up rows of {broken.table_name} break a declared rule")
+        return report
 
     def write_dimensions(self, units: int) -> None:
         """The five tables that have no parent."""

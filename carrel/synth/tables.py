@@ -34,17 +34,17 @@ MAX_DAYS_LATE = 20
 
 # The ranges that values are drawn from, with both ends included. Ages are in days.
 YEAR = 365
-AUTHOR_AGE = (30 * YEAR, 90 * YEAR)
-AGE_AT_DEATH = (60 * YEAR, 85 * YEAR)
-USER_AGE = (14 * YEAR, 80 * YEAR)
-ACCOUNT_AGE = (1, 6 * YEAR)
-DAYS_EMPLOYED = (30, 8 * YEAR)
-COPY_AGE = (30, 10 * YEAR)
-RELEASE_YEARS = (1990, 2025)
-PAGE_COUNTS = (120, 620)
-REPLACEMENT_CENTS = (800, 4500)
-AISLES = "ABCDEF"
-BAYS = (1, 12)
+AUTHOR_AGE = (24 * YEAR, 105 * YEAR)
+AGE_AT_DEATH = (52 * YEAR, 97 * YEAR)
+USER_AGE = (11 * YEAR, 88 * YEAR)
+ACCOUNT_AGE = (3, 9 * YEAR)
+DAYS_EMPLOYED = (14, 15 * YEAR)
+COPY_AGE = (7, 12 * YEAR)
+RELEASE_YEARS = (1972, 2024)
+PAGE_COUNTS = (64, 880)
+REPLACEMENT_CENTS = (650, 7200)
+FLOORS = ("Basement", "Ground floor", "Gallery")
+CASES = (1, 40)
 
 ROWS_PER_TASK = 2_000_000
 
@@ -199,7 +199,7 @@ def copies(spark: SparkSession, edition_count: int, seed: int, today: date) -> D
         )
     )
     draws = Draws(seed, "id")
-    shelf = F.format_string("Aisle %s, bay %d", draws.pick("aisle", AISLES), draws.between("bay", *BAYS))
+    shelf = F.format_string("%s, case %d", draws.pick("floor", FLOORS), draws.between("case", *CASES))
     return placed.select(
         "id",
         "edition_id",

@@ -11,7 +11,7 @@ FAMILY_NAMES = (
 TOWNS = ("Puerto Almena", "San Telmo del Alto", "Valdecierzo", "Eastmere", "Harrowgate Falls", "Low Tarn")
 COUNTRIES = ("Argentina", "Canada", "Chile", "Colombia", "Ireland", "Mexico", "Spain", "United States")
 PUBLISHERS = ("Ediciones Candil", "Tinta Austral", "Casa Lumbral", "Heron & Finch", "Larkspur Press", "Northlight")
-STAFF_ROLES = ("assistant", "coordinator", "senior librarian")
+STAFF_ROLES = ("circulation desk", "cataloguer", "branch manager")
 
 CATEGORY_NAMES = (
     "Biography", "Children", "Comics", "Cooking", "Crime", "Drama", "Fantasy", "History",

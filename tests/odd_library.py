@@ -168,4 +168,6 @@ def _review_files(random: Random) -> list[tuple]:
 
 def write_odd_library(folder: Path, seed: int = 1) -> str:
     random = Random(seed)
-    return write_tables(folder, {**_catalog(random), **_lending(random), "review_files": _review_files(random)})
+    tables = {**_catalog(random), **_lending(random), "review_files": _review_files(random)}
+    staff = [(1, "Ben", TODAY, "active", "ben@example.org", None), (3, None, None, "gone", None, "porter")]
+    return write_tables(folder, {**tables, "librarians": staff})

@@ -6,9 +6,11 @@ import json
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from threading import get_ident
 
 import duckdb
 import pyarrow as pa
@@ -16,10 +18,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from carrel.model import OPTIONAL_TABLES, SPECS
+from carrel.model import SPECS
 from carrel.runtime.session import build_session
 from carrel.sources.tables import small_table
-from carrel.sources.warehouse import LoadTable, Table, Warehouse
+from carrel.sources.warehouse import LoadTable, RangedTable, Table, Warehouse
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -56,9 +58,8 @@ def records(folder: str, table: str) -> list[dict]:
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
-    """A data folder of the given tables, in which any other required table is empty."""
-    for name in SPECS.keys() - (OPTIONAL_TABLES - tables.keys()):
-        spec = SPECS[name]
+    """A data folder of the given tables, in which any other table is empty."""
+    for name, spec in SPECS.items():
         schema = pa.schema([(field.name, _ARROW_TYPES[field.type]) for field in spec.fields])
         rows = [dict(zip(spec.columns, row, strict=True)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
@@ -112,17 +113,37 @@ def stop_after(warehouse: Warehouse, table_name: str) -> Iterator[None]:
     def dying(publish: Callable) -> Callable:
         def publish_and_stop(table: Table | LoadTable, *args, **options) -> None:
             publish(table, *args, **options)
-            if table.name == table_name and table.folder.startswith(warehouse.root):
+            if table.name.partition("_version_")[0] == table_name and table.folder.startswith(warehouse.root):
                 raise Stopped
 
         return publish_and_stop
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        for kind in (Table, LoadTable):
+        for kind in (Table, RangedTable, LoadTable):
             patch.setattr(kind, "publish", dying(kind.publish))
         yield
 
 
+def stops_after_each_statement(job: Callable[[], object]) -> Iterator[None]:
+    """Run a job again and again, letting it die after its first, second, ... change to the catalog, until it ends."""
+    run_sql = SparkSession.sql
+    for last in count(1):
+        changes = count(1)
+
+        def run_and_stop(spark: SparkSession, statement: str) -> DataFrame:
+            result = run_sql(spark, statement)
+            if statement.startswith(("CREATE", "ALTER", "DROP")) and next(changes) == last:
+                raise Stopped
+            return result
+
+        with pytest.MonkeyPatch.context() as patch, suppress(Stopped):
+            thread = get_ident()
+            patch.setattr(SparkSession, "sql", lambda *args: (run_and_stop if get_ident() == thread else run_sql)(*args))
+            job()
+            return
+        yield
+
+
 def assert_likely(count: int, draws: int, chance: float) -> None:
     """A count is within five standard deviations of what so many draws should give."""
     assert abs(count - draws * chance) <= 5 * math.sqrt(draws * chance * (1 - chance)) + 1

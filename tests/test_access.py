@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from carrel.errors import JobError
 from carrel.functions.masks import ANALYST, ENGINEER, INTERN, LOADER, MANAGER
 from carrel.jobs import access
 from carrel.jobs.replication import replicate
@@ -64,6 +65,11 @@ def test_hidden_columns_are_not_scanned(spark, small):
     assert "ReadSchema: struct<id:bigint>" in plan
 
 
+def _all_values(warehouse, role: str) -> str:
+    files = Path(warehouse.layer(role).folder.removeprefix("file:")).rglob("*.parquet")
+    return repr([pq.read_table(file).to_pylist() for file in files])
+
+
 def test_published_files_hold_no_hidden_value_and_new_tables_go_to_the_engineer(spark, warehouse, source):
     replicate(source, warehouse.raw, ["users", "penalties"])
     warehouse.raw.table("HOLDS").replace(spark.range(1))
@@ -72,14 +78,34 @@ def test_published_files_hold_no_hidden_value_and_new_tables_go_to_the_engineer(
     assert warehouse.layer(ENGINEER).table_names() == ["holds", "penalties", "users"]
     for role in (ANALYST, MANAGER, INTERN):
         assert warehouse.layer(role).table_names() == ["users"]
-        files = list(Path(warehouse.layer(role).folder.removeprefix("file:")).rglob("*.parquet"))
-        stored = repr([pq.read_table(file).to_pylist() for file in files])
+        stored = _all_values(warehouse, role)
         assert NO_EMAIL in stored and "ada@" not in stored and "5550123" not in stored
         with pytest.raises(access.AccessDeniedError):
             access.published(warehouse, role).read("holds")
     assert tuples(warehouse.raw.read("users")) == CONTACTS
 
 
+def test_a_later_publish_leaves_nothing_in_a_role_folder_that_is_hidden_by_now(warehouse, source):
+    replicate(source, warehouse.raw, ["users", "loans"])
+    access.MaskBindings(warehouse).unbind("users", "email")
+    access.publish(warehouse, grants={INTERN: ["users"], ANALYST: ["users", "loans"]})
+    assert "ada@" in _all_values(warehouse, INTERN)
+
+    access.MaskBindings(warehouse).bind("users", "email", "mask_email")
+    access.publish(warehouse, grants={ANALYST: ["users"], "ROLE_AUDITOR": ["USERS"]})
+    assert not any("ada@" in _all_values(warehouse, role) for role in (INTERN, ANALYST, "ROLE_AUDITOR"))
+    assert access.published(warehouse, "ROLE_AUDITOR").read("users").count() == len(CONTACTS)
+    for role, table in ((INTERN, "users"), (ANALYST, "loans")):
+        assert not warehouse.layer(role).has(table) and not access.role_view(warehouse, role).has(table)
+        with pytest.raises(access.AccessDeniedError):
+            access.published(warehouse, role).read(table)
+
+
+def test_a_role_cannot_take_over_another_layer(warehouse):
+    with pytest.raises(JobError, match="RAW cannot be a role"):
+        access.publish(warehouse, grants={"RAW": ["users"]})
+
+
 def test_bindings_can_be_set_listed_and_removed(warehouse, source):
     replicate(source, warehouse.raw, ["librarians"])
     access.MaskBindings(warehouse).bind("Librarians", "Email", "mask_email")

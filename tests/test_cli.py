@@ -35,6 +35,8 @@ def test_drift_fails_a_load_but_not_a_check(spark, run, small, tmp_path, monkeyp
     run(*from_main)
     assert "PHONE" in run("inventory")
     assert "***-***-****" in run("sql", "SELECT DISTINCT phone FROM users", "--role", "ROLE_PASANTE")
+    run("publish", "--grant", "ROLE_AUDITOR", "users")
+    assert "***-***-****" in run("sql", "SELECT DISTINCT phone FROM users", "--role", "ROLE_AUDITOR")
     assert run("masks", "users", "--unbind", "phone") == "email: mask_email\n"
 
 
@@ -46,6 +48,12 @@ def test_accepting_drift_and_merging(spark, run, small, tmp_path):
     assert "insert" not in run("merge-table", "users", "--source", small)
 
 
+def test_appending_a_delivery_twice(spark, run, small, tmp_path):
+    ParquetFolder(spark, small).read("categories").write.parquet(str(tmp_path / "categories.parquet"))
+    first, second = (run("validated-append", "--source", tmp_path, "--run-id", run_id) for run_id in "ab")
+    assert (first, second) == ("categories: 16 loaded, 0 quarantined\n", "categories: 0 loaded, 16 quarantined\n")
+
+
 def test_review_commands(run, tmp_path):
     landing = tmp_path / "landing"
     assert "There is nothing at" in run("ingest-reviews", "--landing", landing, status=1)
@@ -59,6 +67,8 @@ def test_review_commands(run, tmp_path):
     assert run("merge-reviews", "--landing", landing) == "2 reviews inserted or updated\n"
     release = run("export-reviews", "--output", tmp_path / "export").strip()
     assert run("ingest-reviews", "--landing", release, "--strict") == "1 new files, 0 broken, 1 entries loaded\n"
+    assert "lacks 2 rows" in run("audit-reviews", "--strict", status=1)
+    assert "raw_data" in run("review-inventory")
 
 
 def test_lending_commands(spark, warehouse, run, small, tmp_path):

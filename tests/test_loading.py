@@ -14,7 +14,7 @@ from carrel.plans import quality
 from carrel.plans.people import fill_missing_phones
 from carrel.queries.upkeep import backfill_phones
 from carrel.sources.tables import small_table
-from tests.support import Tables, assert_likely, records, table_of, tuples
+from tests.support import Tables, assert_likely, records, stop_after, table_of, tuples
 
 TODAY = date(2026, 9, 1)
 USER = {"name": "Ada", "registered_at": TODAY, "status": "active"}
@@ -168,3 +168,36 @@ def test_a_second_status_sync_changes_nothing(spark, warehouse):
     loans = table_of(spark, "loans", [{"copy_id": copy} for copy in (1, 1, 3, 9)])
     assert [upkeep.sync_copy_status(table, loans) for _ in range(2)] == [2, 0]
     assert tuples(table.read(), "id", "status") == [(1, "loaned"), (2, "available"), (3, "damaged"), (4, "available")]
+
+
+def test_an_append_is_checked_against_the_stored_rows_and_can_be_repeated(spark, warehouse):
+    lending, quarantine = warehouse.lending, warehouse.quarantine
+    lending.table("users").replace(table_of(spark, "users", [{**USER, "id": 1, "email": "a@example.org"}]))
+    users = [{**USER, "id": id, "email": f"{name}@example.org"} for id, name in ((1, "a"), (2, "b"), (3, "a"))]
+    loans = [{**LOAN, "id": id, "user_id": id} for id in (1, 2, 3)]
+    delivery = {"loans": table_of(spark, "loans", loans), "users": table_of(spark, "users", users)}
+
+    with pytest.raises(ConstraintError, match="loans breaks foreign_key:user_id in 1 rows"):
+        only_good_users = {**delivery, "users": delivery["users"].where("id = 2")}
+        loading.validated_append(only_good_users, lending, quarantine, "may", strict=True)
+    assert lending.read("users").count() == 1
+    with stop_after(warehouse, "unappended_loans"):
+        loading.validated_append(delivery, lending, quarantine, "may")
+    loading.validated_append(delivery, lending, quarantine, "may")
+
+    assert tuples(lending.read("users"), "id") == tuples(lending.read("loans"), "id") == [(1,), (2,)]
+    refused = tuples(loading.refused_rows(quarantine, "users").read(), "id", "violations")
+    assert refused == [(1, ["primary_key", "unique:email"]), (3, ["unique:email"])]
+
+
+def test_a_source_that_is_not_files_is_read_once(spark, warehouse, source):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    source["loans"] = source["loans"].mapInArrow(counted, source["loans"].schema)
+    loading.validated_load(source, warehouse.lending, warehouse.quarantine)
+    assert reads.value == 3

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from carrel.operators import graph, intervals, numbering
+from carrel.operators import graph, intervals, joins, numbering, reach
 from carrel.operators.changes import latest_per_key, update_from
 from carrel.operators.joins import join_many_to_many, lookup
 from carrel.operators.reach import count_reachable
@@ -41,6 +41,13 @@ def test_a_lookup_spreads_a_key_that_holds_a_third_of_the_rows(large_scale):
     assert sum(per_task) == 60_000 and max(per_task) < 2 * 60_000 / 32
 
 
+def test_a_rare_key_is_split_if_it_exceeds_the_bytes_of_a_task(large_scale, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_BYTES", 8 * 40)
+    rows = large_scale.range(200_000).selectExpr("id", "IF(id < 100, 0, id) AS key")
+    salted = joins.Salt(rows, ["key"]).sprinkle(rows)
+    assert salted.groupBy("key", "_salt").count().agg(F.max("count")).first()[0] <= 40
+
+
 def test_a_many_to_many_join_equals_a_plain_join(large_scale):
     left = large_scale.range(200).selectExpr("id AS one", "array(0, 1, id)[int(id % 3)] AS key")
     right = large_scale.range(150).selectExpr("id AS other", "array(1, 2, id)[int(id % 3)] AS key")
@@ -110,6 +117,17 @@ def test_overlapping_pairs_are_found_once(large_scale):
     assert tuples(pairs) == [(a[1], b[1]) for a, b in combinations(rows, 2) if a[0] == b[0] and days[a[1]] & days[b[1]]]
 
 
+def test_overlaps_are_counted_without_pairs(large_scale):
+    table, rows, days = _random_intervals(large_scale)
+    expected = [(a[1], sum(a != b and a[0] == b[0] and bool(days[a[1]] & days[b[1]]) for b in rows)) for a in rows]
+    assert tuples(intervals.count_overlaps(table, "copy"), "id", "overlaps") == expected
+
+    day = "DATE '2026-01-01'"
+    crowded = large_scale.range(300_000).selectExpr("IF(id % 3 = 0, 0, id) AS copy", f"{day} AS start", f"{day} + 1 AS end")
+    counts = intervals.count_overlaps(crowded, "copy").groupBy("overlaps").count()
+    assert tuples(counts) == [(0, 200_000), (99_999, 100_000)]
+
+
 @pytest.mark.parametrize("length", [1, 62, 125])
 def test_coverage_counts_overlapping_days_once(spark, length):
     table, rows, days = _random_intervals(spark)
@@ -136,12 +154,12 @@ def test_reachable_members_are_counted_once(large_scale):
     random = Random(4)
     links = {(random.randrange(30), random.choice([0, random.randrange(12)])) for _ in range(80)}
     members = {(random.choice([0, 1, random.randrange(10)]), random.randrange(60)) for _ in range(200)}
-    reach = {owner: {m for g, m in members if (owner, g) in links} for owner, _ in links}
+    unions = {owner: {m for g, m in members if (owner, g) in links} for owner, _ in links}
     found = count_reachable(
         small_table(large_scale, links, "owner bigint, group bigint"),
         small_table(large_scale, members, "group bigint, member bigint"),
     )
-    assert tuples(found) == sorted((owner, len(reached)) for owner, reached in reach.items() if reached)
+    assert tuples(found) == sorted((owner, len(reached)) for owner, reached in unions.items() if reached)
 
 
 @pytest.mark.parametrize("huge_groups", ["-1", "-1, -2, -3 - id % 2"])
@@ -150,3 +168,13 @@ def test_huge_groups_are_never_paired_up(spark, huge_groups):
     pairs = spark.range(200_000).selectExpr("id", f"explode(array({huge_groups}, id DIV 2)) AS group")
     found = count_reachable(pairs.toDF("owner", "group"), pairs.toDF("member", "group"))
     assert tuples(found.groupBy("reachable").count()) == [(200_000, 200_000)]
+
+
+@pytest.mark.parametrize("groups", [13, 50])
+def test_many_shared_groups_are_joined_once(spark, monkeypatch, groups):
+    joined = []
+    monkeypatch.setattr(reach, "join_many_to_many", lambda *args: joined.append(join_many_to_many(*args)) or joined[-1])
+    pairs = spark.range(1000).selectExpr("id", f"explode(sequence(1, {groups})) AS group")
+    found = count_reachable(pairs.toDF("owner", "group"), pairs.toDF("member", "group"))
+    assert tuples(found.groupBy("reachable").count()) == [(1000, 1000)]
+    assert sum(rows.count() for rows in joined) == 1000 * groups

@@ -34,7 +34,7 @@ def test_flattening_needs_no_shuffle(large_scale, small):
     ],
 )
 def test_files_are_parsed_once(large_scale, small, query):
-    assert plan_of(query(large_scale, small)).count("parseJson") == 1
+    assert plan_of(query(large_scale, small)).count("from_json(ArrayType(ArrayType(VariantType") == 1
 
 
 @pytest.mark.parametrize(

@@ -20,5 +20,5 @@ def test_query_matches_its_sql(query_results, datasets, dataset, name):
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not sql_of(query)])
 @pytest.mark.parametrize("dataset", ["empty"])
 def test_other_queries_cope_with_empty_tables(query_results, dataset, name):
-    rows_from_nothing = {"approx_distinct_reviews": 1, "synth_dimensions": 16}
+    rows_from_nothing = {"approx_distinct_reviews": 1, "synth_dimensions": 16, "seed_lending_database": 11}
     assert query_results[dataset, name].result().num_rows == rows_from_nothing.get(name, 0)

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from carrel.errors import ReconciliationError
 from carrel.jobs import review_store
 from carrel.jobs.review_store import BrokenFileError, LoadReport, ReviewStore
 from carrel.jobs.run_log import RUN_LOG, latest_runs
@@ -16,9 +17,10 @@ from carrel.plans import reviews
 from carrel.plans.review_documents import nest
 from carrel.queries.inputs import all_reviews
 from carrel.sources import landing
+from carrel.sources.warehouse import Warehouse
 from carrel.streaming import reviews as streams
 from tests import plain_reviews
-from tests.support import export_file, files_of, stop_after, tuples
+from tests.support import export_file, files_of, plan_of, stop_after, stops_after_each_statement, tuples
 
 CUT_OFF = '[{"book_id": 1, "rev'
 
@@ -35,37 +37,53 @@ def _names(rows) -> list[str]:
     return [name for (name,) in tuples(rows, "file_name")]
 
 
-def test_listing_has_empty_and_nested_files_but_no_markers(large_scale, tmp_path):
-    folder = tmp_path / "in box [1]"
-    for name, content in {"año 1%20.json": "ñ", "a/b/empty": "", "_SUCCESS": "", ".part": "x", "_tmp/x": "x"}.items():
+def test_listing_has_every_file_and_only_bookkeeping_is_not_read(large_scale, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "LISTING_BATCH_FILES", 2)
+    folder, day = tmp_path / "in box [1]", datetime(1970, 1, 2)
+    deliveries = {"año 1%20.json": "ñ", "a/b/empty": "", ".part": "x", "_tmp/x": "x", "at 09:00.gz": "[]"}
+    files = {**deliveries, "_SUCCESS": "", "a/.x.crc": "x", "_temporary/0/x": "x"}
+    for name, content in files.items():
         _drop(folder, name, content, 86_400.9)
-    day = datetime(1970, 1, 2)
-    assert tuples(landing.list_files(large_scale, str(folder))) == [("a/b/empty", 0, day), ("año 1%20.json", 2, day)]
+    listed = sorted((name, len(content.encode()), day) for name, content in files.items())
+    assert tuples(landing.list_files(large_scale, str(folder))) == listed
     read = landing.read_all_files(large_scale, f"{folder}/")
-    assert tuples(read, "file_name", "content") == [("a/b/empty", ""), ("año 1%20.json", "ñ")]
-
-
-@pytest.mark.parametrize(
-    ("most_times", "opened"), [(9, ["1", "3", "3 twin", "5"]), (2, ["1", "3", "3 twin", "4", "5", "6"])]
-)
-def test_reading_part_of_a_listing_opens_few_other_files(large_scale, tmp_path, monkeypatch, most_times, opened):
-    monkeypatch.setattr(landing, "MAX_LISTED_TIMES", most_times)
-    for name in ("1", "2", "3", "3 twin", "4", "5", "6"):
-        _drop(tmp_path, name, "[]", 1000.5 + int(name[0]))
-    wanted = landing.list_files(large_scale, str(tmp_path)).where("file_name IN ('1', '3', '5')")
-    files = landing.read_listed(wanted, str(tmp_path))
-    # Opening this file would now fail the read.
-    (tmp_path / "2").unlink()
-    assert tuples(files, "file_name", "content") == [(name, "[]") for name in opened]
-
-
-@pytest.mark.parametrize("name", ["../outside.json", "/absolute.json", "_hidden.json"])
-def test_restoring_refuses_names_that_leave_or_hide_in_the_folder(spark, tmp_path, name):
-    with pytest.raises(Exception, match="not the name of a visible file"):
+    assert tuples(read, "file_name", "content") == sorted(deliveries.items())
+
+
+def test_reading_part_of_a_listing_opens_no_other_file(large_scale, tmp_path):
+    for name in ("1", "2", "3", "3 twin", "withdrawn"):
+        _drop(tmp_path, name, "[]", 1000.5)
+    wanted = landing.list_files(large_scale, str(tmp_path)).where("file_name IN ('1', '3', 'withdrawn')")
+    files = landing.read_listed(wanted.union(wanted), str(tmp_path))
+    (tmp_path / "withdrawn").unlink()
+    assert tuples(files, "file_name", "content") == [("1", "[]"), ("3", "[]")]
+
+
+@pytest.mark.parametrize("name", ["../outside.json", "/absolute.json"])
+def test_restoring_refuses_names_that_leave_the_folder(spark, tmp_path, name):
+    with pytest.raises(Exception, match="not the name of a file inside"):
         landing.restore_files(files_of(spark, {name: "[]"}), str(tmp_path / "landing"))
     assert not [path for path in tmp_path.rglob("*") if path.is_file()]
 
 
+def test_no_load_shuffles_the_contents_of_files(large_scale, tmp_path, monkeypatch):
+    warehouse, plans, file_records = Warehouse.scratch(large_scale), [], reviews.file_records
+
+    def watched(files, **options):
+        plans.append(plan_of(files))
+        return file_records(files, **options)
+
+    monkeypatch.setattr(reviews, "file_records", watched)
+    store = ReviewStore(warehouse)
+    _drop(tmp_path, "a", export_file("R1"))
+    store.load_folder(str(tmp_path))
+    _drop(tmp_path, "b", export_file("R2"))
+    streams.ingest_then_refresh(warehouse, str(tmp_path))
+    store.load(files_of(large_scale, {"b": export_file("R2"), "c": export_file("R3")}))
+    assert _names(store.documents()) == ["a", "b", "c"] and len(plans) == 3
+    assert not any("content" in plan.partition("Exchange")[2] for plan in plans)
+
+
 def test_each_file_lands_once_and_a_repaired_one_is_tried_again(warehouse, tmp_path):
     store = ReviewStore(warehouse)
     for name, content in {"a": export_file("R1"), "none": "[]", "cut": CUT_OFF, "empty": ""}.items():
@@ -117,8 +135,8 @@ def test_raw_documents_keep_keys_that_differ_only_in_case(spark, warehouse):
 
 
 def test_the_hourly_job_refreshes_only_after_a_successful_ingest(warehouse, tmp_path):
-    def run(hour: int) -> None:
-        streams.ingest_then_refresh(warehouse, str(tmp_path), datetime(2026, 1, 1, hour), strict=True)
+    def run(hour: int, **options: bool) -> None:
+        streams.ingest_then_refresh(warehouse, str(tmp_path), datetime(2026, 1, 1, hour), strict=True, **options)
 
     def flat_ids() -> list[tuple]:
         return tuples(ReviewStore(warehouse).flat.read(), "review_id")
@@ -137,11 +155,16 @@ def test_the_hourly_job_refreshes_only_after_a_successful_ingest(warehouse, tmp_
 
     _drop(tmp_path, "d", export_file("R4", rating="none"))
     with pytest.raises(Exception, match="Cannot read rating"):
-        run(4)
+        run(4, strict_types=True)
     assert flat_ids() == [("R1",), ("R2",), ("R3",)]
+    run(5, audit=True)
+    assert tuples(ReviewStore(warehouse).flat.read(), "review_id", "rating")[-1] == ("R4", None)
 
-    log = latest_runs(warehouse.operations.load_table(RUN_LOG).read(), 5).collect()
+    log = latest_runs(warehouse.operations.load_table(RUN_LOG).read(), 8).collect()
     assert [(step.scheduled_time.hour, step.name, step.state) for step in log] == [
+        (5, "audit", "SUCCEEDED"),
+        (5, "flatten", "SUCCEEDED"),
+        (5, "ingest", "SUCCEEDED"),
         (4, "flatten", "FAILED"),
         (4, "ingest", "SUCCEEDED"),
         (3, "flatten", "SUCCEEDED"),
@@ -151,6 +174,48 @@ def test_the_hourly_job_refreshes_only_after_a_successful_ingest(warehouse, tmp_
     assert "first being c" in log[-1].error_message
 
 
+def test_the_hourly_job_loads_odd_names_and_files_that_were_completed(warehouse, tmp_path):
+    sound = ["_b.json", "export-2026-05-01T09:00:00.json"]
+    for name, content in {**dict.fromkeys(sound, export_file("R1")), "slow": CUT_OFF, "slower": ""}.items():
+        _drop(tmp_path, name, content)
+    streams.ingest_then_refresh(warehouse, str(tmp_path))
+    assert _names(ReviewStore(warehouse).broken_files()) == ["slow", "slower"]
+
+    for name in ("slow", "slower"):
+        _drop(tmp_path, name, export_file("R2"))
+    for _ in range(2):
+        streams.ingest_then_refresh(warehouse, str(tmp_path))
+        assert _names(ReviewStore(warehouse).documents()) == [*sound, "slow", "slower"]
+
+
+def test_a_folder_stream_lists_the_files_that_it_cannot_see(warehouse, tmp_path):
+    for name, content in {"09:00": export_file("R1"), "cut": CUT_OFF, "empty": "", "_b": export_file("R2")}.items():
+        _drop(tmp_path, name, content)
+    for _ in range(2):
+        streams.flatten_landing(warehouse, str(tmp_path))
+    assert _names(warehouse.reviews.read(streams.STREAMED_FLAT_REVIEWS)) == ["09:00"]
+    unflattened = tuples(warehouse.quarantine.read(streams.UNFLATTENED_FILES), "file_name", "reason")
+    assert unflattened == [("_b", "hidden_name"), ("cut", "broken"), ("empty", "empty")]
+
+
+def test_a_full_reload_shows_the_old_or_the_new_rows_wherever_it_stops(spark, warehouse):
+    store = ReviewStore(warehouse)
+    store.load(files_of(spark, {"old": export_file("R1")}))
+    new_files, raw = files_of(spark, {"new": export_file("R2")}), f"{warehouse.reviews.database}.raw_reviews"
+    stops = stops_after_each_statement(lambda: store.load(new_files, full_reload=True))
+    assert [_names(spark.table(raw)) for _ in stops] == [["old"], ["old"], ["new"]]
+
+
+def test_a_stale_flat_table_fails_the_audit(spark, warehouse):
+    store = ReviewStore(warehouse)
+    store.load(files_of(spark, {"a": export_file("R1", "R1", "R2")}))
+    store.refresh_flat()
+    store.load(files_of(spark, {"a": export_file("R1"), "b": export_file("R2", rating=1), "c": "[{}]"}), full_reload=True)
+    assert tuples(store.audit()) == [(None, 3, 2, 3, 2, 1, 2, False)]
+    with pytest.raises(ReconciliationError, match="lacks 1 rows of batch None, and has 2 too many"):
+        store.audit(strict=True)
+
+
 def test_a_strict_hourly_job_goes_on_once_the_broken_file_is_withdrawn(warehouse, tmp_path):
     _drop(tmp_path, "good", export_file("R1"))
     _drop(tmp_path, "cut", CUT_OFF)

@@ -19,7 +19,7 @@ from tests.support import files_of, tuples
 SOUND = ["[]", " \t\r\n[1, null]\n", '[{"a": 1, "A": 2, "b": {"a": 3}}]', '["],0]"]']
 BROKEN = [
     *["", " ", "null", "7", '"[]"', "{}", "<html>", "[1", "[1,]", "[01]", "[NaN]", "['a']", '["a\nb"]'],
-    *["[1] x", "[1] [2]", "[1],[2]", "[1]]", "[1],0] x", "[1] // note", "x [1]"],
+    *['""', "[1],[]", "[1] x", "[1] [2]", "[1],[2]", "[1]]", "[1],0] x", "[1] // note", "x [1]"],
     *["\N{BYTE ORDER MARK}[1]", "[1]\N{NO-BREAK SPACE}"],
     *['[{"a": 1, "a": 1}]', '[{"deep": [{"a": 1, "\\u0061": 2}]}]', '[1],"'],
 ]
@@ -62,6 +62,22 @@ def test_only_a_single_well_formed_array_is_sound(spark):
     assert verdicts == dict.fromkeys(SOUND, True) | dict.fromkeys(BROKEN, False)
 
 
+def _file_of_long_comments(spark, entries: int, characters: int):
+    entry = f"""'{{"reviews": [{{"comment": "' || repeat('x', int(id) + {characters}) || '"}}]}}'"""
+    return spark.range(1).selectExpr("'big' AS file_name", f"'[' || repeat({entry} || ',', {entries}) || '0]' AS content")
+
+
+@pytest.mark.parametrize(("entries", "characters"), [(1500, 100_000), (1, 20_100_000)])
+def test_a_sound_file_of_any_size_gives_every_entry(spark, entries, characters):
+    found = reviews.reviews(reviews.documents(_file_of_long_comments(spark, entries, characters)))
+    assert found.selectExpr("count(*)", "min(length(comment))").first() == (entries, characters)
+
+
+def test_an_entry_that_cannot_be_held_fails_under_its_own_reason(spark):
+    with pytest.raises(SparkRuntimeException, match="An entry of big is too large"):
+        reviews.documents(_file_of_long_comments(spark, 1, 135_000_000)).count()
+
+
 def test_a_file_that_is_not_utf8_is_broken(spark):
     latin = small_table(spark, [('["año"]'.encode("latin-1"),)], "content binary")
     assert reviews.parse_files(latin.selectExpr("CAST(content AS STRING)")).first().elements is None

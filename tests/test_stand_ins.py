@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 from collections import Counter
 from datetime import datetime, timedelta
 from itertools import groupby
@@ -155,3 +156,12 @@ def test_made_up_reviews_speak_their_book_s_language(spark):
     for review in made:
         assert review.comment.endswith(words.COMMENT_VERDICTS["en" if review.book_id % 3 else "es"][review.rating - 1])
         assert review.tags is None or 1 <= len(review.tags) == len(set(review.tags) & set(words.REVIEW_TAGS)) <= 3
+
+
+def test_a_seeded_database_is_whole_and_clean(spark, small):
+    units = math.ceil(len(records(small, "books")) / 80)
+    report = {row.table_name: row for row in stand_ins.seed_lending_database(spark, small).collect()}
+    assert len(report) == 11 and not any(row.bad_rows for row in report.values())
+    assert report["users"].phones == report["users"].row_count == 160 * units
+    assert report["loans"].late_returns == report["penalties"].row_count > 0
+    assert report["books"][1:] == (80 * units, 0, None, None)

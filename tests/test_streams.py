@@ -45,7 +45,8 @@ def test_flattening_loses_and_doubles_nothing(spark, warehouse, deliver, feed, l
     assert tuples(warehouse.quarantine.read(reviews.UNFLATTENED_FILES), "file_name") == [("cut",)]
 
 
-def test_edits_replace_ratings_and_late_files_do_not(spark, warehouse, deliver, feed):
+@pytest.mark.parametrize("last_write", [reviews.RATING_CHANGES, reviews.RATING_DAYS])
+def test_edits_replace_ratings_and_late_files_do_not(spark, warehouse, deliver, feed, last_write):
     first = {
         "a": export_file("kept", submitted_at="2026-01-01"),
         "b": export_file("moved", "void", submitted_at="2026-01-09"),
@@ -56,7 +57,7 @@ def test_edits_replace_ratings_and_late_files_do_not(spark, warehouse, deliver,
     assert tuples(warehouse.reviews.read(reviews.BOOK_RATINGS)) == [(1, 3, 15, 5.0, date(2026, 1, 9))]
 
     deliver(files_of(spark, edits, datetime(2026, 3, 1)))
-    with stop_after(warehouse, reviews.RATING_CHANGES):
+    with stop_after(warehouse, last_write):
         reviews.track_book_ratings(warehouse, feed(REVIEW_FILES))
     deliver(files_of(spark, {"late": export_file("void", "moved", "new", book_id=3, rating=2)}, datetime(2026, 1, 1)))
     reviews.track_book_ratings(warehouse, feed(REVIEW_FILES))
@@ -87,7 +88,8 @@ def test_a_replayed_batch_charges_nothing_twice(spark, warehouse, deliver, feed,
     assert outcomes == [(1, "paid"), (2, "overflow"), (3, "already_paid"), (4, "paid")]
 
 
-def test_a_request_is_new_in_its_earliest_hour_even_if_that_arrives_last(spark, warehouse, deliver, feed):
+@pytest.mark.parametrize("last_write", [payments.FIRST_SIGHTINGS, payments.HOURLY_REQUESTS])
+def test_a_request_is_new_in_its_earliest_hour_even_if_that_arrives_last(spark, warehouse, deliver, feed, last_write):
     def count() -> None:
         payments.count_hourly_requests(
             warehouse.lending, feed(PAYMENT_REQUESTS), table_of(spark, "penalties", [{"id": 7}])
@@ -95,13 +97,24 @@ def test_a_request_is_new_in_its_earliest_hour_even_if_that_arrives_last(spark,
 
     early, late = datetime(2026, 6, 1, 9), datetime(2026, 8, 1, 9)
     deliver(_requests(spark, (1, None, JUNE, late), (1, None, JUNE, late), (2, 7, JUNE, early)))
-    with stop_after(warehouse, payments.FIRST_SIGHTINGS):
+    with stop_after(warehouse, last_write):
         count()
     deliver(_requests(spark, (1, None, JUNE, early), (2, 7, JUNE, late), (3, 7, JUNE, late)))
     count()
     assert tuples(warehouse.lending.read(payments.HOURLY_REQUESTS)) == [(early, 2, 2, 0, 0, 1), (late, 4, 1, 3, 1, 0)]
 
 
+def test_a_batch_of_one_review_leaves_most_stored_files_as_they_are(spark, warehouse, deliver, feed):
+    def files_after(delivery) -> set[str]:
+        deliver(files_of(spark, delivery))
+        reviews.track_book_ratings(warehouse, feed(REVIEW_FILES))
+        state = (reviews.RATED_VERSIONS, reviews.RATING_DAYS, reviews.BOOK_RATINGS)
+        return {file for table in state for file in warehouse.reviews.read(table).inputFiles()}
+
+    before = files_after({f"{n}": export_file(f"R{n}", book_id=n) for n in range(80)})
+    assert len(before) == 24 and len(before - files_after({"edit": export_file("R7", book_id=7, rating=1)})) == 3
+
+
 def test_every_loan_lands_exactly_once(spark, warehouse, deliver, feed):
     def validate() -> None:
         parents = [table_of(spark, table, [{"id": 1}]) for table in ("copies", "users")]

@@ -5,9 +5,10 @@ from types import SimpleNamespace
 import pytest
 
 from carrel.errors import JobError
-from carrel.runtime.scratch import materialize, scratch_folder
+from carrel.runtime.paths import exists
+from carrel.runtime.scratch import materialize, scratch_folder, temporary_scratch
 from carrel.sources.warehouse import Warehouse
-from tests.support import tuples
+from tests.support import plan_of, stops_after_each_statement, tuples
 
 
 def _failing(spark):
@@ -41,6 +42,43 @@ def test_an_append_does_not_pick_up_what_a_killed_write_left_behind(spark, wareh
     assert tuples(table.read()) == [(0,), (1,), (2,)]
 
 
+def test_a_change_of_columns_leaves_the_table_readable_wherever_it_stops(spark, warehouse):
+    table = warehouse.raw.table("numbers")
+    table.replace(spark.range(1))
+    for _ in stops_after_each_statement(lambda: table.replace(spark.range(1).selectExpr("'new' AS word"))):
+        assert warehouse.raw.table_names() == ["numbers"] and tuples(table.read()) in ([(0,)], [("new",)])
+    assert tuples(table.read()) == [("new",)]
+
+
+def test_a_table_in_folders_is_replaced_by_one_statement(spark, warehouse):
+    table, rows = warehouse.raw.table("numbers"), spark.range(4).selectExpr("id", "id % 2 AS half")
+    table.replace(rows, ["half"])
+    assert len(list(stops_after_each_statement(lambda: table.replace(rows.where("half = 1"), ["half"])))) == 1
+    assert tuples(table.read()) == [(1, 1), (3, 1)]
+    assert "PartitionFilters: [isnotnull(half" in plan_of(table.read().where("half = 1"))
+
+
+def test_a_small_update_reads_and_replaces_one_range(spark, warehouse):
+    table = warehouse.raw.ranged_table("numbers", "id")
+    table.upsert(spark.range(800), spark.range(800).selectExpr("id", "'old' AS state"))
+    before, one = set(table.read().inputFiles()), spark.range(450, 451)
+    assert table.read_around(one).count() < 150
+    table.upsert(one, one.selectExpr("id", "'new' AS state"))
+    assert len(before - set(table.read().inputFiles())) == 1 and len(before) == 8
+
+    table.upsert(spark.range(300), table.read().limit(0))
+    assert warehouse.raw.table("numbers").append(spark.sql(f"VALUES (-5L, 'x'), ({2**62}, 'x') t(id, state)")) == 2
+    kept = [(id, "new" if id == 450 else "old") for id in range(300, 800)]
+    assert tuples(warehouse.raw.read("numbers")) == [(-5, "x"), *kept, (2**62, "x")]
+
+
+def test_temporary_scratch_removes_only_what_was_made_within_it(spark):
+    lasting = scratch_folder(spark, "lasting")
+    with temporary_scratch():
+        passing = scratch_folder(spark, "passing")
+    assert exists(spark, lasting) and not exists(spark, passing)
+
+
 def test_a_load_id_lands_once(spark, warehouse):
     loads = warehouse.raw.load_table("loads")
     for load_id, first in (("it's one", 1), ("it's one", 2), ("two", 3)):
