@@ -62,7 +62,8 @@ class _Site:
 
     def sidebar(self, *, always_named: bool = False) -> str:
         inner = self.random.choice([self.links(8), self.remark(), self.remark() + self.links(8)])
-        return self.part("sidebar", f"<h3>{self.words(1, 3)}</h3>" * self.sometimes(0.6) + inner, always_named=always_named)
+        heading = f"<h3>{self.words(1, 3)}</h3>" * self.sometimes(0.6)
+        return self.part("sidebar", heading + inner, always_named=always_named)
 
     def comments(self, *, always_named: bool = False) -> str:
         author = self.random.choice(['<div><a href="#">{}</a></div>', "<b>{}</b>", "<h4>{}</h4>", ""])
@@ -103,7 +104,8 @@ class _Site:
             sections = [self.part("body", section) for section in sections]
         ending = self.random.choice(["", "", "", "", self.part("footer", self.remark(), always_named=True)])
         ending += self.comments(always_named=True) * self.sometimes(0.12)
-        return self.part("article", (self.part("title", title) if self.sometimes(0.2) else title) + "".join(sections) + ending)
+        inner = (self.part("title", title) if self.sometimes(0.2) else title) + "".join(sections) + ending
+        return inner if self.sometimes(0.1) else self.part("article", inner)
 
     def page(self) -> str:
         def any_of(*parts: str) -> str:
@@ -117,6 +119,8 @@ class _Site:
             middle = self.part("main", any_of(any_of(self.sidebar())) + middle + any_of(self.sidebar()))
         footer = self.part("footer", self.remark() + any_of(self.links(2))) * self.sometimes(0.85)
         top = any_of(header, self.part("menu", self.links(2)), *notices[:2])
+        if self.sometimes(0.1):
+            return f"<table><tr><td>{top}<tr><td>{self.links(2)}<td>{middle}<tr><td>{footer or self.remark()}</table>"
         return top + middle + any_of(self.sidebar(), any_of(self.form(), *notices[2:])) + footer
 
 
