@@ -16,8 +16,9 @@ ROOT, TEXT = "#root", "#text"
 
 # Elements of HTML by how they are laid out.
 _INLINE = frozenset(
-    """a abbr acronym area b base bdi bdo big body cite code col data del dfn em embed font head html i img ins kbd link
-    mark meta nobr param picture q ruby s samp small source span strike strong sub sup time track tt u var wbr""".split()
+    """a abbr acronym area b base bdi bdo big body cite code col data del dfn em embed font head html i img ins kbd
+    link mark meta nobr param picture q ruby s samp small source span strike strong sub sup time track tt u var
+    wbr""".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
@@ -137,6 +138,13 @@ class Forest:
             np.add.at(sums, self.parent[level], sums[level])
         return sums
 
+    def within(self, chosen: np.ndarray) -> np.ndarray:
+        """The chosen nodes and all their descendants."""
+        inside = chosen.copy()
+        for level in self.levels[1:]:
+            inside[level] |= inside[self.parent[level]]
+        return inside
+
     def child_sums(self, values: np.ndarray) -> np.ndarray:
         """The sum of the values of each node's children."""
         return np.bincount(self.parent + 1, values, len(values) + 1)[1:]

@@ -12,9 +12,11 @@ from carrel.llm.web.dom import Forest
 from carrel.llm.web.layouts import labelled_layouts
 from carrel.llm.web.tree_model import ContentModel
 
+MIN_ARTICLE_CHANCE = 0.05
+
 
 def train_content_model(
-    labelled: DataFrame | None = None, *, sample_pages: int = 500, max_page_bytes: int = 2**18, layouts: int = 600
+    labelled: DataFrame | None = None, *, sample_pages: int = 500, max_page_bytes: int = 2**18, layouts: int = 1500
 ) -> ContentModel:
     """Learn from so many of the built-in ``layouts``, and from pages with ``html`` and ``main_text``, a block per line.
 
@@ -22,7 +24,7 @@ def train_content_model(
     """
     pages = labelled_layouts(layouts)
     if labelled is not None:
-        usable = labelled.select("html", "main_text").where(F.octet_length(F.concat("html", "main_text")) <= max_page_bytes)
+        usable = labelled.select("html", "main_text").where(f"octet_length(html || main_text) <= {max_page_bytes}")
         pages += map(tuple, usable.orderBy(F.xxhash64("html", "main_text")).limit(sample_pages).collect())
     return ContentModel.fit(pages)
 
@@ -30,8 +32,9 @@ def train_content_model(
 def extract_main_text(
     pages: DataFrame, model: ContentModel, *, min_marginal: float = 0.5, separator: str = " ", html_column: str = "html"
 ) -> DataFrame:
-    """Add, or replace, ``text``: the blocks whose content marginal reaches ``min_marginal``, in page order.
+    """Add, or replace, ``text``: the blocks whose content marginal exceeds ``min_marginal``, in page order.
 
+    Most pages do have an article, so marginals are taken relative to that of the page's likeliest block.
     Character references are decoded, and white space within a block becomes one space. Pages are read whole, however
     long, deep or malformed. A page that is null, empty or without an article gives the empty text. Each row, repeated
     or not, gives one row, and nothing is shuffled.
@@ -39,9 +42,10 @@ def extract_main_text(
 
     def extract(htmls: pa.Array) -> list[tuple]:
         forest, blocks = Forest.parse(htmls.to_pylist()), [[] for _ in range(len(htmls))]
-        for node in np.flatnonzero(model.content_marginals(forest) >= min_marginal).tolist():
-            if forest.texts[node]:
-                blocks[forest.page[node]].append(forest.texts[node])
+        marginals = model.content_marginals(forest) * np.array(list(map(bool, forest.texts)))
+        best = np.maximum(np.maximum.reduceat(marginals, forest.levels[0]), MIN_ARTICLE_CHANCE)
+        for node in np.flatnonzero(marginals > min_marginal * best[forest.page]).tolist():
+            blocks[forest.page[node]].append(forest.texts[node])
         return [(separator.join(found),) for found in blocks]
 
     return annotate(pages, html_column, extract, "text string")

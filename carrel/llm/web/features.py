@@ -42,6 +42,8 @@ _NAME_KINDS = (
 )
 _TAG_KIND = {tag: kind for kind, tags in enumerate(_TAG_KINDS) for tag in tags.split()}
 _NAME_BIT = {word: 1 << kind for kind, words in enumerate(_NAME_KINDS) for word in words.split()}
+_ASIDE_KINDS = [_TAG_KIND[tag] for tag in ("header", "footer", "nav", "aside", "form")]
+_ASIDE_BITS = _NAME_BIT["menu"] | _NAME_BIT["ad"] | _NAME_BIT["comments"]
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 VALUES_PER_FEATURE = 64
@@ -72,9 +74,25 @@ def node_features(forest: Forest) -> np.ndarray:
 
     prose = forest.child_sums(plain * is_running)
     has_most_prose = (prose > 0) & (prose == np.maximum.reduceat(prose, forest.levels[0])[forest.page])
+    holds_most_prose = forest.subtree_sums(has_most_prose) > 0
     titles_before = np.cumsum(is_title) - np.cumsum(is_title)[root]
     near_title = [titles[root] == 0, titles > 0, titles_before == 0, forest.child_sums(is_title)[parent] > 0]
 
+    # Wrappers of whole pages bear such names too, but they also hold the title and most of the prose.
+    is_marked_aside = np.isin(kind, _ASIDE_KINDS) | (name_bits & _ASIDE_BITS > 0) & (name_bits & _NAME_BIT["wrap"] == 0)
+    is_marked_aside &= (titles == 0) | ~holds_most_prose
+    unmarked = forest.subtree_sums(plain * (kind == 0) * ~forest.within(is_marked_aside))
+    unmarked_share = np.digitize(unmarked / np.maximum(unmarked[root], 1), [1e-9, 0.05, 0.2, 0.5, 0.9])
+
+    after_most_prose = np.cumsum(has_most_prose) > (np.cumsum(has_most_prose) - has_most_prose)[root]
+    by_prose = [has_most_prose, holds_most_prose, forest.within(has_most_prose), after_most_prose]
+    by_prose, by_title = np.select(by_prose, range(4), 4), np.select([*near_title, titles[parent] > 0], range(5), 5)
+    blocks_before = np.cumsum(kind == 0) - (kind == 0) - np.cumsum(kind == 0)[root]
+    opens_page, ends_page = blocks_before == 0, blocks_before + blocks == blocks[root]
+    # Names and dates between the paragraphs give a thread of comments away.
+    in_paragraphs = forest.subtree_sums(blocks * (kind == _TAG_KIND["p"])) / np.maximum(blocks, 1)
+    first_child = np.append(np.where(parent[1:] == np.arange(len(kind) - 1), kind[1:], 0), 0)
+
     def by_role(values: np.ndarray) -> np.ndarray:
         return 3 * values + is_running + (kind == 0)
 
@@ -88,9 +106,15 @@ def node_features(forest: Forest) -> np.ndarray:
         by_role(np.digitize(plain / np.maximum(plain[root], 1), [0.03, 0.1, 0.3, 0.6, 0.9])),
         by_role(np.digitize(prose / np.maximum(plain, 1), [0.01, 0.3, 0.7])),
         by_role(np.digitize(forest.child_sums(is_running), [1, 2, 3, 5, 9])),
-        by_role(np.select([*near_title, titles[parent] > 0], range(5), 5)),
+        by_role(by_title),
+        by_role(by_prose),
+        2 * (5 * by_title + by_prose) + is_running,
         by_role(np.select([marked[root] == 0, marked > is_marked_main, is_marked_main], range(3), 3)),
-        by_role(has_most_prose + (forest.subtree_sums(has_most_prose) > 0).astype(int)),
+        by_role(4 * by_prose + 2 * opens_page + ends_page),
+        by_role(4 * by_prose + np.digitize(in_paragraphs, [0.01, 0.6, 0.99])),
+        2 * first_child + holds_most_prose,
+        2 * kind[np.maximum(parent, root)] + is_running,
+        by_role(unmarked_share + (unmarked[root] > 0)),
         inputs > 0,
     ]
     return np.column_stack(features) + VALUES_PER_FEATURE * np.arange(len(features))

@@ -29,7 +29,8 @@ _PARTS = {
 class _Site:
     def __init__(self, seed: int):
         self.random, self.main_blocks = Random(seed), []
-        self.naming = self.random.choice(["semantic", "semantic", "classes", "classes", "none"])
+        self.naming = self.random.choice(["semantic", "classes", "none"])
+        self.clutter = self.random.choice([0.2, 0.5])
         self.wordiness = self.random.choice([40, 90] if self.naming == "none" else [3, 12, 40, 90])
 
     def sometimes(self, chance: float) -> bool:
@@ -43,10 +44,12 @@ class _Site:
 
     def part(self, name: str, inner: str, *, always_named: bool = False) -> str:
         tag, classes = _PARTS[name]
-        if self.naming == "none" and not always_named:
+        is_unnamed = self.naming == "none" or name not in ("article", "title") and self.sometimes(0.12)
+        if is_unnamed and not always_named:
             return f"<div>{inner}</div>"
-        tag = tag if tag and self.naming == "semantic" else "div"
-        label = f' class="{self.random.choice(classes)}"' if tag == "div" or self.sometimes(0.3) else ""
+        if not tag or self.naming != "semantic" or self.sometimes(0.1):
+            tag = "p" if "<" not in inner and self.sometimes(0.3) else "div"
+        label = f' class="{self.random.choice(classes)}"' if tag in ("div", "p") or self.sometimes(0.3) else ""
         return f"<{tag}{label}>{inner}</{tag}>"
 
     def links(self, most_words: int) -> str:
@@ -62,17 +65,23 @@ class _Site:
 
     def sidebar(self, *, always_named: bool = False) -> str:
         inner = self.random.choice([self.links(8), self.remark(), self.remark() + self.links(8)])
+        if self.naming != "none" and self.sometimes(0.2):
+            inner, always_named = "".join(f"<p>{self.words(10, 90)}</p>" for _ in self.some(1, 6)), True
         heading = f"<h3>{self.words(1, 3)}</h3>" * self.sometimes(0.6)
         return self.part("sidebar", heading + inner, always_named=always_named)
 
     def comments(self, *, always_named: bool = False) -> str:
-        author = self.random.choice(['<div><a href="#">{}</a></div>', "<b>{}</b>", "<h4>{}</h4>", ""])
+        authors = ['<div><a href="#">{}</a></div>', "<b>{}</b>", "<h4>{}</h4>", *[""] * (self.naming != "none")]
+        author, heading = self.random.choice(authors), f"<h2>{self.words(1, 2)}</h2>" * self.sometimes(0.6)
         each = (f"{author.format(self.words(1, 3))}<p>{self.words(3, 80)}</p>" for _ in self.some(1, 7))
-        inner = f"<h2>{self.words(1, 2)}</h2>" * self.sometimes(0.6) + "".join(self.part("comment", one) for one in each)
-        return self.part("comments", inner + self.form() * self.sometimes(0.3), always_named=always_named)
+        as_list = self.sometimes(0.3)
+        inner = f"<ol><li>{'<li>'.join(each)}</ol>" if as_list else "".join(self.part("comment", one) for one in each)
+        inner += self.form() * self.sometimes(0.3)
+        return self.part("comments", heading + inner, always_named=always_named or not author)
 
     def block(self, tag: str, most_words: int) -> str:
-        text, link = self.words(1, most_words), self.words(1, 4) * self.sometimes(0.15)
+        link = self.words(1, 4) * self.sometimes(0.15)
+        text = "" if link and tag == "p" and self.sometimes(0.1) else self.words(1, most_words)
         self.main_blocks.append(f"{text} {link}")
         inner = f'{text} <a href="#">{link}</a>'
         return f"<{tag}>{inner}</{tag}>" if tag else inner
@@ -87,6 +96,7 @@ class _Site:
             lambda: f"<ul>{''.join(self.block('li', 14) for _ in self.some(2, 4))}</ul>",
             lambda: f"<table>{''.join('<tr>' + self.block('td', 3) + self.block('td', 9) for _ in range(2))}</table>",
             lambda: self.part(self.random.choice(["advert", "notice"]), self.remark(), always_named=True),
+            lambda: f'<p class="{self.random.choice(["ad", "notice", "share"])}">{self.words(2, 50)}</p>',
             lambda: self.part("share", self.links(3)),
             lambda: self.sidebar(always_named=True),
             self.form,
@@ -94,31 +104,35 @@ class _Site:
         return self.random.choice(inserts)()
 
     def article(self) -> str:
-        title = self.block(self.random.choice(["h1"] * 5 + ["h2"]), 10) if self.sometimes(0.9) else ""
-        tag, sections = self.random.choice(["p"] * 8 + ["div", ""]), []
-        for _ in self.some(1, self.random.choice([1, 1, 3]) if tag else 1):
-            count = self.random.choice([1, 4, 10]) if tag else 1
-            blocks = (self.block(tag, self.wordiness * (1 if tag else 5)) for _ in self.some(1, count))
-            sections.append("".join(block + (self.insert() if self.sometimes(0.25) else "") for block in blocks))
-        if self.sometimes(0.35):
-            sections = [self.part("body", section) for section in sections]
-        ending = self.random.choice(["", "", "", "", self.part("footer", self.remark(), always_named=True)])
-        ending += self.comments(always_named=True) * self.sometimes(0.12)
-        inner = (self.part("title", title) if self.sometimes(0.2) else title) + "".join(sections) + ending
-        return inner if self.sometimes(0.1) else self.part("article", inner)
+        title = self.block(self.random.choice(["h1"] * 5 + ["h2"]), 10) if self.sometimes(0.8) else ""
+        is_in_parts = self.sometimes(0.3)
+        title = self.part("title", title) if is_in_parts and title else title
+        tag, wrapping = self.random.choice([("p", "{}")] * 7 + [("p", "<div>{}</div>"), ("div", "{}"), ("", "{}")])
+        sections = []
+        for _ in self.some(1, self.random.choice([1, 3]) if tag else 1):
+            count = self.random.choice([2, 4, 10]) if tag else 1
+            blocks = (wrapping.format(self.block(tag, self.wordiness * (1 if tag else 5))) for _ in self.some(1, count))
+            sections.append("".join(block + (self.insert() if self.sometimes(0.2) else "") for block in blocks))
+        if self.sometimes(0.8 if is_in_parts else 0.3):
+            between = self.part("advert", self.remark(), always_named=True) * self.sometimes(0.3)
+            sections = [self.part("body", section) + between for section in sections]
+        body = "".join(sections) + self.part("footer", self.remark(), always_named=True) * self.sometimes(0.2)
+        body += self.comments(always_named=True) * self.sometimes(0.12)
+        apart = self.part("main", title + self.part("article", body))
+        return self.random.choice([self.part("article", title + body)] * 6 + [apart, apart, title + body])
 
     def page(self) -> str:
         def any_of(*parts: str) -> str:
-            return "".join(part for part in parts if self.sometimes(0.45))
+            return "".join(part for part in parts if self.sometimes(self.clutter))
 
         brand = self.random.choice(["<div>{}</div>", '<h1><a href="/">{}</a></h1>', "<h1>{}</h1>", "<p>{}</p>", "{}"])
         header = self.part("header", brand.format(self.words(1, 6)) + any_of(self.part("menu", self.links(2))))
         notices = [self.part(name, self.remark()) for name in ("notice", "advert", "advert", "notice")]
-        middle = (self.article() if self.sometimes(0.95) else "") + any_of(self.comments())
+        middle = (self.article() if self.naming == "none" or self.sometimes(0.97) else "") + any_of(self.comments())
         for _ in self.some(0, 2):
             middle = self.part("main", any_of(any_of(self.sidebar())) + middle + any_of(self.sidebar()))
         footer = self.part("footer", self.remark() + any_of(self.links(2))) * self.sometimes(0.85)
-        top = any_of(header, self.part("menu", self.links(2)), *notices[:2])
+        top = any_of(header) + self.part("menu", self.links(2)) * self.sometimes(0.7) + any_of(*notices[:2])
         if self.sometimes(0.1):
             return f"<table><tr><td>{top}<tr><td>{self.links(2)}<td>{middle}<tr><td>{footer or self.remark()}</table>"
         return top + middle + any_of(self.sidebar(), any_of(self.form(), *notices[2:])) + footer

@@ -8,13 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 
+from carrel.llm.arrays import mix
 from carrel.llm.web.dom import Forest
 from carrel.llm.web.features import VALUES_PER_FEATURE, holds_running_text, node_features, tag_kinds
 
 STATES = FRAME, CONTENT, BOILERPLATE = range(3)
+BATCH_PAGES = 50
+_PAIRS = len(STATES) ** 2
 _ABOVE_ROOT = np.eye(len(STATES))[FRAME]
 
 
@@ -46,41 +50,56 @@ def _states(forest: Forest, main_texts: Sequence[str]) -> np.ndarray:
     return np.select([below == 0, forest.child_sums(holds_all) > 0], [BOILERPLATE, FRAME], CONTENT)
 
 
+def _potentials(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    return np.exp(sum(weights.take(feature, axis=0) for feature in features.T)).reshape(-1, len(STATES), len(STATES))
+
+
+@dataclass(frozen=True)
+class _Batch:
+    """Some labelled pages: their nodes' distinct rows of features, each node's row, and its true pair of states."""
+
+    forest: Forest
+    patterns: np.ndarray
+    pattern: np.ndarray
+    observed: np.ndarray
+
+    @classmethod
+    def of(cls, pages: Sequence[tuple[str, str]]) -> _Batch:
+        forest = Forest.parse(html for html, _ in pages)
+        states, features = np.append(_states(forest, [text for _, text in pages]), FRAME), node_features(forest)
+        _, first, pattern = np.unique(mix(features).sum(axis=1), return_index=True, return_inverse=True)
+        return cls(forest, features[first], pattern, np.eye(_PAIRS)[states[forest.parent] * len(STATES) + states[:-1]])
+
+    def gradient(self, weights: np.ndarray) -> np.ndarray:
+        """Per feature and pair of states, how often it was observed less how often the model expects it."""
+        expected = pair_marginals(self.forest, _potentials(weights, self.patterns)[self.pattern])
+        surplus = (np.bincount(self.pattern, pair) for pair in (self.observed - expected.reshape(-1, _PAIRS)).T)
+        features, per_node = self.patterns.ravel(), self.patterns.shape[1]
+        return np.column_stack([np.bincount(features, pair.repeat(per_node), len(weights)) for pair in surplus])
+
+
 @dataclass(frozen=True)
 class ContentModel:
-    """``weights[feature, parent's state, own state]`` add up to the logarithms of the potentials."""
+    """The ``weights`` of a node's features, one per pair of states, add up to the logarithms of its potentials."""
 
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, pages: Sequence[tuple[str, str]], steps: int = 120, penalty: float = 0.1) -> ContentModel:
+    def fit(cls, pages: Sequence[tuple[str, str]], steps: int = 400, penalty: float = 0.7) -> ContentModel:
         """Maximise the likelihood of (html, main text with one block per line) by RMSProp with momentum."""
         if not pages:
             raise ValueError("There are no labelled pages to learn from")
-        forest = Forest.parse(html for html, _ in pages)
-        states = np.append(_states(forest, [text for _, text in pages]), FRAME)
-        observed = np.eye(len(STATES) ** 2)[states[forest.parent] * len(STATES) + states[:-1]]
-        patterns, pattern = np.unique(node_features(forest), axis=0, return_inverse=True)
-        used, columns = np.unique(patterns, return_inverse=True)
-        design = np.zeros((len(patterns), len(used)))
-        np.put_along_axis(design, columns.reshape(patterns.shape), 1, axis=1)
-
+        batches = [_Batch.of(pages[start : start + BATCH_PAGES]) for start in range(0, len(pages), BATCH_PAGES)]
         # A weight is one part for the pair of states and one for the own state, which carries over to unseen pairs.
-        parts = np.vstack([np.eye(len(STATES) ** 2), np.tile(np.eye(len(STATES)), len(STATES))])
-        parameters, velocity, squares = np.zeros((3, len(used), len(parts)))
-        for _ in range(steps):
-            potentials = np.exp(design @ parameters @ parts)[pattern].reshape(-1, len(STATES), len(STATES))
-            surplus = observed - pair_marginals(forest, potentials).reshape(observed.shape)
-            by_pattern = np.column_stack([np.bincount(pattern, column) for column in surplus.T])
-            gradient = design.T @ by_pattern @ parts.T - penalty * parameters
-            squares = 0.95 * squares + gradient**2
-            velocity = 0.8 * velocity + gradient / np.sqrt(squares + 1e-9)
-            parameters = parameters + 0.05 * velocity
-        weights = np.zeros((patterns.shape[1] * VALUES_PER_FEATURE, len(STATES), len(STATES)))
-        weights[used] = (parameters @ parts).reshape(-1, len(STATES), len(STATES))
-        return cls(weights)
+        parts = np.vstack([np.eye(_PAIRS), np.tile(np.eye(len(STATES)), len(STATES))])
+        parameters, velocity, squares = np.zeros((3, batches[0].patterns.shape[1] * VALUES_PER_FEATURE, len(parts)))
+        for step, batch in zip(range(steps), cycle(batches)):
+            gradient = batch.gradient(parameters @ parts) @ parts.T - penalty / len(batches) * parameters
+            squares = 0.98 * squares + gradient**2
+            velocity = 0.8 * velocity + gradient / np.sqrt(squares + 1)
+            parameters = parameters + 0.2 * (1 - step / steps) * velocity
+        return cls(parameters @ parts)
 
     def content_marginals(self, forest: Forest) -> np.ndarray:
         """The chance that each node belongs to the article."""
-        log_potentials = sum(self.weights[feature] for feature in node_features(forest).T)
-        return pair_marginals(forest, np.exp(log_potentials))[:, :, CONTENT].sum(axis=1)
+        return pair_marginals(forest, _potentials(self.weights, node_features(forest)))[:, :, CONTENT].sum(axis=1)

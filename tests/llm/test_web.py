@@ -29,7 +29,10 @@ PAGES = {
         <section id=comments><article><p>{REMARK}</p></article></section></main><footer><p>{REMARK}</p></footer>""",
     "named": f"""<div id=cookieNotice><p>{REMARK}</p></div><div class=menu>{MENU}</div><div class=post>{BODY}
         <div class="ad">{REMARK}</div></div><div class=comments>{COMMENTS}</div><div class=sidebar><p>{REMARK}</div>""",
-    "unnamed": f"<div class=x1>{MENU}</div><div><div class=x2>{BODY}</div><div>{COMMENTS}</div></div><div>© 2026</div>",
+    "unnamed": f"<div class=x>{MENU}</div><div><div class=y>{BODY}</div><div>{COMMENTS}</div></div><div>© 2026</div>",
+    "long sidebar": f"<header>{MENU}</header><main>{BODY}</main><aside>{f'<p>{REMARK}' * 4}</aside>",
+    "all in a form": f"<form><input type=hidden><div class=nav>{MENU}</div><div class=content>{BODY}</div></form>",
+    "title apart": f"<nav>{MENU}</nav><main>{BODY.replace('</h1>', '</h1><article>')}</article></main>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>© 2026 <a href=/>Imprint</a></table>",
     "unshown": f"""<title>T</title><script>a = "</p>"</script><style>p {{}}</style><![if x]><article>{BODY}<!-- no -->
         <p hidden>no<p style="display: none">no</p><noscript><p>no</p></noscript></article><a href="cut""",
@@ -89,5 +92,6 @@ def test_the_query(spark, medium):
         inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
 
-    expected = [(row["page_id"], row["url"], text := article(row["html"]), len(text)) for row in records(medium, "pages")]
+    pages = records(medium, "pages")
+    expected = [(row["page_id"], row["url"], text := article(row["html"]), len(text)) for row in pages]
     assert tuples(page_texts(spark, medium)) == sorted(expected)
