@@ -1,7 +1,7 @@
 """Formatting conversations of typed content parts for training, in DataFrame operations alone.
 
-A turn becomes ``<|turn|>role<|content|>parts</s>``, with a line break between parts. Text parts are escaped, and images,
-audio and documents become numbered placeholders such as ``<|image_1|>``.
+A turn becomes ``<|turn|>role<|content|>parts</s>``, with a line break between parts. Text parts are escaped, and
+images, audio and documents become numbered placeholders such as ``<|image_1|>``.
 """
 
 from __future__ import annotations
@@ -51,9 +51,9 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, "(?=" + _control_pattern(r"\\") + r")(.)\\", "$1")
 
 
-def _piece(text: Column, kind: str | Column = "mark", uri: Column | None = None, tokens: Column | None = None) -> Column:
-    fields = F.lit(kind).alias("kind"), F.lit(uri).cast("string").alias("uri"), F.lit(tokens).try_cast("long").alias("tokens")
-    return F.struct(text.alias("text"), *fields)
+def _piece(text: Column, kind: str = "mark", uri: Column | None = None, tokens: Column | None = None) -> Column:
+    reference = F.lit(uri).cast("string").alias("uri"), F.lit(tokens).cast("long").alias("tokens")
+    return F.struct(text.alias("text"), F.lit(kind).alias("kind"), *reference)
 
 
 @dataclass(frozen=True)
@@ -127,7 +127,7 @@ def format_conversations(
         F.posexplode(_pieces(visitor)).alias("place", "piece"),
     ).select("*", "piece.*")
 
-    so_far = Window.partitionBy("conv_id", "sample").orderBy("number", "place").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("conv_id", "sample").orderBy("number", "place")
     is_attachment = F.col("tokens").isNotNull()
     placeholder = F.format_string("<|%s_%d|>", "kind", F.count("tokens").over(so_far))
     pieces = pieces.withColumn("text", F.when(is_attachment, placeholder).otherwise(F.col("text")))

@@ -86,8 +86,8 @@ class Snapshot:
 
         shards = self.filters.agg(F.max("shards")).first()[0] or 1
         slices = max(1, ceil(entries.count() / shards / KEYS_PER_SHARD))
-        digests = entries.select("digest").distinct()
-        digests = digests.selectExpr("digest", f"digest % {shards} AS shard", f"digest DIV {shards} % {slices} AS slice")
+        cell = f"digest % {shards} AS shard", f"digest DIV {shards} % {slices} AS slice"
+        digests = entries.select("digest").distinct().selectExpr("digest", *cell)
         filters = self.filters.drop("shards").selectExpr("*", f"explode(sequence(0L, {slices - 1})) AS slice")
         cells = digests.groupBy("shard", "slice").cogroup(filters.groupBy("shard", "slice"))
         return cells.applyInArrow(positives, "digest long")
@@ -144,7 +144,9 @@ def match_batch(
     return _verdicts(entries, union_all([new, *stored]))
 
 
-def find_copies(docs: DataFrame, *, batches: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def find_copies(
+    docs: DataFrame, *, batches: int = 2, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` without white space.
 
     The corpus is taken in as so many batches, each screened against the snapshots of those before; the result is the

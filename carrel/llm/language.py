@@ -59,7 +59,7 @@ def _dictionary(texts: Sequence[str], size: int) -> bytes:
     """Distinct excerpts, taken from the texts in turn and from their middles outwards, away from headers."""
 
     def excerpts(text: bytes) -> list[bytes]:
-        starts = sorted(range(0, len(text), EXCERPT_BYTES), key=lambda start: abs(2 * start + EXCERPT_BYTES - len(text)))
+        starts = sorted(range(0, len(text), EXCERPT_BYTES), key=lambda at: abs(2 * at + EXCERPT_BYTES - len(text)))
         return [text[start : start + EXCERPT_BYTES] for start in starts]
 
     turns = zip_longest(*(excerpts(text.lower().encode()) for text in texts))

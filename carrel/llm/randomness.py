@@ -67,7 +67,8 @@ def uniformity_test(token: str, encoding: Encoding) -> Outcome:
     chi_squared = sum(count**2 for count in Counter(token).values()) * symbols / length - length
     equal_pairs = ((chi_squared + length) * length / symbols - length) / 2
     written_pairs = pairs * max(WRITTEN_COINCIDENCE, WRITTEN_COINCIDENCE_RATIO / symbols)
-    return Outcome(*(2 * (sqrt(count + 3 / 8) - sqrt(pairs / symbols + 1 / 8)) for count in (equal_pairs, written_pairs)))
+    expected_root = sqrt(pairs / symbols + 1 / 8)
+    return Outcome(*(2 * (sqrt(count + 3 / 8) - expected_root) for count in (equal_pairs, written_pairs)))
 
 
 def runs_test(token: str, encoding: Encoding) -> Outcome:

@@ -173,9 +173,10 @@ def top_k(
         lists, shards = _search_in_grid(queries, corpus, kept, schema, blocks, shards)
 
     merged = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list("best")))), 1, kept).alias("best")
-    while shards > 1:
+    while shards > MERGE_FAN_IN:
         lists = lists.groupBy("query_id", F.expr(f"shard DIV {MERGE_FAN_IN}").alias("shard")).agg(merged)
         shards = ceil(shards / MERGE_FAN_IN)
+    lists = lists.groupBy("query_id").agg(merged)
 
     best = F.filter("best", lambda match: match.id != F.col("query_id")) if exclude_self else F.col("best")
     ranked = lists.select("query_id", F.posexplode(F.slice(best, 1, k)).alias("place", "found"))

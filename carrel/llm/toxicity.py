@@ -92,7 +92,8 @@ class Words:
     def are_copies(self, min_words: int = 30) -> np.ndarray:
         """Which texts of some length take most of their word triples from earlier texts."""
         word = self.word.astype(np.uint64)
-        _, first, triple = np.unique(mix(mix(word[:-2]) + word[1:-1]) + word[2:], return_index=True, return_inverse=True)
+        triples = mix(mix(word[:-2]) + word[1:-1]) + word[2:]
+        _, first, triple = np.unique(triples, return_index=True, return_inverse=True)
         borrowed = np.bincount(self.text[:-2], self.text[first[triple]] < self.text[:-2], self.text_count)
         lengths = np.bincount(self.text, minlength=self.text_count)
         return (lengths >= min_words) & (2 * borrowed > lengths)
@@ -257,7 +258,7 @@ def train_toxicity(
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> ToxicityModel:
-    """Learn from labelled sentences or documents, in a sample bounded by ``sample_rows_per_label`` and ``sample_bytes``.
+    """Learn from labelled sentences or documents: at most ``sample_rows_per_label``, and ``sample_bytes`` in all.
 
     A label is toxic unless it is 0 or false. Rows with a null id, text or label are ignored, and repeated texts count
     once. Without examples of both kinds the model finds nothing toxic.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carrel.sources.tables import small_table
 
 # Names that the operators use for their own columns along the way.
-CLASHING_NAMES = "id size count key draw row digest content rank score weight copies tokens spans shard language".split()
+CLASHING_NAMES = "id size count key draw row digest content rank score weight copies tokens spans language".split()
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

@@ -47,7 +47,8 @@ def test_no_language_or_just_one(spark, rows, expected):
 
 def test_the_sample_keeps_to_its_bounds_however_the_rows_are_split(spark):
     rows = spark.range(400).selectExpr("id", "repeat(id || ' ', 25) AS text", "id % 10 = 0 AS label")
-    one, other = (labelled_sample(part.drop("label"), part.drop("text"), 20, 3000) for part in (rows, rows.repartition(3)))
+    splits = rows, rows.repartition(3)
+    one, other = (labelled_sample(split.drop("label"), split.drop("text"), 20, 3000) for split in splits)
     assert one == other
     assert all(0 < sum(map(len, texts)) <= 1500 for texts in one.values()) and list(one) == [False, True]
 

@@ -28,7 +28,8 @@ def assert_meets_targets(rows):
         taken[row.source] += row.size * row.copies
     weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle([3, 1, 2])))
     targets = reshared_targets(sizes, weights, 1.5 * sizes.total(), 2)
-    assert all(row.source_size == sizes[row.source] and row.target == pytest.approx(targets[row.source]) for row in rows)
+    assert all(row.source_size == sizes[row.source] for row in rows)
+    assert all(row.target == pytest.approx(targets[row.source]) for row in rows)
     for source, target in targets.items():
         own = [row for row in rows if row.source == source]
         assert abs(taken[source] - target) <= max(row.size for row in own) / 2 + 1e-6

@@ -70,4 +70,5 @@ def test_token_counts_equal_those_of_whole_texts(spark):
 
 def test_the_query(spark, medium):
     ids, texts = zip(*((row["doc_id"], row["text"]) for row in records(medium, "documents")))
-    assert assert_packs(packed_sequences(spark, medium).collect(), zip(ids, plain_token_counts(texts)), SEQUENCE_COSTS) > 0.97
+    sizes = zip(ids, plain_token_counts(texts))
+    assert assert_packs(packed_sequences(spark, medium).collect(), sizes, SEQUENCE_COSTS) > 0.97
