@@ -306,7 +306,7 @@ def superseded(warehouse: Warehouse, args: Namespace) -> str:
 @command("--step")
 def runs(warehouse: Warehouse, args: Namespace) -> DataFrame | str:
     """Show the latest steps in the run log."""
-    log = warehouse.operations.load_table(run_log.RUN_LOG)
+    log = warehouse.operations.table(run_log.RUN_LOG)
     return run_log.latest_runs(log.read(), args.rows, args.step) if log.exists() else "Nothing has run yet"
 
 

@@ -30,7 +30,7 @@ class Run:
     """One run of a job. Starting again with the same ``run_id`` continues it."""
 
     def __init__(self, warehouse: Warehouse, run_id: str | None = None, scheduled_time: datetime | None = None):
-        self.log = warehouse.operations.load_table(RUN_LOG)
+        self.log = warehouse.operations.table(RUN_LOG)
         self.run_id = run_id or new_load_id()
         self.scheduled_time = scheduled_time or utc_now()
 
@@ -65,7 +65,7 @@ class Run:
     def _record(self, name: str, state: str, error: str | None) -> None:
         logger.info("Run %s: step %s %s", self.run_id, name, state)
         row = (self.run_id, name, state, self.scheduled_time, utc_now(), error)
-        self.log.publish(self.log.stage(small_table(self.log.spark, [row], _SCHEMA)), new_load_id())
+        self.log.append(small_table(self.log.spark, [row], _SCHEMA))
 
 
 def latest_runs(run_log: DataFrame, limit: int, names: Sequence[str] = ()) -> DataFrame:

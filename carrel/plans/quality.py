@@ -105,9 +105,9 @@ def bad_row_counts(tables: Tables) -> DataFrame:
     """For every table, its ``row_count`` and the ``bad_rows`` that break any rule."""
 
     def count(name: str) -> DataFrame:
-        return constraints.with_violations(tables[name], SPECS[name], tables).selectExpr(
-            f"'{name}' AS table_name", "count(*) AS row_count", f"count_if(size({constraints.VIOLATIONS}) > 0) AS bad_rows"
-        )
+        checked = constraints.with_violations(tables[name], SPECS[name], tables)
+        bad_rows = f"count_if(size({constraints.VIOLATIONS}) > 0) AS bad_rows"
+        return checked.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count", bad_rows)
 
     return union_all(run_concurrently(next(iter(tables.values())).sparkSession, count, tables))
 

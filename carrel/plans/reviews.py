@@ -70,7 +70,8 @@ def parse_files(files: DataFrame) -> DataFrame:
         AND exists({_if_sealed(_sealed_parse("string"))}, entry -> octet_length(entry) > {LARGE_ENTRY_BYTES})"""
     source = "file_name" if "file_name" in kept else "'a file'"
     refusal = f"raise_error('An entry of ' || {source} || ' is too large to hold as one document')"
-    return sealed.selectExpr(*kept, f"coalesce({_if_sealed('parsed')}, IF({has_large_entry}, {refusal}, NULL)) AS elements")
+    elements = f"coalesce({_if_sealed('parsed')}, IF({has_large_entry}, {refusal}, NULL))"
+    return sealed.selectExpr(*kept, f"{elements} AS elements")
 
 
 def file_records(files: DataFrame, *, with_count: bool = False) -> DataFrame:

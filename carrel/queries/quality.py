@@ -254,8 +254,8 @@ FROM table_counts LEFT JOIN held USING (table_name)
 """
 
 
-_RULE_KIND = """decode(split_part(rule, ':', 1),
-    'required', 'not_null', 'range', 'length', 'allowed', 'allowed_values', 'rule', 'row_rule', split_part(rule, ':', 1))"""
+_RULE_KIND = """decode(split_part(rule, ':', 1), 'required', 'not_null', 'range', 'length',
+    'allowed', 'allowed_values', 'rule', 'row_rule', split_part(rule, ':', 1))"""
 
 
 def validated_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,13 +267,13 @@ def validated_append(spark: SparkSession, data_dir: str) -> DataFrame:
     run_concurrently(spark, lambda name: lending.table(name).replace(tables[name]), tables)
     loading.validated_append(delivery, lending, warehouse.quarantine, "from-april")
 
-    rules = f"array_join(sort_array(array_distinct(transform({VIOLATIONS}, rule -> {_RULE_KIND}))), ',') AS broken_rules"
+    rules = f"array_join(sort_array(array_distinct(transform({VIOLATIONS}, rule -> {_RULE_KIND}))), ',')"
     outcomes = []
     for name in entered:
         appended = lending.read(name).join(tables[name], "id", "left_anti")
         refused, row = loading.refused_rows(warehouse.quarantine, name), [f"'{name}' AS table_name", "id AS row_id"]
         outcomes.append(appended.selectExpr(*row, "'appended' AS outcome"))
-        outcomes.append(refused.read().selectExpr(*row, "'quarantined' AS outcome", rules))
+        outcomes.append(refused.read().selectExpr(*row, "'quarantined' AS outcome", f"{rules} AS broken_rules"))
     return union_all(outcomes)
 
 
@@ -287,7 +287,9 @@ WITH new_users AS (
         if(count(email) OVER (PARTITION BY email) > 1, 'unique', NULL)) AS rules
     FROM users WHERE registered_at IS NOT NULL QUALIFY registered_at >= '2025-04-01'
 ),
-stored_users AS (SELECT id FROM users WHERE registered_at < '2025-05-01' UNION SELECT id FROM new_users WHERE rules = ''),
+stored_users AS (
+    SELECT id FROM users WHERE registered_at < '2025-05-01' UNION SELECT id FROM new_users WHERE rules = ''
+),
 new_loans AS (
     SELECT 'loans', id, concat_ws(',',
         if(copy_id NOT IN (SELECT id FROM copies) OR user_id NOT IN (FROM stored_users)

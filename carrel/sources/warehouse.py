@@ -88,16 +88,17 @@ class Warehouse:
 
     def superseded_snapshots(self) -> list[str]:
         """The folders of replaced contents, for a retention job to expire once no reader needs them."""
-        locations = [layer.table(name).location() for layer in self.layers() for name in layer.table_names()]
-        in_use = [match.groups() for location in locations if (match := _SNAPSHOT.match(location or ""))]
-        oldest_in_use = dict(sorted(in_use, reverse=True))
-        return sorted(
+        tables = [layer.table(name) for layer in self.layers() for name in layer.table_names() if layer.has(name)]
+        in_use = [match.groups() for table in tables if (match := _SNAPSHOT.match(table.location() or ""))]
+        replaced = {
             snapshot
-            for folder, oldest in oldest_in_use.items()
+            for folder, oldest in dict(sorted(in_use, reverse=True)).items()
             if folder.startswith(f"{self.root}/")
             for snapshot in subfolders(self.spark, folder)
             if _SNAPSHOT.match(snapshot) and snapshot < f"{folder}/{oldest}"
-        )
+        }
+        ranges = (folder for table in tables for folder in table.replaced_ranges())
+        return sorted(replaced | {folder for folder in ranges if folder.rpartition("/")[0] not in replaced})
 
     @property
     def raw(self) -> Layer:
@@ -319,6 +320,14 @@ class Table(CatalogTable):
         # Any partition filter makes Spark size the table by its files instead of assuming it is huge.
         return rows.where(f"{KEY_RANGE} IS NOT NULL").drop(KEY_RANGE) if KEY_RANGE in rows.columns else rows
 
+    def replaced_ranges(self) -> list[str]:
+        """If this is a ``RangedTable``, the folders of its ranges' earlier contents."""
+        if KEY_RANGE not in self.spark.table(self.identifier).columns:
+            return []
+        current = {name: snapshot for *_, snapshot, name, _ in (file.split("/") for file in self.read().inputFiles())}
+        folders = (part for whole in subfolders(self.spark, self.folder) for part in subfolders(self.spark, whole))
+        return [folder for folder in folders if folder.split("/")[-2] < current.get(folder.split("/")[-1], "")]
+
     def length_limits(self) -> dict[str, int]:
         """The most characters that columns may hold. Any write with a longer value fails; none is cut."""
         properties = self.properties() if self.exists() else {}
@@ -339,9 +348,9 @@ class Table(CatalogTable):
         # Spark discovers the folders of an unpartitioned table on reading, so one new location replaces them all.
         in_files = [name for name in staged.schema.names if name not in staged.partition_by]
         schema, folders_by = staged.only(*in_files, *staged.partition_by).schema, ",".join(staged.partition_by)
-        same_columns = self.exists() and self.spark.table(self.identifier).schema.simpleString() == schema.simpleString()
-        old_folders_by = self.properties().get(_FOLDERS_BY, "") if self.exists() else ""
-        if same_columns and old_folders_by == folders_by:
+        old_columns = self.spark.table(self.identifier).schema.simpleString() if self.exists() else None
+        old_folders_by = self.properties().get(_FOLDERS_BY, "") if old_columns else ""
+        if old_columns == schema.simpleString() and old_folders_by == folders_by:
             self._alter(f"SET LOCATION {sql_literal(staged.location)}")
             return
         layout = "" if folders_by else "OPTIONS (recursiveFileLookup 'true')"
@@ -448,7 +457,8 @@ class RangedTable(Table):
         return self.spark.table(self.identifier).where(F.col(KEY_RANGE).isin(list(ranges))).drop(KEY_RANGE)
 
     def _stage_ranges(self, rows: DataFrame, firsts: Sequence[int]) -> Staged:
-        staged = self.stage(rows.withColumn(KEY_RANGE, self._range_of(firsts)).hint("rebalance", KEY_RANGE), [KEY_RANGE])
+        placed = rows.withColumn(KEY_RANGE, self._range_of(firsts))
+        staged = self.stage(placed.hint("rebalance", KEY_RANGE), [KEY_RANGE])
         for first in firsts:
             make_folder(self.spark, f"{staged.location}/{KEY_RANGE}={first}")
         return staged

@@ -36,7 +36,8 @@ def count_hourly_requests(layer: Layer, requests: DataFrame, penalties: DataFram
 
     def count(batch: DataFrame, load_id: str) -> None:
         if not sightings.has_load(load_id):
-            nearby = known.read_around(batch.select(F.struct(*REQUEST_KEY).alias("request"))) if known.exists() else None
+            arrived = batch.select(F.struct(*REQUEST_KEY).alias("request"))
+            nearby = known.read_around(arrived) if known.exists() else None
             sightings.add_load(_first_sightings(batch, nearby, penalties), load_id)
         sighted = sightings.read_load(load_id)
         known.upsert(sighted.select("request"), sighted.drop("replaces"))

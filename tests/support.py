@@ -126,19 +126,18 @@ def stop_after(warehouse: Warehouse, table_name: str) -> Iterator[None]:
 
 def stops_after_each_statement(job: Callable[[], object]) -> Iterator[None]:
     """Run a job again and again, letting it die after its first, second, ... change to the catalog, until it ends."""
-    run_sql = SparkSession.sql
+    run_sql, thread = SparkSession.sql, get_ident()
     for last in count(1):
         changes = count(1)
 
         def run_and_stop(spark: SparkSession, statement: str) -> DataFrame:
             result = run_sql(spark, statement)
-            if statement.startswith(("CREATE", "ALTER", "DROP")) and next(changes) == last:
+            if get_ident() == thread and statement.startswith(("CREATE", "ALTER", "DROP")) and next(changes) == last:
                 raise Stopped
             return result
 
         with pytest.MonkeyPatch.context() as patch, suppress(Stopped):
-            thread = get_ident()
-            patch.setattr(SparkSession, "sql", lambda *args: (run_and_stop if get_ident() == thread else run_sql)(*args))
+            patch.setattr(SparkSession, "sql", run_and_stop)
             job()
             return
         yield

@@ -122,8 +122,8 @@ def test_overlaps_are_counted_without_pairs(large_scale):
     expected = [(a[1], sum(a != b and a[0] == b[0] and bool(days[a[1]] & days[b[1]]) for b in rows)) for a in rows]
     assert tuples(intervals.count_overlaps(table, "copy"), "id", "overlaps") == expected
 
-    day = "DATE '2026-01-01'"
-    crowded = large_scale.range(300_000).selectExpr("IF(id % 3 = 0, 0, id) AS copy", f"{day} AS start", f"{day} + 1 AS end")
+    one_day = "DATE '2026-01-01' AS start", "DATE '2026-01-02' AS end"
+    crowded = large_scale.range(300_000).selectExpr("IF(id % 3 = 0, 0, id) AS copy", *one_day)
     counts = intervals.count_overlaps(crowded, "copy").groupBy("overlaps").count()
     assert tuples(counts) == [(0, 200_000), (99_999, 100_000)]
 

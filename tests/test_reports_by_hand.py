@@ -54,7 +54,10 @@ def test_daily_circulation(spark, folder):
 
 
 def test_monthly_fee_ledger(spark, folder):
-    assert tuples(fees.monthly_fee_ledger(spark, folder)) == [(JUNE, 2, 25, 0, 0, 0, 25), (AUGUST, 1, 1.5, 1, 5.25, 0.25, 21.5)]
+    assert tuples(fees.monthly_fee_ledger(spark, folder)) == [
+        (JUNE, 2, 25, 0, 0, 0, 25),
+        (AUGUST, 1, 1.5, 1, 5.25, 0.25, 21.5),
+    ]
 
 
 def test_librarian_workload(spark, folder):
@@ -68,7 +71,10 @@ def test_book_reading_rank(spark, folder):
     # Book 1 only gets its half of what book 2 cannot pass on: x becomes 0.5 - 0.425 x, ten times from 0.5.
     limit = 0.5 / 1.425
     first = limit + (0.5 - limit) * 0.425**10
-    assert tuples(catalog.book_reading_rank(spark, folder)) == [(1, pytest.approx(first), 0), (2, pytest.approx(1 - first), 1)]
+    assert tuples(catalog.book_reading_rank(spark, folder)) == [
+        (1, pytest.approx(first), 0),
+        (2, pytest.approx(1 - first), 1),
+    ]
 
 
 def test_an_anthology_with_a_third_of_all_links_is_paged(large_scale, tmp_path):

@@ -160,7 +160,7 @@ def test_the_hourly_job_refreshes_only_after_a_successful_ingest(warehouse, tmp_
     run(5, audit=True)
     assert tuples(ReviewStore(warehouse).flat.read(), "review_id", "rating")[-1] == ("R4", None)
 
-    log = latest_runs(warehouse.operations.load_table(RUN_LOG).read(), 8).collect()
+    log = latest_runs(warehouse.operations.read(RUN_LOG), 8).collect()
     assert [(step.scheduled_time.hour, step.name, step.state) for step in log] == [
         (5, "audit", "SUCCEEDED"),
         (5, "flatten", "SUCCEEDED"),
@@ -210,7 +210,8 @@ def test_a_stale_flat_table_fails_the_audit(spark, warehouse):
     store = ReviewStore(warehouse)
     store.load(files_of(spark, {"a": export_file("R1", "R1", "R2")}))
     store.refresh_flat()
-    store.load(files_of(spark, {"a": export_file("R1"), "b": export_file("R2", rating=1), "c": "[{}]"}), full_reload=True)
+    changed = {"a": export_file("R1"), "b": export_file("R2", rating=1), "c": "[{}]"}
+    store.load(files_of(spark, changed), full_reload=True)
     assert tuples(store.audit()) == [(None, 3, 2, 3, 2, 1, 2, False)]
     with pytest.raises(ReconciliationError, match="lacks 1 rows of batch None, and has 2 too many"):
         store.audit(strict=True)

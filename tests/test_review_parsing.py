@@ -64,7 +64,8 @@ def test_only_a_single_well_formed_array_is_sound(spark):
 
 def _file_of_long_comments(spark, entries: int, characters: int):
     entry = f"""'{{"reviews": [{{"comment": "' || repeat('x', int(id) + {characters}) || '"}}]}}'"""
-    return spark.range(1).selectExpr("'big' AS file_name", f"'[' || repeat({entry} || ',', {entries}) || '0]' AS content")
+    content = f"'[' || repeat({entry} || ',', {entries}) || '0]' AS content"
+    return spark.range(1).selectExpr("'big' AS file_name", content)
 
 
 @pytest.mark.parametrize(("entries", "characters"), [(1500, 100_000), (1, 20_100_000)])

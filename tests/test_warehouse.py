@@ -64,7 +64,8 @@ def test_a_small_update_reads_and_replaces_one_range(spark, warehouse):
     before, one = set(table.read().inputFiles()), spark.range(450, 451)
     assert table.read_around(one).count() < 150
     table.upsert(one, one.selectExpr("id", "'new' AS state"))
-    assert len(before - set(table.read().inputFiles())) == 1 and len(before) == 8
+    (replaced,), (expirable,) = before - set(table.read().inputFiles()), warehouse.superseded_snapshots()
+    assert len(before) == 8 and expirable.removeprefix("file:") in replaced
 
     table.upsert(spark.range(300), table.read().limit(0))
     assert warehouse.raw.table("numbers").append(spark.sql(f"VALUES (-5L, 'x'), ({2**62}, 'x') t(id, state)")) == 2
