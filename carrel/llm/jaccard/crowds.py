@@ -1,8 +1,8 @@
 """Links among crowded texts: those with several near copies, or made mostly of passages that many texts share.
 
 Such texts can be a large part of a corpus, so they are never paired up row by row. Each is compared with one anchor,
-the most typical text on its lists. The texts that link to an anchor form one family, those that do not another, and
-the index is probed family by family. Families that meet are cut into blocks and compared in tiles.
+the most typical text on most of its lists, and the texts with the same anchor form a family. The index then only has to
+find the families that meet. Those are cut into blocks and compared in tiles, and so is each family with itself.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from carrel.llm.jaccard.segments import Similarity
 from carrel.llm.jaccard.verify import verify_pairs, verify_tiles
 from carrel.operators.joins import join_many_to_many, lookup
 from carrel.runtime.scratch import materialize
+from carrel.runtime.sizing import shuffle_tasks
 
 BLOCK_BYTES = 256 * 2**10
 # Even a tiny text counts as this much, which bounds the comparisons in a tile.
@@ -44,9 +45,10 @@ def _hopeful(crowded: DataFrame, similarity: Similarity) -> DataFrame:
 
     uses = materialize(crowded.select("id", "text").mapInArrow(tokens, "id long, token long"), "shingles")
     shared = uses.groupBy("token").count().where("count > 1")
-    profiles = lookup(uses, shared, "token").groupBy("id").agg(F.count("*").alias("shareable"), F.sum("count").alias("uses"))
+    by_text = lookup(uses, shared, "token").groupBy("id")
+    profiles = by_text.agg(F.count("*").alias("shareable"), F.expr("sum(1 - 1 / count) AS common"))
     profiled = crowded.join(profiles, "id").where(100 * F.col("shareable") >= similarity.percent * F.col("size"))
-    return materialize(profiled.withColumn("typical", F.expr("uses / sqrt(size)")).drop("uses"), "hopeful")
+    return materialize(profiled.withColumn("typical", F.expr("common / size")).drop("common"), "hopeful")
 
 
 def _postings_of(row: dict, similarity: Similarity) -> Iterator[Columns]:
@@ -57,117 +59,132 @@ def _postings_of(row: dict, similarity: Similarity) -> Iterator[Columns]:
         segments, subsets = similarity.partition(tokens, band)
         count = len(subsets) + len(tokens)
         spare = 2 * len(subsets) - similarity.units(len(tokens), band, largest_partner)
-        constants = {"id": row["id"], "typical": row["typical"], "band": band, "spare": spare}
+        constants = {"id": row["id"], "band": band, "spare": spare}
         yield {
             **{name: np.full(count, value) for name, value in constants.items()},
             "segment": np.r_[np.arange(len(subsets)), segments],
             "signature": np.r_[subsets, subsets[segments] - mix(tokens)].view(np.int64),
             "whole": np.arange(count) < len(subsets),
+            "typical": row["typical"] * (np.bincount(segments, minlength=count) > 0),
         }
 
 
 def _postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The index: the ``whole`` subset of every segment, and each subset with one shingle deleted."""
+    """The index: the ``whole`` subset of every segment, and each subset with one shingle deleted.
+
+    ``typical`` is 0 except for whole subsets that are not empty, as only those show that two texts are alike.
+    """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batches(part for row in _rows(batches) for part in _postings_of(row, similarity))
 
-    schema = "id long, typical double, band long, spare long, segment long, signature long, whole boolean"
+    schema = "id long, band long, spare long, segment long, signature long, whole boolean, typical double"
     return materialize(texts.mapInArrow(index, schema), "postings")
 
 
-def _on_shared_lists(postings: DataFrame) -> DataFrame:
-    """The postings that can meet another, with the lengths of their two lists and the most typical text on them."""
-    lists = postings.groupBy("signature").agg(
-        F.count_if("whole").alias("wholes"),
-        F.count_if(~F.col("whole")).alias("shortened"),
-        F.max(F.when(F.col("whole"), F.col("typical"))).alias("anchor_typical"),
-        F.max_by("id", F.when(F.col("whole"), F.col("typical"))).alias("anchor"),
+def _families(texts: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's anchor as ``family``, their ``jaccard`` if they link, and whether it is thus ``connected`` to it."""
+    subsets = postings.where("typical > 0").select("id", "typical", "signature")
+    leaders = subsets.groupBy("signature").agg(F.max_by("id", "typical").alias("other"), F.count("*").alias("length"))
+    votes = lookup(subsets.drop("typical"), leaders.where("length > 1"), "signature")
+    # A long list speaks for a large group, but one on boilerplate must not outvote all the others.
+    weighed = votes.groupBy("id", "other").agg(F.sum(F.log2("length")).alias("weight"))
+    elected = weighed.groupBy("id").agg(F.max_by("other", "weight").alias("other"))
+    anchors = texts.join(elected, "id", "left").selectExpr("id", "coalesce(other, id) AS other")
+    anchors = materialize(anchors, "anchors")
+    pairs = lookup(anchors.where("id <> other"), texts.selectExpr("id AS other", "text AS other_text"), "other")
+    linked = anchors.join(verify_pairs(pairs.join(texts, "id"), similarity).drop("other"), "id", "left")
+    connected = "id = other OR jaccard IS NOT NULL AS connected"
+    return materialize(linked.selectExpr("id", "other AS family", "jaccard", connected), "families")
+
+
+def _contested(postings: DataFrame) -> DataFrame:
+    """The signatures that several families have, with each family's own entries and those of the others."""
+    own = postings.groupBy("signature", "family").agg(
+        F.count_if("whole").alias("own_wholes"), F.count_if(~F.col("whole")).alias("own_shortened")
+    )
+    own = materialize(own, "family-lists")
+    totals = own.groupBy("signature").agg(
+        F.sum("own_wholes").alias("wholes"), F.sum("own_shortened").alias("shortened"), F.count("*").alias("families")
     )
-    shared = materialize(lists.where("wholes > 0 AND wholes + shortened > 1"), "lists")
-    return materialize(lookup(postings, shared, "signature"), "shared-postings")
+    contested = lookup(own, totals.where("families > 1 AND wholes > 0").drop("families"), "signature")
+    foreign = {name: F.col(name) - F.col(f"own_{name}") for name in ("wholes", "shortened")}
+    return materialize(contested.withColumns(foreign), "contested")
 
 
 def _allocate(postings: DataFrame) -> DataFrame:
-    """The lists (``signature``, ``whole``) that each text must probe.
+    """The lists (``signature``, ``whole``) that the texts of each ``prober`` family must probe.
 
     A segment's first unit probes for its subset; the second for the subset with one shingle more or less. A unit
-    costs the entries on its lists. Each text leaves out its ``spare`` dearest units. A second unit needs the first, so
-    if it is the cheaper one, both count at their mean. Units without rows here are free and stay allocated.
+    costs the other families' entries on its lists. Each text leaves out its ``spare`` dearest units. A second unit
+    needs the first, so if it is the cheaper one, both count at their mean. Units without rows here are free and stay
+    allocated.
     """
-    probes = postings.selectExpr(
-        "id",
-        "band",
-        "segment",
-        "spare",
-        "signature",
-        "struct(anchor_typical AS typical, anchor AS id) AS anchor",
-        """inline(IF(whole,
-                     array(struct(1, true, wholes - 1), struct(2, false, shortened + 0)),
-                     array(struct(2, true, wholes + 0)))) AS (unit, whole, cost)""",
-    ).repartition("id")
+    units = "stack(2, 1, true, wholes, 2, NOT whole, IF(whole, shortened, wholes)) AS (unit, wants_whole, cost)"
+    probes = (
+        postings.selectExpr("*", units)
+        .where("whole OR unit = 2")
+        .select("id", "family", "band", "segment", "spare", "signature", "unit", "wants_whole", "cost")
+        .repartition("id")
+    )
     of_segment, of_unit = (Window.partitionBy("id", "band", "segment", *more) for more in ((), ("unit",)))
     own, mean = F.sum("cost").over(of_unit), F.sum("cost").over(of_segment) / 2
     priced = probes.withColumn("price", F.when(F.col("unit") == 1, F.least(own, mean)).otherwise(F.greatest(own, mean)))
     dearest_first = Window.partitionBy("id", "band").orderBy(F.desc("price"), "segment", F.desc("unit"))
     allocated = priced.withColumn("place", F.dense_rank().over(dearest_first)).where("place > spare AND cost > 0")
-    return materialize(allocated.select("id", "signature", "whole", "anchor"), "probes")
-
+    wanted = allocated.selectExpr("signature", "wants_whole AS whole", "family AS prober")
+    return materialize(wanted.distinct(), "probes")
 
-def _families(texts: DataFrame, probes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text's anchor as ``other``, their ``jaccard`` if they link, and its ``family``."""
-    offers = probes.select("id", "anchor").unionByName(texts.select("id", F.struct("typical", "id").alias("anchor")))
-    anchors = materialize(offers.groupBy("id").agg(F.max("anchor").id.alias("other")), "anchors")
-    anchor_texts = texts.selectExpr("id AS other", "text AS other_text")
-    pairs = lookup(anchors.where("id <> other"), anchor_texts, "other").join(texts, "id")
-    linked = anchors.join(verify_pairs(pairs, similarity).drop("other"), "id", "left")
-    family = F.expr("struct(other AS anchor, id = other OR jaccard IS NOT NULL AS connected)")
-    return materialize(linked.withColumn("family", family), "families")
 
+def _meetings(postings: DataFrame, families: DataFrame) -> DataFrame:
+    """The pairs of families of which one probes a list that the other is on, and each family with itself."""
+    postings = postings.drop("typical").join(families.select("id", "family"), "id")
+    contested = _contested(postings)
+    probes = _allocate(lookup(postings, contested, ["signature", "family"]))
+    entries = "stack(2, true, own_wholes, false, own_shortened) AS (whole, entries)"
+    listed = contested.selectExpr("signature", "family", entries).where("entries > 0")
+    met = join_many_to_many(probes, listed, ["signature", "whole"])
+    met = met.selectExpr("least(prober, family) AS left_family", "greatest(prober, family) AS right_family")
+    return materialize(met.union(families.select("family", "family")).distinct(), "meetings")
 
-def _meetings(postings: DataFrame, probes: DataFrame, families: DataFrame) -> DataFrame:
-    """The pairs of families of which one probes a list that the other is on."""
 
-    def by_family(rows: DataFrame, name: str) -> DataFrame:
-        return rows.join(families, "id").select("signature", "whole", F.col("family").alias(name)).distinct()
+def _tiles(texts: DataFrame, families: DataFrame, meetings: DataFrame, *, spanning: bool) -> DataFrame:
+    """``left`` and ``right``: each block of texts of a family with each block of a family that it meets.
 
-    sides = materialize(by_family(probes, "prober"), "probers"), materialize(by_family(postings, "found"), "listed")
-    met = join_many_to_many(*sides, ["signature", "whole"])
-    return met.selectExpr("least(prober, found) AS left_family", "greatest(prober, found) AS right_family").distinct()
-
-
-def _tiles(texts: DataFrame, families: DataFrame, meetings: DataFrame) -> DataFrame:
-    """``left`` and ``right``: each block of texts of a family with each block of a family that it meets."""
-    members = texts.select("id", "text").join(families.select("id", "family"), "id")
+    Connected texts have blocks of their own. With ``spanning``, those of one family are not put together.
+    """
+    half = ["family", "connected"]
+    members = texts.select("id", "text").join(families.select("id", *half), "id")
     weight = F.sum(F.length("text") + _BYTES_PER_TEXT)
-    sizes = materialize(members.groupBy("family").agg(F.ceil(weight / BLOCK_BYTES).alias("blocks")), "family-sizes")
-    dealt = lookup(members, sizes, "family", keys_from=families).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    blocks = materialize(dealt.groupBy("family", "block").agg(F.collect_list(F.struct("id", "text"))), "blocks")
+    halves = materialize(members.groupBy(*half).agg(F.ceil(weight / BLOCK_BYTES).alias("blocks")), "family-sizes")
+    dealt = lookup(members, halves, half, keys_from=families).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    blocks = materialize(dealt.groupBy(*half, "block").agg(F.collect_list(F.struct("id", "text"))), "blocks")
 
     cells = meetings
     for side in ("left", "right"):
-        cells = lookup(cells, sizes.toDF(f"{side}_family", "blocks"), f"{side}_family", keys_from=meetings)
-        cells = cells.withColumn(f"{side}_block", F.expr("explode(sequence(0L, blocks - 1))")).drop("blocks")
-        cells = cells.repartition(*cells.columns)
-    tiles = cells = materialize(cells.where("left_family <> right_family OR left_block <= right_block"), "tiles")
+        sized = halves.toDF(*(f"{side}_{name}" for name in halves.columns))
+        cells = lookup(cells, sized, f"{side}_family", keys_from=meetings)
+    if spanning:
+        cells = cells.where("left_family <> right_family OR NOT (left_connected AND right_connected)")
     for side in ("left", "right"):
-        keys = [f"{side}_family", f"{side}_block"]
-        tiles = lookup(tiles, blocks.toDF(*keys, side), keys, keys_from=cells)
-    return tiles
+        every_block = F.expr(f"explode(sequence(0L, {side}_blocks - 1))")
+        cells = cells.repartition(*cells.columns).withColumn(f"{side}_block", every_block)
+    left, right = ([f"{side}_{name}" for name in (*half, "block")] for side in ("left", "right"))
+    cells = materialize(cells.where(F.struct(*left) <= F.struct(*right)).select(*left, *right), "tiles")
+    with_left = lookup(cells.repartition(shuffle_tasks(cells), *left, *right), blocks.toDF(*left, "left"), left)
+    return lookup(with_left, blocks.toDF(*right, "right"), right, keys_from=cells)
 
 
 def link_crowds(crowded: DataFrame, similarity: Similarity, *, spanning: bool) -> DataFrame:
     """The links between texts (``id``, ``text``, ``size``) that are both crowded in one of their ``bands``.
 
-    With ``spanning``, only enough of them to connect the same texts. A family that hangs on its anchor is then not
-    compared within itself, so a group of near copies costs in proportion to its size.
+    With ``spanning``, only enough of them to connect the same texts. Those that link to their anchor are then not
+    compared with each other, so a group of near copies costs in proportion to its size, plus its size times the number
+    of its members that come close to linking but do not.
     """
     texts = _hopeful(crowded, similarity)
-    postings = _on_shared_lists(_postings(texts, similarity))
-    probes = _allocate(postings)
-    families = _families(texts, probes, similarity)
-    meetings = _meetings(postings, probes, families)
-    if spanning:
-        meetings = meetings.where("left_family <> right_family OR NOT left_family.connected")
-    in_tiles = verify_tiles(_tiles(texts, families, materialize(meetings, "meetings")), similarity, spanning=spanning)
-    return families.where("jaccard IS NOT NULL").select("id", "other", "jaccard").unionByName(in_tiles)
+    postings = _postings(texts, similarity)
+    families = _families(texts, postings, similarity)
+    tiles = _tiles(texts, families, _meetings(postings, families), spanning=spanning)
+    to_anchors = families.where("jaccard IS NOT NULL").selectExpr("id", "family AS other", "jaccard")
+    return to_anchors.unionByName(verify_tiles(tiles, similarity, spanning=spanning))

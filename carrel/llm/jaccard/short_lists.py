@@ -20,7 +20,7 @@ from carrel.runtime.sizing import shuffle_tasks
 
 TEXT_BYTES_PER_BUCKET = 8 * 2**20
 TEXT_BYTES_PER_PACK = 4 * 2**20
-# Real signatures are odd. One entry with this one makes sure that every text is heard of in each of its bands.
+# Real signatures are odd. Each text has one entry with this one in each of its bands, and only that carries its size.
 _ROLL_CALL = 0
 
 
@@ -38,10 +38,11 @@ def _entries(ids: list[int], texts: list[bytes], similarity: Similarity) -> Colu
             signatures.append(np.append(filled | 1, _ROLL_CALL))
             owners.append((owner, len(tokens), band))
     counts, (owner, size, band) = list(map(len, signatures)), zip(*owners)
+    signature = np.concatenate(signatures)
     return {
-        "signature": np.concatenate(signatures),
+        "signature": signature,
         "id": np.array(owner, np.int64).repeat(counts),
-        "size": np.array(size, np.int32).repeat(counts),
+        "size": np.array(size, np.int32).repeat(counts) * (signature == _ROLL_CALL),
         "band": np.array(band, np.int8).repeat(counts),
     }
 
@@ -65,18 +66,19 @@ def _to_signature_buckets(entries: Columns, buckets: int) -> pa.RecordBatch:
 def _summed(credits: Columns) -> Columns:
     order = np.lexsort((credits["other"], credits["band"], credits["id"]))
     starts = run_starts(*(credits[key][order] for key in ("id", "band", "other")))
-    return {**take(credits, order[starts]), "lists": np.add.reduceat(credits["lists"][order], starts, dtype=np.int32)}
+    sums = {key: np.add.reduceat(credits[key][order], starts, dtype=np.int32) for key in ("size", "lists")}
+    return {**take(credits, order[starts]), **sums}
 
 
 def _to_text_buckets(entries: Columns, buckets: int) -> pa.RecordBatch:
-    """Count each text's short lists by the ``other`` text on them, which is the text itself on a list of one."""
+    """Count each text's short lists by the ``other`` text on them, as the XOR of the two ids: 0 on a list of one."""
     order, lengths = _index_lists(entries["signature"])
     length = np.empty(len(order), np.int64)
     length[order] = lengths.repeat(lengths)
     length[entries["signature"] == _ROLL_CALL] = 0
     pairs = order[length[order] == 2].reshape(-1, 2)
-    other = entries["id"].copy()
-    other[pairs] = other[pairs[:, ::-1]]
+    other = np.zeros_like(entries["id"])
+    other[pairs] = np.bitwise_xor.reduce(entries["id"][pairs], axis=1, keepdims=True)
     is_short = (length == 1) | (length == 2)
     credits = _summed({**{key: entries[key] for key in ("id", "size", "band")}, "other": other, "lists": is_short})
     return pack(mix(credits["id"]) % np.uint64(buckets), credits)
@@ -85,12 +87,13 @@ def _to_text_buckets(entries: Columns, buckets: int) -> pa.RecordBatch:
 def _settle(credits: Columns, similarity: Similarity) -> Iterator[dict]:
     credits = _summed(credits)
     starts = run_starts(credits["id"], credits["band"])
-    owners = zip(*(credits[key][starts].tolist() for key in ("id", "size", "band")))
+    sizes = np.add.reduceat(credits["size"], starts)
+    owners = zip(credits["id"][starts].tolist(), sizes.tolist(), credits["band"][starts].tolist())
     others, lists = credits["other"].tolist(), credits["lists"].tolist()
     for (owner, size, band), start, end in zip(owners, starts, [*starts[1:], len(lists)]):
         spare = sum(lists[start:end]) - similarity.units(size, band, similarity.largest_partner(size, size))
         # A partner is found by every allocation, so it is on more of the short lists than can be left out.
-        found = [other for other, count in zip(others[start:end], lists[start:end]) if other != owner and count > spare]
+        found = [owner ^ other for other, count in zip(others[start:end], lists[start:end]) if other and count > spare]
         yield {"id": owner, "size": size, "band": band, "candidates": found if spare >= 0 or size == 0 else None}
 
 

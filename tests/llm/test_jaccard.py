@@ -10,6 +10,7 @@ from carrel.llm.jaccard import crowds
 from carrel.llm.jaccard.join import drop_near_copies, similar_groups, similarity_join
 from carrel.llm.jaccard.segments import Similarity
 from carrel.llm.queries import near_copy_groups
+from carrel.sources.tables import small_table
 from tests.llm.corpus import documents, edited, prose, with_ids
 from tests.support import records, tuples
 
@@ -63,6 +64,18 @@ def test_every_link_is_found_once(spark, monkeypatch, percent, width):
     assert tuples(matches.links, "id", "other") == sorted(expected)
 
 
+def test_the_allocation_alone_finds_every_link(spark, monkeypatch):
+    """All texts count as crowded and none has an anchor, so only probes of the index bring two together."""
+    alone = "id", "id AS family", "double(NULL) AS jaccard", "true AS connected"
+    monkeypatch.setattr(crowds, "_families", lambda texts, *_: texts.selectExpr(*alone))
+    texts, similarity = awkward_texts(2), Similarity()
+    sizes = {n: size for n, text in enumerate(texts) if (size := len(shingle_set(text, 5)))}
+    rows = [(n, texts[n].encode(), size, list(similarity.bands(size))) for n, size in sizes.items()]
+    crowded = small_table(spark, rows, "id long, text binary, size long, bands array<long>")
+    links = tuples(crowds.link_crowds(crowded, similarity, spanning=False), "id", "other")
+    assert links == sorted(brute_force_links(texts))
+
+
 def test_groups_without_broadcasts(large_scale, monkeypatch):
     monkeypatch.setattr(crowds, "BLOCK_BYTES", 30_000)
     monkeypatch.setattr(components, "LINKS_PER_TASK", 100)
