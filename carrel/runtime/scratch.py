@@ -12,7 +12,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from carrel.runtime.paths import hadoop_path
-from carrel.runtime.sizing import is_small
+from carrel.runtime.sizing import in_few_files, is_small
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -80,7 +80,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, so later steps share one evaluation, and gives Spark their true size.
     """
     location = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(location)
+    in_few_files(rows).write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

@@ -52,3 +52,12 @@ def gather(rows: DataFrame) -> DataFrame:
     """Merge the many tasks of a scan over tiny files, without a shuffle, so that output files are not tiny."""
     spark = rows.sparkSession
     return rows.coalesce(max(spark.sparkContext.defaultParallelism, tasks_for(spark, input_bytes(rows))))
+
+
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Deal a small result to a few writers, if the session would let every shuffle task write a tiny file of it."""
+    spark = rows.sparkSession
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":
+        return rows
+    writers = max(spark.sparkContext.defaultParallelism, tasks_for(spark, input_bytes(rows)))
+    return rows.repartition(writers) if 4 * writers < shuffle_tasks(rows) else rows
