@@ -82,7 +82,7 @@ def hot_shares(rows: DataFrame, key: str) -> dict[int, float]:
     sample = rows.selectExpr(f"{key} AS key").sample(fraction, seed=0)
     identity = sample.semanticHash(), input_bytes(rows), most
     if (shares := dict(_PROFILES.copy()).get(identity)) is None:
-        top = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(most + 1).collect())
+        top = dict(sample.rollup("key").count().where("count > 1").orderBy(F.desc("count")).limit(most + 1).collect())
         total = top.pop(None, 0)
         shares = {value: count / total for value, count in top.items() if count * most > total}
         _PROFILES.append((identity, shares))
