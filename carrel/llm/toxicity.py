@@ -47,35 +47,11 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
-        """Split at white space, lower the case and drop all but letters, which undoes ``I.d-i*o.t``.
-
-        Letters spelled out one by one are joined again, and overlong words are read as overlapping pieces.
-        """
-        lowered = pc.utf8_lower(texts)
-        points = np.frombuffer(f"{' '.join(lowered.to_numpy(False))} ".encode("utf-32-le"), np.uint32)
-        kinds = np.zeros(points.max() + 1, np.int8)
-        for point in np.flatnonzero(np.bincount(points)).tolist():
-            kinds[point] = 1 if chr(point).isalpha() else 2 if chr(point).isspace() else 0
-        kind = kinds.take(points)
-        spaces = np.flatnonzero(kind == 2)
-        ends = np.cumsum(kind == 1, dtype=np.int32)[spaces]
-        lengths = np.diff(ends, prepend=0)
-        text_ends = np.searchsorted(spaces, np.cumsum(pc.utf8_length(lowered).to_numpy() + 1))
-        text = np.repeat(np.arange(len(texts)), np.diff(text_ends, prepend=0))
-        text, starts, lengths = text[lengths > 0], (ends - lengths)[lengths > 0], lengths[lengths > 0]
-
-        runs = run_starts(text, lengths == 1)
-        run_lengths = np.diff(runs, append=len(text))
-        spelled = (lengths[runs] == 1) & (run_lengths >= MIN_SPELLED_LETTERS)
-        lengths[runs[spelled]] = run_lengths[spelled]
-
-        stride = MAX_WORD_LETTERS // 2
-        pieces = np.maximum((lengths - 1) // stride, 1)
-        skipped = places_in_runs(pieces) * stride
-        starts = np.repeat(starts, pieces) + skipped
-        lengths = np.minimum(np.repeat(lengths, pieces) - skipped, MAX_WORD_LETTERS)
-        encoded = _substrings(points[kind == 1], starts, lengths).dictionary_encode()
-        return cls(encoded.dictionary, np.repeat(text, pieces), encoded.indices.to_numpy(), len(texts))
+        """Split one or more texts, a slice at a time."""
+        parts = [(part.start, *_split(texts[part])) for part in slices(texts)]
+        encoded = pa.concat_arrays([words for _, _, words in parts]).dictionary_encode()
+        text = np.concatenate([first + text for first, text, _ in parts], dtype=np.int32)
+        return cls(encoded.dictionary, text, encoded.indices.to_numpy(), len(texts))
 
     def worst(self, values: np.ndarray, rank: int = 1) -> np.ndarray:
         """Each text's ``rank``-th highest word value, or its lowest if it has fewer; minus infinity without words."""
@@ -99,6 +75,37 @@ class Words:
         return (lengths >= min_words) & (2 * borrowed > lengths)
 
 
+def _split(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Each word's text, and the word in lower case and with only its letters, which undoes ``I.d-i*o.t``.
+
+    Letters spelled out one by one are joined again, and overlong words are read as overlapping pieces.
+    """
+    lowered = pc.utf8_lower(texts)
+    points = np.frombuffer(f"{' '.join(lowered.to_numpy(False))} ".encode("utf-32-le"), np.uint32)
+    kinds = np.zeros(points.max() + 1, np.int8)
+    for point in np.flatnonzero(np.bincount(points)).tolist():
+        kinds[point] = 1 if chr(point).isalpha() else 2 if chr(point).isspace() else 0
+    kind = kinds.take(points)
+    spaces = np.flatnonzero(kind == 2)
+    ends = np.cumsum(kind == 1, dtype=np.int32)[spaces]
+    lengths = np.diff(ends, prepend=0)
+    text_ends = np.searchsorted(spaces, np.cumsum(pc.utf8_length(lowered).to_numpy() + 1))
+    text = np.repeat(np.arange(len(texts)), np.diff(text_ends, prepend=0))
+    text, starts, lengths = text[lengths > 0], (ends - lengths)[lengths > 0], lengths[lengths > 0]
+
+    runs = run_starts(text, lengths == 1)
+    run_lengths = np.diff(runs, append=len(text))
+    spelled = (lengths[runs] == 1) & (run_lengths >= MIN_SPELLED_LETTERS)
+    lengths[runs[spelled]] = run_lengths[spelled]
+
+    stride = MAX_WORD_LETTERS // 2
+    pieces = np.maximum((lengths - 1) // stride, 1)
+    skipped = places_in_runs(pieces) * stride
+    starts = np.repeat(starts, pieces) + skipped
+    lengths = np.minimum(np.repeat(lengths, pieces) - skipped, MAX_WORD_LETTERS)
+    return np.repeat(text, pieces), _substrings(points[kind == 1], starts, lengths)
+
+
 def _substrings(points: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     spaced = points.take(np.repeat(starts, lengths + 1) + places_in_runs(lengths + 1), mode="clip")
     spaced[np.cumsum(lengths + 1) - 1] = ord(" ")

@@ -1,5 +1,4 @@
 import re
-from collections import defaultdict
 from itertools import combinations
 from random import Random
 
