@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from carrel.runtime.scratch import materialize, temporary_scratch
+
 MAX_LABELS = 512
 
 
@@ -15,7 +17,7 @@ def labelled_sample(
 
     Each label gets at most ``rows_per_label`` texts and an equal share of ``max_bytes``; a text too long for what is
     left of that share is passed over. Rows with a null id or label or without text take no part. The sample is
-    chosen among ids, so no text is shuffled, and it does not depend on how the tables are partitioned.
+    chosen among ids, so only its own texts are shuffled, and it does not depend on partitioning.
     """
     docs = docs.toDF("id", "text")
     labels = labels.toDF("id", "label").dropna().join(docs.select("id"), "id", "left_semi").distinct()
@@ -29,15 +31,16 @@ def labelled_sample(
     expected_rank = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) / 2.0**53 * label_rows
     drawn = labels.withColumn("rank", expected_rank).where(F.col("rank") < rows_per_label)
     drawn = drawn.orderBy("rank").limit(rows_per_label * len(counts))
-    sized = docs.join(F.broadcast(drawn), "id").groupBy("id", "label", "rank")
-    candidates = sized.agg(F.max(F.octet_length("text")).alias("bytes")).where("bytes > 0").collect()
-    chosen = _within_budget(candidates, rows_per_label, max_bytes // len(counts))
-    if not chosen:
-        return {}
-
-    ids = docs.sparkSession.createDataFrame([(row.id,) for row in chosen], docs.select("id").schema)
-    texts = dict(docs.join(F.broadcast(ids), "id", "left_semi").groupBy("id").agg(F.max("text")).collect())
-    sample = {label: list(dict.fromkeys(texts[row.id] for row in chosen if row.label == label)) for label in counts}
+    fetched = docs.join(F.broadcast(drawn), "id").groupBy("label", "rank").agg(F.max("text").alias("text"))
+    with temporary_scratch():
+        fetched = materialize(fetched, "sample")
+        candidates = fetched.selectExpr("label", "rank", "octet_length(text) AS bytes").where("bytes > 0").collect()
+        chosen = _within_budget(candidates, rows_per_label, max_bytes // len(counts))
+        if not chosen:
+            return {}
+        ranks = ", ".join(f"{row.rank!r}D" for row in chosen)
+        texts = dict(fetched.where(f"rank IN ({ranks})").select("rank", "text").collect())
+    sample = {label: list(dict.fromkeys(texts[row.rank] for row in chosen if row.label == label)) for label in counts}
     return {label: found for label, found in sample.items() if found}
 
 
