@@ -164,6 +164,8 @@ class ReviewStore:
 
     def unseen(self, listing: DataFrame) -> DataFrame:
         """The listed files that have neither loaded nor been set aside at their present size and time."""
+        if not self.loads.has_load():
+            return listing
         seen = (
             self.loads.read()
             .where(_OPENS_FILE)
