@@ -34,6 +34,9 @@ TRAINING_ROUNDS = 4
 WORDS_PER_ROUND = 600
 DISGUISED_MARGIN = 0.4
 _SLOPE = 4.0
+# A stricter quorum is taken only if this many toxic texts put it to the test, and at most this share of them fail it.
+MIN_QUORUM_TESTS, MAX_QUORUM_LOSS = 8, 0.02
+KINDRED_LETTERS = 3
 
 
 @dataclass(frozen=True)
@@ -53,16 +56,17 @@ class Words:
         text = np.concatenate([first + text for first, text, _ in parts], dtype=np.int32)
         return cls(encoded.dictionary, text, encoded.indices.to_numpy(), len(texts))
 
-    def worst(self, values: np.ndarray, rank: int = 1) -> np.ndarray:
+    @cached_property
+    def lengths(self) -> np.ndarray:
+        return np.bincount(self.text, minlength=self.text_count)
+
+    def worst(self, values: np.ndarray, rank: int | np.ndarray = 1) -> np.ndarray:
         """Each text's ``rank``-th highest word value, or its lowest if it has fewer; minus infinity without words."""
-        starts, remaining = run_starts(self.text), values[self.word]
-        found = np.full(self.text_count, -np.inf)
-        for _ in range(rank):
-            highest = np.full(self.text_count, -np.inf)
-            highest[self.text[starts]] = np.maximum.reduceat(remaining, starts)
-            found = np.where(highest > -np.inf, highest, found)
-            at_highest = np.flatnonzero(remaining == highest[self.text])
-            remaining[at_highest[run_starts(self.text[at_highest])]] = -np.inf
+        highest_first = np.argsort(-values)
+        ranked = np.sort(self.text.astype(np.int64) * len(values) + np.argsort(highest_first)[self.word])
+        places = np.cumsum(self.lengths) - self.lengths + np.minimum(rank, self.lengths) - 1
+        found, has_words = np.full(self.text_count, -np.inf), self.lengths > 0
+        found[has_words] = values[highest_first[ranked[places[has_words]] % len(values)]]
         return found
 
     def are_copies(self, min_words: int = 30) -> np.ndarray:
@@ -71,8 +75,7 @@ class Words:
         triples = mix(mix(word[:-2]) + word[1:-1]) + word[2:]
         _, first, triple = np.unique(triples, return_index=True, return_inverse=True)
         borrowed = np.bincount(self.text[:-2], self.text[first[triple]] < self.text[:-2], self.text_count)
-        lengths = np.bincount(self.text, minlength=self.text_count)
-        return (lengths >= min_words) & (2 * borrowed > lengths)
+        return (self.lengths >= min_words) & (2 * borrowed > self.lengths)
 
 
 def _split(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -112,18 +115,35 @@ def _substrings(points: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return pc.split_pattern(pa.array([spaced.tobytes().decode("utf-32-le")]), " ").flatten()[: len(starts)]
 
 
+@dataclass(frozen=True)
+class Quorum:
+    """How many toxic words make a text toxic: ``fewest``, and ``share`` of all its words more."""
+
+    fewest: int = 1
+    share: float = 0.0
+
+    def of(self, words: Words) -> np.ndarray:
+        return self.fewest + (self.share * words.lengths).astype(np.int64)
+
+
+QUORUMS = (Quorum(), Quorum(2), Quorum(2, 0.001), Quorum(2, 0.002))
+"""The choices in training, each stricter than the one before."""
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A word's decision value is ``bias`` plus its kernel values with the ``landmarks`` times ``coefficients``.
 
-    A text is toxic if ``witnesses`` of its words, or all of them, have a positive value.
+    A text is toxic if a ``quorum`` of its words, or all of them, have a positive value. One of the ``decisive`` words
+    is enough by itself, however long the text.
     """
 
     kernel: SubsequenceKernel
     landmarks: Sequence[str]
     coefficients: np.ndarray
     bias: float
-    witnesses: int = 1
+    quorum: Quorum = Quorum()
+    decisive: Sequence[str] = ()
 
     @cached_property
     def _folded(self) -> np.ndarray:
@@ -139,7 +159,12 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> np.ndarray:
         """From 0 to 1, and at least a half for a toxic text."""
         words = Words.of(texts)
-        return 0.5 + 0.5 * np.tanh(_SLOPE / 2 * words.worst(self.decide(words.distinct), self.witnesses))
+        values = self.decide(words.distinct)
+        found = words.worst(values, self.quorum.of(words))
+        is_decisive = pc.is_in(words.distinct, pa.array(self.decisive, pa.string())).to_numpy(False)
+        uses = np.flatnonzero(is_decisive[words.word])
+        np.maximum.at(found, words.text[uses], values[words.word[uses]])
+        return 0.5 + 0.5 * np.tanh(_SLOPE / 2 * found)
 
 
 def _solve_svm(features: np.ndarray, costs: np.ndarray) -> np.ndarray:
@@ -183,14 +208,19 @@ def _log_likelihood_ratio(toxic: np.ndarray, clean: np.ndarray, toxic_share: flo
     return np.where(toxic * (1 - toxic_share) > MIN_LIFT * clean * toxic_share, ratio, 0)
 
 
-def _evidence(words: Words, is_toxic: np.ndarray) -> np.ndarray:
-    """What speaks against each word that leans toxic: the texts that use it, or other words with its stem."""
+def _users(words: Words, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """How many toxic and how many clean texts use each word, and the toxic ones' share of all such uses."""
     # Many copies of one toxic text would make all of its rare words look guilty.
     counted = ~(is_toxic & words.are_copies())[words.text]
     uses = np.unique((words.word.astype(np.int64) * words.text_count + words.text)[counted])
     word, text = np.divmod(uses, words.text_count)
     toxic, clean = (np.bincount(word, side[text], len(words.distinct)) for side in (is_toxic, ~is_toxic))
-    toxic_share = (toxic.sum() + 1) / (len(uses) + 2)
+    return toxic, clean, (toxic.sum() + 1) / (len(uses) + 2)
+
+
+def _evidence(words: Words, is_toxic: np.ndarray) -> np.ndarray:
+    """What speaks against each word that leans toxic: the texts that use it, or other words with its stem."""
+    toxic, clean, toxic_share = _users(words, is_toxic)
     own = evidence = _log_likelihood_ratio(toxic, clean, toxic_share)
     for letters in STEM_LETTERS:
         stem = pc.utf8_slice_codeunits(words.distinct, 0, letters).dictionary_encode().indices.to_numpy()
@@ -219,6 +249,32 @@ def _disguised(words: pa.Array) -> pa.Array:
     return pa.array(list(islice(variants, WORDS_PER_ROUND)), pa.string())
 
 
+def _quorum(words: Words, values: np.ndarray, is_toxic: np.ndarray) -> Quorum:
+    """The strictest quorum that the labels bear out.
+
+    The longer a clean text, the likelier it holds a word that merely resembles an insult. The machine was fitted to
+    the clean texts at hand and so hides that; the toxic ones tell how much can be asked.
+    """
+    chosen = QUORUMS[0]
+    for stricter in QUORUMS[1:]:
+        tested = (words.worst(values, chosen.of(words)) >= 0) & (stricter.of(words) > chosen.of(words))
+        cleared = tested & (words.worst(values, stricter.of(words)) < 0)
+        tests, lost, saved = map(np.count_nonzero, (tested & is_toxic, cleared & is_toxic, cleared & ~is_toxic))
+        if tests < MIN_QUORUM_TESTS or lost > max(MAX_QUORUM_LOSS * tests, (saved - 2) / 2):
+            break
+        chosen = stricter
+    return chosen
+
+
+def _decisive(words: Words, values: np.ndarray, is_toxic: np.ndarray, guilty: np.ndarray) -> list[str]:
+    """The guilty words that many toxic texts use, unless clean ones use a toxic word that begins like them."""
+    toxic, clean, toxic_share = _users(words, is_toxic)
+    start = pc.utf8_slice_codeunits(words.distinct, 0, KINDRED_LETTERS).dictionary_encode().indices.to_numpy()
+    is_ambiguous = np.isin(start, start[(values > 0) & (clean > MAX_QUORUM_LOSS * toxic)])
+    is_decisive = (values > 0) & ~is_ambiguous & (_log_likelihood_ratio(toxic, clean, toxic_share) >= CONVINCING)
+    return words.distinct.take(guilty[is_decisive[guilty]]).to_pylist()
+
+
 def fit(
     toxic: Sequence[str], clean: Sequence[str], kernel: SubsequenceKernel, landmarks: int, cost: float
 ) -> ToxicityModel:
@@ -246,10 +302,7 @@ def fit(
             landmarks=words.distinct.take(np.r_[guilty[: landmarks // 2], hard][:landmarks]),
         )
         values = model.decide(words.distinct)
-
-    # Where clean texts use a listed word now and then, the labels may show that it takes two.
-    one, two = (np.count_nonzero((words.worst(values, rank) >= 0) != is_toxic) for rank in (1, 2))
-    return replace(model, witnesses=2 if 2 * two + 1 < one else 1)
+    return replace(model, quorum=_quorum(words, values, is_toxic), decisive=_decisive(words, values, is_toxic, guilty))
 
 
 def train_toxicity(

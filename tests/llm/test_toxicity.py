@@ -8,7 +8,7 @@ import pytest
 
 from carrel.llm.queries import document_toxicity
 from carrel.llm.subsequences import SubsequenceKernel
-from carrel.llm.toxicity import Words, drop_toxic, score_toxicity, train_toxicity
+from carrel.llm.toxicity import Quorum, Words, drop_toxic, fit, score_toxicity, train_toxicity
 from carrel.sources.tables import small_table
 from tests.llm.corpus import documents, prose, with_ids
 from tests.support import plan_of, records, tuples
@@ -51,6 +51,28 @@ def test_the_kernel_equals_an_enumeration_of_subsequences():
 def test_the_second_worst_word_may_repeat_the_worst():
     words = Words.of(pa.array(["aa bb bb", "", "aa bb", "aa"]))
     assert words.worst(np.array([1.0, 2.0]), rank=2).tolist() == [2, -np.inf, 1, 1]
+    assert words.worst(np.array([1.0, 2.0]), rank=np.array([3, 1, 1, 9])).tolist() == [1, -np.inf, 2, 1]
+
+
+def test_a_word_that_clean_texts_use_too_needs_a_quorum_that_grows_with_the_text():
+    random = Random(5)
+
+    def text(words, *planted):
+        return " ".join([prose(random, words), *planted])
+
+    # "turnip" stands for a word that is an insult only when it is piled on.
+    toxic = [text(1200, *[["turnip", "scoundrel"][n % 2]] * 12) for n in range(40)]
+    clean = [text(1200, *["turnip"] * (n < 4)) for n in range(120)]
+    learned = fit(toxic, clean, SubsequenceKernel(), landmarks=128, cost=10.0)
+    assert (learned.quorum, learned.decisive) == (Quorum(2, 0.002), ["scoundrel"])
+
+    harmless = [text(100, "turnip"), text(5000, *["turnip"] * 3)]
+    abusive = [text(100, "turnip", "turnip"), text(5000, *["turnip"] * 40), text(50_000, "scoundrel")]
+    assert (learned.score(pa.array(harmless + abusive)) >= 0.5).tolist() == [False, False, True, True, True]
+
+
+def test_one_word_is_enough_if_it_is_in_the_labelled_sentences(model):
+    assert model.quorum == Quorum(1, 0)
 
 
 def test_disguised_insults_are_caught(spark, model):
