@@ -40,8 +40,13 @@ _NAME_KINDS = (
     "head header heading headline title",
     "container has layout page with wrap wrapper",
 )
+# Words that say nothing about a part, but are run together with those that do, as in "adslot".
+_NEUTRAL_NAMES = """area bar block bottom box inner item left links list outer panel reader right section site slot sub
+    top unit user"""
 _TAG_KIND = {tag: kind for kind, tags in enumerate(_TAG_KINDS) for tag in tags.split()}
 _NAME_BIT = {word: 1 << kind for kind, words in enumerate(_NAME_KINDS) for word in words.split()}
+_NAME_BIT |= dict.fromkeys(_NEUTRAL_NAMES.split(), 0)
+_LONGEST_NAME = max(map(len, _NAME_BIT))
 _ASIDE_KINDS = [_TAG_KIND[tag] for tag in ("header", "footer", "nav", "aside", "form")]
 _ASIDE_BITS = _NAME_BIT["menu"] | _NAME_BIT["ad"] | _NAME_BIT["comments"]
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -49,8 +54,14 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 VALUES_PER_FEATURE = 64
 
 
+def _known_parts(word: str) -> tuple[str, ...]:
+    """The word if it is known, or else the two known words that it is made of, if any."""
+    readings = [(word,), *((word[:cut], word[cut:]) for cut in range(2, _LONGEST_NAME + 1))]
+    return next((parts for parts in readings if all(part in _NAME_BIT for part in parts)), ())
+
+
 def _name_bits(names: str) -> int:
-    return sum({_NAME_BIT.get(word.lower(), 0) for word in _NAME_WORD.findall(names)})
+    return sum({_NAME_BIT[part] for word in _NAME_WORD.findall(names) for part in _known_parts(word.lower())})
 
 
 def tag_kinds(forest: Forest) -> np.ndarray:

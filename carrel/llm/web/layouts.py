@@ -108,12 +108,14 @@ class _Site:
         is_in_parts = self.sometimes(0.3)
         title = self.part("title", title) if is_in_parts and title else title
         tag, wrapping = self.random.choice([("p", "{}")] * 7 + [("p", "<div>{}</div>"), ("div", "{}"), ("", "{}")])
-        sections = []
-        for _ in self.some(1, self.random.choice([1, 3]) if tag else 1):
+        sections, is_in_chapters = [], tag == "p" and self.naming != "none" and self.sometimes(0.15)
+        for _ in self.some(2, 8) if is_in_chapters else self.some(1, self.random.choice([1, 3]) if tag else 1):
+            heading = self.block("h2", 7) if is_in_chapters else ""
             count = self.random.choice([2, 4, 10]) if tag else 1
             blocks = (wrapping.format(self.block(tag, self.wordiness * (1 if tag else 5))) for _ in self.some(1, count))
-            sections.append("".join(block + (self.insert() if self.sometimes(0.2) else "") for block in blocks))
-        if self.sometimes(0.8 if is_in_parts else 0.3):
+            running = "".join(block + (self.insert() if self.sometimes(0.2) else "") for block in blocks)
+            sections.append(heading + running)
+        if is_in_chapters or self.sometimes(0.8 if is_in_parts else 0.3):
             between = self.part("advert", self.remark(), always_named=True) * self.sometimes(0.3)
             sections = [self.part("body", section) + between for section in sections]
         body = "".join(sections) + self.part("footer", self.remark(), always_named=True) * self.sometimes(0.2)

@@ -29,6 +29,8 @@ PAGES = {
         <section id=comments><article><p>{REMARK}</p></article></section></main><footer><p>{REMARK}</p></footer>""",
     "named": f"""<div id=cookieNotice><p>{REMARK}</p></div><div class=menu>{MENU}</div><div class=post>{BODY}
         <div class="ad">{REMARK}</div></div><div class=comments>{COMMENTS}</div><div class=sidebar><p>{REMARK}</div>""",
+    "names run together": f"""<div id=topnav>{MENU}</div><div id=cookiebanner><p>{REMARK}</p></div>
+        <div id=maincontent>{BODY}<div class=adslot><p>{REMARK}</p></div></div><div id=sitefooter><p>{REMARK}</div>""",
     "unnamed": f"<div class=x>{MENU}</div><div><div class=y>{BODY}</div><div>{COMMENTS}</div></div><div>© 2026</div>",
     "long sidebar": f"<header>{MENU}</header><main>{BODY}</main><aside>{f'<p>{REMARK}' * 4}</aside>",
     "all in a form": f"<form><input type=hidden><div class=nav>{MENU}</div><div class=content>{BODY}</div></form>",
@@ -66,6 +68,13 @@ def test_hand_written_layouts(spark, model):
     assert dict(zip(PAGES, extracted(spark, model, PAGES.values()))) == dict.fromkeys(PAGES, ARTICLE)
 
 
+def test_every_chapter_stays_when_the_main_heading_is_the_name_of_the_site(spark, model):
+    chapters = [[f"Part {number}", *[STORY.strip()] * size] for number, size in enumerate([1, 6, 1, 2, 1, 1])]
+    sections = "".join(f"<section><h3>{title}</h3><p>{'<p>'.join(rest)}</section>" for title, *rest in chapters)
+    page = f"<header><h1>The Daily</h1>{MENU}</header><article><h2>Ferry</h2>{sections}</article><aside><p>{REMARK}"
+    assert extracted(spark, model, [page]) == [" ".join(["Ferry", *map(" ".join, chapters)])]
+
+
 def test_odd_pages(spark, model):
     cases = [(None, ""), ("", ""), ("<<>", "<<>"), (f"<nav>{MENU}</nav>", ""), (STORY, STORY.strip())] * 2
     cases += [("<article><p>a&amp;b&#233; &lt;i&gt;\n\tc<br>d</div></span></p></article>", "a&bé <i> c d")]
