@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -84,6 +84,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def materialize_step(step: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``materialize`` the rows that ``step`` gives, and remove the scratch folders that it made on the way."""
+    working = Scratch()
+    try:
+        with working.collecting():
+            rows = step()
+        return materialize(rows, label)
+    finally:
+        working.release()
+
+
 def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
     """``materialize`` rows, unless they come from so little data that computing them again is cheaper."""
     return rows if is_small(rows) else materialize(rows, label)

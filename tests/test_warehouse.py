@@ -6,7 +6,7 @@ import pytest
 
 from carrel.errors import JobError
 from carrel.runtime.paths import exists
-from carrel.runtime.scratch import materialize, scratch_folder, temporary_scratch
+from carrel.runtime.scratch import materialize, materialize_step, scratch_folder, temporary_scratch
 from carrel.sources.warehouse import Warehouse
 from tests.support import plan_of, stops_after_each_statement, tuples
 
@@ -80,6 +80,18 @@ def test_temporary_scratch_removes_only_what_was_made_within_it(spark):
     assert exists(spark, lasting) and not exists(spark, passing)
 
 
+def test_a_materialized_step_leaves_only_its_result(spark):
+    working = []
+
+    def step():
+        numbers = materialize(spark.range(3), "numbers")
+        working.extend(numbers.inputFiles())
+        return numbers.where("id > 0")
+
+    assert tuples(materialize_step(step, "result")) == [(1,), (2,)]
+    assert working and not any(exists(spark, file) for file in working)
+
+
 def test_a_load_id_lands_once(spark, warehouse):
     loads = warehouse.raw.load_table("loads")
     for load_id, first in (("it's one", 1), ("it's one", 2), ("two", 3)):
