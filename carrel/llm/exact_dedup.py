@@ -21,7 +21,7 @@ from carrel.llm.frames import filter_by_id, one_row_per_id
 from carrel.llm.fuse_filter import FuseFilter
 from carrel.llm.text import without_white_space
 from carrel.operators.joins import lookup, union_all
-from carrel.runtime.scratch import materialize
+from carrel.runtime.scratch import materialize, materialize_step
 from carrel.runtime.sizing import shuffle_tasks
 
 KEYS_PER_SHARD = 1_000_000
@@ -168,5 +168,8 @@ def find_copies(
 def drop_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents that ``find_copies`` keeps, once each and with their own columns."""
     docs = one_row_per_id(docs, id_column, text_column)
-    dropped = find_copies(docs, id_column=id_column, text_column=text_column).where("NOT kept").select("doc_id")
-    return filter_by_id(docs, id_column, materialize(dropped, "dedup-dropped"), keep=False)
+
+    def dropped() -> DataFrame:
+        return find_copies(docs, id_column=id_column, text_column=text_column).where("NOT kept").select("doc_id")
+
+    return filter_by_id(docs, id_column, materialize_step(dropped, "dedup-dropped"), keep=False)

@@ -20,7 +20,7 @@ from carrel.llm.jaccard.short_lists import probe_short_lists
 from carrel.llm.jaccard.verify import verify_pairs
 from carrel.llm.text import WORD
 from carrel.operators.joins import lookup
-from carrel.runtime.scratch import materialize, materialize_and_measure
+from carrel.runtime.scratch import materialize, materialize_and_measure, materialize_step
 
 
 @dataclass(frozen=True)
@@ -91,6 +91,9 @@ def drop_near_copies(
 ) -> DataFrame:
     """The document with the smallest id of each of the ``similar_groups``, with its own columns."""
     docs = one_row_per_id(docs, id_column, text_column)
-    groups = similar_groups(docs, similarity, id_column=id_column, text_column=text_column)
-    dropped = materialize(groups.where("doc_id <> component_id").select("doc_id"), "near-copies")
-    return filter_by_id(docs, id_column, dropped, keep=False)
+
+    def dropped() -> DataFrame:
+        groups = similar_groups(docs, similarity, id_column=id_column, text_column=text_column)
+        return groups.where("doc_id <> component_id").select("doc_id")
+
+    return filter_by_id(docs, id_column, materialize_step(dropped, "near-copies"), keep=False)

@@ -1,11 +1,14 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of the input tables. All but the
-last return documents with the columns they came with.
+last return documents with the columns they came with, whatever those are called. Every stage reads whole texts, however
+long, and gives no rows for no rows.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.llm import exact_dedup, mixing, packing, toxicity
@@ -13,32 +16,48 @@ from carrel.llm.jaccard.join import drop_near_copies
 from carrel.llm.queries import MIX_EPOCHS, SEQUENCE_COSTS, SOURCE_WEIGHTS
 from carrel.llm.text import word_count
 from carrel.llm.tokens import token_count
-from carrel.runtime.scratch import materialize
+from carrel.runtime.scratch import Scratch, materialize_step
 from carrel.sources.tables import ParquetFolder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the documents that ``labels`` covers, and drop every document that scores as toxic."""
+    """Learn toxicity from the documents that ``labels`` covers, and drop every document that scores as toxic.
+
+    Null and empty texts stay, and so do clean rows that repeat or have no id. Without usable labels all rows stay.
+    """
     return toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, ParquetFolder(spark, sf_dir).read("labels")))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that differ only in white space."""
+    """Keep one of the documents that differ only in white space: the longest, then the one with the smallest id.
+
+    A null text equals an empty one. Rows without an id go, and of rows that share one, only that with the greatest text
+    counts.
+    """
     return exact_dedup.drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by 80% of their five-word shingles."""
+    """Keep one document of each group that is linked by 80% of their five-word shingles.
+
+    It is the one with the smallest id. Null and blank texts link to nothing and stay; ids count as in the stage before.
+    """
     return drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source meets its target. Repeats keep their id."""
+    """Repeat or leave out documents so that each source meets its target. Repeats keep their id.
+
+    Null is a source like any other, a null text has no words, and rows of a source that share an id are drawn together.
+    """
     return mixing.mix(docs, word_count("text"), SOURCE_WEIGHTS, **MIX_EPOCHS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token of the mix its place in a training sequence."""
+    """Give every token of the mix its place in a training sequence.
+
+    Repeated rows are told apart by ``copy``, long texts are cut into pieces, and null or empty ones have no piece.
+    """
     return packing.pack_documents(docs, token_count("text"), SEQUENCE_COSTS)
 
 
@@ -52,8 +71,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = ParquetFolder(spark, sf_dir).read("documents")
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
+
+    Once it is written, the stage's working tables and the result before it are removed.
+    """
+    docs, previous = ParquetFolder(spark, sf_dir).read("documents"), Scratch()
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with Scratch().collecting() as result:
+            docs = materialize_step(partial(stage, spark, docs, sf_dir), name)
+        previous.release()
+        previous = result
     return docs

@@ -3,6 +3,7 @@ from random import Random
 
 import corpus_pipeline
 from carrel.llm.queries import SEQUENCE_COSTS
+from carrel.runtime.paths import exists
 from carrel.sources.tables import small_table
 from tests.llm.corpus import edited, prose, with_clashing_columns
 from tests.llm.test_packing import assert_packs, plain_token_counts
@@ -25,21 +26,27 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     rows += [(300, None, "a"), (301, "", None), (None, "no id", "a"), rows[5]]
     docs = write_corpus(spark, tmp_path, rows, [(n, 0) for n in range(30)] + [(100 + n, 1) for n in range(10)])
 
-    inputs = []
+    inputs, input_files, columns = [], [], docs.columns
 
     def watched(stage):
-        return lambda spark, docs, folder: inputs.append(docs) or stage(spark, docs, folder)
+        def watch(spark, docs, folder):
+            assert docs.columns == columns
+            inputs.append(docs.collect())
+            input_files.append(docs.inputFiles()[0])
+            return stage(spark, docs, folder)
+
+        return watch
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
 
-    assert all(stage_input.columns == docs.columns for stage_input in inputs)
-    ids = [Counter(row.doc_id for row in stage_input.collect()) for stage_input in inputs]
+    assert [exists(spark, file) for file in input_files] == [True, False, False, False, False]
+    ids = [Counter(row.doc_id for row in stage_input) for stage_input in inputs]
     assert set(ids[0] - ids[1]) == set(range(100, 115))
     assert set(ids[1] - ids[2]) == {200, 301, None, 5}
     assert set(ids[2] - ids[3]) == {201}
     assert set(ids[4]) <= set(ids[3]) and max(ids[4].values()) == 2
-    mixed = [row for row in inputs[4].collect() if row.text]
+    mixed = [row for row in inputs[4] if row.text]
     sizes = zip((row.doc_id for row in mixed), plain_token_counts(row.text for row in mixed))
     assert_packs(packed, sizes, SEQUENCE_COSTS)
 
