@@ -18,7 +18,7 @@ ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 
 
 def known_spans(text):
-    spans = [("assign", *m.span(2)) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 8]
+    spans = [("assign", *m.span()) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 8]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])
@@ -45,6 +45,14 @@ def test_known_formats_in_odd_texts(spark):
     assert scan_secrets(documents(spark, [])).collect() == []
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    texts = ['😀 Token = "' + "0f" * 16 + '"', "password: 1234567", "password: 12345678"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    listed = ["assign:2:43,hex:11:43", "", "assign:0:18"]
+    assert [(row.spans, row.base_sha256) for row in rows] == [(s, sha256(s.encode()).hexdigest()) for s in listed]
+
+
 def test_random_keys_are_found_among_many_written_tokens(spark):
     random = Random(7)
     keys = [encode(random.randbytes(32)).decode() for encode in [base64.b64encode, base64.b32encode] * 30]
