@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.functions.literals import sql_literal
+from carrel.operators.groups import by_group_size
 from carrel.operators.joins import join_many_to_many, lookup
 from carrel.runtime.scratch import materialize_if_large
 
@@ -40,8 +42,31 @@ def count_overlaps(intervals: DataFrame, key: str) -> DataFrame:
     """Add ``overlaps``: how many other intervals with the same key share a day with each.
 
     Those are the ones that start before it ends, less those that have ended when it starts. Both are running totals
-    over a key's days, so no pairs are made and no task sees more of a key than one row per day.
+    over a key's days, so no pairs are made and no task sees more of a huge key than one row per day.
     """
+    return by_group_size(intervals, [key], partial(_count_in_window, key=key), partial(_count_by_day, key=key))
+
+
+def _count_in_window(intervals: DataFrame, key: str) -> DataFrame:
+    """Each start and end carries its row through the running totals, so nothing has to be joined back."""
+    bounds = intervals.selectExpr("*", "stack(2, TRUE, FALSE) AS _opens")
+    in_order = Window.partitionBy(key).orderBy(F.expr("IF(_opens, start, end)"), "_opens")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    started, ended = (F.expr(f"count_if(start < end AND {side})").over(so_far) for side in ("_opens", "NOT _opens"))
+    counted = (
+        bounds.withColumns({"_started": started, "_ended": ended})
+        .groupBy(*intervals.columns)
+        .agg(
+            F.expr("max(IF(_opens, NULL, _started)) - max(IF(_opens, _ended, NULL)) - 1 AS _others"),
+            F.expr("int(count_if(_opens)) AS _repeats"),
+        )
+    )
+    overlaps = f"IF(start < end, IF({key} IS NULL, NULL, _others), 0)"
+    return counted.selectExpr(*intervals.columns, f"explode(array_repeat({overlaps}, _repeats)) AS overlaps")
+
+
+def _count_by_day(intervals: DataFrame, key: str) -> DataFrame:
+    """For a few keys only: with many, their daily totals are more rows than the intervals, yet look small on disk."""
     events = intervals.where("start < end").selectExpr(key, "stack(2, start, 1, 0, end, 0, 1) AS (day, starts, ends)")
     so_far = Window.partitionBy(key).orderBy("day")
     days = events.groupBy(key, "day").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))

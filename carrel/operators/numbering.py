@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carrel.operators.joins import hot_shares, lookup
+from carrel.operators.groups import by_group_size
+from carrel.operators.joins import lookup
 from carrel.runtime.scratch import materialize, materialize_if_large
 from carrel.runtime.sizing import shuffle_tasks
 
@@ -33,22 +34,6 @@ def number_rows(rows: DataFrame, order_by: Sequence[str | Column], name: str, st
     return placed.withColumn(name, F.expr(number)).drop("_place")
 
 
-def _by_group_size(
-    rows: DataFrame,
-    group_by: Sequence[str],
-    ordinary: Callable[[DataFrame], DataFrame],
-    huge: Callable[[DataFrame], DataFrame],
-    keys_from: DataFrame | None = None,
-) -> DataFrame:
-    """Treat the groups that would overload a task in one way, and all the others in a cheaper one."""
-    group_hash = f"xxhash64({', '.join(group_by)})"
-    hot = hot_shares(rows if keys_from is None else keys_from, group_hash)
-    if not hot:
-        return ordinary(rows)
-    is_huge = f"{group_hash} IN ({', '.join(f'{value}L' for value in hot)})"
-    return ordinary(rows.where(f"NOT {is_huge}")).unionByName(huge(rows.where(is_huge)))
-
-
 def number_within(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str | Column], name: str) -> DataFrame:
     """Number the rows of each group from 1; null is a group too. ``rows`` is read several times.
 
@@ -65,7 +50,7 @@ def number_within(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[s
         shifted = lookup(numbered, firsts, "_group").withColumn(name, F.col(name) - F.col("_first") + 1)
         return shifted.drop("_group", "_first")
 
-    return _by_group_size(rows, group_by, in_window, in_ranges)
+    return by_group_size(rows, group_by, in_window, in_ranges)
 
 
 def with_previous(
@@ -86,7 +71,7 @@ def with_previous(
         blocks = numbered.withColumn("_block", F.expr(f"explode(sequence({own_block}, {next_rows_block}))"))
         return in_window(blocks, "_block").where(f"_block = {own_block}").drop("_number", "_block")
 
-    return _by_group_size(rows, [group], in_window, in_blocks, keys_from)
+    return by_group_size(rows, [group], in_window, in_blocks, keys_from)
 
 
 def count_up(rows: DataFrame, last: str, name: str) -> DataFrame:

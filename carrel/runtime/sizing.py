@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 TASK_BYTES = 128 * 2**20
 SMALLEST_TASK_BYTES = 2**20
 SMALLEST_SPLIT_BYTES = 4 * 2**20
+# In a sort or a hash table, rows of ids and dates take some twenty times their bytes in Parquet.
+KEYED_TASK_BYTES = 4 * 2**20
+MANY_TASKS = 4096
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -33,6 +38,20 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def deal(rows: DataFrame, keys: Sequence[str], size_bytes: int | None = None) -> DataFrame:
+    """Partition rows for a sort, join or aggregate by ``keys``, into a number of tasks that grows with their input.
+
+    Spark sizes such tasks by compressed bytes, which gives each millions of narrow rows. Input of unknown size, or
+    so little that Spark's own tasks are small enough, is left to it. Past ``MANY_TASKS``, tasks grow to ``TASK_BYTES``.
+    """
+    spark, size = rows.sparkSession, input_bytes(rows) if size_bytes is None else size_bytes
+    tasks = max(min(size // KEYED_TASK_BYTES, MANY_TASKS), size // TASK_BYTES)
+    usual = shuffle_tasks(rows)
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":
+        usual = min(usual, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys) if usual < tasks and size < 2**62 else rows
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of rows that are costly to process but too few for Spark to split.
 

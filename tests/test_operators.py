@@ -128,6 +128,14 @@ def test_overlaps_are_counted_without_pairs(large_scale):
     assert tuples(counts) == [(0, 200_000), (99_999, 100_000)]
 
 
+def test_counting_overlaps_broadcasts_no_totals_and_keeps_repeated_rows(spark):
+    days = "date_from_unix_date(int(id % 2)) AS start", "date_from_unix_date(int(id % 2) + 1) AS end"
+    rows = spark.range(6000).selectExpr("nullif(id DIV 6, 0) AS copy", *days)
+    counted = intervals.count_overlaps(rows, "copy")
+    assert "Join" not in plan_of(counted)
+    assert tuples(counted.groupBy("overlaps").count()) == [(None, 6), (2, 5994)]
+
+
 @pytest.mark.parametrize("length", [1, 62, 125])
 def test_coverage_counts_overlapping_days_once(spark, length):
     table, rows, days = _random_intervals(spark)
