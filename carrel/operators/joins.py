@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.functions.literals import sql_name
-from carrel.runtime.sizing import TASK_BYTES, input_bytes, is_small, shuffle_tasks
+from carrel.runtime.sizing import TASK_BYTES, deal, input_bytes, is_small, shuffle_tasks
 
 SAMPLE_BYTES = 8 * 2**20
 # However large the table, the sample has this much of every key that fills a task.
@@ -98,10 +98,10 @@ def lookup(
 ) -> DataFrame:
     """``rows.join(dimension, on, how)``, where keys may be very frequent in ``rows`` but not in ``dimension``.
 
-    A dimension whose whole input is within the session's broadcast limit is broadcast. Otherwise the frequent
-    keys are salted: adaptive skew handling is not enough, as it gives up when a side is an aggregate or was
-    partitioned by an earlier step. If ``rows`` is costly to sample, ``keys_from`` names a cheaper DataFrame with
-    a like spread of keys.
+    A dimension whose whole input is within the session's broadcast limit is broadcast. Otherwise both sides are dealt
+    to small tasks, and the frequent keys are salted: adaptive skew handling is not enough, as it gives up when a side
+    is an aggregate or was partitioned by an earlier step. If ``rows`` is costly to sample, ``keys_from`` names a
+    cheaper DataFrame with a like spread of keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
@@ -110,7 +110,12 @@ def lookup(
         # Spark overestimates a dimension that is itself a join, and would shuffle all rows before it noticed.
         return rows.join(dimension if is_small(rows) else F.broadcast(dimension), keys, how)
     salt = Salt(rows if keys_from is None else keys_from, keys)
-    return salt.sprinkle(rows).join(salt.repeat(dimension), keys + salt.columns, how).drop(*salt.columns)
+    keys, size = keys + salt.columns, input_bytes(rows) + input_bytes(dimension)
+    # The rows follow the dimension's partitioning, unless its shuffle is the last step before the join.
+    dealt = deal(salt.repeat(dimension).withColumnRenamed(keys[0], "_join_key"), ["_join_key", *keys[1:]], size)
+    # Going by the compressed bytes of a few columns, Spark would broadcast millions of rows.
+    other_side = dealt.withColumnRenamed("_join_key", keys[0]).hint("merge")
+    return salt.sprinkle(rows).join(other_side, keys, how).drop(*salt.columns)
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
