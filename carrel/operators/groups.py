@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from carrel.operators.joins import hot_shares
-from carrel.runtime.sizing import deal
+from carrel.runtime.sizing import deal, is_small
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -22,3 +22,14 @@ def by_group_size(
         return ordinary(deal(rows, group_by))
     is_huge = f"{group_hash} IN ({', '.join(f'{value}L' for value in hot)})"
     return ordinary(deal(rows.where(f"NOT {is_huge}"), group_by)).unionByName(huge(rows.where(is_huge)))
+
+
+def aggregate_groups(
+    rows: DataFrame, group_by: Sequence[str], aggregate: Step, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """``aggregate(rows)``, for an aggregate whose keys include ``group_by`` and are nearly as many as the rows.
+
+    Summing such rows before the shuffle fills a huge hash table and saves little, so that is done only for huge
+    groups. ``keys_from`` is as for ``lookup``.
+    """
+    return aggregate(rows) if is_small(rows) else by_group_size(rows, group_by, aggregate, aggregate, keys_from)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.functions.literals import sql_literal
+from carrel.operators.groups import aggregate_groups
 from carrel.operators.intervals import count_overlaps, coverage, overlapping_pairs
 from carrel.operators.joins import lookup
 from carrel.runtime.scratch import materialize_if_large
@@ -181,20 +182,25 @@ def daily_circulation(loans: DataFrame, last_day: date) -> DataFrame:
 
 def librarian_workload(loans: DataFrame, penalties: DataFrame) -> DataFrame:
     """Per librarian and month, the loans handled, how they ended and the penalties they led to."""
-    dated = loans.withColumn("month", F.expr(LOAN_MONTH))
-    fees = penalties.groupBy(F.col("loan_id").alias("id")).agg(F.expr("sum(base_fee) AS fees"))
-    workload = (
-        dated.join(fees, "id", "left")
-        .groupBy("librarian_id", "month")
-        .agg(
+
+    def per_loan(charges: DataFrame) -> DataFrame:
+        return charges.groupBy("id").agg(F.expr("sum(base_fee) AS fees"))
+
+    def per_librarian(handled: DataFrame) -> DataFrame:
+        return handled.groupBy("librarian_id", "month").agg(
             F.expr("count(*) AS loans"),
             F.expr("count(DISTINCT user_id) AS borrowers"),
-            F.expr(f"count_if({IS_OPEN}) AS open_loans"),
-            F.expr(f"count_if({IS_LATE}) AS late_returns"),
+            F.expr("count_if(is_open) AS open_loans"),
+            F.expr("count_if(is_late) AS late_returns"),
             F.expr("count(fees) AS penalized_loans"),
             F.expr("CAST(coalesce(sum(fees), 0) AS DECIMAL(18, 2)) AS penalty_base"),
         )
+
+    dated = loans.selectExpr(
+        "id", "librarian_id", "user_id", f"{LOAN_MONTH} AS month", f"{IS_OPEN} AS is_open", f"{IS_LATE} AS is_late"
     )
+    fees = aggregate_groups(penalties.selectExpr("loan_id AS id", "base_fee"), ["id"], per_loan)
+    workload = aggregate_groups(lookup(dated, fees, "id", "left"), ["librarian_id", "month"], per_librarian, dated)
     months = dated.groupBy("month").agg(F.expr("count(*) AS month_loans"))
     # One row per calendar month, however many loans there are.
     return workload.join(F.broadcast(months), "month", "left").selectExpr(

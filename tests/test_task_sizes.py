@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from carrel.plans import quality
+from carrel.plans import circulation, quality
 from carrel.runtime import sizing
 from carrel.runtime.session import session_with
 from tests.support import plan_of, tuples
@@ -45,3 +45,10 @@ def test_loans_are_validated_without_broadcasting_the_ids_of_a_large_table(large
     assert "Broadcast" not in plan_of(checked) and _tasks_by(checked, "_join_key") >= 12
     outcomes = tuples(checked.groupBy("outcome").count())
     assert outcomes == [("accepted", 2000), ("unknown_copy", 24_000), ("unknown_user", 22_000)]
+
+
+def test_the_workload_is_summed_in_small_tasks(large_scale):
+    penalties = large_scale.range(200).selectExpr("id DIV 2 * 480 AS loan_id", "1.5 AS base_fee")
+    workload = circulation.librarian_workload(_loans(large_scale), penalties)
+    assert _tasks_by(workload, "librarian_id") >= 12
+    assert tuples(workload.drop("month")) == [(n, 480, 120, 360, 120, 1, 3, 0.01) for n in range(100)]
