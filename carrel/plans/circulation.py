@@ -223,16 +223,15 @@ def circulation_by_category(loans: DataFrame, traced_copies: DataFrame, category
         "id", "copy_id", "user_id", f"{LOAN_MONTH} AS month", f"{IS_LATE} AS late", f"NOT {IS_OPEN} AS back"
     )
     shelf = ["by_category", "category_id"]
-    per_borrower = (
-        lookup(facts, shelves, "copy_id")
-        .groupingSets([[*shelf, "user_id", "month"], [*shelf, "user_id"]], *shelf, "user_id", "month")
-        .agg(
-            F.expr("grouping(month) = 0 AS by_month"),
-            F.expr("count(*) AS loans"),
-            F.expr("count_if(late) AS late"),
-            F.expr("count_if(back) AS back"),
+
+    def by_borrower(shelved: DataFrame) -> DataFrame:
+        # Unlike grouping sets, this keeps the rows' partitioning by user.
+        periods = shelved.selectExpr("* EXCEPT (month)", "stack(2, TRUE, month, FALSE, NULL) AS (by_month, month)")
+        return periods.groupBy(*shelf, "user_id", "by_month", "month").agg(
+            F.expr("count(*) AS loans"), F.expr("count_if(late) AS late"), F.expr("count_if(back) AS back")
         )
-    )
+
+    per_borrower = aggregate_groups(lookup(facts, shelves, "copy_id"), ["user_id"], by_borrower, keys_from=facts)
     return (
         per_borrower.groupBy(*shelf, "by_month", "month")
         .agg(

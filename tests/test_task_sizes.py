@@ -52,3 +52,11 @@ def test_the_workload_is_summed_in_small_tasks(large_scale):
     workload = circulation.librarian_workload(_loans(large_scale), penalties)
     assert _tasks_by(workload, "librarian_id") >= 12
     assert tuples(workload.drop("month")) == [(n, 480, 120, 360, 120, 1, 3, 0.01) for n in range(100)]
+
+
+def test_borrowers_by_category_are_counted_in_small_tasks(large_scale):
+    copies = large_scale.range(2000).selectExpr("id AS copy_id", "id AS book_id")
+    links = large_scale.range(4000).selectExpr("id DIV 2 AS book_id", "id % 2 AS category_id")
+    report = circulation.circulation_by_category(_loans(large_scale), copies, links)
+    assert _tasks_by(report, "user_id") >= 12
+    assert tuples(report, "loans", "borrowers", "late_returns") == [(LOANS, LOANS // 4, LOANS // 4)] * 6
