@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from carrel.functions.times import utc_from_millis
-from carrel.runtime.paths import qualified
-from carrel.runtime.scratch import materialize_and_measure
+from carrel.runtime.paths import make_folder, move, qualified
+from carrel.runtime.scratch import materialize_and_measure, temporary_scratch
 from carrel.runtime.session import session_with
-from carrel.runtime.sizing import spread, tasks_for
+from carrel.runtime.sizing import input_bytes, spread, tasks_for
 
 LISTING_SHARES = 4
 LISTING_BATCH_FILES = 10_000
@@ -39,14 +39,18 @@ OPEN_COST_BYTES = 16 * 2**10
 IS_BOOKKEEPING = r"file_name RLIKE r'(^|/)(\.[^/]*\.crc$|_SUCCESS$|_temporary/|\.upload-[0-9a-f]{32}$)'"
 HAS_HIDDEN_NAME = "file_name RLIKE '(^|/)[_.]|[.]_COPYING_$'"
 
+_IS_UNSTREAMED = f"size_bytes = 0 OR {HAS_HIDDEN_NAME}"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_SCHEMA = "file_name string, share int, size_bytes bigint, modified_seconds bigint"
 
 
+def _without_wildcards(folder: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+
+
 def _spark_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return reader.load(literal_folder).select(
+    return reader.load(_without_wildcards(folder)).select(
         F.substr("path", F.lit(len(folder) + 2)).alias("file_name"),
         F.col("length").alias("size_bytes"),
         utc_from_millis("unix_millis(modificationTime)").alias("modified_at"),
@@ -68,9 +72,33 @@ def folder_stream(spark: SparkSession, max_files_per_batch: int | None = None) -
     return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
 
 
-def stream_listing(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """``list_files`` as a stream, but for ``list_unstreamed``. Each name arrives once, however old the file is."""
-    return _spark_files(folder_stream(spark, max_files_per_batch), qualified(spark, folder)).drop("content")
+def stream_listing(
+    spark: SparkSession, folder: str, max_files_per_batch: int | None = None, *, journal: str | None = None
+) -> DataFrame:
+    """``list_files`` as a stream, but for ``list_unstreamed``. Each name arrives once, however old the file is.
+
+    Spark's file source brings every file's name and status to the driver. With ``journal``, a folder that is kept
+    with the stream's checkpoint, tasks list the files instead and add the new names to it at each call. The stream
+    then follows the journal's few files, and ``max_files_per_batch`` counts those.
+    """
+    reader = folder_stream(spark, max_files_per_batch)
+    if journal is None:
+        return _spark_files(reader, qualified(spark, folder)).drop("content")
+    listing = list_deliveries(spark, folder).where(f"NOT ({_IS_UNSTREAMED})")
+
+    def read_journal(reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return reader.schema(listing.schema).option("recursiveFileLookup", True).parquet(_without_wildcards(journal))
+
+    make_folder(spark, journal)
+    with temporary_scratch():
+        arrived = listing.join(read_journal(spark.read).hint("merge"), "file_name", "left_anti")
+        arrived, count = materialize_and_measure(arrived, "arrivals", F.count("*"))
+        if count:
+            # Readers pass over the draft, so an entry appears whole or not at all.
+            entry = uuid4().hex
+            arrived.coalesce(tasks_for(spark, input_bytes(arrived))).write.parquet(f"{journal}/_draft-{entry}")
+            move(spark, f"{journal}/_draft-{entry}", f"{journal}/{entry}")
+    return read_journal(reader)
 
 
 def stream_files(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -139,11 +167,11 @@ def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_unstreamed(spark: SparkSession, folder: str, also: DataFrame | None = None) -> DataFrame:
     """The deliveries that no stream holds, being empty or hidden, and those whose ``file_name`` is in ``also``."""
-    listing, wanted = list_deliveries(spark, folder), f"size_bytes = 0 OR {HAS_HIDDEN_NAME}"
+    listing = list_deliveries(spark, folder)
     if also is None:
-        return listing.where(wanted)
+        return listing.where(_IS_UNSTREAMED)
     marked = listing.join(also.selectExpr("file_name", "TRUE AS is_named"), "file_name", "left")
-    return marked.where(f"{wanted} OR is_named").drop("is_named")
+    return marked.where(f"{_IS_UNSTREAMED} OR is_named").drop("is_named")
 
 
 def _opened(listing: DataFrame, folder: str) -> DataFrame:

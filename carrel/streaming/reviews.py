@@ -52,7 +52,8 @@ def ingest_then_refresh(
         reports.append(store.load_listed(unstreamed.unionByName(gather(arrived)), folder, strict=strict))
 
     with run.step("ingest"):
-        drain(landing.stream_listing(spark, folder), warehouse.reviews, "ingest", load)
+        arrivals = landing.stream_listing(spark, folder, journal=warehouse.reviews.checkpoint("landing-journal"))
+        drain(arrivals, warehouse.reviews, "landing", load)
         if not reports:
             store.load_listed(unstreamed, folder, strict=strict)
     with run.step("flatten"):

@@ -188,6 +188,17 @@ def test_the_hourly_job_loads_odd_names_and_files_that_were_completed(warehouse,
         assert _names(ReviewStore(warehouse).documents()) == [*sound, "slow", "slower"]
 
 
+def test_the_hourly_stream_does_not_track_files_one_by_one(warehouse, tmp_path):
+    names = [f"export-{number:02d}.json" for number in range(40)]
+    for delivery in (names[20:], names[:20]):
+        for name in delivery:
+            _drop(tmp_path, name, export_file("R1"))
+        streams.ingest_then_refresh(warehouse, str(tmp_path))
+    assert _names(ReviewStore(warehouse).documents()) == names
+    batches = list(Path(warehouse.reviews.folder.removeprefix("file:")).glob("_checkpoints/*/sources/0/[0-9]*"))
+    assert [batch.read_text().count('"path"') for batch in batches] == [1, 1]
+
+
 def test_a_folder_stream_lists_the_files_that_it_cannot_see(warehouse, tmp_path):
     for name, content in {"09:00": export_file("R1"), "cut": CUT_OFF, "empty": "", "_b": export_file("R2")}.items():
         _drop(tmp_path, name, content)
