@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.operators.graph import page_rank
+from carrel.operators.groups import aggregate_groups
 from carrel.operators.numbering import with_previous
 from carrel.plans.catalog import book_loans, loans_per_book
-from carrel.runtime.scratch import materialize, materialize_and_measure
+from carrel.runtime.scratch import materialize_and_measure, materialize_if_large, materialize_step
 
 
 def top_books_per_category(
@@ -61,12 +62,16 @@ def frequent_books(
 def reading_rank(loans: DataFrame, traced_copies: DataFrame, iterations: int = 10) -> DataFrame:
     """PageRank over the steps that readers take from one borrowed book to the next."""
     history = book_loans(loans.select("id", "copy_id", "user_id", "loan_date"), traced_copies).drop("copy_id")
-    steps = materialize(
-        with_previous(history, "user_id", ["loan_date", "id"], "book_id", keys_from=loans)
-        .groupBy(F.col("previous").alias("source"), F.col("book_id").alias("target"))
-        .agg(F.expr("count(*) AS weight")),
-        "reading-steps",
-    )
+
+    def weigh(moves: DataFrame) -> DataFrame:
+        return moves.groupBy("source", "target").agg(F.expr("count(*) AS weight"))
+
+    def weighed_steps() -> DataFrame:
+        ordered = with_previous(history, "user_id", ["loan_date", "id"], "book_id", keys_from=loans)
+        moves = materialize_if_large(ordered.selectExpr("previous AS source", "book_id AS target"), "reading-moves")
+        return aggregate_groups(moves, ["source", "target"], weigh)
+
+    steps = materialize_step(weighed_steps, "reading-steps")
     edges = steps.where("source <> target")
     scores = page_rank(steps.selectExpr("target AS node").distinct(), edges, iterations)
     incoming = edges.groupBy(F.col("target").alias("node")).agg(F.expr("sum(weight) AS in_weight"))

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from carrel.plans import circulation, quality
+from carrel.plans import circulation, popularity, quality
 from carrel.runtime import sizing
 from carrel.runtime.session import session_with
 from tests.support import plan_of, tuples
@@ -60,3 +60,18 @@ def test_borrowers_by_category_are_counted_in_small_tasks(large_scale):
     report = circulation.circulation_by_category(_loans(large_scale), copies, links)
     assert _tasks_by(report, "user_id") >= 12
     assert tuples(report, "loans", "borrowers", "late_returns") == [(LOANS, LOANS // 4, LOANS // 4)] * 6
+
+
+def test_reading_steps_are_found_and_weighed_in_small_tasks(large_scale, monkeypatch):
+    rank, files = popularity.page_rank, {}
+
+    def watched_rank(nodes, edges, iterations):
+        files[iterations] = len(edges.inputFiles())
+        return rank(nodes, edges, iterations)
+
+    monkeypatch.setattr(popularity, "page_rank", watched_rank)
+    loans = _loans(large_scale).selectExpr("* EXCEPT (copy_id)", "id AS copy_id")
+    copies = large_scale.range(LOANS).selectExpr("id AS copy_id", "xxhash64(id) AS book_id")
+    ranked = popularity.reading_rank(loans, copies, iterations=1)
+    assert files[1] >= 12
+    assert tuples(ranked.groupBy("in_weight").count()) == [(0, LOANS // 4), (1, 3 * LOANS // 4)]
