@@ -29,6 +29,12 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep the most that it ever used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """The positions at which any of the keys differs from the position before."""
     changed = np.ones(len(keys[0]), dtype=bool)

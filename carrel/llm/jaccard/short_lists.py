@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from carrel.llm.arrays import Columns, mix, pack, places_in_runs, run_starts, slices, take, unpack
+from carrel.llm.arrays import Columns, mix, pack, places_in_runs, release_memory, run_starts, slices, take, unpack
 from carrel.llm.jaccard.segments import Similarity
 from carrel.runtime.sizing import shuffle_tasks
 
@@ -111,6 +111,7 @@ def probe_short_lists(texts: DataFrame, text_bytes: int, similarity: Similarity)
             for part in slices(batch["text"], TEXT_BYTES_PER_PACK):
                 entries = _entries(batch["id"][part].to_pylist(), batch["text"][part].to_pylist(), similarity)
                 yield _to_signature_buckets(entries, buckets)
+        release_memory()
 
     def credit(bucket: pa.Table) -> pa.Table:
         return pa.table(_to_text_buckets(unpack(bucket), buckets))

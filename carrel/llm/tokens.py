@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carrel.llm.arrays import slices
+from carrel.llm.arrays import release_memory, slices
 from carrel.llm.text import or_empty
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -52,5 +52,7 @@ def token_count(text: Column | str, vocabulary_file: str | None = None) -> Colum
         for texts in batches:
             for part in slices(texts, _SLICE_BYTES):
                 yield pa.array(_count(texts[part], encoding))
+        del ranks, encoding
+        release_memory()
 
     return count_tokens(or_empty(text))

@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before kept, and the folder of the input tables. All but the
 last return documents with the columns they came with, whatever those are called. Every stage reads whole texts, however
-long, and gives no rows for no rows.
+long, and gives no rows for no rows. Those that pass texts to Python limit the size of the session's Arrow batches.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.llm import exact_dedup, mixing, packing, toxicity
+from carrel.llm.frames import limit_arrow_batches
 from carrel.llm.jaccard.join import drop_near_copies
 from carrel.llm.queries import MIX_EPOCHS, SEQUENCE_COSTS, SOURCE_WEIGHTS
 from carrel.llm.text import word_count
@@ -25,6 +26,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Null and empty texts stay, and so do clean rows that repeat or have no id. Without usable labels all rows stay.
     """
+    limit_arrow_batches(spark)
     return toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, ParquetFolder(spark, sf_dir).read("labels")))
 
 
@@ -42,6 +44,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     It is the one with the smallest id. Null and blank texts link to nothing and stay; ids count as in the stage before.
     """
+    limit_arrow_batches(spark)
     return drop_near_copies(docs)
 
 
@@ -58,6 +61,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Repeated rows are told apart by ``copy``, long texts are cut into pieces, and null or empty ones have no piece.
     """
+    limit_arrow_batches(spark)
     return packing.pack_documents(docs, token_count("text"), SEQUENCE_COSTS)
 
 

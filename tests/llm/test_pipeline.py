@@ -1,6 +1,8 @@
 from collections import Counter
 from random import Random
 
+import pyarrow as pa
+
 import corpus_pipeline
 from carrel.llm.queries import SEQUENCE_COSTS
 from carrel.runtime.paths import exists
@@ -54,3 +56,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
 def test_an_empty_corpus(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    session = spark.newSession()
+    docs = session.range(3000, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 1000) || id AS text")
+    corpus_pipeline.pack_sequences(session, docs, "")
+    sizes = docs.mapInArrow(lambda batches: (pa.record_batch({"n": [batch.nbytes]}) for batch in batches), "n long")
+    assert max(size for (size,) in sizes.collect()) < 3 * 2**20
