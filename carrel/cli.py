@@ -154,8 +154,7 @@ def validated_append(warehouse: Warehouse, args: Namespace) -> str:
 @command("--environment", "--source", "--landing", "--run-id")
 def build_warehouse(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Replicate, ingest, flatten, publish and check the counts."""
-    build.build(warehouse, _source(warehouse.spark, args), args.landing, args.run_id)
-    return build.stored_counts(warehouse)
+    return build.build(warehouse, _source(warehouse.spark, args), args.landing, args.run_id)
 
 
 @command("--landing")

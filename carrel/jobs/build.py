@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import chain
+from operator import call
 
 from pyspark.sql import DataFrame
 
@@ -11,21 +11,23 @@ from carrel.jobs import access
 from carrel.jobs.replication import replicate
 from carrel.jobs.review_store import FLAT_REVIEWS, RAW_REVIEWS, ReviewStore, listing_of
 from carrel.jobs.run_log import Run
-from carrel.model import REVIEW_FILES
 from carrel.operators.joins import union_all
 from carrel.plans.profiles import row_counts
 from carrel.plans.reviews import flatten
 from carrel.runtime.session import run_concurrently
 from carrel.sources import landing
-from carrel.sources.tables import Source, relational_tables
+from carrel.sources.tables import Source, relational_tables, small_table
 from carrel.sources.warehouse import Warehouse
 
+_COUNTS_SCHEMA = "layer string NOT NULL, table_name string NOT NULL, row_count bigint NOT NULL"
+
 
 def build(
     warehouse: Warehouse, source: Source, review_files: DataFrame | str, run_id: str, stop_after: str | None = None
-) -> None:
+) -> DataFrame | None:
     """Replicate, ingest, flatten, publish and validate, stopping at the first failure.
 
+    Gives the ``stored_counts`` of the finished warehouse, or None if told to stop before the last stage.
     ``review_files`` is a landing folder or a table of archived files.
     Calling again with the same ``run_id`` skips the finished stages. Every stage can also be repeated
     without doubling rows, so a stop in the middle of one does no harm.
@@ -38,7 +40,10 @@ def build(
         "publish": lambda: access.publish(warehouse),
         "validate": lambda: validate(warehouse, source, review_files),
     }
-    Run(warehouse, run_id).resume(stages, stop_after)
+    results = Run(warehouse, run_id).resume(stages, stop_after)
+    if stop_after not in (None, "validate"):
+        return None
+    return results["validate"] if "validate" in results else stored_counts(warehouse)
 
 
 def stored_counts(warehouse: Warehouse) -> DataFrame:
@@ -52,30 +57,36 @@ def stored_counts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def validate(warehouse: Warehouse, source: Source, review_files: DataFrame | str) -> None:
+def validate(warehouse: Warehouse, source: Source, review_files: DataFrame | str) -> DataFrame:
     """Raise ``ReconciliationError`` unless every stored table has as many rows as its source calls for.
 
+    Gives the ``stored_counts`` that it checked, so that reporting them reads no table again.
     No review file is parsed again: each must have been seen by a load, which recorded how many entries it held.
     """
     store, is_folder = ReviewStore(warehouse), isinstance(review_files, str)
 
-    def expected_of(origin: str) -> dict[tuple[str, str], int]:
-        if origin == REVIEW_FILES.name:
-            listing = landing.list_deliveries(warehouse.spark, review_files) if is_folder else listing_of(review_files)
-            if missed := store.unseen(listing).count():
-                raise ReconciliationError(f"{missed} review files have not been loaded")
-            flat_rows = flatten(store.documents()).count()
-            return {("reviews", RAW_REVIEWS): store.entries_found(), ("reviews", FLAT_REVIEWS): flat_rows}
-        readers = [role for role in access.PUBLISHED_ROLES if access.is_granted(role, origin)]
-        return dict.fromkeys([(layer, origin) for layer in ("raw", *readers)], source.read(origin).count())
-
-    def differences_from(origin: str) -> list[str]:
-        return [
-            f"{layer}.{table} has {stored} rows instead of {expected}"
-            for (layer, table), expected in expected_of(origin).items()
-            if (stored := warehouse.layer(layer).read(table).count()) != expected
-        ]
-
-    origins = [REVIEW_FILES.name, *relational_tables(source)]
-    if differences := list(chain(*run_concurrently(warehouse.spark, differences_from, origins))):
+    def expected_of_reviews() -> dict[tuple[str, str], int]:
+        listing = landing.list_deliveries(warehouse.spark, review_files) if is_folder else listing_of(review_files)
+        if missed := store.unseen(listing).count():
+            raise ReconciliationError(f"{missed} review files have not been loaded")
+        flat_rows = flatten(store.documents()).count()
+        return {("reviews", RAW_REVIEWS): store.entries_found(), ("reviews", FLAT_REVIEWS): flat_rows}
+
+    def expected_of_tables() -> dict[tuple[str, str], int]:
+        return {
+            (layer, table): rows
+            for table, rows in row_counts(source, relational_tables(source)).collect()
+            for layer in ("raw", *(role for role in access.PUBLISHED_ROLES if access.is_granted(role, table)))
+        }
+
+    reviews, tables = run_concurrently(warehouse.spark, call, [expected_of_reviews, expected_of_tables])
+    counts = stored_counts(warehouse).collect()
+    stored = {(layer, table): rows for layer, table, rows in counts}
+    differences = [
+        f"{layer}.{table} has {rows} rows instead of {expected}" if rows is not None else f"{layer}.{table} is missing"
+        for (layer, table), expected in (reviews | tables).items()
+        if (rows := stored.get((layer, table))) != expected
+    ]
+    if differences:
         raise ReconciliationError("; ".join(differences))
+    return small_table(warehouse.spark, counts, _COUNTS_SCHEMA)

@@ -44,17 +44,18 @@ class Run:
             raise
         self._record(name, SUCCEEDED, None)
 
-    def resume(self, stages: Mapping[str, Callable[[], object]], stop_after: str | None = None) -> None:
-        """Run, in order, the stages that this run has not finished, up to the first failure."""
+    def resume(self, stages: Mapping[str, Callable[[], object]], stop_after: str | None = None) -> dict[str, object]:
+        """Run, in order, the stages that this run has not finished, up to the first failure; give their results."""
         if stop_after is not None and stop_after not in stages:
             raise ValueError(f"Unknown stage {stop_after!r}; the stages are {', '.join(stages)}")
-        finished = self._finished_steps()
+        finished, results = self._finished_steps(), {}
         for name, stage in stages.items():
             if name not in finished:
                 with self.step(name):
-                    stage()
+                    results[name] = stage()
             if name == stop_after:
-                return
+                break
+        return results
 
     def _finished_steps(self) -> set[str]:
         if not self.log.exists():

@@ -77,8 +77,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     source, files = without_staff(spark, data_dir, as_found=True), review_files(spark, data_dir)
     build.build(warehouse, source, files, "first-build", stop_after="ingest")
-    build.build(warehouse, source, files, "first-build")
-    return build.stored_counts(warehouse)
+    return build.build(warehouse, source, files, "first-build")
 
 
 BUILD_WAREHOUSE_SQL = f"""

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -9,9 +10,11 @@ from carrel.errors import ReconciliationError
 from carrel.jobs import build, replication
 from carrel.jobs.replication import ReplicationError, SchemaDriftError, raw_table, replicate
 from carrel.jobs.run_log import RUN_LOG
+from carrel.model import TABLES
 from carrel.plans import profiles
 from carrel.sources.tables import ParquetFolder, small_table
-from tests.support import Tables, tuples
+from carrel.sources.warehouse import Table
+from tests.support import Tables, export_file, files_of, tuples
 
 NAMES = ["authors", "books", "users"]
 
@@ -135,3 +138,37 @@ def test_a_build_fails_if_stored_counts_differ_from_the_source(spark, warehouse,
     with pytest.raises(ReconciliationError, match=r"^ROLE_PASANTE.users has 3 rows instead of \d+$"):
         build.build(warehouse, source, source.read("review_files"), "build")
     assert [state for (state,) in tuples(warehouse.operations.read(RUN_LOG), "state")] == ["FAILED"] + ["SUCCEEDED"] * 4
+
+
+@pytest.fixture
+def odd_sources(spark):
+    """Users with null and repeated ids, no row in any other table, and a review file that is cut off on purpose."""
+    users = small_table(spark, [(1, None), (1, None), (None, "")], "id bigint, name string").coalesce(1)
+    tables = Tables(dict.fromkeys(TABLES, users.limit(0)), users=users)
+    return tables, files_of(spark, {"a": export_file("R1", "R1", None, tags=["x", None]), "cut": "[{"})
+
+
+def test_a_build_reports_the_counts_that_it_validated_without_counting_again(warehouse, odd_sources, monkeypatch):
+    assert build.build(warehouse, *odd_sources, "build", stop_after="publish") is None
+    read, reads = Table.read, Counter()
+    monkeypatch.setattr(Table, "read", lambda table: reads.update([table.identifier]) or read(table))
+    report = build.build(warehouse, *odd_sources, "build")
+    assert report.inputFiles() == []
+    assert {reads[warehouse.raw.table(name).identifier] for name in TABLES} == {1}
+
+    counts = {(layer, table): rows for layer, table, rows in tuples(report)}
+    assert counts["raw", "users"] == counts["ROLE_PASANTE", "users"] == 3
+    assert counts["raw", "loans"] == counts["ROLE_DATA_ANALYST", "loans"] == 0
+    assert (counts["reviews", "raw_reviews"], counts["reviews", "flat_reviews"]) == (1, 6)
+    recounted = build.build(warehouse, *odd_sources, "build")
+    assert recounted.schema == report.schema and tuples(recounted) == tuples(report)
+
+
+def test_validation_fails_on_a_file_that_was_not_loaded_and_on_a_missing_empty_table(spark, warehouse, odd_sources):
+    source, files = odd_sources
+    build.build(warehouse, source, files, "build", stop_after="publish")
+    with pytest.raises(ReconciliationError, match="^1 review files have not been loaded$"):
+        build.validate(warehouse, source, files.union(files_of(spark, {"late": "[]"})))
+    warehouse.layer("ROLE_DATA_ANALYST").table("loans").forget()
+    with pytest.raises(ReconciliationError, match="^ROLE_DATA_ANALYST.loans is missing$"):
+        build.validate(warehouse, source, files)
