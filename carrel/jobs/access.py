apply_grant_changes: write only the role tables that changed

Symptom: Changing a grant or a mask read and rewrote every table of every role, including those the change did not touch.
Evidence: With 4 million loans, the second publish rewrote 9.0 million rows in four tables whose source files and masks were the same as in the first.
Fix: publish returns what it left in place. Given that result, the next publish keeps a table if its source files, columns, masks and own files are unchanged. Views and outside sources are always rewritten.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1101 -> 857 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 2.55 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 3726 -> 2671 s, shuffle 2.08 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 24.33 -> 15.40 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 998 -> 830 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.46 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.errors import JobError
@@ -75,11 +75,24 @@ class RoleView:
             raise AccessDeniedError(f"{self.role} may not read {table}")
         return apply_masks(self.source.read(table), table, self.role, self.bindings)
 
+    def origin(self, table: str) -> tuple | None:
+        """The stored table's version and how each column is shown. None if the source could change unnoticed."""
+        version = self.source.table(table).version() if isinstance(self.source, Layer) else None
+        if version is None:
+            return None
+        columns = self.source.read(table).columns
+        masked = _masked_columns(columns, table, self.role, self.bindings)
+        return version, [str(masked.get(name, F.col(sql_name(name)))) for name in columns]
+
 
 def apply_masks(rows: DataFrame, table: str, role: str, bindings: Bindings = STANDARD_BINDINGS) -> DataFrame:
     """Mask the bound columns of a table for a role."""
-    masks = {name: bindings.get((table.lower(), name.lower())) for name in rows.columns}
-    return rows.withColumns({name: MASKS[mask](F.col(sql_name(name)), role) for name, mask in masks.items() if mask})
+    return rows.withColumns(_masked_columns(rows.columns, table, role, bindings))
+
+
+def _masked_columns(columns: Sequence[str], table: str, role: str, bindings: Bindings) -> dict[str, Column]:
+    masks = {name: bindings.get((table.lower(), name.lower())) for name in columns}
+    return {name: MASKS[mask](F.col(sql_name(name)), role) for name, mask in masks.items() if mask}
 
 
 class MaskBindings:
@@ -142,17 +155,34 @@ def create_role_views(warehouse: Warehouse, role: str) -> None:
             warehouse.spark.catalog.dropTempView(table)
 
 
+@dataclass(frozen=True)
+class PublishedTable:
+    """Where ``publish`` wrote a role's table, the ``Table.version`` that it left, and its ``RoleView.origin``."""
+
+    location: str
+    version: tuple | None
+    origin: tuple | None
+
+
+Publication = Mapping[tuple[str, str], PublishedTable]
+"""What one ``publish`` left in place, by role and table."""
+
+
 def publish(
     warehouse: Warehouse,
     source: Source | None = None,
     tables: Sequence[str] | None = None,
     grants: Grants | None = None,
-) -> None:
+    earlier: Publication | None = None,
+) -> Publication:
     """Write each role's granted tables, masked, to the layer named after it. The default is all of raw.
 
     New ``grants`` replace those in force, and drop every role that they do not name. Afterwards a role's folder holds
-    only what this call wrote: all else, which may show what is hidden by now, is moved to the warehouse's
+    only what this call published: all else, which may show what is hidden by now, is moved to the warehouse's
     ``_withdrawn`` folder, which no role should be able to read.
+
+    Given the result of an ``earlier`` call, a role's table is not written again if it is as that call left it and
+    neither its source table in the warehouse nor the role's masks on it have changed.
     """
     source = source or warehouse.raw
     tables = warehouse.raw.table_names() if tables is None else tables
@@ -160,18 +190,22 @@ def publish(
     if grants is not None:
         in_force = _replace_grants(warehouse, in_force, grants)
 
-    def write(grant: tuple[str, str]) -> str:
+    def write(grant: tuple[str, str]) -> PublishedTable:
         role, name = grant
-        table = warehouse.layer(role).table(name)
-        staged = table.stage(RoleView(source, role, bindings, in_force).read(name))
+        view, table = RoleView(source, role, bindings, in_force), warehouse.layer(role).table(name)
+        origin, last = view.origin(name), (earlier or {}).get(grant)
+        if origin and last and (last.origin, last.version) == (origin, table.version()):
+            return last
+        staged = table.stage(view.read(name))
         table.publish(staged)
-        return staged.location
+        return PublishedTable(staged.location, table.version(), origin)
 
     granted = [(role, table) for table in tables for role in in_force if is_granted(role, table, in_force)]
     had_datasets = [warehouse.layer(role) for role in in_force if exists(warehouse.spark, warehouse.layer(role).folder)]
     written = run_concurrently(warehouse.spark, write, granted, limit=2 * CONCURRENT_JOBS)
     for layer in had_datasets:
-        _withdraw_all_but(warehouse, layer, written)
+        _withdraw_all_but(warehouse, layer, [table.location for table in written])
+    return dict(zip(granted, written))
 
 
 def _replace_grants(warehouse: Warehouse, old: Grants, new: Grants) -> Grants:

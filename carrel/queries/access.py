@@ -94,12 +94,12 @@ def apply_grant_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     bindings, lasting = access.MaskBindings(warehouse), {ENGINEER: [access.ALL_TABLES], ANALYST: ["users", "loans"]}
     replicate(source, warehouse.raw, ["users", "loans", "penalties"])
     bindings.replace({})
-    access.publish(warehouse, grants={**lasting, INTERN: ["users"]})
+    first = access.publish(warehouse, grants={**lasting, INTERN: ["users"]})
     before = _exposure(warehouse, source, "before")
 
     replicate(source, warehouse.raw, ["librarians"])
     bindings.replace(access.STANDARD_BINDINGS)
-    access.publish(warehouse, grants={**lasting, "ROLE_AUDITOR": ["users", "penalties", "librarians"]})
+    access.publish(warehouse, grants={**lasting, "ROLE_AUDITOR": ["users", "penalties", "librarians"]}, earlier=first)
     return before.unionByName(_exposure(warehouse, source, "after"))
 
 

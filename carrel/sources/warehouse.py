@@ -320,6 +320,13 @@ class Table(CatalogTable):
         # Any partition filter makes Spark size the table by its files instead of assuming it is huge.
         return rows.where(f"{KEY_RANGE} IS NOT NULL").drop(KEY_RANGE) if KEY_RANGE in rows.columns else rows
 
+    def version(self) -> tuple | None:
+        """The columns and files of staged contents, which change with every write. None for a view or other table."""
+        if not self.exists() or not _SNAPSHOT.fullmatch(self.location() or ""):
+            return None
+        rows = self.read()
+        return rows.dtypes, sorted(rows.inputFiles())
+
     def replaced_ranges(self) -> list[str]:
         """If this is a ``RangedTable``, the folders of its ranges' earlier contents."""
         if KEY_RANGE not in self.spark.table(self.identifier).columns:

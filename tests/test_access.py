@@ -10,7 +10,7 @@ import pytest
 from carrel.errors import JobError
 from carrel.functions.masks import ANALYST, ENGINEER, INTERN, LOADER, MANAGER
 from carrel.jobs import access
-from carrel.jobs.replication import replicate
+from carrel.jobs.replication import raw_table, replicate
 from carrel.model import TABLES
 from carrel.sources.tables import ParquetFolder, small_table
 from tests.support import Tables, plan_of, tuples
@@ -101,6 +101,55 @@ def test_a_later_publish_leaves_nothing_in_a_role_folder_that_is_hidden_by_now(w
             access.published(warehouse, role).read(table)
 
 
+def _rewritten(earlier: access.Publication, later: access.Publication) -> set[tuple[str, str]]:
+    return {grant for grant in later if grant not in earlier or later[grant].location != earlier[grant].location}
+
+
+def test_a_later_publish_writes_only_the_tables_that_a_role_sees_differently(warehouse, source):
+    odd = source["loans"].union(source["loans"].selectExpr("nullif(id, 2)", "email", "phone"))
+    source.update(loans=odd, penalties=odd.limit(0))
+    replicate(source, warehouse.raw, ["users", "loans", "penalties"])
+    access.MaskBindings(warehouse).replace({})
+    lasting = {ENGINEER: [access.ALL_TABLES], ANALYST: ["users", "loans"]}
+    first = access.publish(warehouse, grants={**lasting, INTERN: ["loans"]})
+
+    access.MaskBindings(warehouse).replace(access.STANDARD_BINDINGS)
+    second = access.publish(warehouse, grants={**lasting, "ROLE_AUDITOR": ["loans"]}, earlier=first)
+    assert _rewritten(first, second) == {(ANALYST, "users"), ("ROLE_AUDITOR", "loans")}
+    assert _all_values(warehouse, INTERN) == "[]"
+    for role, table in second:
+        assert len(list(Path(warehouse.layer(role).table(table).folder.removeprefix("file:")).iterdir())) == 1
+        seen = access.published(warehouse, role).read(table)
+        assert tuples(seen) == tuples(access.role_view(warehouse, role).read(table))
+
+    access.publish(warehouse, grants={INTERN: ["loans"]}, earlier=first)
+    assert tuples(access.published(warehouse, INTERN).read("loans")) == tuples(odd)
+
+
+@pytest.mark.parametrize("layer", ["raw", ANALYST])
+def test_a_later_publish_follows_any_change_to_the_source_or_the_copy(spark, warehouse, source, layer):
+    raw_table(warehouse.raw, "users").replace(source["users"])
+    last, table = access.publish(warehouse, grants={ANALYST: ["users"]}), warehouse.layer(layer).table("users")
+    for change in (
+        lambda: table.replace(source["users"].limit(2)),
+        lambda: table.append(source["users"]),
+        lambda: spark.sql(f"ALTER TABLE {table.identifier} ADD COLUMN note string"),
+    ):
+        change()
+        earlier, last = last, access.publish(warehouse, earlier=last)
+        assert _rewritten(earlier, last) == {(ANALYST, "users")} and "ada@" not in _all_values(warehouse, ANALYST)
+        seen = access.published(warehouse, ANALYST).read("users")
+        assert tuples(seen) == tuples(access.role_view(warehouse, ANALYST).read("users"))
+
+
+def test_views_and_outside_sources_are_always_published_anew(warehouse, source):
+    replicate(source, warehouse.raw, ["loans"])
+    warehouse.raw.create_view("users", f"SELECT * FROM {warehouse.raw.table('loans').identifier}")
+    for origin in (warehouse.raw, source):
+        first = access.publish(warehouse, origin, ["users"], {INTERN: ["users"]})
+        assert _rewritten(first, access.publish(warehouse, origin, ["users"], earlier=first)) == {(INTERN, "users")}
+
+
 def test_a_role_cannot_take_over_another_layer(warehouse):
     with pytest.raises(JobError, match="RAW cannot be a role"):
         access.publish(warehouse, grants={"RAW": ["users"]})
