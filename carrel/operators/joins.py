@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict, deque
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from math import ceil, log2
 
@@ -37,8 +37,7 @@ class Salt:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], column: str = "_salt"):
         tasks = _fair_shares(rows)
-        typed_keys = [f"try_cast({sql_name(name)} AS {data_type})" for name, data_type in rows.select(*keys).dtypes]
-        key_hash = f"xxhash64({', '.join(typed_keys)})"
+        key_hash = _key_hash(rows, keys)
         shares = hot_shares(rows, key_hash)
         by_salts = defaultdict(list)
         for value, share in shares.items():
@@ -61,6 +60,12 @@ class Salt:
         return rows.selectExpr("*", *(f"{salt} AS {column}" for column in self.columns))
 
 
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for one hash of the keys, cast to their types in ``rows`` so that both sides of a join agree on it."""
+    typed_keys = [f"try_cast({sql_name(name)} AS {data_type})" for name, data_type in rows.select(*keys).dtypes]
+    return f"xxhash64({', '.join(typed_keys)})"
+
+
 def _fair_shares(rows: DataFrame) -> int:
     """Into how many equal parts rows should fall: one per shuffle task, and none over ``TASK_BYTES``."""
     return max(shuffle_tasks(rows), _known_bytes(rows) // TASK_BYTES)
@@ -77,16 +82,32 @@ def hot_shares(rows: DataFrame, key: str) -> dict[int, float]:
 
     There are fewer than two per task. Results are remembered, so several joins on a table's key sample it once.
     """
-    most = 2 * _fair_shares(rows)
-    fraction = min(1.0, max(SAMPLE_BYTES, most * SAMPLE_BYTES_PER_TASK) / max(_known_bytes(rows), 1))
-    sample = rows.selectExpr(f"{key} AS key").sample(fraction, seed=0)
-    identity = sample.semanticHash(), input_bytes(rows), most
-    if (shares := dict(_PROFILES.copy()).get(identity)) is None:
-        top = dict(sample.rollup("key").count().where("count > 1").orderBy(F.desc("count")).limit(most + 1).collect())
-        total = top.pop(None, 0)
-        shares = {value: count / total for value, count in top.items() if count * most > total}
-        _PROFILES.append((identity, shares))
-    return shares
+    return _profile(rows, [key])[key]
+
+
+def _profile(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[int, float]]:
+    """The ``hot_shares`` of each expression. Those not remembered yet are sampled together, and remembered."""
+    most, known = 2 * _fair_shares(rows), dict(_PROFILES.copy())
+    identities = {key: (rows.selectExpr(f"{key} AS key").semanticHash(), input_bytes(rows), most) for key in keys}
+    if new := [key for key in keys if identities[key] not in known]:
+        for key, shares in zip(new, _sample_shares(rows, new, most)):
+            known[identities[key]] = shares
+            _PROFILES.append((identities[key], shares))
+    return {key: known[identities[key]] for key in keys}
+
+
+def _sample_shares(rows: DataFrame, keys: Sequence[str], most: int) -> list[dict[int, float]]:
+    """For each expression, the values with a share of over ``1 / most``, from one scan of the rows."""
+    # The keys divide SAMPLE_BYTES between them, so that more keys do not mean more values to count.
+    sample_bytes = max(SAMPLE_BYTES // len(keys), most * SAMPLE_BYTES_PER_TASK)
+    names = [f"key_{number}" for number in range(len(keys))]
+    sample = rows.selectExpr(*keys).toDF(*names).sample(min(1.0, sample_bytes / max(_known_bytes(rows), 1)), seed=0)
+    each_key_and_total = [[name] for name in names] + [[]]
+    counts = sample.groupingSets(each_key_and_total, *names).count().where("count > 1")
+    top = counts.orderBy(F.desc("count")).limit(len(keys) * most + 1).collect()
+    total = top[0]["count"] if top else 0
+    hot = [row for row in top if row["count"] * most > total]
+    return [{row[name]: row["count"] / total for row in hot if row[name] is not None} for name in names]
 
 
 def lookup(
@@ -118,6 +139,15 @@ def lookup(
     return salt.sprinkle(rows).join(other_side, keys, how).drop(*salt.columns)
 
 
+def lookup_each(rows: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """``lookup`` each dimension by its column of ``rows``, finding the frequent keys of all in one scan."""
+    _profile(rows, [_key_hash(rows, [key]) for key, dimension in dimensions.items() if not is_small(dimension)])
+    joined = rows
+    for key, dimension in dimensions.items():
+        joined = lookup(joined, dimension, key, how, keys_from=rows)
+    return joined
+
+
 def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which either side may have very frequent keys. Both sides are sampled and salted."""
     if is_small(left) or is_small(right):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carrel.model import LOANS, SPECS, TABLES
 from carrel.operators import constraints
-from carrel.operators.joins import lookup, union_all
+from carrel.operators.joins import lookup, lookup_each, union_all
 from carrel.runtime.scratch import materialize, materialize_if_large
 from carrel.runtime.session import run_concurrently
 
@@ -201,7 +201,7 @@ def with_loan_outcome(loans: DataFrame, copies: DataFrame, users: DataFrame) ->
     checks = list(constraints.row_checks(LOANS))
     known_copies = copies.selectExpr("id AS copy_id", "TRUE AS _has_copy")
     known_users = users.selectExpr("id AS user_id", "TRUE AS _has_user")
-    marked = lookup(lookup(loans, known_copies, "copy_id", "left"), known_users, "user_id", "left", keys_from=loans)
+    marked = lookup_each(loans, {"copy_id": known_copies, "user_id": known_users}, "left")
     outcome = f"""
         CASE
             WHEN {" OR ".join(check.failed for check in checks if check.kind == "required")} THEN 'missing_value'

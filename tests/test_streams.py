@@ -10,6 +10,7 @@ import pytest
 from carrel.jobs.fees import OUTCOMES
 from carrel.model import LOANS, PAYMENT_REQUESTS, REVIEW_FILES
 from carrel.sources.tables import small_table
+from carrel.sources.warehouse import Warehouse
 from carrel.streaming import loans, payments, reviews
 from carrel.streaming.feeds import read_feed
 from tests.support import export_file, files_of, stop_after, table_of, tuples
@@ -128,3 +129,25 @@ def test_every_loan_lands_exactly_once(spark, warehouse, deliver, feed):
     validate()
     assert tuples(warehouse.lending.read(loans.ACCEPTED_LOANS), "id") == [(1,), (3,)]
     assert tuples(warehouse.quarantine.read(loans.REFUSED_LOANS), "id", "outcome") == [(2, "unknown_copy")]
+
+
+def test_empty_deliveries_null_keys_and_repeated_ids_are_validated_against_large_tables(large_scale, deliver, tmp_path):
+    warehouse = Warehouse.scratch(large_scale)
+    parents = [table_of(large_scale, table, [{"id": id} for id in (1, 2, 2, None)]) for table in ("copies", "users")]
+    good = {"copy_id": 1, "user_id": 1, "librarian_id": 1, "loan_date": JUNE, "due_date": JUNE}
+    odd = [
+        {"id": 2},
+        {"id": 2},
+        {"id": 3, "copy_id": 2},
+        {"id": 4, "copy_id": None},
+        {"id": 5, "user_id": None},
+        {"id": 6, "user_id": 9},
+    ]
+    for delivery in ([], [{"id": 1}], odd):
+        deliver(table_of(large_scale, "loans", [good | loan for loan in delivery]))
+        loans.validate_arrivals(warehouse, read_feed(large_scale, str(tmp_path), LOANS), *parents)
+
+    # As in a plain join, a loan comes once for each row that has its copy's id.
+    assert tuples(warehouse.lending.read(loans.ACCEPTED_LOANS), "id") == [(1,), (2,), (2,), (3,), (3,)]
+    refused = tuples(warehouse.quarantine.read(loans.REFUSED_LOANS), "id", "outcome")
+    assert refused == [(4, "missing_value"), (5, "missing_value"), (6, "unknown_user")]

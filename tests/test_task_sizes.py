@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from carrel.operators import joins
 from carrel.plans import circulation, popularity, quality
 from carrel.runtime import sizing
 from carrel.runtime.session import session_with
@@ -47,6 +48,29 @@ def test_loans_are_validated_without_broadcasting_the_ids_of_a_large_table(large
     assert outcomes == [("accepted", 2000), ("unknown_copy", 24_000), ("unknown_user", 22_000)]
 
 
+def test_loans_are_scanned_once_for_frequent_copies_and_users(large_scale):
+    scanned = large_scale.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    loans, parents = _loans(large_scale), large_scale.range(1000)
+    quality.with_loan_outcome(loans.mapInArrow(counted, loans.schema), parents, parents)
+    assert scanned.value == LOANS
+
+
+@pytest.mark.parametrize("keys", [("copy_id", "user_id"), ("user_id", "copy_id")])
+def test_a_frequent_copy_and_a_frequent_user_are_both_spread_over_tasks(large_scale, keys):
+    loans = large_scale.range(LOANS, numPartitions=2).selectExpr(
+        "id", "IF(id % 3 = 0, 7, id) AS copy_id", "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 8 END AS user_id"
+    )
+    joined = joins.lookup_each(loans, {key: large_scale.range(1000).toDF(key) for key in keys}, "left")
+    per_task = [count for _, count in tuples(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert sum(per_task) == LOANS and max(per_task) < LOANS // 4
+
+
 def test_the_workload_is_summed_in_small_tasks(large_scale):
     penalties = large_scale.range(200).selectExpr("id DIV 2 * 480 AS loan_id", "1.5 AS base_fee")
     workload = circulation.librarian_workload(_loans(large_scale), penalties)
